@@ -189,7 +189,7 @@ def leaf_goal_rows(goals: DataFrame, eras: GoalEras = FEED_ERAS) -> DataFrame:
     return (goals.filter(_in_eras(eras) & is_leaf)
             .select(F.col("fiscal_year").alias("_g_year"), leaf.alias("_g_key"),
                     label_key("domain").alias("_g_domain"), "unit", "department_id",
-                    "department_name", "service_line", "goal"))
+                    "department_name", "service_line", "domain", "goal"))
 
 
 def line_goal_rows(goals: DataFrame, eras: GoalEras = FEED_ERAS) -> DataFrame:
@@ -199,7 +199,7 @@ def line_goal_rows(goals: DataFrame, eras: GoalEras = FEED_ERAS) -> DataFrame:
             .select(F.col("fiscal_year").alias("_g_year"),
                     label_key("service_line").alias("_g_key"),
                     label_key("domain").alias("_g_domain"), "unit", "department_id",
-                    "department_name", "service_line", "goal"))
+                    "department_name", "service_line", "domain", "goal"))
 
 
 def overall_goal_rows(goals: DataFrame, eras: GoalEras = FEED_ERAS) -> DataFrame:
@@ -284,21 +284,22 @@ def resolve_unit_goal_rows(keys: DataFrame, goals: DataFrame, eras: GoalEras = F
                            broadcast_goals: bool = True) -> DataFrame:
     """Like :func:`resolve_unit_goals` but keeps the provenance of each goal row.
 
-    For the mapping audit: each key beside the unit, department and line
-    of the goals rows it received (leaf rows if any exist, else line
-    rows), one row per distinct goal row.
+    For the mapping audit: each key beside the unit, department, line,
+    domain and goal of the goals rows it received (leaf rows if any
+    exist, else line rows), one row per distinct goal row.  Output
+    columns are the key columns plus ``matched_*`` and ``goal_level``.
     """
     hint = F.broadcast if broadcast_goals else (lambda d: d)
-    prov = ("unit", "department_id", "department_name", "service_line", "goal")
+    prov = ("unit", "department_id", "department_name", "service_line", "domain", "goal")
     leaf = leaf_goal_rows(goals, eras).select(
         F.col("_g_year").alias("_l_year"), F.col("_g_key").alias("_l_key"),
-        F.col("_g_domain").alias("_l_domain"), *[F.col(c).alias("_l_" + c) for c in prov]
+        F.col("_g_domain").alias("_l_domain"), *[F.col(c).alias("matched_" + c) for c in prov]
     ).distinct()
     leaf_keys = leaf.select("_l_year", "_l_key", "_l_domain").distinct() \
         .withColumn("_l_hit", F.lit(True))
     lines = line_goal_rows(goals, eras).select(
         F.col("_g_year").alias("_s_year"), F.col("_g_key").alias("_s_key"),
-        F.col("_g_domain").alias("_s_domain"), *[F.col(c).alias("_s_" + c) for c in prov]
+        F.col("_g_domain").alias("_s_domain"), *[F.col(c).alias("matched_" + c) for c in prov]
     ).distinct()
     leaf_key = F.when(F.col("fiscal_year") <= eras.last_unit_year, label_key("goal_unit")) \
                 .otherwise(label_key("department_id"))
@@ -313,10 +314,9 @@ def resolve_unit_goal_rows(keys: DataFrame, goals: DataFrame, eras: GoalEras = F
         hint(lines), (F.col("fiscal_year") == F.col("_s_year"))
         & (label_key("goal_service_line") == F.col("_s_key"))
         & (label_key("goal_domain") == F.col("_s_domain")), "inner")
-    pick = [F.col("_l_" + c).alias("matched_" + c) for c in prov]
-    pick_line = [F.col("_s_" + c).alias("matched_" + c) for c in prov]
+    pick = [F.col("matched_" + c) for c in prov]
     return (via_leaf.select(*keys.columns, *pick, F.lit("unit").alias("goal_level"))
-            .unionByName(via_line.select(*keys.columns, *pick_line,
+            .unionByName(via_line.select(*keys.columns, *pick,
                                          F.lit("service line").alias("goal_level"))))
 
 
