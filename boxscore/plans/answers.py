@@ -219,3 +219,29 @@ def question_goal_domain_listing(spark: SparkSession, root: str) -> DataFrame:
     return q.join(counts, "question_key", "left").select(
         "question_key", "domain", "goal_domain", "question_text",
         F.coalesce("n_answers", F.lit(0)).cast("long").alias("n_answers"))
+
+
+def attributed_answers(tables: SurveyTables, answers: DataFrame, *, goal_units: bool = False,
+                       instrument=INPATIENT, domains: bool = True) -> DataFrame:
+    """Answers combined with every attribution row of their survey and with their domains.
+
+    Adds fiscal_year, unit, survey_service_line, department_id,
+    department_name, goal_service_line (and goal_unit when asked), plus
+    domain, goal_domain and question_text from the question lookup
+    (questions absent from ``questions`` drop out).  The attribution is
+    computed per survey and joined on survey keys; the question lookup is
+    a broadcast.
+    """
+    attribution = attr.survey_attribution(tables, attr.answer_keys(answers))
+    if goal_units:
+        attribution = attr.with_goal_units(attribution, tables)
+    out = attr.attribute_answers(answers, attribution)
+    if domains:
+        out = out.join(question_domains(tables, instrument).drop("variable_name"),
+                       "question_key", "inner")
+    return out
+
+
+def scored_flags(df: DataFrame, instrument=INPATIENT) -> DataFrame:
+    """Add answered and top_box."""
+    return df.withColumn("answered", answered()).withColumn("top_box", top_box(instrument))

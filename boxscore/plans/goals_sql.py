@@ -174,7 +174,7 @@ k AS (SELECT keys.*, EXISTS (SELECT 1 FROM leaf WHERE leaf.y = keys.fiscal_year
       FROM keys WHERE fiscal_year {year_test})"""
 
 
-UNIT_GOAL_RESOLUTION_SQL = f"""WITH {_resolution_ctes('>= 2018')}
+UNIT_RESOLUTION_ROWS = f"""
 SELECT DISTINCT k.fiscal_year, k.unit, k.goal_unit, k.survey_service_line, k.goal_service_line,
        k.department_id, k.goal_domain, leaf.goal, 'unit' AS goal_level
 FROM k JOIN leaf ON leaf.y = k.fiscal_year AND leaf.lk = {LEAF_KEY.format(t='k')}
@@ -194,6 +194,8 @@ WHERE NOT k.hit AND NOT EXISTS (
   SELECT 1 FROM line WHERE line.y = k.fiscal_year AND line.lk = lower(rtrim(k.goal_service_line))
                      AND line.dk = lower(rtrim(k.goal_domain)))"""
 
+UNIT_GOAL_RESOLUTION_SQL = f"WITH {_resolution_ctes('>= 2018')} {UNIT_RESOLUTION_ROWS}"
+
 SERVICE_LINE_GOAL_RESOLUTION_SQL = f"""WITH {_resolution_ctes('>= 2018')},
 lk AS (SELECT DISTINCT fiscal_year, goal_service_line, goal_domain FROM k)
 SELECT DISTINCT lk.fiscal_year, lk.goal_service_line, lk.goal_domain, line.goal
