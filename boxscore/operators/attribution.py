@@ -42,19 +42,23 @@ def answer_keys(answers: DataFrame) -> DataFrame:
 
 
 def survey_attribution(tables: SurveyTables, keys: DataFrame,
-                       profile: DataFrame | None = None) -> DataFrame:
+                       profile: DataFrame | None = None, missing_unit: str = OTHER) -> DataFrame:
     """Attribute each (survey_id, fiscal_year, department_key).
 
+    A survey without a unit answer gets ``missing_unit`` ('Other' in the
+    feeds and summaries).
+
     One row per distinct (keys, unit, survey_service_line, department_id,
     department_name, goal_service_line): the survey's units, each unit's
     survey line(s), the department from ``departments`` (NULL when the
     key is unknown) and the goal line from each of its location rows.
     """
     if profile is None:
-        profile = survey_profile(tables.responses)
+        profile = survey_profile(tables.responses, attribute_rows_only=True,
+                                 missing_unit=missing_unit)
     units = profile.select("survey_id", F.explode("units").alias("unit"))
     out = keys.join(units, "survey_id", "left").withColumn(
-        "unit", F.coalesce(F.col("unit"), F.lit(OTHER)))
+        "unit", F.coalesce(F.col("unit"), F.lit(missing_unit)))
     lines = broadcast_if_within(unit_line_lookup(tables.unit_service_lines),
                                 tables.row_count("unit_service_lines"))
     out = attach_survey_service_line(out, lines)

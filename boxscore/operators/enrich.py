@@ -49,28 +49,35 @@ def normalize_unit(value: Column) -> Column:
 
 
 def survey_profile(responses: DataFrame, unit_question: int = UNIT_QUESTION,
-                   age_question: int = AGE_QUESTION) -> DataFrame:
+                   age_question: int = AGE_QUESTION, attribute_rows_only: bool = False,
+                   missing_unit: str = OTHER) -> DataFrame:
     """One row per survey: its distinct normalised units and its reported age.
 
     ``units`` holds each distinct normalised unit answer (any service
-    code, NULLs ignored), or just ``Other`` when there is none; its size
-    is bounded by the unit vocabulary, not by the data.  ``reported_age``
-    is the greatest age text in character order over answers with a real
-    account (so '9' beats '85').  A single aggregation with partial
-    combine does both, reading only four narrow columns.
+    code, NULLs ignored), or just ``missing_unit`` when there is none; its
+    size is bounded by the unit vocabulary, not by the data.
+    ``reported_age`` is the greatest age text in character order over
+    answers with a real account (so '9' beats '85').  A single
+    aggregation with partial combine does both, reading only four narrow
+    columns.  With ``attribute_rows_only`` only unit and age answers are
+    read (pushed to the scan), so surveys without either are absent and
+    callers default them.
     """
+    rows = responses
+    if attribute_rows_only:
+        rows = rows.filter(F.col("question_key").isin(unit_question, age_question))
     unit = F.when((F.col("question_key") == unit_question) & F.col("value").isNotNull(),
                   normalize_unit(F.col("value")))
     age = F.when((F.col("question_key") == age_question) & (F.col("account_key") > 0),
                  F.col("value"))
-    prof = (responses
+    prof = (rows
             .select("survey_id", unit.alias("_unit"), age.alias("_age"))
             .groupBy("survey_id")
             .agg(F.collect_set("_unit").alias("_units"), F.max("_age").alias("reported_age")))
     return prof.select(
         "survey_id",
-        F.when(F.size("_units") == 0, F.array(F.lit(OTHER))).otherwise(F.array_sort("_units"))
-        .alias("units"),
+        F.when(F.size("_units") == 0, F.array(F.lit(missing_unit)))
+        .otherwise(F.array_sort("_units")).alias("units"),
         "reported_age",
         pediatric_flag("reported_age").alias("pediatric"),
     )
@@ -232,3 +239,37 @@ def with_fiscal_year(df: DataFrame, date_col: str = "received_date") -> DataFram
 def department_id_text(c: str = "department_id") -> Column:
     """Department id as text, 'Unknown' when missing, for goal keys."""
     return F.coalesce(F.col(c).cast("string"), F.lit(UNKNOWN))
+
+
+PERSON_KEYS = ("survey_id", "account_key", "patient_key", "physician_key")
+
+
+def survey_people(answers: DataFrame, accounts: DataFrame, patients: DataFrame,
+                  physicians: DataFrame) -> DataFrame:
+    """Patient and physician details per distinct (survey, account, patient, physician).
+
+    The person tables grow with the data, so they are joined to this
+    survey-grain table (one row per survey, a small fraction of the
+    answers) rather than to every answer; the sentinel keys (-1) that
+    match nothing are a skewed but cheap key here and AQE splits any
+    oversized join partition.
+    """
+    keys = answers.select(*PERSON_KEYS).distinct()
+    acc = accounts.select("account_key", "record_number")
+    pat = patients.select("patient_key", "last_name", "first_name", "birth_date", "sex")
+    phy = physicians.select("physician_key", "physician_name", "physician_department",
+                            "physician_division", "provider_number")
+    out = keys.join(acc, "account_key", "left").join(pat, "patient_key", "left") \
+              .join(phy, "physician_key", "left")
+    return out.select(
+        *PERSON_KEYS, "record_number",
+        display_name("last_name", "first_name").alias("patient_name"), "birth_date",
+        decode_sex("sex").alias("sex"), "physician_name", "physician_department",
+        "physician_division", "provider_number")
+
+
+def attach_people(answers: DataFrame, people: DataFrame, as_of) -> DataFrame:
+    """Join survey-grain person details back and add the two ages."""
+    out = answers.join(people, list(PERSON_KEYS), "left")
+    return (out.withColumn("age", age_in_years("birth_date", F.lit(as_of)))
+               .withColumn("age_at_receipt", age_in_years("birth_date", F.col("received_date"))))
