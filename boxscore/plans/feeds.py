@@ -48,7 +48,7 @@ from boxscore.operators.selection import explode_selection, filter_by_selection
 from boxscore.plans.answers import answers_of, question_domains, tables_of
 from boxscore.plans.defaults import AS_OF, LOAD_TIME, SUMMARY_END, SUMMARY_START
 from boxscore.plans.goals import goal_row_bound, goals_of
-from boxscore.sources.sinks import table_path, write_partitioned
+from boxscore.sources.sinks import staged, table_path, write_partitioned
 from boxscore.sources.tables import SurveyTables, broadcast_if_within
 
 SCORED_COLUMNS = (
@@ -237,7 +237,8 @@ def _feed(spark: SparkSession, root: str, as_of: date, level: str, goals: DataFr
     t = tables_of(spark, root)
     start, end = trailing_window(to_date(as_of))
     instrument = INPATIENT if level == "unit" else INPATIENT_SERVICE_LINE
-    scored = build_scored(t, instrument, as_of, start, end)
+    scored = staged(build_scored(t, instrument, as_of, start, end),
+                    table_path(spark, root, f"window_answers/{level.replace(' ', '_')}/{as_of}"))
     g = goals if goals is not None else goals_of(t)
     return build_feed(spark, t, scored, g, start, end, level, FEED_ERAS, line_column)
 
@@ -286,7 +287,8 @@ def total_member_copy(spark: SparkSession, root: str, as_of: date = AS_OF,
     instrument = INPATIENT if level == "unit" else INPATIENT_SERVICE_LINE
     scored = build_scored(t, instrument, as_of, start, end, people=False)
     covered = FEED_ERAS.covers(F.col("fiscal_year"))
-    detail = scored.filter(covered)
+    detail = staged(scored.filter(covered),
+                    table_path(spark, root, f"detail_answers/{level.replace(' ', '_')}/{as_of}"))
     return build_feed(spark, t, detail, goals_of(t), start, end, level, FEED_ERAS,
                       padding=False, columns=TOTAL_COPY_COLUMNS)
 
@@ -308,7 +310,8 @@ def summary_halves(spark: SparkSession, tables: SurveyTables, start: date, end:
     rows keep their line and department but no goal unit.
     """
     scored = build_scored(tables, INPATIENT, AS_OF, start, end, people=False)
-    scored = filter_reportable_domains(scored)
+    scored = staged(filter_reportable_domains(scored),
+                    table_path(spark, tables.root, f"summary_answers/{start}_{end}"))
     columns = ("survey_id", "fiscal_year", "received_date", "event_date", "service_line",
                "department_id", "department_name", "unit", "goal_domain", "question_text",
                "goal_unit", "top_box", "answered", "goal")

@@ -56,3 +56,15 @@ def replace_goal_year(goals_of_year: DataFrame, path: str) -> DataFrame:
     """Replace the fiscal year(s) present in ``goals_of_year``; other years keep their rows."""
     replace_partitions(goals_of_year, path)
     return read_goals(goals_of_year.sparkSession, path)
+
+
+def staged(df: DataFrame, path: str, column: str = "fiscal_year") -> DataFrame:
+    """Write ``df`` to ``path`` by ``column`` and return the written table.
+
+    Used where one expensive intermediate feeds several branches of a
+    plan: the branches read the finished files instead of each
+    recomputing the intermediate, and a lost executor re-reads them
+    instead of re-running the whole lineage.
+    """
+    write_partitioned(df, path, column)
+    return df.sparkSession.read.parquet(path).select(*df.columns)
