@@ -38,35 +38,47 @@ def goal_row_bound(tables: SurveyTables) -> int:
     return 2 * (tables.row_count("goal_sheet") + tables.row_count("legacy_goals"))
 
 
-def _sheet_years(tables: SurveyTables, since: int) -> list[int]:
-    """Department-era years present on the sheet (a handful of values)."""
-    rows = (tables.goal_sheet.filter((F.col("programme") == SHEET_PROGRAMME)
-                                     & (F.col("fiscal_year") >= since))
-            .select("fiscal_year").distinct().collect())
-    return sorted(r[0] for r in rows)
-
-
 def goals_of(tables: SurveyTables, load_time: datetime = LOAD_TIME) -> DataFrame:
     """The whole goals table as the rebuild defines it, built in memory."""
     return G.build_goals(tables.legacy_goals, tables.goal_sheet, load_time)
 
 
+def _load_year(spark: SparkSession, root: str, rows: DataFrame, year: int,
+               path: str | None) -> DataFrame:
+    """Replace ``year`` in the goals table with ``rows`` and return the year as written."""
+    t = tables_of(spark, root)
+    path = path or table_path(spark, root, "goals")
+    ensure_goal_table(t, path)
+    return replace_goal_year(rows, path).filter(F.col("fiscal_year") == year)
+
+
 def goal_load_legacy(spark: SparkSession, root: str, year: int = 2018,
-                     load_time: datetime = LOAD_TIME) -> DataFrame:
-    """One year of inpatient goals migrated from the legacy goal table."""
-    return G.migrate_legacy_goals(tables_of(spark, root).legacy_goals, load_time, year)
+                     load_time: datetime = LOAD_TIME, path: str | None = None) -> DataFrame:
+    """One year of inpatient goals migrated from the legacy goal table, replacing that year."""
+    rows = G.migrate_legacy_goals(tables_of(spark, root).legacy_goals, load_time, year)
+    return _load_year(spark, root, rows, year, path)
 
 
 def goal_load_unit_era(spark: SparkSession, root: str, year: int = 2019,
-                       load_time: datetime = LOAD_TIME) -> DataFrame:
-    """The unit-keyed goal sheet year normalised into unit, line and overall rows."""
-    return G.load_unit_goals(tables_of(spark, root).goal_sheet, load_time, year)
+                       load_time: datetime = LOAD_TIME, path: str | None = None) -> DataFrame:
+    """The unit-keyed goal sheet year as unit, line and overall rows, replacing that year."""
+    rows = G.load_unit_goals(tables_of(spark, root).goal_sheet, load_time, year)
+    return _load_year(spark, root, rows, year, path)
 
 
 def goal_load_department_era(spark: SparkSession, root: str, year: int = 2020,
-                             load_time: datetime = LOAD_TIME) -> DataFrame:
-    """A department-keyed goal sheet year normalised into department, line and overall rows."""
-    return G.load_department_goals(tables_of(spark, root).goal_sheet, load_time, year)
+                             load_time: datetime = LOAD_TIME, path: str | None = None) -> DataFrame:
+    """A department-keyed goal sheet year as department, line and overall rows, replacing it."""
+    rows = G.load_department_goals(tables_of(spark, root).goal_sheet, load_time, year)
+    return _load_year(spark, root, rows, year, path)
+
+
+def ensure_goal_table(tables: SurveyTables, path: str) -> None:
+    """Build the goals table at ``path`` when none exists yet."""
+    try:
+        read_goals(tables.spark, path).limit(1).collect()
+    except Exception:
+        rebuild_goal_table(tables, path)
 
 
 def rebuild_goal_table(tables: SurveyTables, path: str,
@@ -98,10 +110,7 @@ def goal_year_reload(spark: SparkSession, root: str, year: int = 2020,
     """
     t = tables_of(spark, root)
     path = path or table_path(spark, root, "goals")
-    try:
-        read_goals(spark, path).limit(1).collect()
-    except Exception:
-        rebuild_goal_table(t, path)
+    ensure_goal_table(t, path)
     return reload_goal_year(t, path, year, load_time)
 
 
