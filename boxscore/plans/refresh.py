@@ -70,14 +70,17 @@ def refresh(spark: SparkSession, root: str, base: str, as_of: date = AS_OF,
 
     def feed(level: str, scored_name: str):
         def build(p: str) -> None:
-            scored = spark.read.parquet(paths[scored_name]).select(*SCORED_COLUMNS)
+            schema = build_scored(t, INPATIENT, as_of).schema
+            scored = spark.read.schema(schema).parquet(paths[scored_name]).select(*SCORED_COLUMNS)
             out = build_feed(spark, t, scored, goals, start, end, level, FEED_ERAS)
             out.write.mode("overwrite").option("compression", "zstd").parquet(p)
         return build
 
     step("unit_feed", feed("unit", "scored_unit"))
     step("service_line_feed", feed("service line", "scored_service_line"))
-    rows = [(name, path, run_id, spark.read.parquet(path).count()) for name, path in paths.items()]
+    rows = [(name, path, run_id,
+             (goals if name == "goals" else spark.read.parquet(path)).count())
+            for name, path in paths.items()]
     return spark.createDataFrame(rows, MANIFEST_SCHEMA)
 
 

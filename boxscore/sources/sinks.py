@@ -43,7 +43,8 @@ def replace_partitions(df: DataFrame, path: str, column: str = "fiscal_year") ->
 
 def read_goals(spark: SparkSession, path: str) -> DataFrame:
     """Read a goals table written by the goal jobs, checked against the goals schema."""
-    return check_schema(spark.read.parquet(path), SCHEMAS["goals"], "goals")
+    return check_schema(spark.read.schema(SCHEMAS["goals"]).parquet(path), SCHEMAS["goals"],
+                        "goals")
 
 
 def replace_goal_table(goals: DataFrame, path: str) -> DataFrame:
@@ -67,4 +68,4 @@ def staged(df: DataFrame, path: str, column: str = "fiscal_year") -> DataFrame:
     instead of re-running the whole lineage.
     """
     write_partitioned(df, path, column)
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

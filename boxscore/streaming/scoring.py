@@ -46,7 +46,12 @@ def _use_rocksdb(spark: SparkSession) -> None:
 
 
 def answer_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 16) -> DataFrame:
-    """Instrument answers from the load files, re-sent copies dropped."""
+    """Instrument answers from the load files, re-sent copies dropped.
+
+    ``source`` is a folder of Parquet load files or a glob over load
+    folders (``loads/*``); files appearing later are picked up by the
+    next run or trigger.
+    """
     stream = (spark.readStream.schema(SCHEMAS["responses"])
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
     return filter_instrument(stream, INPATIENT).dropDuplicates(list(ANSWER_IDENTITY))
@@ -61,7 +66,7 @@ def score_stream(spark: SparkSession, source: str, sink: str, checkpoint: str) -
     query = (scored.writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(sink))
     query.awaitTermination()
-    return spark.read.schema(scored.schema).parquet(sink)
+    return _read_or_empty(spark, sink, scored.schema)
 
 
 def response_stream_scoring(spark: SparkSession, root: str) -> DataFrame:
@@ -70,6 +75,14 @@ def response_stream_scoring(spark: SparkSession, root: str) -> DataFrame:
     return score_stream(spark, load_file_source(root), base + "/scored", base + "/checkpoint")
 
 
+def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The table at ``path``, or an empty one when no batch has written it yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception:
+        return spark.createDataFrame([], schema)
+
+
 def _overwrite_table(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(path)
@@ -98,8 +111,8 @@ def daily_volume_stream(spark: SparkSession, source: str, out: str, checkpoint:
                        .trigger(availableNow=True).start())
     for q in queries:
         q.awaitTermination()
-    a = spark.read.parquet(f"{out}/answers")
-    s = spark.read.parquet(f"{out}/surveys")
+    a = _read_or_empty(spark, f"{out}/answers", "received_date date, n_answers bigint")
+    s = _read_or_empty(spark, f"{out}/surveys", "received_date date, n_surveys bigint")
     return s.join(a, "received_date", "full").select(
         "received_date", F.coalesce("n_surveys", F.lit(0)).cast("long").alias("n_surveys"),
         F.coalesce("n_answers", F.lit(0)).cast("long").alias("n_answers"))
