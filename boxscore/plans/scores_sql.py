@@ -286,3 +286,25 @@ WHERE ka.received_date BETWEEN DATE '{_WS}' AND DATE '{_WE}'
   AND ka.fiscal_year BETWEEN 2018 AND 2020 AND ka.question_key <> 4
   AND res.goal_level = 'none' AND ka.goal_domain IS NOT NULL
   AND lower(rtrim(ka.goal_domain)) <> 'additional questions about your care'"""
+
+# -- ingest and the final results of the streaming jobs ------------------------
+
+INGEST_RESPONSES_SQL = f"""
+SELECT r.*, {FY} AS fiscal_year FROM responses r
+WHERE survey_id IS NOT NULL AND question_key IS NOT NULL AND received_date IS NOT NULL
+  AND question_key IN (SELECT question_key FROM questions)
+  AND received_date BETWEEN DATE '2017-07-01' AND DATE '2022-06-30'"""
+
+RESPONSE_STREAM_SCORING_SQL = f"""WITH {INSTRUMENT_CTE},
+d AS (SELECT DISTINCT survey_id, question_key, service_code, value, received_date,
+             discharge_date, account_key, patient_key, physician_key, department_key FROM ia)
+SELECT survey_id, question_key, service_code, value, received_date, department_key,
+       {ANSWERED_EXPR} AS answered, {TOP_BOX_EXPR} AS top_box
+FROM d"""
+
+STREAMING_DAILY_VOLUME_SQL = f"""WITH {INSTRUMENT_CTE},
+d AS (SELECT DISTINCT survey_id, question_key, service_code, value, received_date,
+             discharge_date, account_key, patient_key, physician_key, department_key FROM ia)
+SELECT received_date, CAST(count(DISTINCT survey_id) AS BIGINT) AS n_surveys,
+       CAST(count(*) AS BIGINT) AS n_answers
+FROM d GROUP BY received_date"""

@@ -3,7 +3,9 @@ from pyspark.sql import functions as F
 
 from boxscore.plans import scores as SC
 from boxscore.plans import scores_sql as S
+from boxscore.plans import ingest as I
 from boxscore.plans import volumes as V
+from boxscore.streaming import scoring as ST
 from tests.oracle import assert_same
 
 CASES = [
@@ -28,6 +30,9 @@ CASES = [
     ("service_line_goals_in_effect", V.service_line_goals_in_effect,
      S.SERVICE_LINE_GOALS_IN_EFFECT_SQL),
     ("responses_missing_goals", V.responses_missing_goals, S.RESPONSES_MISSING_GOALS_SQL),
+    ("ingest_responses", I.ingest_responses, S.INGEST_RESPONSES_SQL),
+    ("response_stream_scoring", ST.response_stream_scoring, S.RESPONSE_STREAM_SCORING_SQL),
+    ("streaming_daily_volume", ST.streaming_daily_volume, S.STREAMING_DAILY_VOLUME_SQL),
 ]
 
 
