@@ -20,8 +20,8 @@ from boxscore.operators import attribution as attr
 from boxscore.operators.calendar import calendar_days, fiscal_calendar as build_calendar
 from boxscore.operators.calendar import pad_discharge_dates, pad_received_dates
 from boxscore.operators.enrich import (
-    attach_hospital_area as join_hospital_area, attach_patient_details, dedupe_answers,
-    question_lookup, survey_profile,
+    attach_hospital_area as join_hospital_area, attach_people, dedupe_answers, question_lookup,
+    survey_people, survey_profile,
 )
 from boxscore.operators.filters import (
     exclude_adjusted_surveys as drop_adjusted_surveys, filter_date_range, filter_instrument,
@@ -130,9 +130,17 @@ def distinct_answers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def patient_details(spark: SparkSession, root: str, as_of: date = AS_OF) -> DataFrame:
-    """Each instrument answer with record number, display name, decoded sex and ages."""
+    """Each instrument answer with record number, display name, decoded sex and ages.
+
+    Person details are looked up once per (survey, account, patient,
+    physician) and joined back on the survey partitioning, so the growing
+    person tables never meet the answers and the no-account sentinel is a
+    hot key only in a table about a fiftieth of the answers' size.
+    """
     t = tables_of(spark, root)
-    out = attach_patient_details(answers_of(t), t.accounts, t.patients, to_date(as_of))
+    a = answers_of(t).repartition("survey_id")
+    people = survey_people(a, t.accounts, t.patients, t.physicians)
+    out = attach_people(a, people, to_date(as_of))
     return out.select("survey_id", "question_key", "record_number", "patient_name",
                       "birth_date", "sex", "age", "age_at_receipt")
 

@@ -47,7 +47,7 @@ from boxscore.operators.metrics import combined_scores, order_report
 from boxscore.operators.selection import explode_selection, filter_by_selection
 from boxscore.plans.answers import answers_of, question_domains, tables_of
 from boxscore.plans.defaults import AS_OF, LOAD_TIME, SUMMARY_END, SUMMARY_START
-from boxscore.plans.goals import goal_row_bound, goals_of
+from boxscore.plans.goals import goal_row_bound, goals_of, live_goals
 from boxscore.sources.sinks import staged, table_path, write_partitioned
 from boxscore.sources.tables import SurveyTables, broadcast_if_within
 
@@ -239,7 +239,7 @@ def _feed(spark: SparkSession, root: str, as_of: date, level: str, goals: DataFr
     instrument = INPATIENT if level == "unit" else INPATIENT_SERVICE_LINE
     scored = staged(build_scored(t, instrument, as_of, start, end),
                     table_path(spark, root, f"window_answers/{level.replace(' ', '_')}/{as_of}"))
-    g = goals if goals is not None else goals_of(t)
+    g = goals if goals is not None else live_goals(spark, root)
     return build_feed(spark, t, scored, g, start, end, level, FEED_ERAS, line_column)
 
 
@@ -289,7 +289,7 @@ def total_member_copy(spark: SparkSession, root: str, as_of: date = AS_OF,
     covered = FEED_ERAS.covers(F.col("fiscal_year"))
     detail = staged(scored.filter(covered),
                     table_path(spark, root, f"detail_answers/{level.replace(' ', '_')}/{as_of}"))
-    return build_feed(spark, t, detail, goals_of(t), start, end, level, FEED_ERAS,
+    return build_feed(spark, t, detail, live_goals(spark, root), start, end, level, FEED_ERAS,
                       padding=False, columns=TOTAL_COPY_COLUMNS)
 
 
@@ -315,8 +315,8 @@ def summary_halves(spark: SparkSession, tables: SurveyTables, start: date, end:
     columns = ("survey_id", "fiscal_year", "received_date", "event_date", "service_line",
                "department_id", "department_name", "unit", "goal_domain", "question_text",
                "goal_unit", "top_box", "answered", "goal")
-    halves = build_feed(spark, tables, scored, goals_of(tables), start, end, "unit", eras,
-                        padding=False, columns=columns)
+    halves = build_feed(spark, tables, scored, live_goals(spark, tables.root), start, end,
+                        "unit", eras, padding=False, columns=columns)
     unit_era = F.col("fiscal_year") <= eras.last_unit_year
     return halves.withColumn(
         "goal_unit", F.when(unit_era & (F.col("unit") != ALL_UNITS), F.col("goal_unit")))

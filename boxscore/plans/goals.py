@@ -73,6 +73,14 @@ def goal_load_department_era(spark: SparkSession, root: str, year: int = 2020,
     return _load_year(spark, root, rows, year, path)
 
 
+def live_goals(spark: SparkSession, root: str) -> DataFrame:
+    """The goals table the dashboards read, rebuilt first when it does not exist yet."""
+    t = tables_of(spark, root)
+    path = table_path(spark, root, "goals")
+    ensure_goal_table(t, path)
+    return read_goals(spark, path)
+
+
 def ensure_goal_table(tables: SurveyTables, path: str) -> None:
     """Build the goals table at ``path`` when none exists yet."""
     try:

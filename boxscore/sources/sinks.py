@@ -27,16 +27,18 @@ def table_path(spark: SparkSession, root: str, name: str) -> str:
 def write_partitioned(df: DataFrame, path: str, column: str = "fiscal_year") -> None:
     """Replace the table at ``path`` with ``df``, one folder per value of ``column``.
 
-    The rows are clustered by ``column`` first so each task writes few
-    partition folders and no partition turns into thousands of small files.
+    The rows are written from the partitions they are in: a fiscal year
+    has few distinct values, so clustering by it first would funnel all
+    rows of a year into one task.  Each task sorts its rows by ``column``
+    and writes one file per year it holds.
     """
-    (df.repartition(column).write.mode("overwrite").partitionBy(column)
+    (df.write.mode("overwrite").partitionBy(column)
        .option("compression", "zstd").parquet(path))
 
 
 def replace_partitions(df: DataFrame, path: str, column: str = "fiscal_year") -> None:
     """Overwrite only the ``column`` partitions present in ``df``; others are untouched."""
-    (df.repartition(column).write.mode("overwrite")
+    (df.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic").partitionBy(column)
        .option("compression", "zstd").parquet(path))
 
