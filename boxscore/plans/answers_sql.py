@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the answer-level jobs, with their default parameters.
+"""Expected-result SQL (DuckDB dialect) for the answer-level jobs, with their default parameters.
 
 Each constant states what one job in ``answers.py`` returns, written
 independently of the DataFrame code, over views named after the input

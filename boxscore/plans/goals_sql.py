@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the goal jobs, with their default parameters.
+"""Expected-result SQL (DuckDB dialect) for the goal jobs, with their default parameters.
 
 Written independently of the DataFrame code in ``goals.py``; the tests
 run both over the same tables and compare rows.

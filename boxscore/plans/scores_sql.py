@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the score and volume jobs, with their default parameters."""
+"""Expected-result SQL (DuckDB dialect) for the score and volume jobs, with their default parameters."""
 
 from __future__ import annotations
 

@@ -31,6 +31,6 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, data_dir, folder, name, job, sql):
+def test_matches_expected_sql(spark, data_dir, folder, name, job, sql):
     root = f"{data_dir}/{folder}"
     assert_same(job(spark, root), root, sql, name)
