@@ -17,6 +17,9 @@ UNKNOWN = "Unknown"
 OTHER = "Other"
 WOMENS_AND_CHILDRENS = "Womens and Childrens"
 
+# Key value meaning "none" (no account, no physician, no department).
+NO_KEY = -1
+
 # Survey attribute questions: they are stored as answers.
 UNIT_QUESTION = 96
 AGE_QUESTION = 4

@@ -15,13 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxscore.config import (
-    AGE_QUESTION, INPATIENT, OBSERVATION_UNIT, OTHER, UNIT_ALIASES_TO_OTHER,
+    AGE_QUESTION, INPATIENT, NO_KEY, OBSERVATION_UNIT, OTHER, UNIT_ALIASES_TO_OTHER,
     UNIT_QUESTION, UNIT_RENAMES, UNKNOWN, WOMENS_AND_CHILDRENS, Instrument,
 )
 from boxscore.functions.dates import fiscal_year
 from boxscore.functions.people import age_in_years, decode_sex, display_name, pediatric_flag
 from boxscore.functions.scoring import goal_domain
 from boxscore.functions.text import fold, label_eq, label_in, label_key
+from boxscore.operators.skew import salted_left_join
 
 RAW_COLUMNS = (
     "survey_id", "question_key", "service_code", "value", "received_date", "discharge_date",
@@ -250,17 +251,18 @@ def survey_people(answers: DataFrame, accounts: DataFrame, patients: DataFrame,
 
     The person tables grow with the data, so they are joined to this
     survey-grain table (one row per survey, a small fraction of the
-    answers) rather than to every answer; the sentinel keys (-1) that
-    match nothing are a skewed but cheap key here and AQE splits any
-    oversized join partition.
+    answers) rather than to every answer.  The "no account" and "no
+    physician" sentinel keys can cover many surveys, so those two joins
+    are salted on them.
     """
     keys = answers.select(*PERSON_KEYS).distinct()
     acc = accounts.select("account_key", "record_number")
     pat = patients.select("patient_key", "last_name", "first_name", "birth_date", "sex")
     phy = physicians.select("physician_key", "physician_name", "physician_department",
                             "physician_division", "provider_number")
-    out = keys.join(acc, "account_key", "left").join(pat, "patient_key", "left") \
-              .join(phy, "physician_key", "left")
+    out = salted_left_join(keys, acc, "account_key", [NO_KEY], "survey_id")
+    out = out.join(pat, "patient_key", "left")
+    out = salted_left_join(out, phy, "physician_key", [NO_KEY], "survey_id")
     return out.select(
         *PERSON_KEYS, "record_number",
         display_name("last_name", "first_name").alias("patient_name"), "birth_date",

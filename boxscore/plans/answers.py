@@ -133,12 +133,12 @@ def patient_details(spark: SparkSession, root: str, as_of: date = AS_OF) -> Data
     """Each instrument answer with record number, display name, decoded sex and ages.
 
     Person details are looked up once per (survey, account, patient,
-    physician) and joined back on the survey partitioning, so the growing
-    person tables never meet the answers and the no-account sentinel is a
-    hot key only in a table about a fiftieth of the answers' size.
+    physician) and joined back, so the growing person tables never meet
+    the answers.  The answers keep their repeats, so the join back is a
+    plain shuffle join whose oversized partitions AQE can split.
     """
     t = tables_of(spark, root)
-    a = answers_of(t).repartition("survey_id")
+    a = answers_of(t)
     people = survey_people(a, t.accounts, t.patients, t.physicians)
     out = attach_people(a, people, to_date(as_of))
     return out.select("survey_id", "question_key", "record_number", "patient_name",

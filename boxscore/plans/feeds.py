@@ -94,7 +94,10 @@ def build_scored(tables: SurveyTables, instrument: Instrument = INPATIENT, as_of
         a = a.filter(F.col("received_date") >= F.lit(to_date(start)))
     if end is not None:
         a = a.filter(F.col("received_date") <= F.lit(to_date(end)))
-    d = dedupe_answers(a.repartition("survey_id")).drop("first_loaded_at")
+    # Copies are removed first, with a map-side partial aggregation, so a
+    # survey re-sent many times never reaches one task; the distinct answers
+    # are then grouped by survey once for every survey-keyed join below.
+    d = dedupe_answers(a).drop("first_loaded_at").repartition("survey_id")
     profile = survey_profile(tables.responses, attribute_rows_only=True, missing_unit=missing_unit)
     attribution = attr.with_goal_units(
         attr.survey_attribution(tables, attr.answer_keys(d), profile, missing_unit), tables)

@@ -234,3 +234,16 @@ def test_domains_paired_by_position(spark):
     root = write_tables(spark, goal_sheet=sheet_rows)
     got = sorted(tuple(r) for r in GP.compare_goal_domains(spark, root, 2020).collect())
     assert got == [(1, "A", "A"), (2, "B", "C"), (3, "C", None)]
+
+
+def test_salted_join_equals_plain_join(spark):
+    from boxscore.operators.skew import salted_left_join
+    left = spark.createDataFrame([(i, -1 if i % 3 else i % 7) for i in range(200)] + [(999, None)],
+                                 "survey_id long, account_key long")
+    right = spark.createDataFrame([(k, k * 10) for k in range(-1, 5)],
+                                  "account_key long, record_number long")
+    plain = sorted(map(tuple, left.join(right, "account_key", "left")
+                       .select("survey_id", "account_key", "record_number").collect()), key=str)
+    salted = sorted(map(tuple, salted_left_join(left, right, "account_key", [-1], "survey_id", 8)
+                        .select("survey_id", "account_key", "record_number").collect()), key=str)
+    assert plain == salted
