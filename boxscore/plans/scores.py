@@ -154,3 +154,16 @@ def department_picklist(spark: SparkSession, root: str, start: date | None = Non
     return out.select("department_id", "department_name",
                       F.col("goal_service_line").alias("service_line")).distinct()
 
+
+
+def goal_attainment(spark: SparkSession, root: str, as_of: date = AS_OF) -> DataFrame:
+    """Monthly pooled score against its unit-level goal: the gap and whether it was met.
+
+    Rows of ``score_vs_goal`` that have both a score and a goal; ``gap`` is
+    score minus goal and ``met`` is true when the score reaches the goal.
+    """
+    scored = score_vs_goal(spark, root, as_of)
+    return scored.filter(F.col("score").isNotNull() & F.col("goal").isNotNull()).select(
+        "fiscal_year", "month", "goal_unit", "department_id", "goal_service_line", "goal_domain",
+        "goal", "score", "n", (F.col("score") - F.col("goal")).cast("decimal(5,3)").alias("gap"),
+        (F.col("score") >= F.col("goal")).alias("met"))

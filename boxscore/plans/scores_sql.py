@@ -308,3 +308,9 @@ d AS (SELECT DISTINCT survey_id, question_key, service_code, value, received_dat
 SELECT received_date, CAST(count(DISTINCT survey_id) AS BIGINT) AS n_surveys,
        CAST(count(*) AS BIGINT) AS n_answers
 FROM d GROUP BY received_date"""
+
+GOAL_ATTAINMENT_SQL = f"""SELECT fiscal_year, month, goal_unit, department_id, goal_service_line,
+       goal_domain, goal, score, n, CAST(score - goal AS DECIMAL(5,3)) AS gap,
+       score >= goal AS met
+FROM ({SCORE_VS_GOAL_SQL}) s
+WHERE score IS NOT NULL AND goal IS NOT NULL"""

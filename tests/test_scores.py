@@ -15,6 +15,7 @@ CASES = [
     ("selection_filter", SC.selection_filter, S.SELECTION_FILTER_SQL),
     ("selection_list", SC.selection_list, S.SELECTION_LIST_SQL),
     ("score_vs_goal", SC.score_vs_goal, S.SCORE_VS_GOAL_SQL),
+    ("goal_attainment", SC.goal_attainment, S.GOAL_ATTAINMENT_SQL),
     ("response_drilldown", SC.response_drilldown, S.RESPONSE_DRILLDOWN_SQL),
     ("reporting_dimension", SC.reporting_dimension, S.REPORTING_DIMENSION_SQL),
     ("department_picklist", SC.department_picklist, S.DEPARTMENT_PICKLIST_SQL),
