@@ -224,7 +224,7 @@ def goal_key_observations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _goals_small(tables: SurveyTables, goals: DataFrame | None) -> tuple[DataFrame, bool]:
-    g = goals if goals is not None else goals_of(tables)
+    g = goals if goals is not None else live_goals(tables.spark, tables.root)
     return g, goal_row_bound(tables) <= 1_000_000
 
 

@@ -31,7 +31,7 @@ from boxscore.plans.answers import (
     answers_of, attributed_answers, attribution_of, question_domains, scored_flags, tables_of,
 )
 from boxscore.plans.defaults import AS_OF
-from boxscore.plans.goals import goal_row_bound, goals_of
+from boxscore.plans.goals import goal_row_bound, live_goals
 from boxscore.sources.tables import SurveyTables
 
 # Default selections: two goal service lines and three departments.
@@ -102,7 +102,7 @@ def score_vs_goal(spark: SparkSession, root: str, as_of: date = AS_OF) -> DataFr
     keyed = keyed.withColumn("department_id", F.coalesce(
         F.col("department_id").cast("string"), F.lit(UNKNOWN)))
     keyed = keyed.filter(~((F.col("fiscal_year") == 2020) & (F.col("department_id") == UNKNOWN)))
-    resolved = G.resolve_unit_goals(keyed, goals_of(t), OPEN_ERAS,
+    resolved = G.resolve_unit_goals(keyed, live_goals(spark, root), OPEN_ERAS,
                                     broadcast_goals=goal_row_bound(t) <= 1_000_000)
     resolved = scored_flags(resolved).withColumn("month", F.month("received_date"))
     keys = ("fiscal_year", "month", "goal_unit", "department_id", "goal_service_line",
