@@ -58,10 +58,6 @@ def default_range(start: date | None, end: date | None, as_of: date,
     return (start or default_start, end or (as_of - timedelta(days=1)))
 
 
-def fiscal_year_py(d: date) -> int:
-    return d.year + (1 if d.month >= 7 else 0)
-
-
 def to_date(d) -> date:
     if isinstance(d, date):
         return d

@@ -18,7 +18,6 @@ from boxscore.config import (
     AGE_QUESTION, INPATIENT, NO_KEY, OBSERVATION_UNIT, OTHER, UNIT_ALIASES_TO_OTHER,
     UNIT_QUESTION, UNIT_RENAMES, UNKNOWN, WOMENS_AND_CHILDRENS, Instrument,
 )
-from boxscore.functions.dates import fiscal_year
 from boxscore.functions.people import age_in_years, decode_sex, display_name, pediatric_flag
 from boxscore.functions.scoring import goal_domain
 from boxscore.functions.text import fold, label_eq, label_in, label_key
@@ -93,17 +92,6 @@ def survey_ages(profile: DataFrame) -> DataFrame:
     return profile.select("survey_id", "reported_age", "pediatric")
 
 
-def attach_survey_profile(answers: DataFrame, profile: DataFrame) -> DataFrame:
-    """Copy each survey's unit(s), reported age and pediatric flag onto its answers.
-
-    A survey with two units has every answer twice, once per unit.
-    Unused profile columns are pruned from the aggregation by Catalyst.
-    """
-    joined = answers.join(profile, "survey_id", "left")
-    return joined.withColumn(
-        "unit", F.explode(F.coalesce(F.col("units"), F.array(F.lit(OTHER))))).drop("units")
-
-
 def unit_line_lookup(unit_service_lines: DataFrame) -> DataFrame:
     """Unit key -> survey service line, one row per distinct (key, line).
 
@@ -128,12 +116,6 @@ def attach_survey_service_line(df: DataFrame, lookup: DataFrame) -> DataFrame:
     return out.withColumn("survey_service_line", line).drop("_unit_key", "_mapped_line")
 
 
-def attach_departments(df: DataFrame, departments: DataFrame) -> DataFrame:
-    """Add ``department_id`` and ``department_name`` (NULL when the key is unknown)."""
-    return df.join(departments.select("department_key", "department_id", "department_name"),
-                   "department_key", "left")
-
-
 def goal_service_line(survey_line: Column, location_line: Column, year: Column) -> Column:
     """Service line used for goals.
 
@@ -204,44 +186,12 @@ def question_lookup(questions: DataFrame, question_attrs: DataFrame,
     ).distinct()
 
 
-def attach_patient_details(df: DataFrame, accounts: DataFrame, patients: DataFrame, as_of) -> DataFrame:
-    """Add record number, display name, decoded sex, birth date and ages.
-
-    Unmatched keys (account -1, a missing patient) keep the row with
-    NULL fields.
-    """
-    acc = accounts.select("account_key", "record_number")
-    pat = patients.select("patient_key", "last_name", "first_name", "birth_date", "sex")
-    out = df.join(acc, "account_key", "left").join(pat, "patient_key", "left")
-    return (out
-            .withColumn("patient_name", display_name("last_name", "first_name"))
-            .withColumn("sex", decode_sex("sex"))
-            .withColumn("age", age_in_years("birth_date", F.lit(as_of)))
-            .withColumn("age_at_receipt", age_in_years("birth_date", F.col("received_date")))
-            .drop("last_name", "first_name"))
-
-
-def attach_physicians(df: DataFrame, physicians: DataFrame) -> DataFrame:
-    return df.join(physicians.select("physician_key", "physician_name", "physician_department",
-                                     "physician_division", "provider_number"),
-                   "physician_key", "left")
-
-
 def attach_hospital_area(df: DataFrame, locations: DataFrame) -> DataFrame:
     """Add area id and name by department id; duplicated departments double rows."""
     loc = locations.select(F.col("department_id").alias("_area_dept"), "area_id", "area_name")
     return df.join(loc, F.col("department_id") == F.col("_area_dept"), "left").drop("_area_dept")
 
 
-def with_fiscal_year(df: DataFrame, date_col: str = "received_date") -> DataFrame:
-    return df.withColumn("fiscal_year", fiscal_year(date_col))
-
-
-def department_id_text(c: str = "department_id") -> Column:
-    """Department id as text, 'Unknown' when missing, for goal keys."""
-    return F.coalesce(F.col(c).cast("string"), F.lit(UNKNOWN))
-
-
 PERSON_KEYS = ("survey_id", "account_key", "patient_key", "physician_key")
 
 

@@ -213,11 +213,6 @@ def _distinct_goals(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     return rows.select(*keys, "goal").distinct()
 
 
-def _keys(df: DataFrame, year: str, key: Column | None, domain: str) -> list[Column]:
-    return [F.col(year), key, label_key(domain)] if key is not None else [F.col(year),
-                                                                          label_key(domain)]
-
-
 def resolve_unit_goals(df: DataFrame, goals: DataFrame, eras: GoalEras = FEED_ERAS,
                        broadcast_goals: bool = True, year: str = "fiscal_year",
                        goal_unit: str = "goal_unit", department_id: str = "department_id",

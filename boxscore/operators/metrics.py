@@ -110,12 +110,13 @@ def add_total_member(df: DataFrame, column: str, label: str, total_goal: Column
                      marker: str = "survey_id") -> DataFrame:
     """Append a copy of each row relabelled ``label`` in ``column``.
 
-    Placeholders (``marker`` NULL) keep a NULL label.  The copy carries
-    ``total_goal`` in ``goal`` when given.  One pass: each input row is
+    Placeholders (``marker`` NULL) keep a NULL label and no goal.  The
+    copy carries ``total_goal`` in ``goal`` when given.  One pass: each input row is
     exploded into itself and its copy, so the input is read once.
     """
     copy_label = F.when(F.col(marker).isNull(), F.lit(None).cast("string")).otherwise(F.lit(label))
-    copy_goal = total_goal if total_goal is not None else F.col("goal")
+    copy_goal = F.when(F.col(marker).isNotNull(),
+                       total_goal if total_goal is not None else F.col("goal"))
     rows = F.array(
         F.struct(F.col(column).alias("_c"), F.col("goal").alias("_g")),
         F.struct(copy_label.alias("_c"), copy_goal.cast("decimal(4,3)").alias("_g")),

@@ -136,12 +136,6 @@ def _display_unit(c: Column) -> Column:
     return F.when(label_eq(c, "SHRTSTAY"), F.lit("SSU")).otherwise(c)
 
 
-def _day_columns(event_date: Column) -> list[Column]:
-    return [period_label(event_date).alias("period_label"),
-            quarter_name(event_date).alias("quarter_name"),
-            month_name(event_date).alias("month_name")]
-
-
 def _placeholders(days: DataFrame, columns: list[str]) -> DataFrame:
     """Rows carrying only their day(s); every other feed column NULL, pediatric 0."""
     have = set(days.columns)

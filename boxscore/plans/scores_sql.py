@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from boxscore.plans.answers_sql import (
-    ANSWERED_EXPR, CROSSWALK_CTE, FISCAL_YEAR, GOAL_DOMAINS_CTE, GOAL_LINES_CTE, INSTRUMENT_CTE,
+    ANSWERED_EXPR, FISCAL_YEAR, GOAL_DOMAINS_CTE, GOAL_LINES_CTE, INSTRUMENT_CTE,
     SURVEY_UNITS_CTE,
     TOP_BOX_EXPR, _WE, _WS,
 )

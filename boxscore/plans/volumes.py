@@ -42,10 +42,6 @@ def approx_department_volume(spark: SparkSession, root: str) -> DataFrame:
     ).agg(F.approx_count_distinct("survey_id", APPROX_RSD).cast("double").alias("approx_surveys"))
 
 
-def _survey_keys(answers: DataFrame, *extra) -> DataFrame:
-    return answers.select("survey_id", "received_date", "department_key", *extra)
-
-
 def department_volume(spark: SparkSession, root: str, start: date | None = None,
                       end: date | None = None, as_of: date = AS_OF,
                       department_ids: list[int] | None = None) -> DataFrame:
