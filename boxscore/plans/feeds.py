@@ -120,9 +120,9 @@ def scored_responses(spark: SparkSession, root: str, as_of: date = AS_OF,
                      path: str | None = None) -> DataFrame:
     """Stage every scored instrument answer, partitioned by fiscal year, and return it."""
     t = tables_of(spark, root)
-    path = path or table_path(spark, root, "scored_responses")
-    write_partitioned(build_scored(t, INPATIENT, as_of), path)
-    return spark.read.parquet(path).select(*SCORED_COLUMNS)
+    scored = build_scored(t, INPATIENT, as_of)
+    written = write_partitioned(scored, path or table_path(spark, root, "scored_responses"))
+    return spark.read.schema(scored.schema).parquet(written).select(*SCORED_COLUMNS)
 
 
 # -- feeds ---------------------------------------------------------------------

@@ -25,7 +25,9 @@ from boxscore.operators import goals as G
 from boxscore.operators.metrics import number_distinct_values
 from boxscore.plans.answers import answers_of, question_domains, tables_of
 from boxscore.plans.defaults import LOAD_TIME
-from boxscore.sources.sinks import read_goals, replace_goal_table, replace_goal_year, table_path
+from boxscore.sources.sinks import (
+    has_goals, read_goals, replace_goal_table, replace_goal_years, table_path,
+)
 from boxscore.sources.tables import SurveyTables, broadcast_if_within
 
 GOAL_KEY_COLUMNS = ("fiscal_year", "unit", "goal_unit", "survey_service_line",
@@ -49,7 +51,7 @@ def _load_year(spark: SparkSession, root: str, rows: DataFrame, year: int,
     t = tables_of(spark, root)
     path = path or table_path(spark, root, "goals")
     ensure_goal_table(t, path)
-    return replace_goal_year(rows, path).filter(F.col("fiscal_year") == year)
+    return replace_goal_years(rows, path, [year]).filter(F.col("fiscal_year") == year)
 
 
 def goal_load_legacy(spark: SparkSession, root: str, year: int = 2018,
@@ -83,9 +85,7 @@ def live_goals(spark: SparkSession, root: str) -> DataFrame:
 
 def ensure_goal_table(tables: SurveyTables, path: str) -> None:
     """Build the goals table at ``path`` when none exists yet."""
-    try:
-        read_goals(tables.spark, path).limit(1).collect()
-    except Exception:
+    if not has_goals(tables.spark, path):
         rebuild_goal_table(tables, path)
 
 
@@ -106,7 +106,7 @@ def reload_goal_year(tables: SurveyTables, path: str, year: int,
                      load_time: datetime = LOAD_TIME) -> DataFrame:
     """Replace one fiscal year of the goals table at ``path`` with that year's load."""
     rows = G.load_goal_year(tables.legacy_goals, tables.goal_sheet, year, load_time)
-    return replace_goal_year(rows, path)
+    return replace_goal_years(rows, path, [year])
 
 
 def goal_year_reload(spark: SparkSession, root: str, year: int = 2020,

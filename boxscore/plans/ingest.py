@@ -4,8 +4,9 @@ The files are read with the declared schema and a file whose columns or
 types differ fails the read.  Each row is classified once with built-in
 expressions (the question keys are a broadcast of the fixed question
 table); valid rows are written partitioned by fiscal year and rejected
-rows, with their reason, to a quarantine table.  Both writes overwrite,
-so a re-run replaces its earlier output instead of appending to it.
+rows, with their reason, to a quarantine table.  Each write is a new
+version of its table, so a re-run replaces the earlier output for every
+reader instead of appending to it.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from boxscore.config import CALENDAR_FIRST_DAY, CALENDAR_LAST_DAY
 from boxscore.functions.dates import fiscal_year, to_date
 from boxscore.plans.answers import RESPONSE_COLUMNS, tables_of
-from boxscore.sources.sinks import table_path, write_partitioned
+from boxscore.sources.sinks import table_path, write_partitioned, write_version
 from boxscore.sources.tables import SurveyTables
 
 
@@ -42,12 +43,11 @@ def ingest(tables: SurveyTables, valid_path: str, quarantine_path: str,
            first_day: date = CALENDAR_FIRST_DAY, last_day: date = CALENDAR_LAST_DAY) -> DataFrame:
     """Write valid rows by fiscal year and rejected rows with reasons; return the valid table."""
     rows = classify_responses(tables, first_day, last_day)
-    rejected = rows.filter(F.col("reject_reason").isNotNull())
-    rejected.write.mode("overwrite").option("compression", "zstd").parquet(quarantine_path)
+    write_version(rows.filter(F.col("reject_reason").isNotNull()), quarantine_path)
     valid = rows.filter(F.col("reject_reason").isNull()).drop("reject_reason")
-    write_partitioned(valid, valid_path)
-    spark = tables.spark
-    return spark.read.parquet(valid_path).select(*RESPONSE_COLUMNS, "fiscal_year")
+    written = write_partitioned(valid, valid_path)
+    return tables.spark.read.schema(valid.schema).parquet(written).select(
+        *RESPONSE_COLUMNS, "fiscal_year")
 
 
 def ingest_responses(spark: SparkSession, root: str, first_day: date = CALENDAR_FIRST_DAY,

@@ -1,19 +1,23 @@
 """Nightly dashboard refresh: goals, staged answers and both feeds, restartable.
 
-Each step writes its output in full (overwrite) and then a small marker
-carrying the run id.  A restarted run skips the steps whose marker holds
-its run id and redoes the others from scratch, so a run stopped part way
-finishes with the same tables as an uninterrupted one.  Later steps read
-what earlier steps wrote, which also cuts the lineage: a lost executor
-re-reads a finished table instead of recomputing the whole chain.
+Each step writes its output as a new version of its table and then a
+small marker named after the run id.  A restarted run skips the steps
+that have a complete marker for its run id and redoes the others, each
+as a fresh version, so a run stopped part way finishes with the same
+tables as an uninterrupted one and never rewrites or deletes what an
+earlier attempt left behind.  Later steps read what earlier steps wrote,
+which also cuts the lineage: a lost executor re-reads a finished table
+instead of recomputing the whole chain.
 """
 
 from __future__ import annotations
 
+import posixpath
+import re
+import uuid
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from boxscore.config import FEED_ERAS, INPATIENT, INPATIENT_SERVICE_LINE
@@ -22,7 +26,10 @@ from boxscore.plans.answers import tables_of
 from boxscore.plans.defaults import AS_OF, LOAD_TIME
 from boxscore.plans.feeds import SCORED_COLUMNS, build_feed, build_scored
 from boxscore.plans.goals import goals_of
-from boxscore.sources.sinks import read_goals, table_path, write_partitioned
+from boxscore.sources.sinks import (
+    filesystem, path_exists, read_goals, read_latest, table_path, write_partitioned,
+    write_version,
+)
 
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("step", T.StringType()), T.StructField("path", T.StringType()),
@@ -30,21 +37,23 @@ MANIFEST_SCHEMA = T.StructType([
 ])
 
 
-def _marker(path: str) -> str:
-    return path.rstrip("/") + "._done"
+def _marker_folder(path: str, run_id: str) -> str:
+    return posixpath.join(path + "._done", "run_" + re.sub(r"[^A-Za-z0-9]+", "_", run_id))
 
 
 def _finished(spark: SparkSession, path: str, run_id: str) -> bool:
-    try:
-        rows = spark.read.json(_marker(path)).filter(F.col("run_id") == run_id).limit(1).collect()
-    except Exception:
+    """True when some attempt of this run wrote a complete marker for the step."""
+    folder = _marker_folder(path, run_id)
+    fs, jpath = filesystem(spark, folder)
+    if not fs.exists(jpath):
         return False
-    return bool(rows)
+    return any(path_exists(spark, posixpath.join(str(s.getPath()), "_SUCCESS"))
+               for s in fs.listStatus(jpath))
 
 
 def _mark(spark: SparkSession, path: str, run_id: str) -> None:
-    spark.createDataFrame([(run_id,)], "run_id string").coalesce(1) \
-         .write.mode("overwrite").json(_marker(path))
+    attempt = posixpath.join(_marker_folder(path, run_id), uuid.uuid4().hex)
+    spark.createDataFrame([(run_id,)], "run_id string").coalesce(1).write.json(attempt)
 
 
 def refresh(spark: SparkSession, root: str, base: str, as_of: date = AS_OF,
@@ -67,19 +76,18 @@ def refresh(spark: SparkSession, root: str, base: str, as_of: date = AS_OF,
     step("scored_service_line",
          lambda p: write_partitioned(build_scored(t, INPATIENT_SERVICE_LINE, as_of), p))
     goals = read_goals(spark, paths["goals"])
+    schema = build_scored(t, INPATIENT, as_of).schema
 
     def feed(level: str, scored_name: str):
         def build(p: str) -> None:
-            schema = build_scored(t, INPATIENT, as_of).schema
-            scored = spark.read.schema(schema).parquet(paths[scored_name]).select(*SCORED_COLUMNS)
-            out = build_feed(spark, t, scored, goals, start, end, level, FEED_ERAS)
-            out.write.mode("overwrite").option("compression", "zstd").parquet(p)
+            scored = read_latest(spark, paths[scored_name], schema).select(*SCORED_COLUMNS)
+            write_version(build_feed(spark, t, scored, goals, start, end, level, FEED_ERAS), p)
         return build
 
     step("unit_feed", feed("unit", "scored_unit"))
     step("service_line_feed", feed("service line", "scored_service_line"))
     rows = [(name, path, run_id,
-             (goals if name == "goals" else spark.read.parquet(path)).count())
+             (goals if name == "goals" else read_latest(spark, path)).count())
             for name, path in paths.items()]
     return spark.createDataFrame(rows, MANIFEST_SCHEMA)
 

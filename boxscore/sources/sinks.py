@@ -1,73 +1,139 @@
-"""Sinks: staged tables partitioned by fiscal year, and restartable goal writes.
-
-Every write lands in a shared folder (never a machine-local one), so a
-lost executor or a restarted driver finds finished output where it left
-it.  Whole-table writes overwrite; single-year writes use dynamic
-partition overwrite, which stages the new files and swaps in only the
-partitions present in the output at commit, so a stopped run leaves the
-old year in place and never a partial one.
+"""Sinks: versioned tables in the shared folder.
+
+A table is a folder of numbered versions (``v000001``, ``v000002``, ...).
+Every write creates the next version and never touches an existing one;
+readers use the newest complete version (the one with Spark's
+``_SUCCESS`` marker).  So a replacement, a re-run or a one-year reload is
+a new version, a stopped write leaves only an incomplete folder that
+readers ignore, and nothing written earlier is ever deleted.
+
+Every table lives below the shared folder the cluster names in
+``spark.checkpoint.dir``, so a lost executor or a restarted driver finds
+finished output where it left it.
 """
 
 from __future__ import annotations
 
+import posixpath
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from boxscore.session import work_path
 from boxscore.sources.tables import SCHEMAS, check_schema
 
+_VERSION = re.compile(r"^v(\d{6})$")
+
 
 def table_path(spark: SparkSession, root: str, name: str) -> str:
-    """Where a job stages table ``name`` built from the inputs below ``root``."""
+    """The folder of table ``name`` built from the inputs below ``root``."""
     slug = re.sub(r"[^A-Za-z0-9._-]+", "_", root.strip("/")) or "root"
     return work_path(spark, "tables", slug, name)
 
 
-def write_partitioned(df: DataFrame, path: str, column: str = "fiscal_year") -> None:
-    """Replace the table at ``path`` with ``df``, one folder per value of ``column``.
+def filesystem(spark: SparkSession, path: str):
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
-    The rows are written from the partitions they are in: a fiscal year
-    has few distinct values, so clustering by it first would funnel all
-    rows of a year into one task.  Each task sorts its rows by ``column``
-    and writes one file per year it holds.
-    """
-    (df.write.mode("overwrite").partitionBy(column)
-       .option("compression", "zstd").parquet(path))
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = filesystem(spark, path)
+    return bool(fs.exists(jpath))
+
+
+def _versions(spark: SparkSession, folder: str) -> list[int]:
+    fs, jpath = filesystem(spark, folder)
+    if not fs.exists(jpath):
+        return []
+    out = []
+    for status in fs.listStatus(jpath):
+        m = _VERSION.match(status.getPath().getName())
+        if m:
+            out.append(int(m.group(1)))
+    return sorted(out)
 
 
-def replace_partitions(df: DataFrame, path: str, column: str = "fiscal_year") -> None:
-    """Overwrite only the ``column`` partitions present in ``df``; others are untouched."""
-    (df.write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic").partitionBy(column)
-       .option("compression", "zstd").parquet(path))
+def _version_path(folder: str, number: int) -> str:
+    return posixpath.join(folder, f"v{number:06d}")
 
 
-def read_goals(spark: SparkSession, path: str) -> DataFrame:
-    """Read a goals table written by the goal jobs, checked against the goals schema."""
-    return check_schema(spark.read.schema(SCHEMAS["goals"]).parquet(path), SCHEMAS["goals"],
-                        "goals")
+def latest_version(spark: SparkSession, folder: str) -> str | None:
+    """Path of the newest complete version of the table at ``folder``, or None."""
+    for number in reversed(_versions(spark, folder)):
+        path = _version_path(folder, number)
+        if path_exists(spark, posixpath.join(path, "_SUCCESS")):
+            return path
+    return None
 
 
-def replace_goal_table(goals: DataFrame, path: str) -> DataFrame:
-    """Discard any existing goals table and write ``goals`` partitioned by fiscal year."""
-    write_partitioned(goals, path)
-    return read_goals(goals.sparkSession, path)
+def write_version(df: DataFrame, folder: str, partition_by: str | None = None) -> str:
+    """Write ``df`` as the next version of the table at ``folder``; return its path.
 
+    A partitioned write does not cluster rows by the partition column
+    first: a fiscal year has few values, so that would funnel each year
+    into one task.  Each task writes the partition values it holds.
+    """
+    versions = _versions(df.sparkSession, folder)
+    path = _version_path(folder, (versions[-1] if versions else 0) + 1)
+    writer = df.write.mode("errorifexists").option("compression", "zstd")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+    return path
+
+
+def read_latest(spark: SparkSession, folder: str, schema=None) -> DataFrame:
+    """The newest complete version of the table at ``folder``."""
+    path = latest_version(spark, folder)
+    if path is None:
+        raise FileNotFoundError(f"no complete version of the table at {folder}")
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path)
 
-def replace_goal_year(goals_of_year: DataFrame, path: str) -> DataFrame:
-    """Replace the fiscal year(s) present in ``goals_of_year``; other years keep their rows."""
-    replace_partitions(goals_of_year, path)
-    return read_goals(goals_of_year.sparkSession, path)
 
+def write_partitioned(df: DataFrame, folder: str, column: str = "fiscal_year") -> str:
+    """Write ``df`` as a new version of ``folder``, one sub-folder per value of ``column``."""
+    return write_version(df, folder, column)
 
-def staged(df: DataFrame, path: str, column: str = "fiscal_year") -> DataFrame:
-    """Write ``df`` to ``path`` by ``column`` and return the written table.
+
+def staged(df: DataFrame, folder: str, column: str = "fiscal_year") -> DataFrame:
+    """Write ``df`` as a new version by ``column`` and return the written table.
 
     Used where one expensive intermediate feeds several branches of a
     plan: the branches read the finished files instead of each
     recomputing the intermediate, and a lost executor re-reads them
     instead of re-running the whole lineage.
     """
-    write_partitioned(df, path, column)
+    path = write_partitioned(df, folder, column)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def read_goals(spark: SparkSession, folder: str) -> DataFrame:
+    """The current goals table at ``folder``, checked against the goals schema."""
+    return check_schema(read_latest(spark, folder, SCHEMAS["goals"]), SCHEMAS["goals"], "goals")
+
+
+def has_goals(spark: SparkSession, folder: str) -> bool:
+    return latest_version(spark, folder) is not None
+
+
+def replace_goal_table(goals: DataFrame, folder: str) -> DataFrame:
+    """Make ``goals`` the whole goals table (a new version, partitioned by fiscal year)."""
+    write_partitioned(goals, folder)
+    return read_goals(goals.sparkSession, folder)
+
+
+def replace_goal_years(goals_of_years: DataFrame, folder: str, years: Iterable[int]) -> DataFrame:
+    """Replace the rows of ``years`` with ``goals_of_years``; other years keep their rows.
+
+    The new version carries every other year's rows unchanged (including
+    their load time), so the year switches over in one step when the
+    version completes and a stopped reload leaves the old table current.
+    """
+    spark = goals_of_years.sparkSession
+    years = list(years)
+    kept = read_goals(spark, folder).filter(~F.col("fiscal_year").isin(years))
+    write_partitioned(kept.unionByName(goals_of_years.select(*kept.columns)), folder)
+    return read_goals(spark, folder)

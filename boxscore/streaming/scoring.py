@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from boxscore.config import INPATIENT
 from boxscore.functions.scoring import answered, top_box
 from boxscore.operators.filters import filter_instrument
-from boxscore.sources.sinks import table_path
+from boxscore.sources.sinks import (
+    filesystem, latest_version, path_exists, table_path, write_version,
+)
 from boxscore.sources.tables import SCHEMAS
 
 ANSWER_IDENTITY = (
@@ -69,23 +71,54 @@ def score_stream(spark: SparkSession, source: str, sink: str, checkpoint: str) -
     return _read_or_empty(spark, sink, scored.schema)
 
 
+def run_folder(spark: SparkSession, base: str, outputs: tuple[str, ...]) -> str:
+    """The folder holding a stream's checkpoint and outputs below ``base``.
+
+    The newest run folder is reused unless its checkpoint exists while one
+    of its outputs does not (output lost or written by an older layout):
+    resuming that checkpoint would skip every file already seen and leave
+    the output empty, so a fresh run folder starts over instead.  Old run
+    folders are left as they are.
+    """
+    fs, jpath = filesystem(spark, base)
+    runs = sorted(int(st.getPath().getName()[3:]) for st in fs.listStatus(jpath)
+                  if st.getPath().getName().startswith("run")
+                  and st.getPath().getName()[3:].isdigit()) if fs.exists(jpath) else []
+    if runs:
+        folder = f"{base}/run{runs[-1]:04d}"
+        if not path_exists(spark, f"{folder}/checkpoint") or all(
+                path_exists(spark, f"{folder}/{o}") for o in outputs):
+            return folder
+    return f"{base}/run{(runs[-1] if runs else 0) + 1:04d}"
+
+
 def response_stream_scoring(spark: SparkSession, root: str) -> DataFrame:
     """Score the instrument answers of every load file, each distinct answer once."""
-    base = table_path(spark, root, "stream_scoring")
-    return score_stream(spark, load_file_source(root), base + "/scored", base + "/checkpoint")
+    folder = run_folder(spark, table_path(spark, root, "stream_scoring"),
+                        ("scored/_spark_metadata",))
+    return score_stream(spark, load_file_source(root), folder + "/scored",
+                        folder + "/checkpoint")
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The table at ``path``, or an empty one when no batch has written it yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
+    """The table at ``path``, or an empty one when nothing has been written yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def _latest_or_empty(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The newest complete version at ``folder``, or an empty table before the first batch."""
+    path = latest_version(spark, folder)
+    if path is None:
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
-def _overwrite_table(path: str):
+def _new_version(folder: str):
+    """foreachBatch writer: each batch's complete result becomes the table's next version."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        write_version(batch, folder)
     return write
 
 
@@ -95,8 +128,9 @@ def daily_volume_stream(spark: SparkSession, source: str, out: str, checkpoint:
     Two streaming aggregations over deduplicated streams, one counting
     distinct answers and one distinct (day, survey) pairs.  Each emits its
     complete per-day table every batch - one row per received day, a
-    small table - which replaces the previous version, so late rows
-    update their day and a replayed batch rewrites the same result.
+    small table - as the next version of its output table, so late rows
+    update their day, readers see the newest complete result, and a
+    replayed batch writes the same result again.
     """
     _use_rocksdb(spark)
     answers = answer_stream(spark, source)
@@ -106,13 +140,13 @@ def daily_volume_stream(spark: SparkSession, source: str, out: str, checkpoint:
     queries = []
     for name, agg in (("answers", n_answers), ("surveys", n_surveys)):
         queries.append(agg.writeStream.outputMode("complete")
-                       .foreachBatch(_overwrite_table(f"{out}/{name}"))
+                       .foreachBatch(_new_version(f"{out}/{name}"))
                        .option("checkpointLocation", f"{checkpoint}/{name}")
                        .trigger(availableNow=True).start())
     for q in queries:
         q.awaitTermination()
-    a = _read_or_empty(spark, f"{out}/answers", "received_date date, n_answers bigint")
-    s = _read_or_empty(spark, f"{out}/surveys", "received_date date, n_surveys bigint")
+    a = _latest_or_empty(spark, f"{out}/answers", "received_date date, n_answers bigint")
+    s = _latest_or_empty(spark, f"{out}/surveys", "received_date date, n_surveys bigint")
     return s.join(a, "received_date", "full").select(
         "received_date", F.coalesce("n_surveys", F.lit(0)).cast("long").alias("n_surveys"),
         F.coalesce("n_answers", F.lit(0)).cast("long").alias("n_answers"))
@@ -120,6 +154,7 @@ def daily_volume_stream(spark: SparkSession, source: str, out: str, checkpoint:
 
 def streaming_daily_volume(spark: SparkSession, root: str) -> DataFrame:
     """Running distinct-survey and distinct-answer counts per received day."""
-    base = table_path(spark, root, "stream_daily_volume")
-    return daily_volume_stream(spark, load_file_source(root), base + "/counts",
-                               base + "/checkpoint")
+    folder = run_folder(spark, table_path(spark, root, "stream_daily_volume"),
+                        ("counts/answers", "counts/surveys"))
+    return daily_volume_stream(spark, load_file_source(root), folder + "/counts",
+                               folder + "/checkpoint")

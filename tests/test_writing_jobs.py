@@ -13,7 +13,7 @@ from boxscore.plans import goals as GP
 from boxscore.plans import ingest as I
 from boxscore.plans import refresh as R
 from boxscore.plans.answers import tables_of
-from boxscore.sources.sinks import read_goals
+from boxscore.sources.sinks import read_goals, read_latest
 from boxscore.sources.tables import SCHEMAS
 from boxscore.streaming import scoring as S
 from tests.builders import answer, instrument_questions, write_tables
@@ -80,12 +80,12 @@ def test_ingest_splits_every_row_once(spark):
     t = tables_of(spark, root)
     valid = I.ingest(t, f"{base}/valid", f"{base}/quarantine")
     assert valid.count() == 2 and "fiscal_year" in valid.columns
-    rejected = spark.read.parquet(f"{base}/quarantine")
+    rejected = read_latest(spark, f"{base}/quarantine")
     reasons = sorted(r.reject_reason for r in rejected.collect())
     assert reasons == ["missing received_date", "missing survey_id",
                        "received_date outside calendar", "unknown question_key"]
     again = I.ingest(t, f"{base}/valid", f"{base}/quarantine")
-    assert again.count() == 2 and spark.read.parquet(f"{base}/quarantine").count() == 4
+    assert again.count() == 2 and read_latest(spark, f"{base}/quarantine").count() == 4
 
 
 def _goal_inputs(spark):
