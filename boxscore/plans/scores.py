@@ -36,7 +36,7 @@ from boxscore.sources.tables import SurveyTables
 
 # Default selections: two goal service lines and three departments.
 DEFAULT_SERVICE_LINES = "Medical Subspecialties, Neurosciences,,"
-DEFAULT_DEPARTMENTS = "10100059, 10101651,10102812, n/a"
+DEFAULT_DEPARTMENTS = "10100011, 10100130,10100613, n/a, 10101651"
 
 MONTHLY_KEYS = ("fiscal_year", "year", "month", "goal_service_line", "department_id",
                 "goal_domain")

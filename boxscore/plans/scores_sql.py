@@ -72,7 +72,7 @@ FROM pq GROUP BY fiscal_year, month, department_id, goal_domain"""
 
 SELECTION_FILTER_SQL = f"""SELECT * FROM ({MONTHLY_TOP_BOX_TOTALS_SQL}) m
 WHERE lower(rtrim(goal_service_line)) IN ('medical subspecialties', 'neurosciences')
-  AND department_id IN (10100059, 10101651, 10102812)"""
+  AND department_id IN (10100011, 10100130, 10100613, 10101651)"""
 
 SELECTION_LIST_SQL = f"""WITH {GOAL_LINES_CTE}
 SELECT goal_service_line,
