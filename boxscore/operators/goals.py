@@ -213,10 +213,15 @@ def _distinct_goals(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     return rows.select(*keys, "goal").distinct()
 
 
+def _restricted(cond: Column, only: Column | None) -> Column:
+    return cond if only is None else cond & only
+
+
 def resolve_unit_goals(df: DataFrame, goals: DataFrame, eras: GoalEras = FEED_ERAS,
                        broadcast_goals: bool = True, year: str = "fiscal_year",
                        goal_unit: str = "goal_unit", department_id: str = "department_id",
-                       line: str = "goal_service_line", domain: str = "goal_domain") -> DataFrame:
+                       line: str = "goal_service_line", domain: str = "goal_domain",
+                       only: Column | None = None) -> DataFrame:
     """Give each row its unit-level goal, falling back to its service line's goal.
 
     The leaf key is the goal unit up to the last unit-era year and the
@@ -224,7 +229,9 @@ def resolve_unit_goals(df: DataFrame, goals: DataFrame, eras: GoalEras = FEED_ER
     apply - a NULL goal stays NULL and blocks the fallback - with
     ``goal_level`` 'unit'; else the service line's distinct goals with
     'service line'; else NULL with 'none'.  Conflicting goals give one
-    row each.  Labels match ignoring case and trailing spaces.
+    row each.  Labels match ignoring case and trailing spaces.  Rows for
+    which ``only`` is false receive no goal (level 'none') and are not
+    multiplied.
     """
     hint = F.broadcast if broadcast_goals else (lambda d: d)
     leaf = _distinct_goals(leaf_goal_rows(goals, eras), ("_g_year", "_g_key", "_g_domain")) \
@@ -237,11 +244,12 @@ def resolve_unit_goals(df: DataFrame, goals: DataFrame, eras: GoalEras = FEED_ER
                 F.lit(True).alias("_s_hit"))
     leaf_key = F.when(F.col(year) <= eras.last_unit_year, label_key(goal_unit)) \
                 .otherwise(label_key(department_id))
-    out = df.join(hint(leaf), (F.col(year) == F.col("_l_year")) & (leaf_key == F.col("_l_key"))
-                  & (label_key(domain) == F.col("_l_domain")), "left")
-    out = out.join(hint(lines), (F.col(year) == F.col("_s_year"))
-                   & (label_key(line) == F.col("_s_key"))
-                   & (label_key(domain) == F.col("_s_domain")) & F.col("_l_hit").isNull(), "left")
+    out = df.join(hint(leaf), _restricted(
+        (F.col(year) == F.col("_l_year")) & (leaf_key == F.col("_l_key"))
+        & (label_key(domain) == F.col("_l_domain")), only), "left")
+    out = out.join(hint(lines), _restricted(
+        (F.col(year) == F.col("_s_year")) & (label_key(line) == F.col("_s_key"))
+        & (label_key(domain) == F.col("_s_domain")) & F.col("_l_hit").isNull(), only), "left")
     return (out
             .withColumn("goal", F.when(F.col("_l_hit"), F.col("_l_goal")).otherwise(F.col("_s_goal")))
             .withColumn("goal_level", F.when(F.col("_l_hit"), F.lit("unit"))
@@ -253,25 +261,36 @@ def resolve_unit_goals(df: DataFrame, goals: DataFrame, eras: GoalEras = FEED_ER
 def resolve_service_line_goals(df: DataFrame, goals: DataFrame, eras: GoalEras = FEED_ERAS,
                                broadcast_goals: bool = True, year: str = "fiscal_year",
                                line: str = "goal_service_line",
-                               domain: str = "goal_domain") -> DataFrame:
-    """Give each row its service line's distinct goals, without fallback."""
+                               domain: str = "goal_domain", goal_col: str = "goal",
+                               only: Column | None = None) -> DataFrame:
+    """Give each row its service line's distinct goals, without fallback.
+
+    Rows for which ``only`` is false receive no goal and are not multiplied.
+    """
     hint = F.broadcast if broadcast_goals else (lambda d: d)
-    lines = _distinct_goals(line_goal_rows(goals, eras), ("_g_year", "_g_key", "_g_domain"))
-    out = df.join(hint(lines), (F.col(year) == F.col("_g_year"))
-                  & (label_key(line) == F.col("_g_key"))
-                  & (label_key(domain) == F.col("_g_domain")), "left")
-    return out.drop("_g_year", "_g_key", "_g_domain")
+    lines = _distinct_goals(line_goal_rows(goals, eras), ("_g_year", "_g_key", "_g_domain")) \
+        .withColumnRenamed("goal", "_sl_goal")
+    out = df.join(hint(lines), _restricted(
+        (F.col(year) == F.col("_g_year")) & (label_key(line) == F.col("_g_key"))
+        & (label_key(domain) == F.col("_g_domain")), only), "left")
+    return out.withColumn(goal_col, F.col("_sl_goal")).drop("_g_year", "_g_key", "_g_domain",
+                                                            "_sl_goal")
 
 
 def resolve_overall_goals(df: DataFrame, goals: DataFrame, eras: GoalEras = FEED_ERAS,
                           broadcast_goals: bool = True, year: str = "fiscal_year",
-                          domain: str = "goal_domain", goal_col: str = "goal") -> DataFrame:
-    """Give each row the organisation-wide goal(s) of its year and goal domain."""
+                          domain: str = "goal_domain", goal_col: str = "goal",
+                          only: Column | None = None) -> DataFrame:
+    """Give each row the organisation-wide goal(s) of its year and goal domain.
+
+    Rows for which ``only`` is false receive no goal and are not multiplied.
+    """
     hint = F.broadcast if broadcast_goals else (lambda d: d)
     overall = _distinct_goals(overall_goal_rows(goals, eras), ("_g_year", "_g_domain")) \
         .withColumnRenamed("goal", "_o_goal")
-    out = df.join(hint(overall), (F.col(year) == F.col("_g_year"))
-                  & (label_key(domain) == F.col("_g_domain")), "left")
+    out = df.join(hint(overall), _restricted(
+        (F.col(year) == F.col("_g_year")) & (label_key(domain) == F.col("_g_domain")), only),
+        "left")
     return out.withColumn(goal_col, F.col("_o_goal")).drop("_g_year", "_g_domain", "_o_goal")
 
 

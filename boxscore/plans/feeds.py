@@ -146,17 +146,6 @@ def _placeholders(days: DataFrame, columns: list[str]) -> DataFrame:
     return out
 
 
-def _answer_rows(df: DataFrame, first_day: date, last_day: date, line: Column,
-                 unit: Column, goal: Column) -> DataFrame:
-    cal_discharge = F.when(F.col("discharge_date").between(F.lit(first_day), F.lit(last_day)),
-                           F.col("discharge_date"))
-    return df.select(
-        "*", F.col("received_date").alias("event_date"), cal_discharge.alias("event_discharge_date"),
-        line.alias("_line"), unit.alias("_unit"), goal.cast("decimal(4,3)").alias("_goal"),
-    ).drop("unit", "service_line", "goal").withColumnRenamed("_line", "service_line") \
-     .withColumnRenamed("_unit", "unit").withColumnRenamed("_goal", "goal")
-
-
 def _finish(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """Order, type and complete the feed columns of answer and placeholder rows."""
     ev = F.col("event_date")
@@ -183,32 +172,51 @@ def build_feed(spark: SparkSession, tables: SurveyTables, scored: DataFrame, goa
     Service Lines', keeping its unit.  ``line_column`` picks which line
     the feed reports (the goal line, or the survey line for the earlier
     survey-attributed form).
+
+    The window is read once: each answer is exploded into its detail row
+    (goal years only) and its total row, and each goal join applies only
+    to its own half, so a detail row fans out only over conflicting
+    member goals and a total row only over conflicting overall goals.
     """
     hint = _goals_hint(tables)
     first_day = min(first_day, start)
     last_day = max(last_day, end)
     win = scored.filter(F.col("received_date").between(F.lit(start), F.lit(end)))
     covered = eras.covers(F.col("fiscal_year"))
-    detail = win.filter(covered) if covered is not None else win
+    covered = F.lit(True) if covered is None else covered
+    halves = win.withColumn("_detail", F.explode(
+        F.when(covered, F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(False)))))
+    is_detail = F.col("_detail")
     if level == "unit":
-        detail = G.resolve_unit_goals(detail, goals, eras, broadcast_goals=hint).drop("goal_level")
+        halves = G.resolve_unit_goals(halves, goals, eras, broadcast_goals=hint,
+                                      only=is_detail).drop("goal_level")
     else:
-        detail = G.resolve_service_line_goals(detail, goals, eras, broadcast_goals=hint)
+        halves = G.resolve_service_line_goals(halves, goals, eras, broadcast_goals=hint,
+                                              only=is_detail)
+    halves = G.resolve_overall_goals(halves.withColumnRenamed("goal", "_member_goal"), goals,
+                                     eras, broadcast_goals=hint, goal_col="_overall_goal",
+                                     only=~is_detail)
     member_unit = _display_unit(F.col("unit"))
-    detail = _answer_rows(detail, first_day, last_day, F.col(line_column), member_unit,
-                          F.col("goal"))
-    total = G.resolve_overall_goals(win, goals, eras, broadcast_goals=hint, goal_col="goal")
-    if level == "unit":
-        total = _answer_rows(total, first_day, last_day, F.col(line_column), F.lit(ALL_UNITS),
-                             F.col("goal"))
-    else:
-        total = _answer_rows(total, first_day, last_day, F.lit(ALL_SERVICE_LINES), member_unit,
-                             F.col("goal"))
-    parts = [detail, total]
+    total_unit = F.lit(ALL_UNITS) if level == "unit" else member_unit
+    total_line = F.col(line_column) if level == "unit" else F.lit(ALL_SERVICE_LINES)
+    in_calendar = F.col("discharge_date").between(F.lit(first_day), F.lit(last_day))
+    answers = halves.select(
+        *[c for c in halves.columns if c not in ("unit", "service_line", "goal", "_detail",
+                                                 "_member_goal", "_overall_goal")],
+        F.col("received_date").alias("event_date"),
+        F.when(in_calendar, F.col("discharge_date")).alias("event_discharge_date"),
+        F.when(is_detail, F.col(line_column)).otherwise(total_line).alias("service_line"),
+        F.when(is_detail, member_unit).otherwise(total_unit).alias("unit"),
+        F.when(is_detail, F.col("_member_goal")).otherwise(F.col("_overall_goal"))
+        .cast("decimal(4,3)").alias("goal"),
+    )
+    parts = [answers]
     if padding:
         n_days = (end - start).days + 1
         window_days = calendar_days(spark, start, end).select(F.col("day").alias("event_date"))
-        seen_detail = broadcast_if_within(detail.select("event_date").distinct(), n_days)
+        seen_detail = broadcast_if_within(
+            win.filter(covered).select(F.col("received_date").alias("event_date")).distinct(),
+            n_days)
         seen_any = broadcast_if_within(win.select(F.col("received_date").alias("event_date"))
                                        .distinct(), n_days)
         cal_days = calendar_days(spark, first_day, last_day).select(
