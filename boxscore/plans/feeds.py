@@ -1,8 +1,9 @@
 """Scored answers, dashboard feeds and the summaries built on them.
 
 ``build_scored`` is the enriched answer table behind every answer
-report.  Its plan shuffles the answers once, by survey: de-duplication,
-the per-survey attribution and the per-survey person details all key on
+report.  Its plan removes re-sent copies with a map-side partial
+aggregation, then groups the distinct answers by survey once: the
+per-survey attribution, ages and person details all key on
 ``survey_id`` and reuse that partitioning, every fixed-size lookup is a
 broadcast, and the growing person tables meet a survey-grain table
 instead of the answers.
