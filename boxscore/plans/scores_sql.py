@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from boxscore.plans.answers_sql import (
-    ANSWERED_EXPR, FISCAL_YEAR, GOAL_DOMAINS_CTE, GOAL_LINES_CTE, INSTRUMENT_CTE,
+    ANSWERED_EXPR, CROSSWALK_CTE, FISCAL_YEAR, GOAL_DOMAINS_CTE, GOAL_LINES_CTE, INSTRUMENT_CTE,
     SURVEY_UNITS_CTE,
     TOP_BOX_EXPR, _WE, _WS,
 )
@@ -314,3 +314,115 @@ GOAL_ATTAINMENT_SQL = f"""SELECT fiscal_year, month, goal_unit, department_id, g
        score >= goal AS met
 FROM ({SCORE_VS_GOAL_SQL}) s
 WHERE score IS NOT NULL AND goal IS NOT NULL"""
+
+# -- scored answers and the score comparison ------------------------------------
+
+_BAND = """CASE
+    WHEN da.question_key = 17 THEN CASE
+      WHEN lower(rtrim(da.value)) IN ('0-worst possible', '1', '2') THEN 'Very Poor'
+      WHEN lower(rtrim(da.value)) IN ('3', '4') THEN 'Poor'
+      WHEN lower(rtrim(da.value)) IN ('5', '6') THEN 'Average'
+      WHEN lower(rtrim(da.value)) IN ('7', '8') THEN 'Good'
+      WHEN lower(rtrim(da.value)) IN ('9', '10-best possible') THEN 'Very Good'
+      ELSE NULL END
+    WHEN da.question_key = 4 THEN da.value
+    WHEN lower(rtrim(da.value)) = '1' THEN 'Very Poor'
+    WHEN lower(rtrim(da.value)) = '2' THEN 'Poor'
+    WHEN lower(rtrim(da.value)) = '3' THEN 'Average'
+    WHEN lower(rtrim(da.value)) = '4' THEN 'Good'
+    WHEN lower(rtrim(da.value)) = '5' THEN 'Very Good'
+    ELSE da.value END"""
+
+SCORED_RESPONSES_SQL = f"""WITH {GOAL_LINES_CTE}, {CROSSWALK_CTE},
+gdv AS (
+  SELECT DISTINCT q.question_key, q.variable_name, a.domain,
+         CASE q.question_key WHEN 7 THEN 'Quietness' WHEN 6 THEN 'Cleanliness'
+              WHEN 2412 THEN 'Pain Management' WHEN 2414 THEN 'Pain Management'
+              ELSE a.domain END AS goal_domain,
+         a.question_text
+  FROM questions q
+  LEFT JOIN (SELECT DISTINCT question_key, domain, question_text FROM question_attrs) a
+    ON a.question_key = q.question_key
+  WHERE q.question_key IN (SELECT DISTINCT question_key FROM ia)
+),
+ages AS (
+  SELECT survey_id, max(value) AS reported_age FROM responses
+  WHERE question_key = 4 AND account_key > 0 AND value IS NOT NULL GROUP BY survey_id
+),
+da AS (
+  SELECT DISTINCT survey_id, question_key, service_code, value, received_date, discharge_date,
+         account_key, patient_key, physician_key, department_key FROM ia
+)
+SELECT da.survey_id, da.account_key, da.received_date, da.discharge_date, gl.fiscal_year,
+       ph.physician_name, ph.physician_department, ph.physician_division,
+       gl.survey_service_line, gl.unit, coalesce(cw.cw_unit, 'Unknown') AS goal_unit,
+       gl.department_id, gl.department_name, gl.goal_service_line, da.value,
+       {ANSWERED_EXPR.replace('value', 'da.value')} AS answered, gdv.domain, gdv.goal_domain,
+       {_BAND} AS response_band,
+       {TOP_BOX_EXPR.replace('question_key', 'da.question_key').replace('value', 'da.value')}
+         AS top_box,
+       gdv.variable_name, da.question_key, gdv.question_text, ac.record_number,
+       ph.provider_number, p.last_name || ', ' || p.first_name AS patient_name, p.birth_date,
+       CAST(floor((DATE '{AS_OF.isoformat()}' - p.birth_date) / 365.25) AS INTEGER) AS age,
+       CAST(floor((da.received_date - p.birth_date) / 365.25) AS INTEGER) AS age_at_receipt,
+       ag.reported_age,
+       CASE WHEN lower(rtrim(p.sex)) = 'f' THEN 'Female'
+            WHEN lower(rtrim(p.sex)) = 'm' THEN 'Male' ELSE 'Not Specified' END AS sex,
+       CASE WHEN TRY_CAST(trim(ag.reported_age) AS INTEGER) < 18 THEN 1 ELSE 0 END AS pediatric
+FROM da
+JOIN gl ON gl.survey_id = da.survey_id
+       AND gl.fiscal_year = {FISCAL_YEAR.format(d='da.received_date')}
+       AND gl.department_key = da.department_key
+LEFT JOIN cw ON cw.cw_year = gl.fiscal_year AND cw.cw_dept = gl.department_id
+JOIN gdv ON gdv.question_key = da.question_key
+LEFT JOIN ages ag ON ag.survey_id = da.survey_id
+LEFT JOIN accounts ac ON ac.account_key = da.account_key
+LEFT JOIN patients p ON p.patient_key = da.patient_key
+LEFT JOIN physicians ph ON ph.physician_key = da.physician_key"""
+
+SCORE_COMPARISON_SQL = f"""WITH {GOAL_LINES_CTE.replace("coalesce(u.unit, 'Other')", "coalesce(u.unit, 'Unknown')")},
+{GOAL_DOMAINS_CTE}, {CROSSWALK_CTE},
+da AS (
+  SELECT DISTINCT survey_id, question_key, service_code, value, received_date, discharge_date,
+         account_key, patient_key, physician_key, department_key FROM ia
+  WHERE {FY} IN (2019, 2020)
+),
+ra AS (
+  SELECT da.survey_id, da.question_key, gl.fiscal_year,
+         CAST(month(da.received_date) AS INTEGER) AS month,
+         monthname(da.received_date) AS month_name, gl.unit AS survey_unit,
+         gl.survey_service_line, gl.department_id AS survey_department_id,
+         gl.department_name AS survey_department_name, gd.goal_domain,
+         coalesce(cw.cw_unit, 'Unknown') AS goal_unit, gl.goal_service_line, gl.department_id,
+         gl.department_name,
+         {ANSWERED_EXPR.replace('value', 'da.value')} AS answered,
+         {TOP_BOX_EXPR.replace('question_key', 'da.question_key').replace('value', 'da.value')}
+           AS top_box
+  FROM da
+  JOIN gl ON gl.survey_id = da.survey_id
+         AND gl.fiscal_year = {FISCAL_YEAR.format(d='da.received_date')}
+         AND gl.department_key = da.department_key
+  LEFT JOIN cw ON cw.cw_year = gl.fiscal_year AND cw.cw_dept = gl.department_id
+  JOIN gd ON gd.question_key = da.question_key
+  WHERE {REPORTABLE}
+),
+pq AS (
+  SELECT fiscal_year, month, month_name, survey_unit, survey_service_line,
+         survey_department_id, survey_department_name, goal_domain, goal_unit,
+         goal_service_line, department_id, department_name, question_key,
+         sum(top_box) AS t, sum(answered) AS a, count(*) AS r,
+         count(DISTINCT survey_id) AS qn,
+         {THOUSANDTHS.format(t='sum(top_box)', a='sum(answered)')} AS th
+  FROM ra GROUP BY ALL
+)
+SELECT fiscal_year, month, month_name, survey_unit, survey_service_line, survey_department_id,
+       survey_department_name, goal_domain, goal_unit, goal_service_line, department_id,
+       department_name, CAST(sum(t) AS BIGINT) AS top_box, CAST(sum(a) AS BIGINT) AS answered,
+       {SCORE.format(t='sum(t)', a='sum(a)')} AS score, CAST(sum(r) AS BIGINT) AS n,
+       CAST(CASE WHEN count(th) > 0 THEN ((1000 * sum(th)) // count(th)) / 1000000.0 END
+            AS DECIMAL(10,6)) AS averaged_score,
+       CAST(max(qn) AS BIGINT) AS averaged_n
+FROM pq
+GROUP BY fiscal_year, month, month_name, survey_unit, survey_service_line, survey_department_id,
+         survey_department_name, goal_domain, goal_unit, goal_service_line, department_id,
+         department_name"""

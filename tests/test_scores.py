@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from boxscore.plans import scores as SC
 from boxscore.plans import scores_sql as S
+from boxscore.plans import feeds as FD
 from boxscore.plans import ingest as I
 from boxscore.plans import volumes as V
 from boxscore.streaming import scoring as ST
@@ -16,6 +17,8 @@ CASES = [
     ("selection_list", SC.selection_list, S.SELECTION_LIST_SQL),
     ("score_vs_goal", SC.score_vs_goal, S.SCORE_VS_GOAL_SQL),
     ("goal_attainment", SC.goal_attainment, S.GOAL_ATTAINMENT_SQL),
+    ("scored_responses", FD.scored_responses, S.SCORED_RESPONSES_SQL),
+    ("score_comparison", FD.score_comparison, S.SCORE_COMPARISON_SQL),
     ("response_drilldown", SC.response_drilldown, S.RESPONSE_DRILLDOWN_SQL),
     ("reporting_dimension", SC.reporting_dimension, S.REPORTING_DIMENSION_SQL),
     ("department_picklist", SC.department_picklist, S.DEPARTMENT_PICKLIST_SQL),
