@@ -8,7 +8,9 @@ from boxscore.plans.answers_sql import (
     TOP_BOX_EXPR, _WE, _WS,
 )
 from boxscore.plans.defaults import AS_OF
-from boxscore.plans.goals_sql import UNIT_RESOLUTION_ROWS, _resolution_ctes
+from boxscore.plans.goals_sql import (
+    GOAL_LEAF_KEY, GOALS_CTE, IS_LEAF, IS_LINE, LEAF_KEY, UNIT_RESOLUTION_ROWS, _resolution_ctes,
+)
 
 FY = FISCAL_YEAR.format(d="received_date")
 REPORTABLE = ("gd.goal_domain IS NOT NULL "
@@ -333,7 +335,7 @@ _BAND = """CASE
     WHEN lower(rtrim(da.value)) = '5' THEN 'Very Good'
     ELSE da.value END"""
 
-SCORED_RESPONSES_SQL = f"""WITH {GOAL_LINES_CTE}, {CROSSWALK_CTE},
+SCORED_CTES = f"""{GOAL_LINES_CTE}, {CROSSWALK_CTE},
 gdv AS (
   SELECT DISTINCT q.question_key, q.variable_name, a.domain,
          CASE q.question_key WHEN 7 THEN 'Quietness' WHEN 6 THEN 'Cleanliness'
@@ -352,7 +354,9 @@ ages AS (
 da AS (
   SELECT DISTINCT survey_id, question_key, service_code, value, received_date, discharge_date,
          account_key, patient_key, physician_key, department_key FROM ia
-)
+)"""
+
+SCORED_RESPONSES_SQL = f"""WITH {SCORED_CTES}
 SELECT da.survey_id, da.account_key, da.received_date, da.discharge_date, gl.fiscal_year,
        ph.physician_name, ph.physician_department, ph.physician_division,
        gl.survey_service_line, gl.unit, coalesce(cw.cw_unit, 'Unknown') AS goal_unit,
@@ -426,3 +430,107 @@ FROM pq
 GROUP BY fiscal_year, month, month_name, survey_unit, survey_service_line, survey_department_id,
          survey_department_name, goal_domain, goal_unit, goal_service_line, department_id,
          department_name"""
+
+# -- the unit dashboard feed ------------------------------------------------------
+
+UNIT_FEED_SQL = f"""WITH {SCORED_CTES},
+sc AS (
+  SELECT da.survey_id, da.account_key, da.received_date, da.discharge_date, gl.fiscal_year,
+         ph.physician_name, ph.physician_department, ph.physician_division,
+         gl.survey_service_line, gl.unit, coalesce(cw.cw_unit, 'Unknown') AS goal_unit,
+         gl.department_id, gl.goal_service_line, da.value,
+         {ANSWERED_EXPR.replace('value', 'da.value')} AS answered, gdv.domain, gdv.goal_domain,
+         {_BAND} AS response_band,
+         {TOP_BOX_EXPR.replace('question_key', 'da.question_key').replace('value', 'da.value')}
+           AS top_box,
+         gdv.variable_name, da.question_key, gdv.question_text, ac.record_number,
+         ph.provider_number, p.last_name || ', ' || p.first_name AS patient_name, p.birth_date,
+         CAST(floor((DATE '{AS_OF.isoformat()}' - p.birth_date) / 365.25) AS INTEGER) AS age,
+         CAST(floor((da.received_date - p.birth_date) / 365.25) AS INTEGER) AS age_at_receipt,
+         ag.reported_age,
+         CASE WHEN lower(rtrim(p.sex)) = 'f' THEN 'Female'
+              WHEN lower(rtrim(p.sex)) = 'm' THEN 'Male' ELSE 'Not Specified' END AS sex,
+         CASE WHEN TRY_CAST(trim(ag.reported_age) AS INTEGER) < 18 THEN 1 ELSE 0 END AS pediatric
+  FROM da
+  JOIN gl ON gl.survey_id = da.survey_id
+         AND gl.fiscal_year = {FISCAL_YEAR.format(d='da.received_date')}
+         AND gl.department_key = da.department_key
+  LEFT JOIN cw ON cw.cw_year = gl.fiscal_year AND cw.cw_dept = gl.department_id
+  JOIN gdv ON gdv.question_key = da.question_key
+  LEFT JOIN ages ag ON ag.survey_id = da.survey_id
+  LEFT JOIN accounts ac ON ac.account_key = da.account_key
+  LEFT JOIN patients p ON p.patient_key = da.patient_key
+  LEFT JOIN physicians ph ON ph.physician_key = da.physician_key
+  WHERE da.received_date BETWEEN DATE '{_WS}' AND DATE '{_WE}'
+),
+kk AS (
+  SELECT DISTINCT sc.fiscal_year, sc.unit, sc.goal_unit, sc.survey_service_line,
+         sc.goal_service_line, coalesce(CAST(sc.department_id AS VARCHAR), 'Unknown')
+           AS department_id, sc.goal_domain
+  FROM sc WHERE sc.fiscal_year BETWEEN 2018 AND 2020
+),
+{GOALS_CTE},
+leaf AS (SELECT DISTINCT fiscal_year AS y, {GOAL_LEAF_KEY} AS lk, lower(rtrim(domain)) AS dk, goal
+         FROM goals WHERE fiscal_year BETWEEN 2018 AND 2020 AND {IS_LEAF}),
+line AS (SELECT DISTINCT fiscal_year AS y, lower(rtrim(service_line)) AS lk,
+                lower(rtrim(domain)) AS dk, goal
+         FROM goals WHERE fiscal_year BETWEEN 2018 AND 2020 AND {IS_LINE}),
+ov AS (SELECT DISTINCT fiscal_year AS y, lower(rtrim(domain)) AS dk, goal FROM goals
+       WHERE fiscal_year BETWEEN 2018 AND 2020
+         AND lower(rtrim(service_line)) = 'all service lines' AND {IS_LINE}),
+kh AS (SELECT kk.*, EXISTS (SELECT 1 FROM leaf WHERE leaf.y = kk.fiscal_year
+                              AND leaf.lk = {LEAF_KEY.format(t='kk')}
+                              AND leaf.dk = lower(rtrim(kk.goal_domain))) AS hit FROM kk),
+res AS (
+  SELECT kh.*, leaf.goal FROM kh JOIN leaf ON leaf.y = kh.fiscal_year
+    AND leaf.lk = {LEAF_KEY.format(t='kh')} AND leaf.dk = lower(rtrim(kh.goal_domain))
+  WHERE kh.hit
+  UNION ALL
+  SELECT kh.*, line.goal FROM kh LEFT JOIN line ON line.y = kh.fiscal_year
+    AND line.lk = lower(rtrim(kh.goal_service_line)) AND line.dk = lower(rtrim(kh.goal_domain))
+  WHERE NOT kh.hit
+),
+detail AS (
+  SELECT sc.*, CASE WHEN lower(rtrim(sc.unit)) = 'shrtstay' THEN 'SSU' ELSE sc.unit END
+           AS feed_unit, res.goal
+  FROM sc JOIN res ON res.fiscal_year = sc.fiscal_year AND res.unit = sc.unit
+    AND res.goal_unit = sc.goal_unit AND res.survey_service_line = sc.survey_service_line
+    AND res.goal_service_line = sc.goal_service_line
+    AND res.department_id = coalesce(CAST(sc.department_id AS VARCHAR), 'Unknown')
+    AND res.goal_domain IS NOT DISTINCT FROM sc.goal_domain
+),
+total AS (
+  SELECT sc.*, 'All Units' AS feed_unit, ov.goal
+  FROM sc LEFT JOIN ov ON ov.y = sc.fiscal_year AND ov.dk = lower(rtrim(sc.goal_domain))
+),
+answers AS (SELECT * FROM detail UNION ALL SELECT * FROM total),
+wdays AS (SELECT CAST(unnest(generate_series(DATE '{_WS}', DATE '{_WE}', INTERVAL 1 DAY)) AS DATE) AS d),
+cdays AS (SELECT CAST(unnest(generate_series(DATE '2017-07-01', DATE '2022-06-30', INTERVAL 1 DAY)) AS DATE) AS d),
+holders AS (
+  SELECT d AS event_date, CAST(NULL AS DATE) AS event_discharge_date FROM wdays
+  WHERE d NOT IN (SELECT received_date FROM sc WHERE fiscal_year BETWEEN 2018 AND 2020)
+  UNION ALL
+  SELECT d, NULL FROM wdays WHERE d NOT IN (SELECT received_date FROM sc)
+  UNION ALL
+  SELECT NULL, d FROM cdays
+  WHERE d NOT IN (SELECT discharge_date FROM sc WHERE discharge_date IS NOT NULL)
+)
+SELECT 'Inpatient HCAHPS' AS event_type, survey_id, account_key,
+       strftime(received_date, '%b %-d') AS period_label, received_date AS event_date,
+       CASE WHEN discharge_date BETWEEN DATE '2017-07-01' AND DATE '2022-06-30'
+            THEN discharge_date END AS event_discharge_date,
+       fiscal_year, question_key, variable_name, question_text, domain, goal_domain,
+       received_date, discharge_date, record_number, patient_name, sex, birth_date, age,
+       age_at_receipt, reported_age, pediatric, provider_number, physician_name,
+       physician_department, physician_division, CAST(goal AS DECIMAL(4,3)) AS goal,
+       feed_unit AS unit, goal_service_line AS service_line, value, response_band, top_box,
+       answered, 'Q' || quarter(received_date) AS quarter_name,
+       monthname(received_date) AS month_name
+FROM answers
+UNION ALL
+SELECT 'Inpatient HCAHPS', NULL, NULL, strftime(event_date, '%b %-d'), event_date,
+       event_discharge_date, {FISCAL_YEAR.format(d='event_date')}, NULL, NULL, NULL, NULL,
+       NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, 0, NULL, NULL, NULL, NULL,
+       NULL, NULL, NULL, NULL, NULL, NULL, NULL, 'Q' || quarter(event_date),
+       monthname(event_date)
+FROM holders"""

@@ -19,6 +19,7 @@ CASES = [
     ("goal_attainment", SC.goal_attainment, S.GOAL_ATTAINMENT_SQL),
     ("scored_responses", FD.scored_responses, S.SCORED_RESPONSES_SQL),
     ("score_comparison", FD.score_comparison, S.SCORE_COMPARISON_SQL),
+    ("unit_feed", FD.unit_feed, S.UNIT_FEED_SQL),
     ("response_drilldown", SC.response_drilldown, S.RESPONSE_DRILLDOWN_SQL),
     ("reporting_dimension", SC.reporting_dimension, S.REPORTING_DIMENSION_SQL),
     ("department_picklist", SC.department_picklist, S.DEPARTMENT_PICKLIST_SQL),
