@@ -534,3 +534,77 @@ SELECT 'Inpatient HCAHPS', NULL, NULL, strftime(event_date, '%b %-d'), event_dat
        NULL, NULL, NULL, NULL, NULL, NULL, NULL, 'Q' || quarter(event_date),
        monthname(event_date)
 FROM holders"""
+
+# -- the response summary ------------------------------------------------------------
+
+RESPONSE_SUMMARY_SQL = f"""WITH {SCORED_CTES},
+sa AS (
+  SELECT da.survey_id, da.received_date, gl.fiscal_year, gl.unit,
+         coalesce(cw.cw_unit, 'Unknown') AS goal_unit, gl.survey_service_line,
+         gl.goal_service_line, gl.department_id, gl.department_name, gdv.goal_domain,
+         gdv.question_text,
+         {ANSWERED_EXPR.replace('value', 'da.value')} AS answered,
+         {TOP_BOX_EXPR.replace('question_key', 'da.question_key').replace('value', 'da.value')}
+           AS top_box
+  FROM da
+  JOIN gl ON gl.survey_id = da.survey_id
+         AND gl.fiscal_year = {FISCAL_YEAR.format(d='da.received_date')}
+         AND gl.department_key = da.department_key
+  LEFT JOIN cw ON cw.cw_year = gl.fiscal_year AND cw.cw_dept = gl.department_id
+  JOIN gdv ON gdv.question_key = da.question_key
+  WHERE da.received_date BETWEEN DATE '2018-07-01' AND DATE '2019-12-31'
+    AND gdv.goal_domain IS NOT NULL
+    AND lower(rtrim(gdv.goal_domain)) <> 'additional questions about your care'
+),
+kk AS (
+  SELECT DISTINCT fiscal_year, unit, goal_unit, survey_service_line, goal_service_line,
+         coalesce(CAST(department_id AS VARCHAR), 'Unknown') AS department_id, goal_domain
+  FROM sa WHERE fiscal_year >= 2018
+),
+{GOALS_CTE},
+leaf AS (SELECT DISTINCT fiscal_year AS y, {GOAL_LEAF_KEY} AS lk, lower(rtrim(domain)) AS dk, goal
+         FROM goals WHERE fiscal_year >= 2018 AND {IS_LEAF}),
+line AS (SELECT DISTINCT fiscal_year AS y, lower(rtrim(service_line)) AS lk,
+                lower(rtrim(domain)) AS dk, goal
+         FROM goals WHERE fiscal_year >= 2018 AND {IS_LINE}),
+ov AS (SELECT DISTINCT fiscal_year AS y, lower(rtrim(domain)) AS dk, goal FROM goals
+       WHERE fiscal_year >= 2018 AND lower(rtrim(service_line)) = 'all service lines'
+         AND {IS_LINE}),
+kh AS (SELECT kk.*, EXISTS (SELECT 1 FROM leaf WHERE leaf.y = kk.fiscal_year
+                              AND leaf.lk = {LEAF_KEY.format(t='kk')}
+                              AND leaf.dk = lower(rtrim(kk.goal_domain))) AS hit FROM kk),
+res AS (
+  SELECT kh.*, leaf.goal FROM kh JOIN leaf ON leaf.y = kh.fiscal_year
+    AND leaf.lk = {LEAF_KEY.format(t='kh')} AND leaf.dk = lower(rtrim(kh.goal_domain))
+  WHERE kh.hit
+  UNION ALL
+  SELECT kh.*, line.goal FROM kh LEFT JOIN line ON line.y = kh.fiscal_year
+    AND line.lk = lower(rtrim(kh.goal_service_line)) AND line.dk = lower(rtrim(kh.goal_domain))
+  WHERE NOT kh.hit
+),
+halves AS (
+  SELECT sa.survey_id, sa.received_date, sa.fiscal_year, sa.goal_service_line,
+         sa.department_id, sa.department_name,
+         CASE WHEN lower(rtrim(sa.unit)) = 'shrtstay' THEN 'SSU' ELSE sa.unit END AS unit,
+         sa.goal_domain, sa.question_text,
+         CASE WHEN sa.fiscal_year <= 2019 THEN sa.goal_unit END AS goal_unit,
+         sa.top_box, sa.answered, res.goal
+  FROM sa JOIN res ON res.fiscal_year = sa.fiscal_year AND res.unit = sa.unit
+    AND res.goal_unit = sa.goal_unit AND res.survey_service_line = sa.survey_service_line
+    AND res.goal_service_line = sa.goal_service_line
+    AND res.department_id = coalesce(CAST(sa.department_id AS VARCHAR), 'Unknown')
+    AND res.goal_domain IS NOT DISTINCT FROM sa.goal_domain
+  UNION ALL
+  SELECT sa.survey_id, sa.received_date, sa.fiscal_year, sa.goal_service_line,
+         sa.department_id, sa.department_name, 'All Units', sa.goal_domain, sa.question_text,
+         NULL, sa.top_box, sa.answered, ov.goal
+  FROM sa LEFT JOIN ov ON ov.y = sa.fiscal_year AND ov.dk = lower(rtrim(sa.goal_domain))
+)
+SELECT 'Inpatient HCAHPS' AS event_type, fiscal_year,
+       CAST(year(received_date) AS INTEGER) AS year, CAST(month(received_date) AS INTEGER) AS month,
+       monthname(received_date) AS month_name, goal_service_line AS service_line, department_id,
+       department_name, unit, goal_domain, question_text, goal_unit,
+       CAST(sum(top_box) AS BIGINT) AS top_box, CAST(sum(answered) AS BIGINT) AS answered,
+       CAST(count(DISTINCT survey_id) AS BIGINT) AS n, CAST(goal AS DECIMAL(4,3)) AS goal
+FROM halves WHERE fiscal_year >= 2019
+GROUP BY ALL"""

@@ -20,6 +20,7 @@ CASES = [
     ("scored_responses", FD.scored_responses, S.SCORED_RESPONSES_SQL),
     ("score_comparison", FD.score_comparison, S.SCORE_COMPARISON_SQL),
     ("unit_feed", FD.unit_feed, S.UNIT_FEED_SQL),
+    ("response_summary", FD.response_summary, S.RESPONSE_SUMMARY_SQL),
     ("response_drilldown", SC.response_drilldown, S.RESPONSE_DRILLDOWN_SQL),
     ("reporting_dimension", SC.reporting_dimension, S.REPORTING_DIMENSION_SQL),
     ("department_picklist", SC.department_picklist, S.DEPARTMENT_PICKLIST_SQL),
