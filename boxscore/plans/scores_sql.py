@@ -433,7 +433,34 @@ GROUP BY fiscal_year, month, month_name, survey_unit, survey_service_line, surve
 
 # -- the unit dashboard feed ------------------------------------------------------
 
-UNIT_FEED_SQL = f"""WITH {SCORED_CTES},
+_DISPLAY_UNIT = "CASE WHEN lower(rtrim(sc.unit)) = 'shrtstay' THEN 'SSU' ELSE sc.unit END"
+
+# Member goals of the unit feed: leaf goal if any leaf row exists, else the line's.
+_UNIT_MEMBER = f"""res AS (
+  SELECT kh.*, leaf.goal FROM kh JOIN leaf ON leaf.y = kh.fiscal_year
+    AND leaf.lk = {LEAF_KEY.format(t='kh')} AND leaf.dk = lower(rtrim(kh.goal_domain))
+  WHERE kh.hit
+  UNION ALL
+  SELECT kh.*, line.goal FROM kh LEFT JOIN line ON line.y = kh.fiscal_year
+    AND line.lk = lower(rtrim(kh.goal_service_line)) AND line.dk = lower(rtrim(kh.goal_domain))
+  WHERE NOT kh.hit
+),"""
+
+# Member goals of the service-line feed: the line's goals, no fallback.
+_LINE_MEMBER = """res AS (
+  SELECT kk.*, line.goal FROM kk LEFT JOIN line ON line.y = kk.fiscal_year
+    AND line.lk = lower(rtrim(kk.goal_service_line)) AND line.dk = lower(rtrim(kk.goal_domain))
+),"""
+
+
+def _feed_sql(level: str, line_column: str) -> str:
+    """Expected rows of a dashboard feed: ``level`` 'unit' or 'service line'."""
+    ctes = SCORED_CTES if level == "unit" else SCORED_CTES.replace(
+        "              WHEN 2412 THEN 'Pain Management' WHEN 2414 THEN 'Pain Management'\n", "")
+    member = _UNIT_MEMBER if level == "unit" else _LINE_MEMBER
+    total_unit = "'All Units'" if level == "unit" else _DISPLAY_UNIT
+    total_line = line_column if level == "unit" else "'All Service Lines'"
+    return f"""WITH {ctes},
 sc AS (
   SELECT da.survey_id, da.account_key, da.received_date, da.discharge_date, gl.fiscal_year,
          ph.physician_name, ph.physician_department, ph.physician_division,
@@ -481,18 +508,9 @@ ov AS (SELECT DISTINCT fiscal_year AS y, lower(rtrim(domain)) AS dk, goal FROM g
 kh AS (SELECT kk.*, EXISTS (SELECT 1 FROM leaf WHERE leaf.y = kk.fiscal_year
                               AND leaf.lk = {LEAF_KEY.format(t='kk')}
                               AND leaf.dk = lower(rtrim(kk.goal_domain))) AS hit FROM kk),
-res AS (
-  SELECT kh.*, leaf.goal FROM kh JOIN leaf ON leaf.y = kh.fiscal_year
-    AND leaf.lk = {LEAF_KEY.format(t='kh')} AND leaf.dk = lower(rtrim(kh.goal_domain))
-  WHERE kh.hit
-  UNION ALL
-  SELECT kh.*, line.goal FROM kh LEFT JOIN line ON line.y = kh.fiscal_year
-    AND line.lk = lower(rtrim(kh.goal_service_line)) AND line.dk = lower(rtrim(kh.goal_domain))
-  WHERE NOT kh.hit
-),
+{member}
 detail AS (
-  SELECT sc.*, CASE WHEN lower(rtrim(sc.unit)) = 'shrtstay' THEN 'SSU' ELSE sc.unit END
-           AS feed_unit, res.goal
+  SELECT sc.*, {_DISPLAY_UNIT} AS feed_unit, sc.{line_column} AS feed_line, res.goal
   FROM sc JOIN res ON res.fiscal_year = sc.fiscal_year AND res.unit = sc.unit
     AND res.goal_unit = sc.goal_unit AND res.survey_service_line = sc.survey_service_line
     AND res.goal_service_line = sc.goal_service_line
@@ -500,7 +518,7 @@ detail AS (
     AND res.goal_domain IS NOT DISTINCT FROM sc.goal_domain
 ),
 total AS (
-  SELECT sc.*, 'All Units' AS feed_unit, ov.goal
+  SELECT sc.*, {total_unit} AS feed_unit, {total_line} AS feed_line, ov.goal
   FROM sc LEFT JOIN ov ON ov.y = sc.fiscal_year AND ov.dk = lower(rtrim(sc.goal_domain))
 ),
 answers AS (SELECT * FROM detail UNION ALL SELECT * FROM total),
@@ -523,7 +541,7 @@ SELECT 'Inpatient HCAHPS' AS event_type, survey_id, account_key,
        received_date, discharge_date, record_number, patient_name, sex, birth_date, age,
        age_at_receipt, reported_age, pediatric, provider_number, physician_name,
        physician_department, physician_division, CAST(goal AS DECIMAL(4,3)) AS goal,
-       feed_unit AS unit, goal_service_line AS service_line, value, response_band, top_box,
+       feed_unit AS unit, feed_line AS service_line, value, response_band, top_box,
        answered, 'Q' || quarter(received_date) AS quarter_name,
        monthname(received_date) AS month_name
 FROM answers
@@ -535,6 +553,11 @@ SELECT 'Inpatient HCAHPS', NULL, NULL, strftime(event_date, '%b %-d'), event_dat
        monthname(event_date)
 FROM holders"""
 
+
+
+UNIT_FEED_SQL = _feed_sql("unit", "goal_service_line")
+SERVICE_LINE_FEED_SQL = _feed_sql("service line", "goal_service_line")
+
 # -- the response summary ------------------------------------------------------------
 
 RESPONSE_SUMMARY_SQL = f"""WITH {SCORED_CTES},
@@ -608,3 +631,9 @@ SELECT 'Inpatient HCAHPS' AS event_type, fiscal_year,
        CAST(count(DISTINCT survey_id) AS BIGINT) AS n, CAST(goal AS DECIMAL(4,3)) AS goal
 FROM halves WHERE fiscal_year >= 2019
 GROUP BY ALL"""
+
+# The candidate feed, by default, uses the freshly normalised goals: the unit feed's rows.
+CANDIDATE_GOAL_FEED_SQL = UNIT_FEED_SQL
+
+# The survey-attributed feed reports each answer's survey service line.
+SURVEY_ATTRIBUTED_FEED_SQL = _feed_sql("unit", "survey_service_line")

@@ -21,6 +21,9 @@ CASES = [
     ("score_comparison", FD.score_comparison, S.SCORE_COMPARISON_SQL),
     ("unit_feed", FD.unit_feed, S.UNIT_FEED_SQL),
     ("response_summary", FD.response_summary, S.RESPONSE_SUMMARY_SQL),
+    ("candidate_goal_feed", FD.candidate_goal_feed, S.CANDIDATE_GOAL_FEED_SQL),
+    ("service_line_feed", FD.service_line_feed, S.SERVICE_LINE_FEED_SQL),
+    ("survey_attributed_feed", FD.survey_attributed_feed, S.SURVEY_ATTRIBUTED_FEED_SQL),
     ("response_drilldown", SC.response_drilldown, S.RESPONSE_DRILLDOWN_SQL),
     ("reporting_dimension", SC.reporting_dimension, S.REPORTING_DIMENSION_SQL),
     ("department_picklist", SC.department_picklist, S.DEPARTMENT_PICKLIST_SQL),
