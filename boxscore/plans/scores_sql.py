@@ -560,7 +560,14 @@ SERVICE_LINE_FEED_SQL = _feed_sql("service line", "goal_service_line")
 
 # -- the response summary ------------------------------------------------------------
 
-RESPONSE_SUMMARY_SQL = f"""WITH {SCORED_CTES},
+def _summary_sql(start: str, end: str, years: str, keep: str, with_year: bool) -> str:
+    """Expected rows of a summary: both halves over [start, end], goal years ``years``."""
+    year_col = "CAST(year(received_date) AS INTEGER) AS year," if with_year else ""
+    group = "GROUP BY ALL" if with_year else (
+        "GROUP BY fiscal_year, year(received_date), month(received_date), "
+        "monthname(received_date), goal_service_line, department_id, department_name, unit, "
+        "goal_domain, question_text, goal_unit, goal")
+    return f"""WITH {SCORED_CTES},
 sa AS (
   SELECT da.survey_id, da.received_date, gl.fiscal_year, gl.unit,
          coalesce(cw.cw_unit, 'Unknown') AS goal_unit, gl.survey_service_line,
@@ -575,23 +582,23 @@ sa AS (
          AND gl.department_key = da.department_key
   LEFT JOIN cw ON cw.cw_year = gl.fiscal_year AND cw.cw_dept = gl.department_id
   JOIN gdv ON gdv.question_key = da.question_key
-  WHERE da.received_date BETWEEN DATE '2018-07-01' AND DATE '2019-12-31'
+  WHERE da.received_date BETWEEN DATE '{start}' AND DATE '{end}'
     AND gdv.goal_domain IS NOT NULL
     AND lower(rtrim(gdv.goal_domain)) <> 'additional questions about your care'
 ),
 kk AS (
   SELECT DISTINCT fiscal_year, unit, goal_unit, survey_service_line, goal_service_line,
          coalesce(CAST(department_id AS VARCHAR), 'Unknown') AS department_id, goal_domain
-  FROM sa WHERE fiscal_year >= 2018
+  FROM sa WHERE fiscal_year {years}
 ),
 {GOALS_CTE},
 leaf AS (SELECT DISTINCT fiscal_year AS y, {GOAL_LEAF_KEY} AS lk, lower(rtrim(domain)) AS dk, goal
-         FROM goals WHERE fiscal_year >= 2018 AND {IS_LEAF}),
+         FROM goals WHERE fiscal_year {years} AND {IS_LEAF}),
 line AS (SELECT DISTINCT fiscal_year AS y, lower(rtrim(service_line)) AS lk,
                 lower(rtrim(domain)) AS dk, goal
-         FROM goals WHERE fiscal_year >= 2018 AND {IS_LINE}),
+         FROM goals WHERE fiscal_year {years} AND {IS_LINE}),
 ov AS (SELECT DISTINCT fiscal_year AS y, lower(rtrim(domain)) AS dk, goal FROM goals
-       WHERE fiscal_year >= 2018 AND lower(rtrim(service_line)) = 'all service lines'
+       WHERE fiscal_year {years} AND lower(rtrim(service_line)) = 'all service lines'
          AND {IS_LINE}),
 kh AS (SELECT kk.*, EXISTS (SELECT 1 FROM leaf WHERE leaf.y = kk.fiscal_year
                               AND leaf.lk = {LEAF_KEY.format(t='kk')}
@@ -624,16 +631,27 @@ halves AS (
   FROM sa LEFT JOIN ov ON ov.y = sa.fiscal_year AND ov.dk = lower(rtrim(sa.goal_domain))
 )
 SELECT 'Inpatient HCAHPS' AS event_type, fiscal_year,
-       CAST(year(received_date) AS INTEGER) AS year, CAST(month(received_date) AS INTEGER) AS month,
+       {year_col} CAST(month(received_date) AS INTEGER) AS month,
        monthname(received_date) AS month_name, goal_service_line AS service_line, department_id,
        department_name, unit, goal_domain, question_text, goal_unit,
        CAST(sum(top_box) AS BIGINT) AS top_box, CAST(sum(answered) AS BIGINT) AS answered,
        CAST(count(DISTINCT survey_id) AS BIGINT) AS n, CAST(goal AS DECIMAL(4,3)) AS goal
-FROM halves WHERE fiscal_year >= 2019
-GROUP BY ALL"""
+FROM halves WHERE fiscal_year {keep}
+{group}"""
+
+
+RESPONSE_SUMMARY_SQL = _summary_sql("2018-07-01", "2019-12-31", ">= 2018", ">= 2019", True)
+QUESTION_SUMMARY_SQL = _summary_sql(_WS, _WE, "BETWEEN 2018 AND 2020", "BETWEEN 2019 AND 2020",
+                                    False)
 
 # The candidate feed, by default, uses the freshly normalised goals: the unit feed's rows.
 CANDIDATE_GOAL_FEED_SQL = UNIT_FEED_SQL
 
 # The survey-attributed feed reports each answer's survey service line.
 SURVEY_ATTRIBUTED_FEED_SQL = _feed_sql("unit", "survey_service_line")
+
+TOTAL_MEMBER_COPY_SQL = UNIT_FEED_SQL.split("\nSELECT 'Inpatient HCAHPS' AS event_type, survey_id,")[0] + """
+SELECT survey_id, question_key, fiscal_year, received_date, received_date AS event_date,
+       feed_unit AS unit, feed_line AS service_line, goal_domain, value, top_box, answered,
+       CAST(goal AS DECIMAL(4,3)) AS goal
+FROM answers WHERE fiscal_year BETWEEN 2018 AND 2020"""

@@ -23,6 +23,8 @@ CASES = [
     ("response_summary", FD.response_summary, S.RESPONSE_SUMMARY_SQL),
     ("candidate_goal_feed", FD.candidate_goal_feed, S.CANDIDATE_GOAL_FEED_SQL),
     ("service_line_feed", FD.service_line_feed, S.SERVICE_LINE_FEED_SQL),
+    ("question_summary", FD.question_summary, S.QUESTION_SUMMARY_SQL),
+    ("total_member_copy", FD.total_member_copy, S.TOTAL_MEMBER_COPY_SQL),
     ("survey_attributed_feed", FD.survey_attributed_feed, S.SURVEY_ATTRIBUTED_FEED_SQL),
     ("response_drilldown", SC.response_drilldown, S.RESPONSE_DRILLDOWN_SQL),
     ("reporting_dimension", SC.reporting_dimension, S.REPORTING_DIMENSION_SQL),
