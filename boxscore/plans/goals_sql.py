@@ -231,3 +231,30 @@ SELECT rows.fiscal_year, rows.unit, rows.department_id, names.department_name,
        rows.goal_service_line, rows.goal_domain, rows.goal
 FROM rows LEFT JOIN names ON names.department_id = rows.department_id
 WHERE rows.goal IS NOT NULL"""
+
+GOAL_LEVEL_STACK_SQL = f"""WITH {_resolution_ctes('BETWEEN 2018 AND 2020')},
+res AS ({UNIT_RESOLUTION_ROWS}),
+ov AS (SELECT DISTINCT fiscal_year AS y, lower(rtrim(domain)) AS dk, goal FROM goals
+       WHERE fiscal_year BETWEEN 2018 AND 2020
+         AND lower(rtrim(service_line)) = 'all service lines' AND {IS_LINE}),
+stack AS (
+  SELECT CASE WHEN goal_level = 'unit' THEN 'unit' ELSE 'unit fallback' END AS level,
+         fiscal_year, CASE WHEN fiscal_year <= 2019 THEN goal_unit END AS goal_unit,
+         CASE WHEN fiscal_year > 2019 THEN department_id END AS department_id,
+         CASE WHEN goal_level = 'service line' THEN goal_service_line END AS goal_service_line,
+         goal_domain, goal
+  FROM res WHERE goal_level <> 'none'
+  UNION ALL
+  SELECT 'service line', kl.fiscal_year, NULL, NULL, kl.goal_service_line, kl.goal_domain,
+         line.goal
+  FROM (SELECT DISTINCT fiscal_year, goal_service_line, goal_domain FROM k) kl
+  JOIN line ON line.y = kl.fiscal_year AND line.lk = lower(rtrim(kl.goal_service_line))
+           AND line.dk = lower(rtrim(kl.goal_domain))
+  UNION ALL
+  SELECT 'overall', ko.fiscal_year, NULL, NULL, NULL, ko.goal_domain, ov.goal
+  FROM (SELECT DISTINCT fiscal_year, goal_domain FROM k) ko
+  JOIN ov ON ov.y = ko.fiscal_year AND ov.dk = lower(rtrim(ko.goal_domain))
+)
+SELECT DISTINCT level, fiscal_year, goal_unit, department_id, goal_service_line, goal_domain,
+       goal
+FROM stack"""

@@ -21,6 +21,7 @@ CASES = [
      S.SERVICE_LINE_GOAL_RESOLUTION_SQL),
     ("overall_goal_resolution", G.overall_goal_resolution, S.OVERALL_GOAL_RESOLUTION_SQL),
     ("goal_mapping_audit", G.goal_mapping_audit, S.GOAL_MAPPING_AUDIT_SQL),
+    ("goal_level_stack", G.goal_level_stack, S.GOAL_LEVEL_STACK_SQL),
 ]
 
 
