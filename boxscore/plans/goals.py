@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxscore.config import (
-    ALL_SERVICE_LINES, ALL_UNITS, FEED_ERAS, OPEN_ERAS, SHEET_DOMAIN_RENAMES, SHEET_PROGRAMME,
-    SHEET_SERVICE_LINE_RENAMES, UNKNOWN, GoalEras,
+    ALL_SERVICE_LINES, ALL_UNITS, FEED_ERAS, INPATIENT, OPEN_ERAS, SHEET_DOMAIN_RENAMES,
+    SHEET_PROGRAMME, SHEET_SERVICE_LINE_RENAMES, UNKNOWN, GoalEras,
 )
 from boxscore.functions.dates import fiscal_year
 from boxscore.functions.text import translate
@@ -195,11 +195,11 @@ def observed_goal_keys(tables: SurveyTables, answers: DataFrame | None = None,
                        instrument=None) -> DataFrame:
     """Distinct goal keys over the answers.
 
-    The answers are reduced to distinct (survey, year, department, goal
-    domain) - one row per survey and domain - before they meet the
-    survey-level attribution, so no join ever runs at answer grain.
+    The answers meet only the broadcast question lookup, then are reduced
+    to distinct (survey, year, department, goal domain) - one row per
+    survey and domain - before they meet the survey-level attribution, so
+    no shuffle join runs at answer grain.
     """
-    from boxscore.config import INPATIENT
     a = answers_of(tables) if answers is None else answers
     domains = question_domains(tables, instrument or INPATIENT).select("question_key",
                                                                        "goal_domain")
@@ -239,8 +239,7 @@ def unit_goal_resolution(spark: SparkSession, root: str) -> DataFrame:
     t = tables_of(spark, root)
     keys = observed_goal_keys(t).filter(F.col("fiscal_year") >= 2018)
     out = resolve_unit_level(t, keys)
-    return out.select(*GOAL_KEY_COLUMNS[:1], "unit", "goal_unit", "survey_service_line",
-                      "goal_service_line", "department_id", "goal_domain", "goal", "goal_level")
+    return out.select(*GOAL_KEY_COLUMNS, "goal", "goal_level")
 
 
 def service_line_goal_resolution(spark: SparkSession, root: str) -> DataFrame:
