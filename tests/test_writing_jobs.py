@@ -123,3 +123,20 @@ def test_nightly_refresh_resumes_to_the_same_tables(spark):
     counts = {r[0]: r[3] for r in first}
     assert counts["scored_unit"] == 2
     assert counts["unit_feed"] > 4
+
+
+def test_versioned_tables_never_overwrite_and_skip_incomplete_versions(spark):
+    import os
+
+    from boxscore.sources.sinks import latest_version, write_version
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/table"
+    first = write_version(spark.createDataFrame([(1,)], "x int"), folder)
+    second = write_version(spark.createDataFrame([(2,), (3,)], "x int"), folder)
+    assert first != second and latest_version(spark, folder) == second
+    assert spark.read.parquet(first).count() == 1
+    # A folder left by a stopped write has no _SUCCESS marker and is never read.
+    os.makedirs(folder + "/v000003")
+    assert latest_version(spark, folder) == second
+    assert read_latest(spark, folder).count() == 2
+    third = write_version(spark.createDataFrame([(4,)], "x int"), folder)
+    assert third.endswith("v000004") and read_latest(spark, folder).count() == 1
