@@ -128,7 +128,7 @@ def survey_count_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     unit_answers = (t.responses.filter((F.col("question_key") == UNIT_QUESTION)
                                        & F.col("value").isNotNull())
                     .select("survey_id").distinct().withColumn("_has_unit", F.lit(1)))
-    profile = survey_profile(t.responses).select(
+    profile = survey_profile(t.responses, attribute_rows_only=True).select(
         "survey_id", (F.size("units") >= 2).cast("int").alias("_two_units"))
     months = a.select("survey_id", fiscal_year("received_date").alias("fiscal_year"),
                       fiscal_month("received_date").alias("fiscal_month")).distinct()
