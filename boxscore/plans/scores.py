@@ -15,11 +15,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxscore.config import INPATIENT, OPEN_ERAS, UNKNOWN
+from boxscore.config import INPATIENT, OPEN_ERAS, OTHER, UNKNOWN
 from boxscore.functions.dates import to_date, trailing_window
 from boxscore.functions.text import label_eq
 from boxscore.operators import goals as G
-from boxscore.operators.enrich import dedupe_answers
+from boxscore.operators.enrich import dedupe_answers, survey_profile
 from boxscore.operators.filters import (
     filter_date_range, filter_fiscal_years, filter_reportable_domains,
 )
@@ -121,9 +121,11 @@ def response_drilldown(spark: SparkSession, root: str, domain: str = "Communicat
     depts = t.small("departments").filter(label_eq("department_name", department_name)) \
                                   .select("department_key", "department_name")
     out = a.join(q, "question_key").join(depts, "department_key")
-    from boxscore.operators.enrich import survey_profile
-    units = survey_profile(t.responses).select("survey_id", F.explode("units").alias("unit"))
-    out = scored_flags(out.join(units, "survey_id"))
+    units = survey_profile(t.responses, attribute_rows_only=True).select(
+        "survey_id", F.explode("units").alias("unit"))
+    out = out.join(units, "survey_id", "left").withColumn(
+        "unit", F.coalesce(F.col("unit"), F.lit(OTHER)))
+    out = scored_flags(out)
     return out.select("survey_id", "question_key", "value", "received_date", "unit", "domain",
                       "department_name", "answered", "top_box")
 
