@@ -25,6 +25,29 @@ RECOMMENDED_CONF: dict[str, str] = {
 }
 
 
+# Target size of one shuffle partition: large enough to keep task overhead
+# low, small enough to sort and aggregate in an executor's memory share.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
+    """Shuffle partitions for a job reading ``input_bytes`` of answers.
+
+    The answers are shuffled once at full width (by survey), so the
+    partition count follows their size; AQE then coalesces partitions
+    that turn out small.  100 TB of answers gives about 400,000.
+    """
+    return max(8, -(-int(input_bytes) // int(target_bytes)))
+
+
+def size_shuffles(spark: SparkSession, input_bytes: int) -> int:
+    """Set ``spark.sql.shuffle.partitions`` (and AQE's advisory size) for ``input_bytes``."""
+    n = shuffle_partitions_for(input_bytes)
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(TARGET_PARTITION_BYTES))
+    return n
+
+
 def apply_recommended_conf(spark: SparkSession) -> SparkSession:
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)

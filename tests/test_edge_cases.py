@@ -272,3 +272,9 @@ def test_label_translation_maps_null_keys(spark):
                                "service_line string")
     got = sorted(r.service_line for r in translate_labels(df, "service_line", mapping).collect())
     assert got == ["All Service Lines", "Oncology", "Womens and Childrens"]
+
+
+def test_shuffle_sizing_follows_input_size():
+    from boxscore.session import shuffle_partitions_for
+    assert shuffle_partitions_for(10**6) == 8
+    assert 350_000 < shuffle_partitions_for(100 * 10**12) < 400_000
