@@ -35,7 +35,7 @@ def shuffle_partitions_for(input_bytes: int, target_bytes: int = TARGET_PARTITIO
 
     The answers are shuffled once at full width (by survey), so the
     partition count follows their size; AQE then coalesces partitions
-    that turn out small.  100 TB of answers gives about 400,000.
+    that turn out small.  100 TB of answers gives about 370,000.
     """
     return max(8, -(-int(input_bytes) // int(target_bytes)))
 
