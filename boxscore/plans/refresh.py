@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from boxscore.config import FEED_ERAS, INPATIENT, INPATIENT_SERVICE_LINE
 from boxscore.functions.dates import to_date, trailing_window
+from boxscore.functions.scoring import goal_domain
 from boxscore.plans.answers import tables_of
 from boxscore.plans.defaults import AS_OF, LOAD_TIME
 from boxscore.plans.feeds import SCORED_COLUMNS, build_feed, build_scored
@@ -64,7 +65,7 @@ def refresh(spark: SparkSession, root: str, base: str, as_of: date = AS_OF,
     t = tables_of(spark, root)
     start, end = trailing_window(as_of)
     paths = {name: f"{base}/{name}" for name in
-             ("goals", "scored_unit", "scored_service_line", "unit_feed", "service_line_feed")}
+             ("goals", "scored", "unit_feed", "service_line_feed")}
 
     def step(name: str, build) -> None:
         if not _finished(spark, paths[name], run_id):
@@ -72,20 +73,23 @@ def refresh(spark: SparkSession, root: str, base: str, as_of: date = AS_OF,
             _mark(spark, paths[name], run_id)
 
     step("goals", lambda p: write_partitioned(goals_of(t, load_time), p))
-    step("scored_unit", lambda p: write_partitioned(build_scored(t, INPATIENT, as_of), p))
-    step("scored_service_line",
-         lambda p: write_partitioned(build_scored(t, INPATIENT_SERVICE_LINE, as_of), p))
+    step("scored", lambda p: write_partitioned(build_scored(t, INPATIENT, as_of), p))
     goals = read_goals(spark, paths["goals"])
     schema = build_scored(t, INPATIENT, as_of).schema
 
-    def feed(level: str, scored_name: str):
+    def feed(level: str):
         def build(p: str) -> None:
-            scored = read_latest(spark, paths[scored_name], schema).select(*SCORED_COLUMNS)
+            scored = read_latest(spark, paths["scored"], schema).select(*SCORED_COLUMNS)
+            if level != "unit":
+                # The service-line feed applies its own goal-domain overrides; the
+                # goal domain is a function of the question and its domain.
+                scored = scored.withColumn("goal_domain", goal_domain(
+                    INPATIENT_SERVICE_LINE, "question_key", "domain"))
             write_version(build_feed(spark, t, scored, goals, start, end, level, FEED_ERAS), p)
         return build
 
-    step("unit_feed", feed("unit", "scored_unit"))
-    step("service_line_feed", feed("service line", "scored_service_line"))
+    step("unit_feed", feed("unit"))
+    step("service_line_feed", feed("service line"))
     rows = [(name, path, run_id,
              (goals if name == "goals" else read_latest(spark, path)).count())
             for name, path in paths.items()]

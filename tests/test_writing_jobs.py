@@ -111,6 +111,18 @@ def test_goal_year_reload_replaces_only_its_year(spark):
     assert stamps[2018] == stamps[2019] == stamps[2021] == datetime(2020, 1, 1, 6, 0)
 
 
+def test_refresh_service_line_feed_equals_the_standalone_feed(spark, data_dir):
+    from boxscore.plans import feeds
+    from boxscore.sources.sinks import read_latest
+    root = f"{data_dir}/sf0.001"
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    R.refresh(spark, root, base, date(2020, 1, 15)).collect()
+    staged = read_latest(spark, f"{base}/service_line_feed")
+    direct = feeds.service_line_feed(spark, root, date(2020, 1, 15))
+    assert staged.exceptAll(direct.select(*staged.columns)).count() == 0
+    assert direct.select(*staged.columns).exceptAll(staged).count() == 0
+
+
 def test_nightly_refresh_resumes_to_the_same_tables(spark):
     rows = [answer(1, 1, "5", received=date(2019, 12, 2)), answer(1, 96, "U1"),
             answer(2, 17, "9", received=date(2019, 12, 3))]
@@ -121,7 +133,7 @@ def test_nightly_refresh_resumes_to_the_same_tables(spark):
     second = sorted(map(tuple, R.refresh(spark, root, base, date(2020, 1, 15)).collect()))
     assert first == second
     counts = {r[0]: r[3] for r in first}
-    assert counts["scored_unit"] == 2
+    assert counts["scored"] == 2
     assert counts["unit_feed"] > 4
 
 
