@@ -99,9 +99,15 @@ def build_scored(tables: SurveyTables, instrument: Instrument = INPATIENT, as_of
     # survey re-sent many times never reaches one task; the distinct answers
     # are then grouped by survey once for every survey-keyed join below.
     d = dedupe_answers(a).drop("first_loaded_at").repartition("survey_id")
+    # The survey-grain key tables (attribution keys, person keys) are the
+    # same before and after copies are removed, so they come from narrow
+    # scans of ``a`` with their own map-side distinct.  Deriving them from
+    # ``d`` would repeat its full-width scan and both of its shuffles once
+    # per key table: each consumer infers different not-null filters below
+    # the de-duplication, so the three copies never share an exchange.
     profile = survey_profile(tables.responses, attribute_rows_only=True, missing_unit=missing_unit)
     attribution = attr.with_goal_units(
-        attr.survey_attribution(tables, attr.answer_keys(d), profile, missing_unit), tables)
+        attr.survey_attribution(tables, attr.answer_keys(a), profile, missing_unit), tables)
     out = attr.attribute_answers(d, attribution)
     out = out.join(question_domains(tables, instrument), "question_key", "inner")
     out = out.join(profile.select("survey_id", "reported_age", "pediatric"), "survey_id", "left")
@@ -110,7 +116,10 @@ def build_scored(tables: SurveyTables, instrument: Instrument = INPATIENT, as_of
         response_band(instrument).alias("response_band"),
     ).withColumn("pediatric", F.coalesce(F.col("pediatric"), F.lit(0)))
     if people:
-        persons = survey_people(d, tables.accounts, tables.patients, tables.physicians)
+        # Survey-grain, so it is this side that moves to the answers'
+        # survey_id partitioning, not the answers to its key columns.
+        persons = survey_people(a, tables.accounts, tables.patients,
+                                tables.physicians).repartition("survey_id")
         out = attach_people(out, persons, to_date(as_of))
         return out.select(*SCORED_COLUMNS)
     return out.select(*[c for c in SCORED_COLUMNS if c not in PERSON_COLUMNS],
