@@ -47,3 +47,32 @@ def test_feed_reads_staged_answers_not_the_fact(spark, data_dir):
     plan = _plan(feeds.unit_feed(spark, f"{data_dir}/sf0.001"))
     assert not [line for line in plan.split("\n")
                 if "FileScan parquet" in line and "responses.parquet" in line]
+
+
+def test_scored_answers_are_read_and_deduplicated_once(spark, data_dir):
+    """Only one full-width read of the answers; the survey key tables read narrow columns.
+
+    Checked with broadcasts and runtime re-planning off, the shape a large
+    run gets: the de-duplicated answers are shuffled by survey once, and no
+    later join moves them again.
+    """
+    saved = {k: spark.conf.get(k) for k in
+             ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(feeds.build_scored(answers.tables_of(spark, f"{data_dir}/sf0.001")))
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    scans = [line.split("Batched")[0] for line in plan.split("\n")
+             if "FileScan parquet" in line and "responses" in line]
+    # Only the full answer rows carry the discharge date.
+    assert sum("discharge_date" in s for s in scans) == 1
+    wide = [line for line in plan.split("\n")
+            if "Exchange hashpartitioning" in line and "discharge_date" in line]
+    assert len(wide) == 1
+    by_survey = [line for line in plan.split("\n")
+                 if re.search(r"Exchange hashpartitioning\(survey_id#\d+L, \d+\), REPARTITION", line)]
+    # The answers and the survey-grain person table, each moved once.
+    assert len(by_survey) == 2
