@@ -139,9 +139,9 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
                     part = row.part
                     current = ArchiveFile(folder, f"pages-{part:06d}-{number:04d}.warc.gz")
                 page_id = None if pd.isna(row.page_id) else int(row.page_id)
-                first = None if pd.isna(row.first_page) or page_id == row.first_page else int(row.first_page)
+                refers_to = None if pd.isna(row.refers_to) else int(row.refers_to)
                 digest = base64.b32encode(bytes.fromhex(row.digest)).decode()
-                current.add(make_record(page_id, row.url, row.payload, digest, first, captured))
+                current.add(make_record(page_id, row.url, row.payload, digest, refers_to, captured))
         if current:
             done.append(current.commit())
         yield pd.DataFrame(done, columns=["file", "records", "bytes", "sha1"])
@@ -149,10 +149,11 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
     repeated = _first_pages(keys, min_revisit_bytes)
     # Strings keep large ids exact where a column has nulls.
     written = (sized.join(repeated, ["digest", "size"], "left").withColumn("part", part_of("page_id"))
-               .withColumn("first_page", F.col("first_page").cast("string"))
+               .withColumn("refers_to", F.when(~F.col("page_id").eqNullSafe(F.col("first_page")),
+                                               F.col("first_page")).cast("string"))
                .withColumn("_order", F.col("page_id")).withColumn("page_id", F.col("page_id").cast("string"))
                .repartition(n_parts, "part").sortWithinPartitions("part", "_order", "digest", "url")
-               .select("page_id", "url", "payload", "digest", "first_page", "part")
+               .select("page_id", "url", "payload", "digest", "refers_to", "part")
                .mapInPandas(write, MANIFEST))
     return saved(written, "archive-manifest")
 
