@@ -23,8 +23,9 @@ DOMAINS = ("clean", "low_quality", "toxic")
 WEIGHTS = {"clean": 0.98, "low_quality": 0.02, "toxic": 0.0}
 MAX_LABELLED = 20_000     # labelled documents that the classifier is trained on, by hash order
 VOCABULARY = 4_096        # words that the classifier counts
+MAX_USES = 1.0
 MAX_STEPS = 40
-PRECISION = 2e-3          # of all target tokens, that a domain may miss
+PRECISION = 1e-2          # of all target tokens, that a domain may miss
 DAMPING = 1e-3            # keeps steps small for domains that hardly any document belongs to
 SLACK = 0.1               # of a rate, that is rounded away when documents are drawn
 # Kinds of characters whose share of the text the classifier sees.
@@ -75,7 +76,10 @@ def with_domains(docs: DataFrame, model: PipelineModel) -> DataFrame:
 def solve_rates(docs: DataFrame, weights: dict[str, float] = WEIGHTS) -> Column:
     """The rate of each row of ``docs`` (n_tokens, domains) as a column.
 
-    The total is what uses the domain of the largest weight once.  A step
+    The total is what uses the domain of the largest weight once.  A domain
+    that is too small for its share is used MAX_USES times, and the others
+    don't make up for it.  The steps end when the targets are met, or when
+    they no longer come nearer, as no rates meet them then.  A step
     adds to each rate the document's part in the missing tokens and raises
     negative rates to 0.  Steps are scaled by the domains' overlap among
     documents in use, so few are needed.  A rate follows from the steps,
@@ -87,15 +91,18 @@ def solve_rates(docs: DataFrame, weights: dict[str, float] = WEIGHTS) -> Column:
     available = np.array(docs.agg(*[F.coalesce(F.sum(tokens * p), F.lit(0.0)) for p in parts]).first())
     share = np.array([weights[d] for d in DOMAINS]) / sum(weights.values())
     main = int(share.argmax())
-    target = share * available[main] / share[main]
-    rate, steps = F.lit(1.0), []
+    target = np.minimum(share * available[main] / share[main], MAX_USES * available)
+    rate, steps, error = F.lit(1.0), [], np.inf
     for _ in range(MAX_STEPS):
-        used = F.when(rate > 0, tokens).otherwise(0.0)
-        row = docs.agg(*[F.coalesce(F.sum(x), F.lit(0.0)) for x in (
-            *[rate * tokens * p for p in parts],
-            *[used * parts[i] * parts[j] for i in range(k) for j in range(k)])]).first()
+        # What each document adds now, and how much the domains share among documents in use.
+        rated = docs.select(*[p.alias(f"p{i}") for i, p in enumerate(parts)], tokens.alias("n"), rate.alias("r"))
+        used = F.when(F.col("r") > 0, F.col("n")).otherwise(0.0)
+        row = rated.agg(*[F.coalesce(F.sum(x), F.lit(0.0)) for x in (
+            *[F.col("r") * F.col("n") * F.col(f"p{i}") for i in range(k)],
+            *[used * F.col(f"p{i}") * F.col(f"p{j}") for i in range(k) for j in range(k)])]).first()
         missing = target - np.array(row[:k])
-        if np.abs(missing).max() <= PRECISION * max(target.sum(), 1):
+        before, error = error, np.abs(missing).max()
+        if error <= PRECISION * target.sum() or error > 0.95 * before:
             break
         shared = np.array(row[k:]).reshape(k, k)
         steps.append(np.linalg.solve(
