@@ -34,7 +34,7 @@ TRAILING_MONTHS = 24
 DEFAULT_RANGE_START = date(2018, 7, 1)
 CALENDAR_FIRST_DAY = date(2017, 7, 1)
 CALENDAR_LAST_DAY = date(2022, 6, 30)
-EVENT_TYPE = "Inpatient HCAHPS"
+EVENT_TYPE = "Inpatient"
 
 
 @dataclass(frozen=True)
@@ -173,17 +173,6 @@ class GoalEras:
         return cond
 
 
-# The feeds resolve goals for FY2018-2020; the summary is open-ended.
+# Reports fixed to FY2018-2020, and those that take every year with goals.
 FEED_ERAS = GoalEras()
 OPEN_ERAS = GoalEras(first_year=2018, last_year=None)
-
-
-@dataclass(frozen=True)
-class TableNames:
-    """Names of the input tables, as files or catalog tables."""
-
-    names: tuple[str, ...] = field(default=(
-        "responses", "questions", "question_attrs", "accounts", "patients",
-        "physicians", "departments", "locations", "unit_service_lines",
-        "unit_crosswalk", "goal_sheet", "legacy_goals",
-    ))

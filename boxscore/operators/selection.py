@@ -26,17 +26,22 @@ def explode_selection(spark: SparkSession, selection: str | None, type_: str = "
     return items.select(typed.alias(name)).filter(F.col(name).isNotNull()).distinct()
 
 
-def filter_by_selection(df: DataFrame, service_lines: DataFrame, departments: DataFrame,
+def filter_by_selection(df: DataFrame, service_lines: DataFrame | None,
+                        departments: DataFrame | None,
                         line_col: str = "goal_service_line",
                         department_col: str = "department_id") -> DataFrame:
     """Keep rows whose line (ignoring case and trailing spaces) and department are selected.
 
-    The selections are parameter lists, so both semi joins broadcast them.
+    A selection of None keeps every row; an empty one keeps none.  The
+    selections are parameter lists, so both semi joins broadcast them.
     """
-    lines = service_lines.select(label_key("item").alias("_line")).distinct()
-    depts = departments.select(F.col("item").alias("_dept")).distinct()
-    out = df.join(F.broadcast(lines), label_key(line_col) == F.col("_line"), "left_semi")
-    return out.join(F.broadcast(depts), F.col(department_col) == F.col("_dept"), "left_semi")
+    if service_lines is not None:
+        lines = service_lines.select(label_key("item").alias("_line")).distinct()
+        df = df.join(F.broadcast(lines), label_key(line_col) == F.col("_line"), "left_semi")
+    if departments is not None:
+        depts = departments.select(F.col("item").alias("_dept")).distinct()
+        df = df.join(F.broadcast(depts), F.col(department_col) == F.col("_dept"), "left_semi")
+    return df
 
 
 def collect_selection(df: DataFrame, key: str, column: str, sep: str = ",") -> DataFrame:

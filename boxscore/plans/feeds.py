@@ -48,8 +48,8 @@ from boxscore.operators.metrics import combined_scores, order_report
 from boxscore.operators.selection import explode_selection, filter_by_selection
 from boxscore.plans.answers import answers_of, question_domains, tables_of
 from boxscore.plans.defaults import AS_OF, LOAD_TIME, SUMMARY_END, SUMMARY_START
-from boxscore.plans.goals import goal_row_bound, goals_of, live_goals
-from boxscore.sources.sinks import staged, table_path, write_partitioned
+from boxscore.plans.goals import goal_row_bound, goals_of
+from boxscore.sources.sinks import table_path, write_partitioned
 from boxscore.sources.tables import SurveyTables, broadcast_if_within
 
 SCORED_COLUMNS = (
@@ -170,10 +170,11 @@ def _finish(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
 
 
 def build_feed(spark: SparkSession, tables: SurveyTables, scored: DataFrame, goals: DataFrame,
-               start: date, end: date, level: str = "unit", eras: GoalEras = FEED_ERAS,
+               start: date, end: date, level: str = "unit", eras: GoalEras = OPEN_ERAS,
                line_column: str = "goal_service_line", padding: bool = True,
                first_day: date = CALENDAR_FIRST_DAY, last_day: date = CALENDAR_LAST_DAY,
-               columns: tuple[str, ...] = FEED_COLUMNS) -> DataFrame:
+               columns: tuple[str, ...] = FEED_COLUMNS,
+               answer_days: DataFrame | None = None) -> DataFrame:
     """A dashboard feed over [start, end]: the detail half and the total half.
 
     ``level`` 'unit' attaches unit-level goals with service-line
@@ -184,7 +185,7 @@ def build_feed(spark: SparkSession, tables: SurveyTables, scored: DataFrame, goa
     survey-attributed form).
 
     The window is read once: each answer is exploded into its detail row
-    (goal years only) and its total row, and each goal join applies only
+    and its total row; a year without goals has a NULL goal; and each goal join applies only
     to its own half, so a detail row fans out only over conflicting
     member goals and a total row only over conflicting overall goals.
     """
@@ -192,10 +193,7 @@ def build_feed(spark: SparkSession, tables: SurveyTables, scored: DataFrame, goa
     first_day = min(first_day, start)
     last_day = max(last_day, end)
     win = scored.filter(F.col("received_date").between(F.lit(start), F.lit(end)))
-    covered = eras.covers(F.col("fiscal_year"))
-    covered = F.lit(True) if covered is None else covered
-    halves = win.withColumn("_detail", F.explode(
-        F.when(covered, F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(False)))))
+    halves = win.withColumn("_detail", F.explode(F.array(F.lit(True), F.lit(False))))
     is_detail = F.col("_detail")
     if level == "unit":
         halves = G.resolve_unit_goals(halves, goals, eras, broadcast_goals=hint,
@@ -224,20 +222,20 @@ def build_feed(spark: SparkSession, tables: SurveyTables, scored: DataFrame, goa
     if padding:
         n_days = (end - start).days + 1
         window_days = calendar_days(spark, start, end).select(F.col("day").alias("event_date"))
-        seen_detail = broadcast_if_within(
-            win.filter(covered).select(F.col("received_date").alias("event_date")).distinct(),
-            n_days)
-        seen_any = broadcast_if_within(win.select(F.col("received_date").alias("event_date"))
-                                       .distinct(), n_days)
+        days = (win if answer_days is None else answer_days).select(
+            "received_date", "discharge_date").distinct()
+        seen = broadcast_if_within(
+            days.select(F.col("received_date").alias("event_date")).distinct(), n_days)
         cal_days = calendar_days(spark, first_day, last_day).select(
             F.col("day").alias("event_discharge_date"))
         discharged = broadcast_if_within(
-            win.select(F.col("discharge_date").alias("event_discharge_date"))
+            days.select(F.col("discharge_date").alias("event_discharge_date"))
             .filter(F.col("event_discharge_date").isNotNull()).distinct(),
             (last_day - first_day).days + 1)
         keep = [c for c in columns if c not in ("event_date", "event_discharge_date")]
-        parts.append(_placeholders(window_days.join(seen_detail, "event_date", "left_anti"), keep))
-        parts.append(_placeholders(window_days.join(seen_any, "event_date", "left_anti"), keep))
+        # One placeholder for the detail half and one for the total half.
+        unseen = window_days.join(seen, "event_date", "left_anti")
+        parts += [_placeholders(unseen, keep), _placeholders(unseen, keep)]
         parts.append(_placeholders(cal_days.join(discharged, "event_discharge_date", "left_anti"),
                                    keep))
     out = parts[0].select(*[c for c in columns if c in parts[0].columns])
@@ -252,10 +250,13 @@ def _feed(spark: SparkSession, root: str, as_of: date, level: str, goals: DataFr
     t = tables_of(spark, root)
     start, end = trailing_window(to_date(as_of))
     instrument = INPATIENT if level == "unit" else INPATIENT_SERVICE_LINE
-    scored = staged(build_scored(t, instrument, as_of, start, end),
-                    table_path(spark, root, f"window_answers/{level.replace(' ', '_')}/{as_of}"))
-    g = goals if goals is not None else live_goals(spark, root)
-    return build_feed(spark, t, scored, g, start, end, level, FEED_ERAS, line_column)
+    g = goals if goals is not None else goals_of(t)
+    # The days with answers come from a narrow scan, so the scored answers are computed once.
+    in_window = answers_of(t).filter(F.col("received_date").between(F.lit(start), F.lit(end)))
+    days = in_window.join(question_domains(t, instrument).select("question_key"), "question_key",
+                          "left_semi")
+    return build_feed(spark, t, build_scored(t, instrument, as_of, start, end), g, start, end,
+                      level, OPEN_ERAS, line_column, answer_days=days)
 
 
 def unit_feed(spark: SparkSession, root: str, as_of: date = AS_OF) -> DataFrame:
@@ -301,10 +302,7 @@ def total_member_copy(spark: SparkSession, root: str, as_of: date = AS_OF,
     start, end = trailing_window(to_date(as_of))
     instrument = INPATIENT if level == "unit" else INPATIENT_SERVICE_LINE
     scored = build_scored(t, instrument, as_of, start, end, people=False)
-    covered = FEED_ERAS.covers(F.col("fiscal_year"))
-    detail = staged(scored.filter(covered),
-                    table_path(spark, root, f"detail_answers/{level.replace(' ', '_')}/{as_of}"))
-    return build_feed(spark, t, detail, live_goals(spark, root), start, end, level, FEED_ERAS,
+    return build_feed(spark, t, scored, goals_of(t), start, end, level, OPEN_ERAS,
                       padding=False, columns=TOTAL_COPY_COLUMNS)
 
 
@@ -325,12 +323,11 @@ def summary_halves(spark: SparkSession, tables: SurveyTables, start: date, end:
     rows keep their line and department but no goal unit.
     """
     scored = build_scored(tables, INPATIENT, AS_OF, start, end, people=False)
-    scored = staged(filter_reportable_domains(scored),
-                    table_path(spark, tables.root, f"summary_answers/{start}_{end}"))
+    scored = filter_reportable_domains(scored)
     columns = ("survey_id", "fiscal_year", "received_date", "event_date", "service_line",
                "department_id", "department_name", "unit", "goal_domain", "question_text",
                "goal_unit", "top_box", "answered", "goal")
-    halves = build_feed(spark, tables, scored, live_goals(spark, tables.root), start, end,
+    halves = build_feed(spark, tables, scored, goals_of(tables), start, end,
                         "unit", eras, padding=False, columns=columns)
     unit_era = F.col("fiscal_year") <= eras.last_unit_year
     return halves.withColumn(
@@ -361,10 +358,10 @@ def response_summary(spark: SparkSession, root: str, start: date = SUMMARY_START
     t = tables_of(spark, root)
     halves = summary_halves(spark, t, to_date(start), to_date(end), OPEN_ERAS)
     halves = filter_fiscal_years(halves, since=2019)
-    if service_lines is not None or departments is not None:
-        lines = explode_selection(spark, service_lines)
-        depts = explode_selection(spark, departments, "long")
-        halves = filter_by_selection(halves, lines, depts, line_col="service_line")
+    halves = filter_by_selection(
+        halves, None if service_lines is None else explode_selection(spark, service_lines),
+        None if departments is None else explode_selection(spark, departments, "long"),
+        line_col="service_line")
     return _summarise(halves, SUMMARY_KEYS)
 
 

@@ -26,7 +26,7 @@ from boxscore.operators.metrics import number_distinct_values
 from boxscore.plans.answers import answers_of, question_domains, tables_of
 from boxscore.plans.defaults import LOAD_TIME
 from boxscore.sources.sinks import (
-    has_goals, read_goals, replace_goal_table, replace_goal_years, table_path,
+    has_goals, replace_goal_table, replace_goal_years, table_path,
 )
 from boxscore.sources.tables import SurveyTables, broadcast_if_within
 
@@ -75,14 +75,6 @@ def goal_load_department_era(spark: SparkSession, root: str, year: int = 2020,
     return _load_year(spark, root, rows, year, path)
 
 
-def live_goals(spark: SparkSession, root: str) -> DataFrame:
-    """The goals table the dashboards read, rebuilt first when it does not exist yet."""
-    t = tables_of(spark, root)
-    path = table_path(spark, root, "goals")
-    ensure_goal_table(t, path)
-    return read_goals(spark, path)
-
-
 def ensure_goal_table(tables: SurveyTables, path: str) -> None:
     """Build the goals table at ``path`` when none exists yet."""
     if not has_goals(tables.spark, path):
@@ -224,7 +216,7 @@ def goal_key_observations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _goals_small(tables: SurveyTables, goals: DataFrame | None) -> tuple[DataFrame, bool]:
-    g = goals if goals is not None else live_goals(tables.spark, tables.root)
+    g = goals if goals is not None else goals_of(tables)
     return g, goal_row_bound(tables) <= 1_000_000
 
 
@@ -265,9 +257,9 @@ def overall_goal_resolution(spark: SparkSession, root: str) -> DataFrame:
 def goal_level_stack(spark: SparkSession, root: str) -> DataFrame:
     """Leaf, fallback, service-line and overall goals of both eras stacked by level."""
     t = tables_of(spark, root)
-    keys = observed_goal_keys(t).filter(FEED_ERAS.covers(F.col("fiscal_year")))
+    keys = observed_goal_keys(t).filter(OPEN_ERAS.covers(F.col("fiscal_year")))
     g, small = _goals_small(t, None)
-    return G.stack_goal_levels(keys, g, FEED_ERAS, broadcast_goals=small)
+    return G.stack_goal_levels(keys, g, OPEN_ERAS, broadcast_goals=small)
 
 
 def goal_mapping_audit(spark: SparkSession, root: str) -> DataFrame:

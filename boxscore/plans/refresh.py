@@ -20,7 +20,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from boxscore.config import FEED_ERAS, INPATIENT, INPATIENT_SERVICE_LINE
+from boxscore.config import INPATIENT, INPATIENT_SERVICE_LINE
 from boxscore.functions.dates import to_date, trailing_window
 from boxscore.functions.scoring import goal_domain
 from boxscore.plans.answers import tables_of
@@ -85,7 +85,7 @@ def refresh(spark: SparkSession, root: str, base: str, as_of: date = AS_OF,
                 # goal domain is a function of the question and its domain.
                 scored = scored.withColumn("goal_domain", goal_domain(
                     INPATIENT_SERVICE_LINE, "question_key", "domain"))
-            write_version(build_feed(spark, t, scored, goals, start, end, level, FEED_ERAS), p)
+            write_version(build_feed(spark, t, scored, goals, start, end, level), p)
         return build
 
     step("unit_feed", feed("unit"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from boxscore.config import EVENT_TYPE
 from boxscore.plans.answers_sql import (
     ANSWERED_EXPR, CROSSWALK_CTE, FISCAL_YEAR, GOAL_DOMAINS_CTE, GOAL_LINES_CTE, INSTRUMENT_CTE,
     SURVEY_UNITS_CTE,
@@ -533,7 +534,7 @@ holders AS (
   SELECT NULL, d FROM cdays
   WHERE d NOT IN (SELECT discharge_date FROM sc WHERE discharge_date IS NOT NULL)
 )
-SELECT 'Inpatient HCAHPS' AS event_type, survey_id, account_key,
+SELECT '{EVENT_TYPE}' AS event_type, survey_id, account_key,
        strftime(received_date, '%b %-d') AS period_label, received_date AS event_date,
        CASE WHEN discharge_date BETWEEN DATE '2017-07-01' AND DATE '2022-06-30'
             THEN discharge_date END AS event_discharge_date,
@@ -546,7 +547,7 @@ SELECT 'Inpatient HCAHPS' AS event_type, survey_id, account_key,
        monthname(received_date) AS month_name
 FROM answers
 UNION ALL
-SELECT 'Inpatient HCAHPS', NULL, NULL, strftime(event_date, '%b %-d'), event_date,
+SELECT '{EVENT_TYPE}', NULL, NULL, strftime(event_date, '%b %-d'), event_date,
        event_discharge_date, {FISCAL_YEAR.format(d='event_date')}, NULL, NULL, NULL, NULL,
        NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, 0, NULL, NULL, NULL, NULL,
        NULL, NULL, NULL, NULL, NULL, NULL, NULL, 'Q' || quarter(event_date),
@@ -630,7 +631,7 @@ halves AS (
          NULL, sa.top_box, sa.answered, ov.goal
   FROM sa LEFT JOIN ov ON ov.y = sa.fiscal_year AND ov.dk = lower(rtrim(sa.goal_domain))
 )
-SELECT 'Inpatient HCAHPS' AS event_type, fiscal_year,
+SELECT '{EVENT_TYPE}' AS event_type, fiscal_year,
        {year_col} CAST(month(received_date) AS INTEGER) AS month,
        monthname(received_date) AS month_name, goal_service_line AS service_line, department_id,
        department_name, unit, goal_domain, question_text, goal_unit,
@@ -650,7 +651,7 @@ CANDIDATE_GOAL_FEED_SQL = UNIT_FEED_SQL
 # The survey-attributed feed reports each answer's survey service line.
 SURVEY_ATTRIBUTED_FEED_SQL = _feed_sql("unit", "survey_service_line")
 
-TOTAL_MEMBER_COPY_SQL = UNIT_FEED_SQL.split("\nSELECT 'Inpatient HCAHPS' AS event_type, survey_id,")[0] + """
+TOTAL_MEMBER_COPY_SQL = UNIT_FEED_SQL.split(f"\nSELECT '{EVENT_TYPE}' AS event_type, survey_id,")[0] + """
 SELECT survey_id, question_key, fiscal_year, received_date, received_date AS event_date,
        feed_unit AS unit, feed_line AS service_line, goal_domain, value, top_box, answered,
        CAST(goal AS DECIMAL(4,3)) AS goal

@@ -22,9 +22,9 @@ from boxscore.operators.filters import (
     filter_date_range, filter_fiscal_years, filter_reportable_domains, filter_trailing_months,
 )
 from boxscore.operators.metrics import count_surveys, pivot_fiscal_months
-from boxscore.plans.answers import answers_of, attributed_answers, tables_of
+from boxscore.plans.answers import answers_of, attributed_answers, question_domains, tables_of
 from boxscore.plans.defaults import AS_OF, IN_EFFECT_END, IN_EFFECT_START
-from boxscore.plans.goals import goal_row_bound, live_goals
+from boxscore.plans.goals import goal_row_bound, goals_of
 from boxscore.config import INPATIENT_SERVICE_LINE
 from boxscore.sources.tables import broadcast_if_within
 
@@ -158,7 +158,11 @@ def received_date_coverage(spark: SparkSession, root: str, as_of: date = AS_OF)
 def _keyed_answers(spark: SparkSession, root: str, answers: DataFrame, instrument=None):
     from boxscore.config import INPATIENT
     t = tables_of(spark, root)
-    out = attributed_answers(t, answers, goal_units=True, instrument=instrument or INPATIENT)
+    out = attributed_answers(t, answers, goal_units=True, domains=False)
+    # A question with several short texts still has one goal domain.
+    domains = question_domains(t, instrument or INPATIENT).select(
+        "question_key", "domain", "goal_domain").distinct()
+    out = out.join(domains, "question_key")
     out = out.withColumn("department_id", F.coalesce(F.col("department_id").cast("string"),
                                                      F.lit(UNKNOWN)))
     return t, out
@@ -175,7 +179,7 @@ def unit_goals_in_effect(spark: SparkSession, root: str, start: date = IN_EFFECT
     a = answers_of(t0).filter(F.col("received_date").between(F.lit(to_date(start)),
                                                              F.lit(to_date(end))))
     t, keyed = _keyed_answers(spark, root, a)
-    resolved = G.resolve_unit_goals(keyed, live_goals(spark, root), OPEN_ERAS,
+    resolved = G.resolve_unit_goals(keyed, goals_of(t), OPEN_ERAS,
                                     broadcast_goals=goal_row_bound(t) <= 1_000_000)
     return resolved.filter(F.col("goal").isNotNull() & F.col("domain").isNotNull()).select(
         F.col("goal_service_line").alias("service_line"), "department_id",
@@ -192,7 +196,7 @@ def service_line_goals_in_effect(spark: SparkSession, root: str, start: date = I
     a = answers_of(t0).filter(F.col("received_date").between(F.lit(to_date(start)),
                                                              F.lit(to_date(end))))
     t, keyed = _keyed_answers(spark, root, a, INPATIENT_SERVICE_LINE)
-    resolved = G.resolve_service_line_goals(keyed, live_goals(spark, root), OPEN_ERAS,
+    resolved = G.resolve_service_line_goals(keyed, goals_of(t), OPEN_ERAS,
                                             broadcast_goals=goal_row_bound(t) <= 1_000_000)
     return resolved.filter(F.col("goal").isNotNull() & F.col("domain").isNotNull()).select(
         F.col("goal_service_line").alias("service_line"), _display_unit().alias("unit"),
@@ -207,7 +211,7 @@ def responses_missing_goals(spark: SparkSession, root: str, as_of: date = AS_OF)
     a = a.filter(F.col("question_key") != 4)
     t, keyed = _keyed_answers(spark, root, a)
     keyed = filter_reportable_domains(keyed)
-    resolved = G.resolve_unit_goals(keyed, live_goals(spark, root), OPEN_ERAS,
+    resolved = G.resolve_unit_goals(keyed, goals_of(t), OPEN_ERAS,
                                     broadcast_goals=goal_row_bound(t) <= 1_000_000)
     return resolved.filter(F.col("goal_level") == "none").select(
         "survey_id", "question_key", "fiscal_year", "goal_unit", "department_id",

@@ -9,6 +9,8 @@ never takes written data with it.
 from __future__ import annotations
 
 import posixpath
+import re
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -59,6 +61,10 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
+    if not configured and re.match(r"local(\[|$)", spark.sparkContext.master):
+        # One machine runs everything, so a folder of its own is shared by all tasks.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        configured = spark.sparkContext.getCheckpointDir()
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")

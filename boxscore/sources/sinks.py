@@ -1,6 +1,6 @@
 """Sinks: versioned tables in the shared folder.
 
-A table is a folder of numbered versions (``v000001``, ``v000002``, ...).
+A table is a folder of numbered versions (``v000001-...``, ``v000002-...``).
 Every write creates the next version and never touches an existing one;
 readers use the newest complete version (the one with Spark's
 ``_SUCCESS`` marker).  So a replacement, a re-run or a one-year reload is
@@ -14,8 +14,10 @@ finished output where it left it.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import re
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +26,13 @@ from pyspark.sql import functions as F
 from boxscore.session import work_path
 from boxscore.sources.tables import SCHEMAS, check_schema
 
-_VERSION = re.compile(r"^v(\d{6})$")
+_VERSION = re.compile(r"^v\d{6}-[0-9a-f]{32}$")
 
 
 def table_path(spark: SparkSession, root: str, name: str) -> str:
     """The folder of table ``name`` built from the inputs below ``root``."""
     slug = re.sub(r"[^A-Za-z0-9._-]+", "_", root.strip("/")) or "root"
+    slug += "-" + hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
     return work_path(spark, "tables", slug, name)
 
 
@@ -43,26 +46,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def _versions(spark: SparkSession, folder: str) -> list[int]:
+def _versions(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the table's versions, oldest first."""
     fs, jpath = filesystem(spark, folder)
     if not fs.exists(jpath):
         return []
-    out = []
-    for status in fs.listStatus(jpath):
-        m = _VERSION.match(status.getPath().getName())
-        if m:
-            out.append(int(m.group(1)))
-    return sorted(out)
-
-
-def _version_path(folder: str, number: int) -> str:
-    return posixpath.join(folder, f"v{number:06d}")
+    names = [status.getPath().getName() for status in fs.listStatus(jpath)]
+    return sorted(name for name in names if _VERSION.match(name))
 
 
 def latest_version(spark: SparkSession, folder: str) -> str | None:
     """Path of the newest complete version of the table at ``folder``, or None."""
-    for number in reversed(_versions(spark, folder)):
-        path = _version_path(folder, number)
+    for name in reversed(_versions(spark, folder)):
+        path = posixpath.join(folder, name)
         if path_exists(spark, posixpath.join(path, "_SUCCESS")):
             return path
     return None
@@ -76,7 +72,9 @@ def write_version(df: DataFrame, folder: str, partition_by: str | None = None) -
     into one task.  Each task writes the partition values it holds.
     """
     versions = _versions(df.sparkSession, folder)
-    path = _version_path(folder, (versions[-1] if versions else 0) + 1)
+    number = int(versions[-1][1:7]) + 1 if versions else 1
+    # Writers that take the same number at the same time still write to folders of their own.
+    path = posixpath.join(folder, f"v{number:06d}-{uuid.uuid4().hex}")
     writer = df.write.mode("errorifexists").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -98,18 +96,6 @@ def write_partitioned(df: DataFrame, folder: str, column: str = "fiscal_year") -
     return write_version(df, folder, column)
 
 
-def staged(df: DataFrame, folder: str, column: str = "fiscal_year") -> DataFrame:
-    """Write ``df`` as a new version by ``column`` and return the written table.
-
-    Used where one expensive intermediate feeds several branches of a
-    plan: the branches read the finished files instead of each
-    recomputing the intermediate, and a lost executor re-reads them
-    instead of re-running the whole lineage.
-    """
-    path = write_partitioned(df, folder, column)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
-
-
 def read_goals(spark: SparkSession, folder: str) -> DataFrame:
     """The current goals table at ``folder``, checked against the goals schema."""
     return check_schema(read_latest(spark, folder, SCHEMAS["goals"]), SCHEMAS["goals"], "goals")
@@ -121,8 +107,8 @@ def has_goals(spark: SparkSession, folder: str) -> bool:
 
 def replace_goal_table(goals: DataFrame, folder: str) -> DataFrame:
     """Make ``goals`` the whole goals table (a new version, partitioned by fiscal year)."""
-    write_partitioned(goals, folder)
-    return read_goals(goals.sparkSession, folder)
+    path = write_partitioned(goals, folder)
+    return goals.sparkSession.read.schema(SCHEMAS["goals"]).parquet(path)
 
 
 def replace_goal_years(goals_of_years: DataFrame, folder: str, years: Iterable[int]) -> DataFrame:

@@ -3,6 +3,7 @@
 All input rows are made up for the tests.
 """
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -12,9 +13,11 @@ from boxscore.config import FEED_ERAS
 from boxscore.operators import goals as G
 from boxscore.operators.metrics import pooled_score, question_averaged_score
 from boxscore.plans import answers as A
+from boxscore.plans import feeds
 from boxscore.plans import goals as GP
 from boxscore.plans.answers import tables_of
 from boxscore.plans.feeds import SCORED_COLUMNS, build_feed
+from boxscore.sources import sinks
 from boxscore.sources.tables import SCHEMAS
 from tests.builders import answer, instrument_questions, write_tables
 
@@ -186,18 +189,48 @@ def test_feed_padding_counts(spark):
     goals = _goals(spark)
     scored = _scored_rows(spark, date(2019, 7, 4), date(2019, 7, 1), 2020)
     feed = build_feed(spark, t, scored, goals, date(2019, 7, 3), date(2019, 7, 5), "unit",
-                      FEED_ERAS, first_day=date(2019, 7, 1), last_day=date(2019, 7, 5))
+                      first_day=date(2019, 7, 1), last_day=date(2019, 7, 5))
     assert feed.count() == 12
     assert feed.filter(F.col("unit") == "All Units").count() == 2
     assert feed.filter(F.col("survey_id").isNull() & F.col("event_date").isNull()).count() == 4
     later = _scored_rows(spark, date(2020, 7, 4), date(2020, 7, 1), 2021)
     feed = build_feed(spark, t, later, goals, date(2020, 7, 3), date(2020, 7, 5), "unit",
-                      FEED_ERAS, first_day=date(2020, 7, 1), last_day=date(2020, 7, 5))
-    assert feed.count() == 11
+                      first_day=date(2020, 7, 1), last_day=date(2020, 7, 5))
+    assert feed.count() == 12
     assert feed.filter(F.col("unit") == "All Units").count() == 2
     assert feed.filter(F.col("goal").isNotNull()).count() == 0
 
 
+def test_later_years_have_detail_rows_with_goals(spark, data_dir):
+    """A dashboard date in 2021 shows the units and goals of its own fiscal years."""
+    feed = feeds.unit_feed(spark, f"{data_dir}/sf0.001", as_of=date(2021, 12, 15))
+    rows = feed.filter("survey_id is not null").groupBy("fiscal_year").agg(
+        F.sum((F.col("unit") != "All Units").cast("int")).alias("detail"),
+        F.sum((F.col("unit") == "All Units").cast("int")).alias("total"),
+        F.count(F.when(F.col("unit") != "All Units", F.col("goal"))).alias("goals")).collect()
+    years = {r.fiscal_year: r for r in rows}
+    assert {2021, 2022} <= set(years)
+    assert all(r.detail > 0 and r.total > 0 and r.goals > 0 for r in rows), rows
+
+
+def test_summary_applies_only_the_selections_given(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    every = feeds.response_summary(spark, root).filter("department_id is not null")
+    one = every.first().department_id
+    chosen = feeds.response_summary(spark, root, departments=str(one))
+    assert chosen.count() == every.filter(F.col("department_id") == one).count() > 0
+    assert feeds.response_summary(spark, root, departments="").count() == 0
+
+
+def test_writers_at_the_same_time_keep_their_own_rows(spark):
+    folder = sinks.table_path(spark, "/data/a/b", "t")
+    assert folder != sinks.table_path(spark, "/data/a_b", "t")
+    with ThreadPoolExecutor(3) as pool:
+        paths = list(pool.map(lambda _: sinks.write_version(spark.range(1000), folder), range(3)))
+    assert len(set(paths)) == 3
+    assert all(spark.read.parquet(p).count() == 1000 for p in paths)
+
+
 def test_goal_load_branches(spark):
     rows = [
         ("ED", 2019, "L", "U", None, None, "Dom", D("0.5")),

@@ -43,10 +43,11 @@ def test_instrument_filter_and_columns_reach_the_scan(spark, data_dir):
     assert not any("loaded_at" in s.split("Batched")[0] for s in scans)
 
 
-def test_feed_reads_staged_answers_not_the_fact(spark, data_dir):
+def test_feed_reads_the_full_answer_rows_once(spark, data_dir):
     plan = _plan(feeds.unit_feed(spark, f"{data_dir}/sf0.001"))
-    assert not [line for line in plan.split("\n")
-                if "FileScan parquet" in line and "responses.parquet" in line]
+    scans = {line.split("Batched")[0] for line in plan.split("\n")
+             if "FileScan parquet" in line and "responses" in line}
+    assert sum("value" in s and "discharge_date" in s for s in scans) == 1
 
 
 def test_scored_answers_are_read_and_deduplicated_once(spark, data_dir):

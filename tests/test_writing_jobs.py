@@ -147,8 +147,8 @@ def test_versioned_tables_never_overwrite_and_skip_incomplete_versions(spark):
     assert first != second and latest_version(spark, folder) == second
     assert spark.read.parquet(first).count() == 1
     # A folder left by a stopped write has no _SUCCESS marker and is never read.
-    os.makedirs(folder + "/v000003")
+    os.makedirs(folder + "/v000003-" + "0" * 32)
     assert latest_version(spark, folder) == second
     assert read_latest(spark, folder).count() == 2
     third = write_version(spark.createDataFrame([(4,)], "x int"), folder)
-    assert third.endswith("v000004") and read_latest(spark, folder).count() == 1
+    assert "/v000004-" in third and read_latest(spark, folder).count() == 1
