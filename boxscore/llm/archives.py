@@ -216,7 +216,8 @@ def read_archives(manifest: DataFrame, folder: str, payloads: bool = True) -> Da
                     if rows:
                         yield pd.DataFrame(rows, columns=columns, dtype=object)
 
-    return manifest.select("file").repartition("file").mapInPandas(read, RECORD)
+    # A given count keeps Spark from joining the few short names into one task.
+    return manifest.select("file").repartition(max(1, manifest.count()), "file").mapInPandas(read, RECORD)
 
 
 def archive_report(spark: SparkSession, root: str) -> DataFrame:
