@@ -76,10 +76,13 @@ def loss_difference(counts: DataFrame, size: int = VOCABULARY) -> np.ndarray:
 
     At most 2 * size ** 2 rows reach the driver.
     """
-    rows = counts.toPandas()
+    rows = counts.select("is_target", F.col("pair").cast("int").alias("pair"),
+                         F.col("n").cast("float").alias("n")).toArrow()
     tables = np.zeros((2, size * size), np.float32)
-    for is_target, group in rows.groupby("is_target"):
-        tables[int(is_target), group["pair"]] = group["n"]
+    for batch in rows.to_batches():
+        is_target, pair, n = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+        tables[is_target.astype(int), pair] = n
+    del rows
     background, target = tables.reshape(2, size, size)
     if target.sum() and background.sum():
         background *= target.sum(dtype=np.float64) / background.sum(dtype=np.float64)
