@@ -48,15 +48,16 @@ def word_blocks(raw: bytes, overlap: int = 0, size: int = 1 << 20) -> Iterator[l
     if len(raw) <= size:
         yield raw.split()
         return
-    carried: list[bytes] = []
-    start = 0
+    words: list[bytes] = []
+    start, new = 0, 0
     while start < len(raw):
         gap = _GAP.search(raw, min(start + size, len(raw)))
         end = gap.start() if gap else len(raw)
-        words = carried + raw[start:end].split()
-        if len(words) > overlap or end == len(raw):
+        found = raw[start:end].split()
+        words, new = words + found, new + len(found)
+        if new and len(words) > overlap:
             yield words
-            carried = words[len(words) - overlap:] if overlap else []
-        else:
-            carried = words
+            words, new = words[len(words) - overlap:], 0
         start = end + 1
+    if new:
+        yield words

@@ -23,6 +23,16 @@ def test_word_blocks_cover_every_run_of_words_once():
     assert runs == [tuple(words[i:i + 4]) for i in range(len(words) - 3)]
 
 
+@pytest.mark.parametrize("text, blocks", [
+    (b"a b c d e" + b" " * 50, [[b"a", b"b", b"c", b"d", b"e"]]),
+    (b"a" * 30 + b" ", [[b"a" * 30]]),
+    (b"a" * 30 + b" b", [[b"a" * 30, b"b"]]),
+    (b" " * 50, []),
+])
+def test_word_blocks_of_texts_that_end_in_white_space(text, blocks):
+    assert list(common.word_blocks(text, 3, size=9)) == blocks
+
+
 def measures(text):
     text = text or ""
     words, lines = WORD.findall(text), [x for x in text.split("\n") if WORD.search(x)]
