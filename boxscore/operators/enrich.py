@@ -39,6 +39,20 @@ def dedupe_answers(answers: DataFrame) -> DataFrame:
     return answers.groupBy(*RAW_COLUMNS).agg(F.min("loaded_at").alias("first_loaded_at"))
 
 
+def distinct_by_survey(answers: DataFrame) -> DataFrame:
+    """The distinct answers of each survey without their load time, partitioned by survey.
+
+    One shuffle both removes the copies and groups the answers by survey.
+    Copies are combined before it, so a survey that was sent many times
+    doesn't fill a task; what is left of a survey is its answered questions.
+    Answers without a survey can't be attributed and are left out.
+    """
+    others = [c for c in RAW_COLUMNS if c != "survey_id"]
+    return (answers.filter("survey_id is not null").groupBy("survey_id")
+            .agg(F.collect_set(F.struct(*others)).alias("_answers"))
+            .select("survey_id", F.inline("_answers")))
+
+
 def normalize_unit(value: Column) -> Column:
     """Survey unit code with aliases folded; other text kept as written (right-trimmed)."""
     v = F.rtrim(value)
@@ -192,11 +206,13 @@ def attach_hospital_area(df: DataFrame, locations: DataFrame) -> DataFrame:
     return df.join(loc, F.col("department_id") == F.col("_area_dept"), "left").drop("_area_dept")
 
 
+PHYSICIAN_COLUMNS = ("physician_name", "physician_department", "physician_division",
+                     "provider_number")
 PERSON_KEYS = ("survey_id", "account_key", "patient_key", "physician_key")
 
 
 def survey_people(answers: DataFrame, accounts: DataFrame, patients: DataFrame,
-                  physicians: DataFrame) -> DataFrame:
+                  physicians: DataFrame | None = None) -> DataFrame:
     """Patient and physician details per distinct (survey, account, patient, physician).
 
     The person tables grow with the data, so they are joined to this
@@ -208,16 +224,15 @@ def survey_people(answers: DataFrame, accounts: DataFrame, patients: DataFrame,
     keys = answers.select(*PERSON_KEYS).distinct()
     acc = accounts.select("account_key", "record_number")
     pat = patients.select("patient_key", "last_name", "first_name", "birth_date", "sex")
-    phy = physicians.select("physician_key", "physician_name", "physician_department",
-                            "physician_division", "provider_number")
     out = salted_left_join(keys, acc, "account_key", [NO_KEY], "survey_id")
     out = out.join(pat, "patient_key", "left")
-    out = salted_left_join(out, phy, "physician_key", [NO_KEY], "survey_id")
+    if physicians is not None:
+        phy = physicians.select("physician_key", *PHYSICIAN_COLUMNS)
+        out = salted_left_join(out, phy, "physician_key", [NO_KEY], "survey_id")
     return out.select(
         *PERSON_KEYS, "record_number",
         display_name("last_name", "first_name").alias("patient_name"), "birth_date",
-        decode_sex("sex").alias("sex"), "physician_name", "physician_department",
-        "physician_division", "provider_number")
+        decode_sex("sex").alias("sex"), *(PHYSICIAN_COLUMNS if physicians is not None else ()))
 
 
 def attach_people(answers: DataFrame, people: DataFrame, as_of) -> DataFrame:

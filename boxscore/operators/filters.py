@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from boxscore.config import (
     ADJUSTED_SAMPLE_VARIABLE, DEFAULT_RANGE_START, INPATIENT, NOT_INCLUDED,
     TRAILING_MONTHS, UNREPORTED_DOMAIN, Instrument,
 )
-from boxscore.functions.dates import default_range, fiscal_year, to_date, trailing_window
+from boxscore.functions.dates import default_range, to_date, trailing_window
 from boxscore.functions.text import label_eq, label_key
 
 
@@ -66,7 +68,8 @@ def filter_fiscal_years(df: DataFrame, years: Iterable[int] | None = None,
     """
     out = df
     if years is not None:
-        out = out.filter(fiscal_year(column).isin(list(years)))
+        wanted = [F.col(column).between(F.lit(date(y - 1, 7, 1)), F.lit(date(y, 6, 30))) for y in years]
+        out = out.filter(reduce(or_, wanted, F.lit(False)))
     if since is not None:
         out = out.filter(F.col(column) >= F.lit(date(since - 1, 7, 1)))
     if until is not None:

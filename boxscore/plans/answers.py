@@ -37,6 +37,8 @@ RESPONSE_COLUMNS = (
 
 
 def tables_of(spark: SparkSession, root: str) -> SurveyTables:
+    # Joins on more keys than the survey reuse the answers' grouping by survey.
+    spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
     return SurveyTables(spark, root)
 
 
@@ -139,7 +141,7 @@ def patient_details(spark: SparkSession, root: str, as_of: date = AS_OF) -> Data
     """
     t = tables_of(spark, root)
     a = answers_of(t)
-    people = survey_people(a, t.accounts, t.patients, t.physicians)
+    people = survey_people(a, t.accounts, t.patients)
     out = attach_people(a, people, to_date(as_of))
     return out.select("survey_id", "question_key", "record_number", "patient_name",
                       "birth_date", "sex", "age", "age_at_receipt")
@@ -230,7 +232,8 @@ def question_goal_domain_listing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def attributed_answers(tables: SurveyTables, answers: DataFrame, *, goal_units: bool = False,
-                       instrument=INPATIENT, domains: bool = True) -> DataFrame:
+                       instrument=INPATIENT, domains: bool = True,
+                       keys_from: DataFrame | None = None) -> DataFrame:
     """Answers combined with every attribution row of their survey and with their domains.
 
     Adds fiscal_year, unit, survey_service_line, department_id,
@@ -238,9 +241,11 @@ def attributed_answers(tables: SurveyTables, answers: DataFrame, *, goal_units:
     domain, goal_domain and question_text from the question lookup
     (questions absent from ``questions`` drop out).  The attribution is
     computed per survey and joined on survey keys; the question lookup is
-    a broadcast.
+    a broadcast.  ``keys_from`` are the same answers before their copies
+    were removed; a narrow scan of them finds the survey keys.
     """
-    attribution = attr.survey_attribution(tables, attr.answer_keys(answers))
+    attribution = attr.survey_attribution(
+        tables, attr.answer_keys(answers if keys_from is None else keys_from))
     if goal_units:
         attribution = attr.with_goal_units(attribution, tables)
     out = attr.attribute_answers(answers, attribution)

@@ -42,7 +42,7 @@ from boxscore.functions.text import label_eq
 from boxscore.operators import attribution as attr
 from boxscore.operators import goals as G
 from boxscore.operators.calendar import calendar_days
-from boxscore.operators.enrich import attach_people, dedupe_answers, survey_people, survey_profile
+from boxscore.operators.enrich import attach_people, distinct_by_survey, survey_people, survey_profile
 from boxscore.operators.filters import filter_fiscal_years, filter_reportable_domains
 from boxscore.operators.metrics import combined_scores, order_report
 from boxscore.operators.selection import explode_selection, filter_by_selection
@@ -95,14 +95,12 @@ def build_scored(tables: SurveyTables, instrument: Instrument = INPATIENT, as_of
         a = a.filter(F.col("received_date") >= F.lit(to_date(start)))
     if end is not None:
         a = a.filter(F.col("received_date") <= F.lit(to_date(end)))
-    # Copies are removed first, with a map-side partial aggregation, so a
-    # survey re-sent many times never reaches one task; the distinct answers
-    # are then grouped by survey once for every survey-keyed join below.
-    d = dedupe_answers(a).drop("first_loaded_at").repartition("survey_id")
+    # Every survey-keyed join below reuses this grouping by survey.
+    d = distinct_by_survey(a)
     # The survey-grain key tables (attribution keys, person keys) are the
     # same before and after copies are removed, so they come from narrow
     # scans of ``a`` with their own map-side distinct.  Deriving them from
-    # ``d`` would repeat its full-width scan and both of its shuffles once
+    # ``d`` would repeat its full-width scan and its shuffle once
     # per key table: each consumer infers different not-null filters below
     # the de-duplication, so the three copies never share an exchange.
     profile = survey_profile(tables.responses, attribute_rows_only=True, missing_unit=missing_unit)
@@ -248,6 +246,8 @@ def build_feed(spark: SparkSession, tables: SurveyTables, scored: DataFrame, goa
 def _feed(spark: SparkSession, root: str, as_of: date, level: str, goals: DataFrame | None = None,
           line_column: str = "goal_service_line") -> DataFrame:
     t = tables_of(spark, root)
+    if goals is not None:
+        t = t.with_goals(goals)
     start, end = trailing_window(to_date(as_of))
     instrument = INPATIENT if level == "unit" else INPATIENT_SERVICE_LINE
     g = goals if goals is not None else goals_of(t)

@@ -36,7 +36,10 @@ GOAL_KEY_COLUMNS = ("fiscal_year", "unit", "goal_unit", "survey_service_line",
 # Upper bound on the rows of any goals DataFrame built from the goal inputs:
 # every goal row comes from one sheet or legacy row (a department row can be
 # emitted twice), so twice their total bounds it.
+# A goals table that was given instead is counted itself.
 def goal_row_bound(tables: SurveyTables) -> int:
+    if tables.has_own_goals:
+        return tables.row_count("goals")
     return 2 * (tables.row_count("goal_sheet") + tables.row_count("legacy_goals"))
 
 

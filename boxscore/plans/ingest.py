@@ -1,7 +1,7 @@
 """Ingest delivered answer files: validate, quarantine bad rows, stage good ones.
 
-The files are read with the declared schema and a file whose columns or
-types differ fails the read.  Each row is classified once with built-in
+Every file is checked before anything is written: one whose columns or
+types differ fails the ingest.  Each row is classified once with built-in
 expressions (the question keys are a broadcast of the fixed question
 table); valid rows are written partitioned by fiscal year and rejected
 rows, with their reason, to a quarantine table.  Each write is a new
@@ -20,7 +20,7 @@ from boxscore.config import CALENDAR_FIRST_DAY, CALENDAR_LAST_DAY
 from boxscore.functions.dates import fiscal_year, to_date
 from boxscore.plans.answers import RESPONSE_COLUMNS, tables_of
 from boxscore.sources.sinks import table_path, write_partitioned, write_version
-from boxscore.sources.tables import SurveyTables
+from boxscore.sources.tables import SCHEMAS, SurveyTables, check_every_file
 
 
 def classify_responses(tables: SurveyTables, first_day: date = CALENDAR_FIRST_DAY,
@@ -54,5 +54,6 @@ def ingest_responses(spark: SparkSession, root: str, first_day: date = CALENDAR_
                      last_day: date = CALENDAR_LAST_DAY) -> DataFrame:
     """Validate and stage the delivered answers; rejected rows go to a quarantine table."""
     t = tables_of(spark, root)
+    check_every_file(t.responses, SCHEMAS["responses"], "responses")
     return ingest(t, table_path(spark, root, "ingest/valid"),
                   table_path(spark, root, "ingest/quarantine"), first_day, last_day)

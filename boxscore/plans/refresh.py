@@ -1,20 +1,20 @@
 """Nightly dashboard refresh: goals, staged answers and both feeds, restartable.
 
-Each step writes its output as a new version of its table and then a
-small marker named after the run id.  A restarted run skips the steps
-that have a complete marker for its run id and redoes the others, each
-as a fresh version, so a run stopped part way finishes with the same
-tables as an uninterrupted one and never rewrites or deletes what an
-earlier attempt left behind.  Later steps read what earlier steps wrote,
-which also cuts the lineage: a lost executor re-reads a finished table
-instead of recomputing the whole chain.
+A run is known by its dashboard date and the state of its input files, so
+new answers or goals make a new run.  Each step writes a new version of its
+table and then a small marker that records this version.  A restarted run
+skips the steps that have a marker and redoes the others.  Later steps read
+exactly the versions that earlier steps of the run wrote, also when another
+run has written since.  That cuts the lineage too: a lost executor re-reads
+a finished table instead of recomputing the whole chain.
 """
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
-import re
 import uuid
+from collections.abc import Callable
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,78 +24,87 @@ from boxscore.config import INPATIENT, INPATIENT_SERVICE_LINE
 from boxscore.functions.dates import to_date, trailing_window
 from boxscore.functions.scoring import goal_domain
 from boxscore.plans.answers import tables_of
-from boxscore.plans.defaults import AS_OF, LOAD_TIME
+from boxscore.plans.defaults import AS_OF
 from boxscore.plans.feeds import SCORED_COLUMNS, build_feed, build_scored
 from boxscore.plans.goals import goals_of
-from boxscore.sources.sinks import (
-    filesystem, path_exists, read_goals, read_latest, table_path, write_partitioned,
-    write_version,
+from boxscore.sources.sinks import table_path, write_partitioned, write_version
+from boxscore.sources.tables import (
+    SCHEMAS, SurveyTables, filesystem, path_exists, table_location,
 )
 
+INPUTS = tuple(name for name in SCHEMAS if name != "goals")
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("step", T.StringType()), T.StructField("path", T.StringType()),
     T.StructField("run_id", T.StringType()), T.StructField("rows", T.LongType()),
 ])
 
 
-def _marker_folder(path: str, run_id: str) -> str:
-    return posixpath.join(path + "._done", "run_" + re.sub(r"[^A-Za-z0-9]+", "_", run_id))
+def _run_id(tables: SurveyTables, as_of: date) -> str:
+    """The dashboard date with a digest of the input files' names, sizes and times of change."""
+    files = []
+    for name in INPUTS:
+        fs, path = filesystem(tables.spark, table_location(tables.spark, tables.root, name))
+        if not fs.exists(path):
+            continue
+        found = fs.listFiles(path, True)
+        while found.hasNext():
+            f = found.next()
+            files.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return f"{as_of.isoformat()}-{hashlib.sha1(repr(sorted(files)).encode()).hexdigest()[:12]}"
 
 
-def _finished(spark: SparkSession, path: str, run_id: str) -> bool:
-    """True when some attempt of this run wrote a complete marker for the step."""
-    folder = _marker_folder(path, run_id)
-    fs, jpath = filesystem(spark, folder)
-    if not fs.exists(jpath):
-        return False
-    return any(path_exists(spark, posixpath.join(str(s.getPath()), "_SUCCESS"))
-               for s in fs.listStatus(jpath))
-
-
-def _mark(spark: SparkSession, path: str, run_id: str) -> None:
-    attempt = posixpath.join(_marker_folder(path, run_id), uuid.uuid4().hex)
-    spark.createDataFrame([(run_id,)], "run_id string").coalesce(1).write.json(attempt)
+def _written(spark: SparkSession, marker: str) -> str | None:
+    """The version that a finished attempt at the step wrote, or None."""
+    fs, jpath = filesystem(spark, marker)
+    attempts = [str(s.getPath()) for s in fs.listStatus(jpath)] if fs.exists(jpath) else []
+    for attempt in sorted(attempts):
+        if path_exists(spark, posixpath.join(attempt, "_SUCCESS")):
+            return spark.read.schema("version string").json(attempt).first()[0]
+    return None
 
 
 def refresh(spark: SparkSession, root: str, base: str, as_of: date = AS_OF,
-            load_time: datetime = LOAD_TIME) -> DataFrame:
-    """Run (or resume) the refresh for ``as_of`` below ``base``; return its manifest."""
+            load_time: datetime | None = None, goals_path: str | None = None) -> DataFrame:
+    """Run (or resume) the refresh for ``as_of`` below ``base``; return its manifest.
+
+    ``load_time`` stamps the goals and defaults to now.  ``goals_path`` is
+    the goals table to rebuild, by default one below ``base``.
+    """
     as_of = to_date(as_of)
-    run_id = f"{as_of.isoformat()}@{load_time.isoformat()}"
     t = tables_of(spark, root)
+    run_id = _run_id(t, as_of)
     start, end = trailing_window(as_of)
-    paths = {name: f"{base}/{name}" for name in
-             ("goals", "scored", "unit_feed", "service_line_feed")}
-
-    def step(name: str, build) -> None:
-        if not _finished(spark, paths[name], run_id):
-            build(paths[name])
-            _mark(spark, paths[name], run_id)
-
-    step("goals", lambda p: write_partitioned(goals_of(t, load_time), p))
-    step("scored", lambda p: write_partitioned(build_scored(t, INPATIENT, as_of), p))
-    goals = read_goals(spark, paths["goals"])
-    schema = build_scored(t, INPATIENT, as_of).schema
-
-    def feed(level: str):
-        def build(p: str) -> None:
-            scored = read_latest(spark, paths["scored"], schema).select(*SCORED_COLUMNS)
-            if level != "unit":
-                # The service-line feed applies its own goal-domain overrides; the
-                # goal domain is a function of the question and its domain.
-                scored = scored.withColumn("goal_domain", goal_domain(
-                    INPATIENT_SERVICE_LINE, "question_key", "domain"))
-            write_version(build_feed(spark, t, scored, goals, start, end, level), p)
-        return build
-
-    step("unit_feed", feed("unit"))
-    step("service_line_feed", feed("service line"))
-    rows = [(name, path, run_id,
-             (goals if name == "goals" else read_latest(spark, path)).count())
-            for name, path in paths.items()]
-    return spark.createDataFrame(rows, MANIFEST_SCHEMA)
+    versions: dict[str, str] = {}
+
+    def step(name: str, write: Callable[[str], str], path: str | None = None) -> str:
+        marker = f"{base}/finished/{run_id}/{name}"
+        versions[name] = _written(spark, marker)
+        if versions[name] is None:
+            versions[name] = write(path or f"{base}/{name}")
+            spark.createDataFrame([(versions[name],)], "version string").coalesce(1).write.json(
+                f"{marker}/{uuid.uuid4().hex}")
+        return versions[name]
+
+    goals = spark.read.schema(SCHEMAS["goals"]).parquet(step("goals", lambda p: write_partitioned(
+        goals_of(t, load_time or datetime.now()), p), goals_path))
+    answers = build_scored(t, INPATIENT, as_of)
+    scored = spark.read.schema(answers.schema).parquet(
+        step("scored", lambda p: write_partitioned(answers, p))).select(*SCORED_COLUMNS)
+    # The service-line feed applies its own goal-domain overrides; the goal
+    # domain is a function of the question and its domain.
+    by_line = scored.withColumn("goal_domain", goal_domain(
+        INPATIENT_SERVICE_LINE, "question_key", "domain"))
+    for name, rows, level in (("unit_feed", scored, "unit"),
+                              ("service_line_feed", by_line, "service line")):
+        step(name, lambda p: write_version(
+            build_feed(spark, t, rows, goals, start, end, level), p))
+    tables = {"goals": goals, "scored": scored}
+    return spark.createDataFrame([
+        (name, path, run_id, (tables[name] if name in tables else spark.read.parquet(path)).count())
+        for name, path in versions.items()], MANIFEST_SCHEMA)
 
 
 def nightly_dashboard_refresh(spark: SparkSession, root: str, as_of: date = AS_OF) -> DataFrame:
     """Rebuild goals, stage scored answers and write both feeds; resumable after a stop."""
-    return refresh(spark, root, table_path(spark, root, "nightly"), as_of)
+    return refresh(spark, root, table_path(spark, root, "nightly"), as_of,
+                   goals_path=table_path(spark, root, "goals"))

@@ -19,7 +19,7 @@ from boxscore.config import INPATIENT, OPEN_ERAS, OTHER, UNKNOWN
 from boxscore.functions.dates import to_date, trailing_window
 from boxscore.functions.text import label_eq
 from boxscore.operators import goals as G
-from boxscore.operators.enrich import dedupe_answers, survey_profile
+from boxscore.operators.enrich import dedupe_answers, distinct_by_survey, survey_profile
 from boxscore.operators.filters import (
     filter_date_range, filter_fiscal_years, filter_reportable_domains,
 )
@@ -45,8 +45,8 @@ SCORE_KEYS = ("fiscal_year", "month", "department_id", "goal_domain")
 
 def reportable_answers(tables: SurveyTables, answers: DataFrame | None = None) -> DataFrame:
     """De-duplicated instrument answers with attribution, domains and flags, reportable only."""
-    a = dedupe_answers(answers_of(tables) if answers is None else answers)
-    out = filter_reportable_domains(attributed_answers(tables, a))
+    a = answers_of(tables) if answers is None else answers
+    out = filter_reportable_domains(attributed_answers(tables, distinct_by_survey(a), keys_from=a))
     return scored_flags(out).withColumn("year", F.year("received_date")) \
                             .withColumn("month", F.month("received_date"))
 
@@ -97,8 +97,9 @@ def score_vs_goal(spark: SparkSession, root: str, as_of: date = AS_OF) -> DataFr
     start, end = trailing_window(to_date(as_of))
     years = [y for y in (2018, 2019, 2020)
              if date(y - 1, 7, 1) <= end and date(y, 6, 30) >= start]
-    a = dedupe_answers(filter_fiscal_years(answers_of(t), years=years))
-    keyed = filter_reportable_domains(attributed_answers(t, a, goal_units=True))
+    a = filter_fiscal_years(answers_of(t), years=years)
+    keyed = filter_reportable_domains(
+        attributed_answers(t, distinct_by_survey(a), goal_units=True, keys_from=a))
     keyed = keyed.withColumn("department_id", F.coalesce(
         F.col("department_id").cast("string"), F.lit(UNKNOWN)))
     keyed = keyed.filter(~((F.col("fiscal_year") == 2020) & (F.col("department_id") == UNKNOWN)))
@@ -115,12 +116,15 @@ def response_drilldown(spark: SparkSession, root: str, domain: str = "Communicat
                        department_name: str = "CEDAR 9 MED SURG", year: int = 2020) -> DataFrame:
     """The de-duplicated answer rows behind one summary cell (raw domain, department, year)."""
     t = tables_of(spark, root)
-    a = dedupe_answers(filter_fiscal_years(answers_of(t), years=[year]))
     q = question_domains(t).filter(label_eq("domain", domain)) \
                            .select("question_key", "domain").distinct()
     depts = t.small("departments").filter(label_eq("department_name", department_name)) \
                                   .select("department_key", "department_name")
-    out = a.join(q, "question_key").join(depts, "department_key")
+    # Question and department are part of an answer's identity, so the cell's answers are
+    # picked before their copies are removed.
+    a = (filter_fiscal_years(answers_of(t), years=[year]).join(q, "question_key", "left_semi")
+         .join(depts, "department_key", "left_semi"))
+    out = dedupe_answers(a).join(q, "question_key").join(depts, "department_key")
     units = survey_profile(t.responses, attribute_rows_only=True).select(
         "survey_id", F.explode("units").alias("unit"))
     out = out.join(units, "survey_id", "left").withColumn(
@@ -152,7 +156,7 @@ def department_picklist(spark: SparkSession, root: str, start: date | None = Non
     t = tables_of(spark, root)
     a = filter_date_range(answers_of(t), start, end, as_of, min_fiscal_year=2019) \
         .filter(F.col("question_key") != INPATIENT.age_question)
-    out = attributed_answers(t, a, domains=False)
+    out = attribution_of(t, a.dropna(subset=["survey_id", "department_key"]))
     return out.select("department_id", "department_name",
                       F.col("goal_service_line").alias("service_line")).distinct()
 

@@ -12,20 +12,22 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxscore.config import OPEN_ERAS, UNIT_QUESTION, UNKNOWN
+from boxscore.config import INPATIENT, INPATIENT_SERVICE_LINE, OPEN_ERAS, UNIT_QUESTION, UNKNOWN
 from boxscore.functions.dates import fiscal_month, fiscal_year, month_name, quarter_name
 from boxscore.functions.dates import to_date
 from boxscore.functions.text import label_eq
+from boxscore.operators import attribution as attr
 from boxscore.operators import goals as G
 from boxscore.operators.enrich import survey_profile
 from boxscore.operators.filters import (
     filter_date_range, filter_fiscal_years, filter_reportable_domains, filter_trailing_months,
 )
 from boxscore.operators.metrics import count_surveys, pivot_fiscal_months
-from boxscore.plans.answers import answers_of, attributed_answers, question_domains, tables_of
+from boxscore.plans.answers import (
+    answers_of, attributed_answers, attribution_of, question_domains, tables_of,
+)
 from boxscore.plans.defaults import AS_OF, IN_EFFECT_END, IN_EFFECT_START
 from boxscore.plans.goals import goal_row_bound, goals_of
-from boxscore.config import INPATIENT_SERVICE_LINE
 from boxscore.sources.tables import broadcast_if_within
 
 # Relative standard deviation of the approximate counts: 2% gives a 5%
@@ -155,12 +157,11 @@ def received_date_coverage(spark: SparkSession, root: str, as_of: date = AS_OF)
 # -- goals attached to answers ------------------------------------------------
 
 
-def _keyed_answers(spark: SparkSession, root: str, answers: DataFrame, instrument=None):
-    from boxscore.config import INPATIENT
+def _keyed_answers(spark: SparkSession, root: str, answers: DataFrame):
     t = tables_of(spark, root)
     out = attributed_answers(t, answers, goal_units=True, domains=False)
     # A question with several short texts still has one goal domain.
-    domains = question_domains(t, instrument or INPATIENT).select(
+    domains = question_domains(t).select(
         "question_key", "domain", "goal_domain").distinct()
     out = out.join(domains, "question_key")
     out = out.withColumn("department_id", F.coalesce(F.col("department_id").cast("string"),
@@ -168,6 +169,24 @@ def _keyed_answers(spark: SparkSession, root: str, answers: DataFrame, instrumen
     return t, out
 
 
+def _goal_keys(tables: SurveyTables, answers: DataFrame, instrument=INPATIENT) -> DataFrame:
+    """Distinct units, departments, lines and domains of the answers.
+
+    The answers are reduced to one row per survey and domain before they
+    meet the attribution.
+    """
+    domains = question_domains(tables, instrument).select(
+        "question_key", "domain", "goal_domain").distinct()
+    surveys = answers.select(
+        "survey_id", fiscal_year("received_date").alias("fiscal_year"), "department_key",
+        "question_key").join(domains, "question_key").drop("question_key").distinct()
+    attribution = attr.with_goal_units(attribution_of(tables, answers), tables)
+    return surveys.join(attribution, list(attr.ATTRIBUTION_KEYS)).select(
+        "fiscal_year", "unit", "goal_unit", "goal_service_line", "domain", "goal_domain",
+        F.coalesce(F.col("department_id").cast("string"), F.lit(UNKNOWN)).alias("department_id"),
+    ).distinct()
+
+
 def _display_unit(column: str = "unit"):
     return F.when(label_eq(column, "SHRTSTAY"), F.lit("SSU")).otherwise(F.col(column))
 
@@ -175,11 +194,10 @@ def _display_unit(column: str = "unit"):
 def unit_goals_in_effect(spark: SparkSession, root: str, start: date = IN_EFFECT_START,
                          end: date = IN_EFFECT_END) -> DataFrame:
     """Unit-level goals attached to answers in a window, per line, department and unit."""
-    t0 = tables_of(spark, root)
-    a = answers_of(t0).filter(F.col("received_date").between(F.lit(to_date(start)),
-                                                             F.lit(to_date(end))))
-    t, keyed = _keyed_answers(spark, root, a)
-    resolved = G.resolve_unit_goals(keyed, goals_of(t), OPEN_ERAS,
+    t = tables_of(spark, root)
+    a = answers_of(t).filter(F.col("received_date").between(F.lit(to_date(start)),
+                                                            F.lit(to_date(end))))
+    resolved = G.resolve_unit_goals(_goal_keys(t, a), goals_of(t), OPEN_ERAS,
                                     broadcast_goals=goal_row_bound(t) <= 1_000_000)
     return resolved.filter(F.col("goal").isNotNull() & F.col("domain").isNotNull()).select(
         F.col("goal_service_line").alias("service_line"), "department_id",
@@ -192,11 +210,10 @@ def service_line_goals_in_effect(spark: SparkSession, root: str, start: date = I
 
     Goal domains take the service-line overrides (no pain override).
     """
-    t0 = tables_of(spark, root)
-    a = answers_of(t0).filter(F.col("received_date").between(F.lit(to_date(start)),
-                                                             F.lit(to_date(end))))
-    t, keyed = _keyed_answers(spark, root, a, INPATIENT_SERVICE_LINE)
-    resolved = G.resolve_service_line_goals(keyed, goals_of(t), OPEN_ERAS,
+    t = tables_of(spark, root)
+    a = answers_of(t).filter(F.col("received_date").between(F.lit(to_date(start)),
+                                                            F.lit(to_date(end))))
+    resolved = G.resolve_service_line_goals(_goal_keys(t, a, INPATIENT_SERVICE_LINE), goals_of(t), OPEN_ERAS,
                                             broadcast_goals=goal_row_bound(t) <= 1_000_000)
     return resolved.filter(F.col("goal").isNotNull() & F.col("domain").isNotNull()).select(
         F.col("goal_service_line").alias("service_line"), _display_unit().alias("unit"),

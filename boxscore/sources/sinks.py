@@ -5,7 +5,9 @@ Every write creates the next version and never touches an existing one;
 readers use the newest complete version (the one with Spark's
 ``_SUCCESS`` marker).  So a replacement, a re-run or a one-year reload is
 a new version, a stopped write leaves only an incomplete folder that
-readers ignore, and nothing written earlier is ever deleted.
+readers ignore, and nothing written earlier is ever deleted.  A version of
+the goals table can also hold one fiscal year only (``v000003-fy2020-...``);
+it replaces that year of the whole version before it.
 
 Every table lives below the shared folder the cluster names in
 ``spark.checkpoint.dir``, so a lost executor or a restarted driver finds
@@ -24,9 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxscore.session import work_path
-from boxscore.sources.tables import SCHEMAS, check_schema
+from boxscore.sources.tables import SCHEMAS, check_schema, filesystem, path_exists
 
-_VERSION = re.compile(r"^v\d{6}-[0-9a-f]{32}$")
+_VERSION = re.compile(r"^v(\d{6})-(?:fy(\d{4})-)?[0-9a-f]{32}$")
 
 
 def table_path(spark: SparkSession, root: str, name: str) -> str:
@@ -36,16 +38,6 @@ def table_path(spark: SparkSession, root: str, name: str) -> str:
     return work_path(spark, "tables", slug, name)
 
 
-def filesystem(spark: SparkSession, path: str):
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = filesystem(spark, path)
-    return bool(fs.exists(jpath))
-
-
 def _versions(spark: SparkSession, folder: str) -> list[str]:
     """Names of the table's versions, oldest first."""
     fs, jpath = filesystem(spark, folder)
@@ -56,17 +48,23 @@ def _versions(spark: SparkSession, folder: str) -> list[str]:
 
 
 def latest_version(spark: SparkSession, folder: str) -> str | None:
-    """Path of the newest complete version of the table at ``folder``, or None."""
+    """Path of the newest complete version of the whole table at ``folder``, or None."""
     for name in reversed(_versions(spark, folder)):
-        path = posixpath.join(folder, name)
-        if path_exists(spark, posixpath.join(path, "_SUCCESS")):
-            return path
+        if not _VERSION.match(name)[2] and _complete(spark, posixpath.join(folder, name)):
+            return posixpath.join(folder, name)
     return None
 
 
-def write_version(df: DataFrame, folder: str, partition_by: str | None = None) -> str:
+def _complete(spark: SparkSession, path: str) -> bool:
+    return path_exists(spark, posixpath.join(path, "_SUCCESS"))
+
+
+def write_version(df: DataFrame, folder: str, partition_by: str | None = None,
+                  year: int | None = None) -> str:
     """Write ``df`` as the next version of the table at ``folder``; return its path.
 
+    With ``year`` the version holds that fiscal year only.
+
     A partitioned write does not cluster rows by the partition column
     first: a fiscal year has few values, so that would funnel each year
     into one task.  Each task writes the partition values it holds.
@@ -74,7 +72,7 @@ def write_version(df: DataFrame, folder: str, partition_by: str | None = None) -
     versions = _versions(df.sparkSession, folder)
     number = int(versions[-1][1:7]) + 1 if versions else 1
     # Writers that take the same number at the same time still write to folders of their own.
-    path = posixpath.join(folder, f"v{number:06d}-{uuid.uuid4().hex}")
+    path = posixpath.join(folder, f"v{number:06d}-{f'fy{year}-' if year else ''}{uuid.uuid4().hex}")
     writer = df.write.mode("errorifexists").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -97,8 +95,22 @@ def write_partitioned(df: DataFrame, folder: str, column: str = "fiscal_year") -
 
 
 def read_goals(spark: SparkSession, folder: str) -> DataFrame:
-    """The current goals table at ``folder``, checked against the goals schema."""
-    return check_schema(read_latest(spark, folder, SCHEMAS["goals"]), SCHEMAS["goals"], "goals")
+    """The current goals table at ``folder``, checked against the goals schema.
+
+    That is the newest whole version, with each year that was reloaded
+    since then taken from its newest reload.
+    """
+    goals = read_latest(spark, folder, SCHEMAS["goals"])
+    whole = posixpath.basename(latest_version(spark, folder))
+    reloaded = {}
+    for name in _versions(spark, folder):
+        number, year = _VERSION.match(name).groups()
+        if year and number > _VERSION.match(whole)[1] and _complete(spark, posixpath.join(folder, name)):
+            reloaded[int(year)] = posixpath.join(folder, name)
+    if reloaded:
+        goals = goals.filter(~F.col("fiscal_year").isin(list(reloaded))).unionByName(
+            spark.read.schema(SCHEMAS["goals"]).parquet(*reloaded.values()))
+    return check_schema(goals, SCHEMAS["goals"], "goals")
 
 
 def has_goals(spark: SparkSession, folder: str) -> bool:
@@ -114,12 +126,10 @@ def replace_goal_table(goals: DataFrame, folder: str) -> DataFrame:
 def replace_goal_years(goals_of_years: DataFrame, folder: str, years: Iterable[int]) -> DataFrame:
     """Replace the rows of ``years`` with ``goals_of_years``; other years keep their rows.
 
-    The new version carries every other year's rows unchanged (including
-    their load time), so the year switches over in one step when the
-    version completes and a stopped reload leaves the old table current.
+    Each year is written as a version of its own, so reloads of different
+    years at the same time both last, and a stopped reload leaves the old
+    year current.
     """
-    spark = goals_of_years.sparkSession
-    years = list(years)
-    kept = read_goals(spark, folder).filter(~F.col("fiscal_year").isin(years))
-    write_partitioned(kept.unionByName(goals_of_years.select(*kept.columns)), folder)
-    return read_goals(spark, folder)
+    for year in years:
+        write_version(goals_of_years.filter(F.col("fiscal_year") == year), folder, year=year)
+    return read_goals(goals_of_years.sparkSession, folder)

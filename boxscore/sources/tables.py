@@ -10,7 +10,9 @@ runtime broadcast decision).
 
 from __future__ import annotations
 
-import os
+import posixpath
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,8 +78,8 @@ DIMENSIONS = (
 
 # Largest row count broadcast to every executor.
 BROADCAST_ROW_LIMIT = 1_000_000
-
-_ROW_COUNTS: dict[tuple[str, str], int] = {}
+# Files whose schema is checked at the same time.
+FOOTER_THREADS = 16
 
 
 class SchemaMismatch(ValueError):
@@ -111,17 +113,40 @@ def scan_table(spark: SparkSession, location: str, schema: T.StructType,
     return check_schema(df, schema, name)
 
 
+def check_every_file(df: DataFrame, schema: T.StructType, name: str = "table") -> DataFrame:
+    """Fail unless each file behind ``df`` has the declared columns and types.
+
+    Spark takes a table's schema from one of its files and fills a column
+    that another file lacks with NULL.  Only the files' footers are read here.
+    """
+    def check(path: str) -> None:
+        check_schema(df.sparkSession.read.parquet(unquote(path)), schema, f"{name}: {path}")
+
+    with ThreadPoolExecutor(FOOTER_THREADS) as pool:
+        list(pool.map(check, df.inputFiles()))
+    return df
+
+
 def inline_lookup(spark: SparkSession, rows, schema: T.StructType) -> DataFrame:
     """Make literal rows a typed, joinable (and broadcast) table."""
     return F.broadcast(spark.createDataFrame(list(rows), schema))
 
 
-def table_location(root: str, name: str) -> str:
+def filesystem(spark: SparkSession, path: str):
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True if the cluster's file system has ``path``, which the driver's own disk may not."""
+    fs, jpath = filesystem(spark, path)
+    return bool(fs.exists(jpath))
+
+
+def table_location(spark: SparkSession, root: str, name: str) -> str:
     """Path of one table below a data folder: ``<root>/<name>.parquet`` or ``<root>/<name>``."""
-    file_form = os.path.join(root, f"{name}.parquet")
-    if os.path.exists(file_form) or "://" in root:
-        return file_form
-    return os.path.join(root, name)
+    file_form = posixpath.join(root, f"{name}.parquet")
+    return file_form if path_exists(spark, file_form) else posixpath.join(root, name)
 
 
 class SurveyTables:
@@ -136,6 +161,7 @@ class SurveyTables:
         self.spark = spark
         self.root = root
         self._cache: dict[str, DataFrame] = {}
+        self._counts: dict[str, int] = {}
         self._goals = goals
         self.broadcast_row_limit = broadcast_row_limit
 
@@ -149,21 +175,24 @@ class SurveyTables:
             return self._goals
         if name not in self._cache:
             self._cache[name] = scan_table(
-                self.spark, table_location(self.root, name), SCHEMAS[name], name)
+                self.spark, table_location(self.spark, self.root, name), SCHEMAS[name], name)
         return self._cache[name]
 
     def with_goals(self, goals: DataFrame) -> "SurveyTables":
         other = SurveyTables(self.spark, self.root, goals, self.broadcast_row_limit)
-        other._cache = self._cache
+        other._cache, other._counts = self._cache, self._counts
         return other
 
     def row_count(self, name: str) -> int:
-        key = (self.root, name)
         if name == "goals" and self._goals is not None:
             return self._goals.count()
-        if key not in _ROW_COUNTS:
-            _ROW_COUNTS[key] = self.table(name).count()
-        return _ROW_COUNTS[key]
+        if name not in self._counts:
+            self._counts[name] = self.table(name).count()
+        return self._counts[name]
+
+    @property
+    def has_own_goals(self) -> bool:
+        return self._goals is not None
 
     def small(self, name: str) -> DataFrame:
         """The table, broadcast when its checked row count is within the limit."""

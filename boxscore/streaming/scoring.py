@@ -12,7 +12,7 @@ resumes from its last committed batch and neither loses nor repeats rows.
 
 from __future__ import annotations
 
-import os
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,12 +33,12 @@ ANSWER_IDENTITY = (
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def load_file_source(root: str, name: str = "responses") -> str:
+def load_file_source(spark: SparkSession, root: str, name: str = "responses") -> str:
     """The stream source for a table: its folder of load files, or its single file as a glob."""
-    folder = os.path.join(root, name)
-    if "://" not in root and os.path.isdir(folder):
+    folder = posixpath.join(root, name)
+    if path_exists(spark, folder):
         return folder
-    return os.path.join(root, f"{name[:-1]}[{name[-1]}].parquet")
+    return posixpath.join(root, f"{name[:-1]}[{name[-1]}].parquet")
 
 
 def _use_rocksdb(spark: SparkSession) -> None:
@@ -47,22 +47,25 @@ def _use_rocksdb(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
-def answer_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 16) -> DataFrame:
-    """Instrument answers from the load files, re-sent copies dropped.
+def answer_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """Instrument answers from the load files, copies included.
 
     ``source`` is a folder of Parquet load files or a glob over load
     folders (``loads/*``); files appearing later are picked up by the
-    next run or trigger.
+    next run or trigger.  A batch takes ``files_per_batch`` files, by
+    default four for each core of the cluster.
     """
+    files = files_per_batch or 4 * spark.sparkContext.defaultParallelism
     stream = (spark.readStream.schema(SCHEMAS["responses"])
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
-    return filter_instrument(stream, INPATIENT).dropDuplicates(list(ANSWER_IDENTITY))
+              .option("maxFilesPerTrigger", files).parquet(source))
+    return filter_instrument(stream, INPATIENT)
 
 
 def score_stream(spark: SparkSession, source: str, sink: str, checkpoint: str) -> DataFrame:
     """Run the scoring stream over every file present now and return the sink table."""
     _use_rocksdb(spark)
-    scored = answer_stream(spark, source).select(
+    answers = answer_stream(spark, source).dropDuplicates(list(ANSWER_IDENTITY))
+    scored = answers.select(
         "survey_id", "question_key", "service_code", "value", "received_date", "department_key",
         answered().alias("answered"), top_box(INPATIENT).alias("top_box"))
     query = (scored.writeStream.format("parquet").outputMode("append")
@@ -96,7 +99,7 @@ def response_stream_scoring(spark: SparkSession, root: str) -> DataFrame:
     """Score the instrument answers of every load file, each distinct answer once."""
     folder = run_folder(spark, table_path(spark, root, "stream_scoring"),
                         ("scored/_spark_metadata",))
-    return score_stream(spark, load_file_source(root), folder + "/scored",
+    return score_stream(spark, load_file_source(spark, root), folder + "/scored",
                         folder + "/checkpoint")
 
 
@@ -125,8 +128,8 @@ def _new_version(folder: str):
 def daily_volume_stream(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
     """Keep per-day answer and survey counts current as load files arrive.
 
-    Two streaming aggregations over deduplicated streams, one counting
-    distinct answers and one distinct (day, survey) pairs.  Each emits its
+    Two streaming aggregations, one counting distinct answers and one
+    distinct (day, survey) pairs, which is all its state keeps.  Each emits its
     complete per-day table every batch - one row per received day, a
     small table - as the next version of its output table, so late rows
     update their day, readers see the newest complete result, and a
@@ -134,7 +137,7 @@ def daily_volume_stream(spark: SparkSession, source: str, out: str, checkpoint:
     """
     _use_rocksdb(spark)
     answers = answer_stream(spark, source)
-    n_answers = answers.groupBy("received_date").agg(F.count(F.lit(1)).alias("n_answers"))
+    n_answers = answers.dropDuplicates(list(ANSWER_IDENTITY)).groupBy("received_date").agg(F.count(F.lit(1)).alias("n_answers"))
     surveys = answers.select("received_date", "survey_id").dropDuplicates()
     n_surveys = surveys.groupBy("received_date").agg(F.count(F.lit(1)).alias("n_surveys"))
     queries = []
@@ -154,7 +157,7 @@ def daily_volume_stream(spark: SparkSession, source: str, out: str, checkpoint:
 
 def streaming_daily_volume(spark: SparkSession, root: str) -> DataFrame:
     """Running distinct-survey and distinct-answer counts per received day."""
-    folder = run_folder(spark, table_path(spark, root, "stream_daily_volume"),
+    folder = run_folder(spark, table_path(spark, root, "daily_volume_stream"),
                         ("counts/answers", "counts/surveys"))
-    return daily_volume_stream(spark, load_file_source(root), folder + "/counts",
+    return daily_volume_stream(spark, load_file_source(spark, root), folder + "/counts",
                                folder + "/checkpoint")

@@ -54,8 +54,8 @@ def test_scored_answers_are_read_and_deduplicated_once(spark, data_dir):
     """Only one full-width read of the answers; the survey key tables read narrow columns.
 
     Checked with broadcasts and runtime re-planning off, the shape a large
-    run gets: the de-duplicated answers are shuffled by survey once, and no
-    later join moves them again.
+    run gets: one shuffle by survey removes the copies, and no later join
+    moves the answers again.
     """
     saved = {k: spark.conf.get(k) for k in
              ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
@@ -70,10 +70,9 @@ def test_scored_answers_are_read_and_deduplicated_once(spark, data_dir):
              if "FileScan parquet" in line and "responses" in line]
     # Only the full answer rows carry the discharge date.
     assert sum("discharge_date" in s for s in scans) == 1
-    wide = [line for line in plan.split("\n")
-            if "Exchange hashpartitioning" in line and "discharge_date" in line]
-    assert len(wide) == 1
-    by_survey = [line for line in plan.split("\n")
-                 if re.search(r"Exchange hashpartitioning\(survey_id#\d+L, \d+\), REPARTITION", line)]
-    # The answers and the survey-grain person table, each moved once.
-    assert len(by_survey) == 2
+    # The one exchange on these keys makes the narrow key table distinct: the join to the
+    # attribution has more keys than the survey, yet moves no answers.
+    keys = r"Exchange hashpartitioning\(survey_id#\d+L, fiscal_year#\d+, department_key"
+    assert len(re.findall(keys, plan)) == 1
+    # Only the survey-grain person table is moved to meet the answers.
+    assert plan.count("REPARTITION_BY_COL") == 1

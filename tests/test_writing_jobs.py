@@ -4,9 +4,11 @@ All input rows are made up for the tests.
 """
 
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from boxscore.plans import goals as GP
@@ -14,7 +16,7 @@ from boxscore.plans import ingest as I
 from boxscore.plans import refresh as R
 from boxscore.plans.answers import tables_of
 from boxscore.sources.sinks import read_goals, read_latest
-from boxscore.sources.tables import SCHEMAS
+from boxscore.sources.tables import SCHEMAS, SchemaMismatch
 from boxscore.streaming import scoring as S
 from tests.builders import answer, instrument_questions, write_tables
 
@@ -123,6 +125,53 @@ def test_refresh_service_line_feed_equals_the_standalone_feed(spark, data_dir):
     assert direct.select(*staged.columns).exceptAll(staged).count() == 0
 
 
+def test_reloads_of_different_years_at_once_both_last(spark):
+    root = _goal_inputs(spark)
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/goals"
+    GP.goal_table_rebuild(spark, root, load_time=datetime(2020, 1, 1), path=path)
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(lambda year: GP.goal_year_reload(
+            spark, root, year, datetime(2020, 2, 1), path).collect(), (2019, 2020)))
+    stamps = {r.fiscal_year: r.loaded_at.month for r in read_goals(spark, path).collect()}
+    assert stamps == {2018: 1, 2019: 2, 2020: 2, 2021: 1}
+    GP.goal_table_rebuild(spark, root, load_time=datetime(2020, 3, 1), path=path)
+    assert {r.loaded_at.month for r in read_goals(spark, path).collect()} == {3}
+
+
+def test_ingest_refuses_a_table_with_one_mismatched_file(spark):
+    root = write_tables(spark, responses=[answer(1, 1, "5")], questions=instrument_questions())
+    I.ingest_responses(spark, root)
+    spark.createDataFrame([answer(2, 1, "5")], SCHEMAS["responses"]).drop("value").write.mode(
+        "append").parquet(tables_of(spark, root).responses.inputFiles()[0].rsplit("/", 1)[0])
+    with pytest.raises(SchemaMismatch, match="missing column value"):
+        I.ingest_responses(spark, root)
+
+
+def test_refresh_sees_new_inputs_and_reads_what_its_own_steps_wrote(spark, monkeypatch):
+    rows = [answer(1, 1, "5", received=date(2019, 12, 2))]
+    root = write_tables(spark, responses=rows, questions=instrument_questions(),
+                        departments=[(1, 101, "Dept 1")])
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+    def stop(*args, **kwargs):
+        raise InterruptedError
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(R, "build_feed", stop)
+        with pytest.raises(InterruptedError):
+            R.refresh(spark, root, base)
+    # Another run writes the same tables before the stopped one goes on.
+    other = {r.step: r for r in R.refresh(spark, root, base, date(2020, 2, 15)).collect()}
+    resumed = {r.step: r for r in R.refresh(spark, root, base).collect()}
+    assert resumed["scored"].path < other["scored"].path
+    assert resumed["unit_feed"].path > other["unit_feed"].path
+    responses = tables_of(spark, root).responses.inputFiles()[0].rsplit("/", 1)[0]
+    spark.createDataFrame([answer(2, 1, "4", received=date(2019, 12, 3))],
+                          SCHEMAS["responses"]).write.mode("append").parquet(responses)
+    again = {r.step: r for r in R.refresh(spark, root, base).collect()}
+    assert (resumed["scored"].rows, again["scored"].rows) == (1, 2)
+
+
 def test_nightly_refresh_resumes_to_the_same_tables(spark):
     rows = [answer(1, 1, "5", received=date(2019, 12, 2)), answer(1, 96, "U1"),
             answer(2, 17, "9", received=date(2019, 12, 3))]
