@@ -133,10 +133,6 @@ class Instrument:
         keys = sorted({q for s in self.scales for q in s.questions})
         return tuple(keys)
 
-    @property
-    def scored_questions(self) -> tuple[int, ...]:
-        return tuple(q for q in self.questions if q != self.age_question)
-
     def with_overrides(self, overrides: tuple[tuple[int, str], ...]) -> "Instrument":
         return Instrument(
             self.service_code, self.scales, self.zero_to_ten_question,

@@ -97,15 +97,6 @@ def survey_profile(responses: DataFrame, unit_question: int = UNIT_QUESTION,
     )
 
 
-def survey_units(profile: DataFrame) -> DataFrame:
-    """(survey_id, unit) pairs: one per distinct reported unit."""
-    return profile.select("survey_id", F.explode("units").alias("unit"))
-
-
-def survey_ages(profile: DataFrame) -> DataFrame:
-    return profile.select("survey_id", "reported_age", "pediatric")
-
-
 def unit_line_lookup(unit_service_lines: DataFrame) -> DataFrame:
     """Unit key -> survey service line, one row per distinct (key, line).
 

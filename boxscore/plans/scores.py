@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxscore.config import INPATIENT, OPEN_ERAS, OTHER, UNKNOWN
-from boxscore.functions.dates import to_date, trailing_window
+from boxscore.functions.dates import fiscal_year, to_date, trailing_window
 from boxscore.functions.text import label_eq
 from boxscore.operators import goals as G
+from boxscore.operators.attribution import ATTRIBUTION_KEYS
 from boxscore.operators.enrich import dedupe_answers, distinct_by_survey, survey_profile
 from boxscore.operators.filters import (
     filter_date_range, filter_fiscal_years, filter_reportable_domains,
@@ -140,14 +141,19 @@ def reporting_dimension(spark: SparkSession, root: str, start: date | None = Non
     """Month, line, department, domain and question combinations for chosen lines."""
     t = tables_of(spark, root)
     a = filter_date_range(answers_of(t), start, end, as_of)
-    out = filter_reportable_domains(attributed_answers(t, a))
+    # The attribution meets one row per survey and month that holds the questions answered.
+    surveys = a.groupBy("survey_id", fiscal_year("received_date").alias("fiscal_year"),
+                        F.month("received_date").alias("month"), "department_key") \
+               .agg(F.collect_set("question_key").alias("_questions"))
+    out = surveys.join(attribution_of(t, a), list(ATTRIBUTION_KEYS))
     lines = explode_selection(spark, service_lines).select(
         F.lower(F.rtrim("item")).alias("_line")).distinct()
     out = out.join(F.broadcast(lines), F.lower(F.rtrim("goal_service_line")) == F.col("_line"),
                    "left_semi")
-    return out.select("fiscal_year", F.month("received_date").alias("month"),
-                      "goal_service_line", "department_id", "department_name", "goal_domain",
-                      "question_text").distinct()
+    keys = ("fiscal_year", "month", "goal_service_line", "department_id", "department_name")
+    out = out.select(*keys, F.explode("_questions").alias("question_key")).distinct()
+    return filter_reportable_domains(out.join(question_domains(t), "question_key")).select(
+        *keys, "goal_domain", "question_text").distinct()
 
 
 def department_picklist(spark: SparkSession, root: str, start: date | None = None,
@@ -161,7 +167,6 @@ def department_picklist(spark: SparkSession, root: str, start: date | None = Non
                       F.col("goal_service_line").alias("service_line")).distinct()
 
 
-
 def goal_attainment(spark: SparkSession, root: str, as_of: date = AS_OF) -> DataFrame:
     """Monthly pooled score against its unit-level goal: the gap and whether it was met.
 

@@ -55,6 +55,12 @@ def latest_version(spark: SparkSession, folder: str) -> str | None:
     return None
 
 
+def complete_versions(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of all complete versions of the table at ``folder``, oldest first."""
+    paths = [posixpath.join(folder, name) for name in _versions(spark, folder)]
+    return [path for path in paths if _complete(spark, path)]
+
+
 def _complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, posixpath.join(path, "_SUCCESS"))
 
@@ -65,14 +71,16 @@ def write_version(df: DataFrame, folder: str, partition_by: str | None = None,
 
     With ``year`` the version holds that fiscal year only.
 
-    A partitioned write does not cluster rows by the partition column
-    first: a fiscal year has few values, so that would funnel each year
-    into one task.  Each task writes the partition values it holds.
+    A partitioned write brings the rows of a partition value together
+    first, so that it gets few files of a good size.  Spark splits the
+    values that are too large for one task.
     """
     versions = _versions(df.sparkSession, folder)
     number = int(versions[-1][1:7]) + 1 if versions else 1
     # Writers that take the same number at the same time still write to folders of their own.
     path = posixpath.join(folder, f"v{number:06d}-{f'fy{year}-' if year else ''}{uuid.uuid4().hex}")
+    if partition_by:
+        df = df.hint("rebalance", partition_by)
     writer = df.write.mode("errorifexists").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(partition_by)

@@ -70,12 +70,6 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
-# Tables whose size does not grow with survey volume; candidates for broadcast.
-DIMENSIONS = (
-    "questions", "question_attrs", "departments", "locations", "unit_service_lines",
-    "unit_crosswalk", "goal_sheet", "legacy_goals", "goals",
-)
-
 # Largest row count broadcast to every executor.
 BROADCAST_ROW_LIMIT = 1_000_000
 # Files whose schema is checked at the same time.
