@@ -9,7 +9,7 @@ model: the lower, the more the document resembles the target.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain, repeat
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from boxscore.llm.common import read_table, saved, small_batches, word_blocks
 
 VOCABULARY = 2048      # the most frequent words, and one place for all others
+BLOCK = 1 << 20        # words of a text counted at a time
 PRIOR = 20.0           # weight of a word's own frequency against that after a given word
 GAP = r"[\x20\x09-\x0D]+"
 
@@ -31,26 +32,40 @@ def shared_vocabulary(docs: DataFrame, size: int = VOCABULARY) -> dict[bytes, in
     return {word.encode(): i for i, word in enumerate(top, 1)}
 
 
-def bigrams(text: str | None, vocabulary: dict[bytes, int], size: int) -> Iterator[np.ndarray]:
-    """Each word of the text with the one before it, as one number; the text begins after place 0."""
-    last = 0
-    for words in word_blocks((text or "").encode()):
-        ids = np.fromiter(chain((last,), map(vocabulary.get, words, repeat(0))), np.int64, len(words) + 1)
-        yield ids[:-1] * size + ids[1:]
-        last = int(ids[-1])
+def word_ids(text: str | None, vocabulary: dict[bytes, int]) -> bytes:
+    """The text's words as their numbers in the vocabulary, two bytes each."""
+    return b"".join(np.fromiter(map(vocabulary.get, words, repeat(0)), "<u2", len(words)).tobytes()
+                    for words in word_blocks((text or "").encode()))
 
 
-def count_bigrams(docs: DataFrame, vocabulary: dict[bytes, int], size: int = VOCABULARY) -> DataFrame:
-    """``is_target``, ``pair`` and ``n`` over all documents; ``docs`` has text and is_target."""
+def bigrams(ids: bytes, size: int) -> Iterator[np.ndarray]:
+    """Each word of a text with the one before it, as one number; the text begins after place 0."""
+    words = np.frombuffer(ids, "<u2")
+    for start in range(0, len(words), BLOCK):
+        block = words[start:start + BLOCK].astype(np.int64)
+        before = np.concatenate((words[start - 1:start] if start else [0], block[:-1]))
+        yield before.astype(np.int64) * size + block
+
+
+def with_word_ids(docs: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
+    """``doc_id`` and ``word_ids`` of every row."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     small_batches(docs.sparkSession)
 
+    @F.pandas_udf("binary")
+    def numbered(texts: pd.Series) -> pd.Series:
+        return pd.Series([word_ids(text, shared.value) for text in texts], dtype=object)
+
+    return docs.select("doc_id", numbered("text").alias("word_ids"))
+
+
+def count_bigrams(docs: DataFrame, size: int = VOCABULARY) -> DataFrame:
+    """``is_target``, ``pair`` and ``n`` over all documents; ``docs`` has word_ids and is_target."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = shared.value
         totals = np.zeros((2, size * size), np.int32)
         for batch in batches:
-            for text, is_target in zip(batch["text"], batch["is_target"]):
-                for pairs in bigrams(text, words, size):
+            for ids, is_target in zip(batch["word_ids"], batch["is_target"]):
+                for pairs in bigrams(ids, size):
                     np.add.at(totals[int(is_target)], pairs, 1)
         for is_target in (0, 1):
             pairs = np.flatnonzero(totals[is_target])
@@ -59,7 +74,7 @@ def count_bigrams(docs: DataFrame, vocabulary: dict[bytes, int], size: int = VOC
                 yield pd.DataFrame({"is_target": bool(is_target), "pair": some,
                                     "n": totals[is_target][some].astype(np.int64)})
 
-    return (docs.select("text", "is_target").mapInPandas(count, "is_target boolean, pair long, n long")
+    return (docs.select("word_ids", "is_target").mapInPandas(count, "is_target boolean, pair long, n long")
             .groupBy("is_target", "pair").agg(F.sum("n").alias("n")))
 
 
@@ -100,7 +115,7 @@ def score_documents(docs: DataFrame, difference: np.ndarray, vocabulary: dict[by
         rows = []
         for text in texts:
             n, total = 0, 0.0
-            for pairs in bigrams(text, words, size):
+            for pairs in bigrams(word_ids(text, words), size):
                 n, total = n + len(pairs), total + float(table[pairs].sum(dtype=np.float64))
             rows.append((n, total))
         return pd.DataFrame(rows, columns=["n_words", "total"])
@@ -120,9 +135,10 @@ def domain_scores(docs: DataFrame, target: DataFrame) -> DataFrame:
     vocabulary = shared_vocabulary(docs)
     ids = saved(target.select("doc_id").filter("doc_id is not null").distinct()
                 .withColumn("is_target", F.lit(True)), "target-ids")
-    marked = docs.select("doc_id", "text").join(ids, "doc_id", "left").select(
-        "text", F.coalesce("is_target", F.lit(False)).alias("is_target"))
-    difference = loss_difference(count_bigrams(marked, vocabulary))
+    # The join moves the words' numbers, a fraction of the texts.
+    marked = with_word_ids(docs, vocabulary).join(ids, "doc_id", "left").select(
+        "word_ids", F.coalesce("is_target", F.lit(False)).alias("is_target"))
+    difference = loss_difference(count_bigrams(marked))
     return score_documents(docs, difference, vocabulary)
 
 

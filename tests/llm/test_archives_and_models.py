@@ -84,3 +84,12 @@ def test_forest_removes_false_alarms(spark):
     texts = [f"{before}{value}{after}" for value, before, after, _, _ in rows(1000, 40)] + [None, "", "no candidate"]
     found = secret_scan.scan_secrets(documents(spark, texts), spark.createDataFrame(list(rows(0, 200)), schema), words).collect()
     assert {r.doc_id: r.is_secret for r in found} == {i: i % 2 == 0 for i in range(80)}
+
+
+def test_bigrams_of_long_texts(monkeypatch):
+    """Blocks of a text count the same pairs as the whole text."""
+    monkeypatch.setattr(domain_scores, "BLOCK", 3)
+    ids = domain_scores.word_ids("b a x b b\na y", {b"a": 1, b"b": 2})
+    pairs = [int(p) for block in domain_scores.bigrams(ids, 10) for p in block]
+    assert pairs == [2, 21, 10, 2, 22, 21, 10]
+    assert list(domain_scores.bigrams(domain_scores.word_ids(None, {}), 10)) == []
