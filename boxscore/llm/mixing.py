@@ -2,9 +2,10 @@
 
 A classifier trained on the labelled documents gives every document a
 probability for each domain, so a document belongs to several domains in
-part.  Then each document gets a rate, the number of times it should be used.
-The rates are the nonnegative least-squares solution for the target token
-totals, found by projected gradient steps that each sum over all documents.
+part.  Then each document gets a rate, the number of times it should be used:
+the mean of its domains' factors, weighted with their probabilities.  The
+factors are those that meet the target token totals, found by Newton steps that
+each sum over all documents.
 """
 
 from __future__ import annotations
@@ -23,11 +24,10 @@ DOMAINS = ("clean", "low_quality", "toxic")
 WEIGHTS = {"clean": 0.98, "low_quality": 0.02, "toxic": 0.0}
 MAX_LABELLED = 20_000     # labelled documents that the classifier is trained on, by hash order
 VOCABULARY = 4_096        # words that the classifier counts
-MAX_USES = 1.0
 MAX_STEPS = 40
-PRECISION = 1e-2          # of all target tokens, that a domain may miss
-DAMPING = 1e-3            # keeps steps small for domains that hardly any document belongs to
+PRECISION = 1e-2          # of its own target tokens, that a domain may miss
 SLACK = 0.1               # of a rate, that is rounded away when documents are drawn
+DOUBT = 1e-2              # a lower probability is the classifier's doubt, no part of the document
 # Kinds of characters whose share of the text the classifier sees.
 KINDS = {"marks": r"[#*$%&!|]", "capitals": r"\p{Lu}", "digits": r"\d"}
 
@@ -76,40 +76,56 @@ def with_domains(docs: DataFrame, model: PipelineModel) -> DataFrame:
 def solve_rates(docs: DataFrame, weights: dict[str, float] = WEIGHTS) -> Column:
     """The rate of each row of ``docs`` (n_tokens, domains) as a column.
 
-    The total is what uses the domain of the largest weight once.  A domain
-    that is too small for its share is used MAX_USES times, and the others
-    don't make up for it.  The steps end when the targets are met, or when
-    they no longer come nearer, as no rates meet them then.  A step
-    adds to each rate the document's part in the missing tokens and raises
-    negative rates to 0.  Steps are scaled by the domains' overlap among
-    documents in use, so few are needed.  A rate follows from the steps,
-    so nothing is stored for each document meanwhile.
+    The total is what uses the domain of the largest weight once.  Documents
+    of a domain that is too small for its share are used more than once.
+    A document that belongs to a domain of weight 0, also in part, has rate
+    0.  A domain that is the main one of no document can't get a share.
+    The steps end when every other domain meets its own target, or when no
+    step comes nearer, as no rates meet the targets then.
     """
     k = len(DOMAINS)
-    parts = [F.col("domains")[i] for i in range(k)]
-    tokens = F.col("n_tokens").cast("double")
-    available = np.array(docs.agg(*[F.coalesce(F.sum(tokens * p), F.lit(0.0)) for p in parts]).first())
     share = np.array([weights[d] for d in DOMAINS]) / sum(weights.values())
-    main = int(share.argmax())
-    target = np.minimum(share * available[main] / share[main], MAX_USES * available)
-    rate, steps, error = F.lit(1.0), [], np.inf
-    for _ in range(MAX_STEPS):
-        # What each document adds now, and how much the domains share among documents in use.
-        rated = docs.select(*[p.alias(f"p{i}") for i, p in enumerate(parts)], tokens.alias("n"), rate.alias("r"))
-        used = F.when(F.col("r") > 0, F.col("n")).otherwise(0.0)
+    seen = [F.when(F.col("domains")[i] >= DOUBT, F.col("domains")[i]).otherwise(0.0) for i in range(k)]
+    parts = [p / sum(seen) for p in seen]
+    unwanted = sum((seen[i] for i in range(k) if share[i] == 0), F.lit(0.0)) > 0
+
+    def rate(factors: np.ndarray) -> Column:
+        mean = sum(p * float(f) for p, f in zip(parts, factors))
+        return F.when(unwanted, 0.0).otherwise(F.greatest(F.lit(0.0), mean))
+
+    def measured(factors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Tokens used of each domain, how much domains share, and tokens of their main documents."""
+        rated = docs.select(*[p.alias(f"p{i}") for i, p in enumerate(parts)],
+                            F.col("n_tokens").cast("double").alias("n"), rate(factors).alias("r")).filter("r > 0")
         row = rated.agg(*[F.coalesce(F.sum(x), F.lit(0.0)) for x in (
             *[F.col("r") * F.col("n") * F.col(f"p{i}") for i in range(k)],
-            *[used * F.col(f"p{i}") * F.col(f"p{j}") for i in range(k) for j in range(k)])]).first()
-        missing = target - np.array(row[:k])
-        before, error = error, np.abs(missing).max()
-        if error <= PRECISION * target.sum() or error > 0.95 * before:
+            *[F.col("n") * F.col(f"p{i}") * F.col(f"p{j}") for i in range(k) for j in range(k)],
+            *[F.when(F.col(f"p{i}") >= 0.5, F.col("n")) for i in range(k)])]).first()
+        return np.array(row[:k]), np.array(row[k:-k]).reshape(k, k), np.array(row[-k:])
+
+    factors = np.ones(k)
+    used, shared, own = measured(factors)
+    solved = np.flatnonzero((share > 0) & (own > 0))
+    if not len(solved):
+        return rate(factors)
+    largest = solved[share[solved].argmax()]
+    target = (share * used[largest] / share[largest])[solved]
+    error, step = np.abs(1 - used[solved] / target).max(), None
+    for _ in range(MAX_STEPS):
+        if error <= PRECISION or (step is not None and np.abs(step).max() < 1e-6):
             break
-        shared = np.array(row[k:]).reshape(k, k)
-        steps.append(np.linalg.solve(
-            shared + np.eye(k) * max(DAMPING * np.trace(shared), 1e-9), missing).tolist())
-        rate = F.aggregate(F.lit(steps), F.lit(1.0), lambda r, step: F.greatest(
-            F.lit(0.0), r + sum(p * step[i] for i, p in enumerate(parts))))
-    return rate
+        if step is None:
+            overlap = shared[np.ix_(solved, solved)]
+            step = np.linalg.solve(overlap + 1e-9 * np.diag(np.diag(overlap)), target - used[solved])
+        tried = factors.copy()
+        tried[solved] += step
+        now, now_shared, _ = measured(tried)
+        now_error = np.abs(1 - now[solved] / target).max()
+        if now_error < error:
+            factors, used, shared, error, step = tried, now, now_shared, now_error, None
+        else:
+            step = step / 4
+    return rate(factors)
 
 
 def mixing_rates(docs: DataFrame, labels: DataFrame, weights: dict[str, float] = WEIGHTS) -> DataFrame:

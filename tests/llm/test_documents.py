@@ -208,6 +208,30 @@ def test_mixing_meets_targets_and_separates_domains(spark, data_dir):
     assert rated.count() == docs.count() and rated.filter("rate < 0").isEmpty() and right > 0.85
 
 
+def placed(spark, *groups):
+    """Rows of 100 tokens: (number of documents, their domain probabilities)."""
+    rows = [(100, p) for n, p in groups for _ in range(n)]
+    return spark.createDataFrame(rows, "n_tokens long, domains array<double>").withColumn(
+        "doc_id", F.monotonically_increasing_id())
+
+
+def test_rare_documents_of_an_unwanted_domain_are_left_out(spark):
+    docs = placed(spark, (975, [0.999, 0.0005, 0.0005]), (20, [0.001, 0.998, 0.001]), (5, [0.001, 0.001, 0.998]))
+    rated = docs.withColumn("rate", mixing.solve_rates(docs)).collect()
+    assert [r.rate for r in rated if r.domains[2] > 0.5] == [0.0] * 5
+    assert all(r.rate > 0.9 for r in rated if r.domains[2] < 0.5)
+
+
+@pytest.mark.parametrize("low", [10, 30, 500])
+@pytest.mark.parametrize("share", [0.02, 0.3])
+def test_each_domain_meets_its_own_target(spark, low, share):
+    docs = placed(spark, (900, [0.999, 0.0005, 0.0005]), (low, [0.03, 0.97, 0.0]), (50, [0.0, 0.0, 1.0]))
+    weights = {"clean": 1 - share, "low_quality": share, "toxic": 0.0}
+    rated = docs.withColumn("rate", mixing.solve_rates(docs, weights)).collect()
+    clean, poor = (sum(r.rate * r.domains[k] for r in rated) for k in (0, 1))
+    assert abs(poor / (clean + poor) / share - 1) < 0.03 and abs(clean / 900 - 1) < 0.03
+
+
 def test_checksums_in_the_shard_report(spark, data_dir):
     rows = sharding.shard_report(spark, f"{data_dir}/sf0.001").collect()
     texts = {r.doc_id: (r.text or "").encode() for r in common.read_table(
