@@ -26,7 +26,6 @@ MAX_LABELLED = 20_000     # labelled documents that the classifier is trained on
 VOCABULARY = 4_096        # words that the classifier counts
 MAX_STEPS = 40
 PRECISION = 1e-2          # of its own target tokens, that a domain may miss
-SLACK = 0.1               # of a rate, that is rounded away when documents are drawn
 DOUBT = 1e-2              # a lower probability is the classifier's doubt, no part of the document
 # Kinds of characters whose share of the text the classifier sees.
 KINDS = {"marks": r"[#*$%&!|]", "capitals": r"\p{Lu}", "digits": r"\d"}
@@ -152,14 +151,11 @@ def mix(docs: DataFrame, labels: DataFrame, weights: dict[str, float] = WEIGHTS)
     """The documents as often as their rates say, with the columns of ``docs``.
 
     A rate of 2.3 gives two copies, and a third with probability 0.3 that
-    follows from a hash of the doc_id.  A rate within SLACK of a whole
-    number counts as that number, so that documents which belong to the
-    main domain aren't lost to rounding.
+    follows from a hash of the doc_id.
     """
     chance = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 30)) / float(1 << 30)
     rated = mixing_rates(docs, labels, weights)
-    whole = F.round("rate")
-    copies = F.when(F.abs(F.col("rate") - whole) <= SLACK, whole).otherwise(
-        F.floor(F.col("rate") + chance)).cast("int")
+    # Rounded, as a rate of 1 may come out a trace lower.
+    copies = F.floor(F.round("rate", 9) + chance).cast("int")
     return (rated.filter(copies > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
             .select(*docs.columns))

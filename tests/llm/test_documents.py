@@ -232,6 +232,13 @@ def test_each_domain_meets_its_own_target(spark, low, share):
     assert abs(poor / (clean + poor) / share - 1) < 0.03 and abs(clean / 900 - 1) < 0.03
 
 
+def test_drawn_documents_follow_their_rates(spark, monkeypatch):
+    docs = spark.range(20_000).withColumnRenamed("id", "doc_id")
+    for rate in (0.05, 0.93, 1.0, 2.04):
+        monkeypatch.setattr(mixing, "mixing_rates", lambda docs, *_: docs.withColumn("rate", F.lit(rate)))
+        assert abs(mixing.mix(docs, None).count() / 20_000 - rate) < (0.01 if rate != 1 else 1e-9)
+
+
 def test_checksums_in_the_shard_report(spark, data_dir):
     rows = sharding.shard_report(spark, f"{data_dir}/sf0.001").collect()
     texts = {r.doc_id: (r.text or "").encode() for r in common.read_table(
