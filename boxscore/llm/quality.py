@@ -24,6 +24,7 @@ NOTICES = (
     "skip to (main )?content", "licensed under the", "released under the",
 )
 MAX_MARKS = 0.1        # punctuation marks per character of a line
+NOTICE_WORDS = 15      # words of a line for each notice phrase in it; a longer line is more than a notice
 MIN_LINK_GAPS = 3      # separators that make a line a row of links
 MAX_LOST = 0.3         # share of a document's characters that may be removed
 MIN_WORDS = 50
@@ -37,10 +38,12 @@ def words_of(text: Column) -> Column:
 
 
 def line_fails(line: Column) -> Column:
-    """True for a line of mostly punctuation, of links, or with a standard notice."""
+    """True for a line that is mostly punctuation, links or standard notices."""
+    notice = "(?i)" + "|".join(NOTICES)
     return ((F.regexp_count(line, F.lit(MARKS)) > MAX_MARKS * F.length(line))
             | (F.regexp_count(line, F.lit(LINK_GAPS)) >= MIN_LINK_GAPS)
-            | line.rlike("(?i)" + "|".join(NOTICES)))
+            | (line.rlike(notice)
+               & (F.size(words_of(line)) <= NOTICE_WORDS * F.regexp_count(line, F.lit(notice)))))
 
 
 def _window_keys(words: Column, n: Column, bits: Column) -> Column:

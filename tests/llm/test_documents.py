@@ -65,6 +65,13 @@ def test_quality_removes_lines_and_keeps_columns(spark):
     assert quality.keep_good(docs).columns == docs.columns
 
 
+def test_a_notice_phrase_in_a_long_line_is_no_notice(spark):
+    words = sentence(random.Random(1), 80)
+    text = f"{words} They changed the privacy policy. {words[::-1]}"
+    row, = quality.clean_lines(documents(spark, [f"{text}\nSee our privacy policy."])).collect()
+    assert row.kept and row.clean_text == text
+
+
 def plain_fingerprint(text):
     text = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
     words = WORD.findall(text)
