@@ -90,15 +90,19 @@ def _write_card(x: int, value: str) -> str:
 
 
 def _phone(value: str):
+    """Unassigned area codes and exchanges, which begin with 0 or 1, are numbered apart."""
     d = digits_of(value)[-10:]
-    area, exchange = int(d[:3]) - 200, int(d[3:6]) - 200
-    return ((area * 800 + exchange) * 10_000 + int(d[6:]), 800 * 800 * 10_000) if min(area, exchange) >= 0 else None
+    sizes = [200 if part < "200" else 800 for part in (d[:3], d[3:6])]
+    area, exchange = (int(part) - 200 * (size == 800) for part, size in zip((d[:3], d[3:6]), sizes))
+    return (area * sizes[1] + exchange) * 10_000 + int(d[6:]), sizes[0] * sizes[1] * 10_000
 
 
 def _write_phone(x: int, value: str) -> str:
+    d = digits_of(value)
+    first = [0 if part < "200" else 200 for part in (d[-10:-7], d[-7:-4])]
     rest, line = divmod(x, 10_000)
-    area, exchange = divmod(rest, 800)
-    return fill(value, f"{digits_of(value)[:-10]}{area + 200}{exchange + 200}{line:04d}")
+    area, exchange = divmod(rest, 800 if first[1] else 200)
+    return fill(value, f"{d[:-10]}{area + first[0]:03d}{exchange + first[1]:03d}{line:04d}")
 
 
 def _social(value: str):
@@ -134,6 +138,10 @@ def _write_european(x: int, value: str) -> str:
     return date.fromordinal(FIRST_DAY + x).strftime(f"%d{value[2]}%m{value[2]}%Y")
 
 
+def _write_american(x: int, value: str) -> str:
+    return date.fromordinal(FIRST_DAY + x).strftime(f"%m{value[2]}%d{value[2]}%Y")
+
+
 CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits)
 
 
@@ -159,50 +167,73 @@ def _write_mail(x: int, value: str) -> str:
     return "".join(reversed(out)) + at + host
 
 
+# In the order in which they are tried.
 FORMATS = {
     "social": Format(r"\d{3}-\d{2}-\d{4}", _social, _write_social),
     "iso_date": Format(r"\d{4}-\d{2}-\d{2}", lambda v: _day(*v.split("-")),
                        lambda x, v: date.fromordinal(FIRST_DAY + x).isoformat()),
     "european_date": Format(r"\d{2}[./]\d{2}[./]\d{4}", lambda v: _day(v[6:], v[3:5], v[:2]),
                             _write_european),
+    "american_date": Format(r"\d{2}[./]\d{2}[./]\d{4}", lambda v: _day(v[6:], v[:2], v[3:5]),
+                            _write_american),
     "address": Format(r"\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}", _address, _write_address),
-    "card": Format(r"\d(?:[ -]?\d){12,18}", _card, _write_card),
     "phone": Format(r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-]?)\d{3}[ .-]?\d{4}", _phone, _write_phone),
+    "card": Format(r"\d(?:[ -]?\d){12,18}", _card, _write_card),
 }
 MAIL = Format(r"[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", _mail, _write_mail)
 START, END = r"(?<![\w.+-])", r"(?![\w-]|\.\d)"
 NUMBERS = re.compile(START + r"(?=[\d+(])(?:" + "|".join(f.pattern + END for f in FORMATS.values()) + ")",
                      re.ASCII)
 MAILS = re.compile(START + MAIL.pattern, re.ASCII)
+# Other digits may follow a card number, so each of its lengths is tried, the shortest first.
+TRIED = [(label, re.compile(pattern + END, re.ASCII)) for label, fmt in FORMATS.items() for pattern in (
+    [rf"\d(?:[ -]?\d){{{n}}}" for n in range(12, 19)] if label == "card" else [fmt.pattern])]
+
+
+def value_at(text: str, start: int) -> tuple[str, str] | None:
+    """The format's label and the value that begins at ``start``, if a valid one does."""
+    for label, pattern in TRIED:
+        if (match := pattern.match(text, start)) and FORMATS[label].number(match[0]):
+            return label, match[0]
+    return None
+
+
+def swap_number(label: str, value: str, key: bytes, undo: bool) -> str:
+    """The value's pseudonym, one that is read as the same format again."""
+    fmt, new = FORMATS[label], value
+    while True:
+        new = fmt.write(permute(*fmt.number(new), key, label.encode(), undo), new)
+        if value_at(new, 0) == (label, new):
+            return new
 
 
 def replace_values(text: str | None, key: bytes, undo: bool = False) -> str | None:
     """``text`` with every valid value replaced by its pseudonym, or back with ``undo``."""
     if not text:
         return text
+    out, done, at = [], 0, 0
+    while match := NUMBERS.search(text, at):
+        at = match.start() + 1
+        if found := value_at(text, match.start()):
+            out += text[done:match.start()], swap_number(*found, key, undo)
+            done = at = match.start() + len(found[1])
+    text = "".join(out) + text[done:]
 
-    def swap(value: str, label: str, fmt: Format) -> str | None:
-        numbered = fmt.number(value)
-        return numbered and fmt.write(permute(*numbered, key, label.encode(), undo), value)
-
-    def number(match: re.Match) -> str:
-        value = match[0]
-        for label, fmt in FORMATS.items():
-            if re.fullmatch(fmt.pattern, value, re.ASCII) and (new := swap(value, label, fmt)):
-                return new
-        return value
+    def mail(match: re.Match) -> str:
+        return MAIL.write(permute(*MAIL.number(match[0]), key, b"mail", undo), match[0])
 
-    text = NUMBERS.sub(number, text)
-    return MAILS.sub(lambda m: swap(m[0], "mail", MAIL), text) if "@" in text else text
+    return MAILS.sub(mail, text) if "@" in text else text
 
 
 def pseudonymise(docs: DataFrame, key: bytes, text: str = "text", undo: bool = False) -> DataFrame:
     """``docs`` with the personal values in ``text`` replaced; all rows and other columns stay.
 
-    Replaced are card numbers with a right check digit, telephone and
+    Replaced are card numbers with a right check digit, telephone numbers,
     social security numbers in assigned ranges, internet addresses, dates
-    that exist between 1900 and 2099, and the names in mail addresses.
-    Null and empty texts stay as they are.
+    that exist between 1900 and 2099, and the names in mail addresses.  A
+    date that can be read day first is.  Null and empty texts stay as they
+    are.  ``undo`` can misread a card number that follows other digits, if
+    those and the pseudonym's first digits have a right check digit together.
     """
     small_batches(docs.sparkSession)
 

@@ -188,6 +188,19 @@ def test_pseudonyms_keep_format_and_can_be_undone(value):
     assert pseudonyms.replace_values(new, key, undo=True) == text
 
 
+@pytest.mark.parametrize("value, rest", [
+    ("+1 (184) 555-7766", ""), ("(212) 155-0187", ""), ("012-055-0187", ""), ("12/25/1990", ""), ("4111 1111 1111 1111", " 123"),
+    ("4111 1111 1111 1111", " 12/25"), ("212-555-0187", " 90210"), ("4111111111111111", " 10.20")])
+def test_values_beside_other_digits_and_in_rare_ranges(value, rest):
+    """All values are made up."""
+    for i in range(50):
+        key = bytes([i]) * 32
+        new = pseudonyms.replace_values(f"See {value}{rest}, thanks", key)
+        assert value not in new and new.endswith(f"{rest}, thanks")
+        assert re.sub(r"\d", "0", new) == re.sub(r"\d", "0", f"See {value}{rest}, thanks")
+        assert pseudonyms.replace_values(new, key, undo=True) == f"See {value}{rest}, thanks"
+
+
 def test_permutation_is_one_to_one():
     for size in (1, 2, 97, 1000):
         images = [pseudonyms.permute(x, size, b"key", b"test") for x in range(size)]
