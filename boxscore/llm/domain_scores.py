@@ -1,14 +1,19 @@
 """Score documents by how much more they resemble a target than the whole corpus.
 
 Two bigram models, one of the target's documents and one of all others, share
-one vocabulary and the same smoothing.  A document's score is the mean, over its
+all words and the same smoothing.  A document's score is the mean, over its
 words, of the loss under the target's model minus the loss under the background
 model: the lower, the more the document resembles the target.
+
+Pairs of two frequent words are looked up in a table that every executor has.
+All other pairs are dealt out by their rare word, so that its counts come
+together in one place, and what they add to a document's loss is summed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
@@ -18,7 +23,10 @@ from pyspark.sql import functions as F
 
 from boxscore.llm.common import read_table, saved, small_batches, word_blocks
 
-VOCABULARY = 2048      # the most frequent words, and one place for all others
+VOCABULARY = 2048      # the words counted as frequent, and one place for all others
+RARE = 1 << 62         # codes from here on are hashes of rare words
+FIRST, END, NEXT = -1, -2, -10  # beside a rare word: no word before it, none after it, a frequent word after it
+PART_ENTRIES = 1 << 20  # entries of rare words handled together
 BLOCK = 1 << 20        # words of a text counted at a time
 PRIOR = 20.0           # weight of a word's own frequency against that after a given word
 GAP = r"[\x20\x09-\x0D]+"
@@ -47,8 +55,8 @@ def bigrams(ids: bytes, size: int) -> Iterator[np.ndarray]:
         yield before.astype(np.int64) * size + block
 
 
-def with_word_ids(docs: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
-    """``doc_id`` and ``word_ids`` of every row."""
+def with_word_ids(docs: DataFrame, vocabulary: dict[bytes, int], *columns: str) -> DataFrame:
+    """``word_ids`` of every row, beside ``columns``."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     small_batches(docs.sparkSession)
 
@@ -56,7 +64,7 @@ def with_word_ids(docs: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
     def numbered(texts: pd.Series) -> pd.Series:
         return pd.Series([word_ids(text, shared.value) for text in texts], dtype=object)
 
-    return docs.select("doc_id", numbered("text").alias("word_ids"))
+    return docs.select(*columns, numbered("text").alias("word_ids"))
 
 
 def count_bigrams(docs: DataFrame, size: int = VOCABULARY) -> DataFrame:
@@ -78,68 +86,194 @@ def count_bigrams(docs: DataFrame, size: int = VOCABULARY) -> DataFrame:
             .groupBy("is_target", "pair").agg(F.sum("n").alias("n")))
 
 
-def loss(counts: np.ndarray, prior: float = PRIOR) -> np.ndarray:
-    """-log P(word | word before) for each pair, smoothed with the words' own frequencies."""
-    words = counts.sum(axis=0, dtype=np.float64) + 1
-    table = counts + (prior * words / words.sum()).astype(np.float32)[None, :]
-    table /= (counts.sum(axis=1, dtype=np.float64) + prior).astype(np.float32)[:, None]
-    return -np.log(table, out=table)
+@dataclass
+class Frequent:
+    """What the two models, background and target, know of the frequent words."""
+    vocabulary: dict[bytes, int]
+    words: np.ndarray     # how often each model has any word
+    scale: np.ndarray     # matches the models in total counts
+    chance: np.ndarray    # of each frequent word in each model
+    pairs: np.ndarray     # loss difference of each pair of frequent words
+    context: np.ndarray   # the part of it that depends on the word before only
 
 
-def loss_difference(counts: DataFrame, size: int = VOCABULARY) -> np.ndarray:
-    """Target loss minus background loss of each pair; the models are matched in total counts.
+def word_chance(counts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Chance of words (columns) in each model: half its own frequency, half that in all documents."""
+    overall = counts.sum(axis=0) / max(words.sum(), 1)
+    own = np.array([c / n if n else overall for c, n in zip(counts, words)])
+    return (own + overall) / 2
 
-    At most 2 * size ** 2 rows reach the driver.
-    """
-    rows = counts.select("is_target", F.col("pair").cast("int").alias("pair"),
-                         F.col("n").cast("float").alias("n")).toArrow()
+
+def difference(background: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Target loss minus background loss of chances, or of factors of them."""
+    return np.log(background) - np.log(target)
+
+
+def frequent_words(counts: DataFrame, vocabulary: dict[bytes, int], size: int) -> Frequent:
+    """The models' table of frequent words; at most 2 * size ** 2 rows reach the driver."""
+    rows = counts.select("is_target", F.col("pair").cast("int").alias("pair"), "n").toArrow()
     tables = np.zeros((2, size * size), np.float32)
+    words, single, context = np.zeros(2), np.zeros((2, size)), np.zeros((2, size))
     for batch in rows.to_batches():
         is_target, pair, n = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
-        tables[is_target.astype(int), pair] = n
+        is_target = is_target.astype(int)
+        tables[is_target, pair] = n
+        np.add.at(words, is_target, n)
+        np.add.at(single, (is_target, pair % size), n)
+        np.add.at(context, (is_target, pair // size), n)
     del rows
-    background, target = tables.reshape(2, size, size)
-    if target.sum() and background.sum():
-        background *= target.sum(dtype=np.float64) / background.sum(dtype=np.float64)
-    return (loss(target) - loss(background)).ravel()
-
-
-def score_documents(docs: DataFrame, difference: np.ndarray, vocabulary: dict[bytes, int],
-                    size: int = VOCABULARY) -> DataFrame:
-    """``docs`` with n_words and loss_difference, null for a text without words."""
-    shared = docs.sparkSession.sparkContext.broadcast((difference, vocabulary))
+    scale = np.array([words[1] / words[0] if words.all() else 1.0, 1.0])
+    chance = word_chance(single, words)
+    chance[:, single.sum(axis=0) == 0] = 1.0  # places without a word
+    before = -difference(*(scale[:, None] * context + PRIOR))
+    for table, factor, own in zip(tables.reshape(2, size, size), scale, chance):
+        table *= np.float32(factor)
+        table += (PRIOR * own).astype(np.float32)
+        np.log(table, out=table)
+    tables[0] -= tables[1]
+    pairs = tables[0].reshape(size, size) + before.astype(np.float32)[:, None]
+    return Frequent(vocabulary, words, scale, chance, pairs, before)
+
+
+def word_codes(text: str | None, vocabulary: dict[bytes, int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Blocks of a text: each word's code and that of the word before it."""
+    last = FIRST
+    for words in word_blocks((text or "").encode()):
+        if words:
+            codes = np.fromiter(map(vocabulary.get, words, repeat(0)), np.int64, len(words))
+            rare = np.flatnonzero(codes == 0)
+            if len(rare):
+                hashed = pd.util.hash_array(np.array([words[i] for i in rare], dtype=object), categorize=False)
+                codes[rare] = (hashed >> np.uint64(2)).astype(np.int64) | RARE
+            yield codes, np.concatenate(([last], codes[:-1]))
+            last = codes[-1]
+
+
+def frequent_part(text: str | None, models: Frequent) -> tuple[int, float]:
+    """Number of words, and the loss difference as far as frequent words alone tell it."""
+    n, total = 0, 0.0
+    for codes, before in word_codes(text, models.vocabulary):
+        known, known_before = codes < RARE, (before > 0) & (before < RARE)
+        both, first = known & known_before, known & (before == FIRST)
+        n += len(codes)
+        total += (models.pairs[before[both], codes[both]].sum(dtype=np.float64)
+                  + difference(*models.chance[:, codes[first]]).sum()
+                  + models.context[before[known_before & ~known]].sum())
+    return n, float(total)
+
+
+def rare_entries(text: str | None, vocabulary: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+    """The rare words of a text, each with what stands beside it."""
+    words, beside, last = [], [], FIRST
+    for codes, before in word_codes(text, vocabulary):
+        rare, followed = codes >= RARE, (before >= RARE) & (codes < RARE)
+        words += codes[rare], before[followed]
+        beside += before[rare], NEXT - codes[followed]
+        last = codes[-1]
+    if last >= RARE:
+        words.append(np.array([last]))
+        beside.append(np.array([END]))
+    return (np.concatenate(words), np.concatenate(beside)) if words else (np.zeros(0, np.int64),) * 2
+
+
+def rare_part(words: np.ndarray, beside: np.ndarray, is_target: np.ndarray, models: Frequent) -> np.ndarray:
+    """What each entry adds to its document's loss difference; all entries of each word are given."""
+    order = np.lexsort((beside, words))
+    words, beside, is_target = words[order], beside[order], is_target[order]
+    new_word = np.concatenate(([True], words[1:] != words[:-1]))
+    word = np.cumsum(new_word) - 1
+    pair = np.cumsum(new_word | np.concatenate(([True], beside[1:] != beside[:-1]))) - 1
+    occurs, ends, follows = beside >= FIRST, beside == END, beside <= NEXT
+
+    def count(groups: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        return np.array([np.bincount(groups, rows & (is_target == k), groups[-1] + 1) for k in (0, 1)])
+
+    single = count(word, occurs)
+    context = -difference(*(models.scale[:, None] * (single - count(word, ends)) + PRIOR))
+    chance = word_chance(single, models.words)[:, word]
+    chance[:, follows] = models.chance[:, NEXT - beside[follows]]
+    # Nothing is known before a text's first word, so its own frequency counts alone.
+    together = count(pair, beside != FIRST)[:, pair]
+    added = np.where(ends, 0.0, difference(*(models.scale[:, None] * together + PRIOR * chance)))
+    # A word is the one before another wherever it occurs, but for the end of a text.
+    added += context[word] * (occurs.astype(float) - ends)
+    out = np.empty(len(order))
+    out[order] = added
+    return out
+
+
+def rare_scores(marked: DataFrame, models: Frequent) -> DataFrame:
+    """``row`` and ``rare``, the part of the loss difference that rare words add; ``marked`` has row, text, is_target."""
+    shared = marked.sparkSession.sparkContext.broadcast(models)
+    parts = int(models.words.sum()) // PART_ENTRIES + 1
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def packed(found: list) -> pd.DataFrame:
+            words, beside, rows = (np.concatenate(x) for x in zip(*found))
+            part = words % parts
+            order = np.argsort(part, kind="stable")
+            cuts = np.flatnonzero(np.diff(part[order])) + 1
+            columns = [np.split(x[order], cuts) for x in (words, beside, rows)]
+            return pd.DataFrame([(int(w[0] % parts), w.tobytes(), b.tobytes(), r.tobytes())
+                                 for w, b, r in zip(*columns) if len(w)], columns=["part", "words", "beside", "rows"])
+
+        found, n = [], 0
+        for batch in batches:
+            for row, text, is_target in zip(batch["row"], batch["text"], batch["is_target"]):
+                words, beside = rare_entries(text, shared.value.vocabulary)
+                found.append((words, beside, np.full(len(words), 2 * row + is_target, np.int64)))
+                n += len(words)
+                if n > PART_ENTRIES:
+                    yield packed(found)
+                    found, n = [], 0
+        if n:
+            yield packed(found)
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        packs: dict[int, list] = {}
+        for batch in batches:
+            for part, *columns in batch.itertuples(index=False):
+                packs.setdefault(part, []).append(columns)
+        while packs:
+            words, beside, rows = (np.frombuffer(b"".join(x), np.int64) for x in zip(*packs.popitem()[1]))
+            row, place = np.unique(rows >> 1, return_inverse=True)
+            yield pd.DataFrame({"row": row, "rare": np.bincount(
+                place, rare_part(words, beside, rows & 1, shared.value))})
+
+    return (marked.select("row", "text", "is_target")
+            .mapInPandas(deal, "part int, words binary, beside binary, rows binary")
+            .repartition(parts, "part").mapInPandas(score, "row long, rare double")
+            .groupBy("row").agg(F.sum("rare").alias("rare")))
+
+
+def domain_scores(docs: DataFrame, target: DataFrame, size: int = VOCABULARY) -> DataFrame:
+    """``docs`` with n_words and loss_difference, scored against the documents whose doc_id is in ``target``.
+
+    Every row and every word is counted and scored.  A null or empty text
+    has no words and a null score.  An id repeated in ``target`` counts
+    once.  ``size`` changes how the work is divided, not the scores.
+    """
+    vocabulary = shared_vocabulary(docs, size)
+    ids = saved(target.select("doc_id").filter("doc_id is not null").distinct()
+                .withColumn("_is_target", F.lit(True)), "target-ids")
+    # Written once, so that each row keeps its number.  A hash join doesn't sort the texts.
+    marked = saved(docs.join(ids.hint("shuffle_hash"), "doc_id", "left").select(
+        *[docs[c] for c in docs.columns], F.coalesce("_is_target", F.lit(False)).alias("_is_target"),
+        F.monotonically_increasing_id().alias("_row")), "marked")
+    texts = marked.select(F.col("_row").alias("row"), "text", F.col("_is_target").alias("is_target"))
+    counted = with_word_ids(texts, vocabulary, "is_target")
+    models = frequent_words(count_bigrams(counted, size), vocabulary, size)
+    shared = docs.sparkSession.sparkContext.broadcast(models)
 
     @F.pandas_udf("n_words long, total double")
     def totals(texts: pd.Series) -> pd.DataFrame:
-        table, words = shared.value
-        rows = []
-        for text in texts:
-            n, total = 0, 0.0
-            for pairs in bigrams(word_ids(text, words), size):
-                n, total = n + len(pairs), total + float(table[pairs].sum(dtype=np.float64))
-            rows.append((n, total))
-        return pd.DataFrame(rows, columns=["n_words", "total"])
-
-    scored = docs.withColumn("_score", totals("text"))
-    return (scored.withColumn("n_words", F.col("_score.n_words"))
-            .withColumn("loss_difference", F.when(
-                F.col("n_words") > 0, F.col("_score.total") / F.col("n_words"))).drop("_score"))
-
-
-def domain_scores(docs: DataFrame, target: DataFrame) -> DataFrame:
-    """``docs`` scored against the documents whose doc_id is in ``target``.
-
-    Every row is counted and scored.  A null or empty text has no words and
-    a null score.  An id repeated in ``target`` counts once.
-    """
-    vocabulary = shared_vocabulary(docs)
-    ids = saved(target.select("doc_id").filter("doc_id is not null").distinct()
-                .withColumn("is_target", F.lit(True)), "target-ids")
-    # The join moves the words' numbers, a fraction of the texts.
-    marked = with_word_ids(docs, vocabulary).join(ids, "doc_id", "left").select(
-        "word_ids", F.coalesce("is_target", F.lit(False)).alias("is_target"))
-    difference = loss_difference(count_bigrams(marked))
-    return score_documents(docs, difference, vocabulary)
+        return pd.DataFrame([frequent_part(text, shared.value) for text in texts], columns=["n_words", "total"])
+
+    rare = rare_scores(texts, models).toDF("_row", "_rare")
+    scored = marked.withColumn("_score", totals("text")).join(rare, "_row", "left")
+    return scored.select(*docs.columns, F.col("_score.n_words").alias("n_words"), F.when(
+        F.col("_score.n_words") > 0, (F.col("_score.total") + F.coalesce("_rare", F.lit(0.0)))
+        / F.col("_score.n_words")).alias("loss_difference"))
 
 
 def domain_score_report(spark: SparkSession, root: str) -> DataFrame:

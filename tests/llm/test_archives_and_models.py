@@ -2,7 +2,11 @@
 
 import base64
 import hashlib
+import math
+import random
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from boxscore.llm import archives, common, domain_scores, secret_scan
@@ -73,6 +77,37 @@ def test_scores_of_odd_rows(spark):
     assert domain_scores.domain_scores(docs.limit(0), docs.limit(0)).count() == 0
 
 
+def plain_scores(texts, targets):
+    """The same model, counted word by word."""
+    pairs, context, single = ([Counter(), Counter()] for _ in range(3))
+    for i, text in enumerate(texts):
+        words = text.split()
+        single[i in targets].update(words)
+        context[i in targets].update(words[:-1])
+        pairs[i in targets].update(zip(words, words[1:]))
+    n = [sum(c.values()) for c in single]
+    scale = [n[1] / n[0], 1]
+
+    def loss(k, before, word):
+        own = (single[k][word] / n[k] + (single[0][word] + single[1][word]) / sum(n)) / 2
+        return -math.log((scale[k] * pairs[k][before, word] + 20 * own) / (scale[k] * context[k][before] + 20))
+
+    return [sum(loss(1, a, b) - loss(0, a, b) for a, b in zip([None, *words], words)) / len(words)
+            for words in map(str.split, texts)]
+
+
+@pytest.mark.parametrize("size", [2, 12, 2048])
+def test_every_word_counts_in_the_scores(spark, size):
+    rng = random.Random(2)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.7)) % 500}" for _ in range(rng.randrange(1, 60))) for _ in range(60)]
+    texts += ["w1 w2 rare", "w1 w2 other"]
+    docs = documents(spark, texts)
+    found = {r.doc_id: r.loss_difference for r in domain_scores.domain_scores(
+        docs, docs.filter("doc_id % 3 = 0"), size).collect()}
+    assert [found[i] for i in range(len(texts))] == pytest.approx(plain_scores(texts, range(0, 99, 3)), abs=1e-4)
+    assert found[60] != found[61]
+
+
 def test_forest_removes_false_alarms(spark):
     """Random hexadecimal values are secrets; long words with a number are not.  All are made up."""
     def rows(start, n):
