@@ -1,7 +1,7 @@
 """Find leaked credentials and remove false alarms.
 
-A broad pattern finds every long run of characters that could be a key.  A
-random forest trained on labelled findings then decides, from the candidate's
+Broad patterns find every long run of characters that could be a key, and
+whatever is assigned to a name such as password, however short.  A random forest trained on labelled findings then decides, from the candidate's
 length, its character transitions, how much of it dictionary words cover, the
 path of the document and the neighbouring words.
 """
@@ -23,8 +23,13 @@ from pyspark.sql import functions as F
 
 from boxscore.llm.common import saved, small_batches
 
-# 16 or more characters of a key's alphabet, with a digit among them.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=.-])(?=[A-Za-z+/_=.-]*[0-9])[A-Za-z0-9+/_=.-]{16,}")
+# 16 or more characters of a key's alphabet, with a digit among them; '=' only as padding at the end.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.-])(?=[A-Za-z+/_.-]*[0-9])[A-Za-z0-9+/_.-]{16,}"
+                       r"(?:={1,2}(?![A-Za-z0-9+/_=.\"'-]))?")
+# A value after the name of a credential: all between quotes, or up to a space or separator.
+ASSIGNED = re.compile(r"(?i)(?:passw(?:or)?d|passphrase|pwd|secret|token|credential|(?:api|access|private)[_-]?key)"
+                      r"[\w-]{0,40}[\"']?[ \t]*(?:=>|:=|[=:])[ \t]*"
+                      r"(?:\"([^\"\n]+)\"|'([^'\n]+)'|[\"']?([^\s\"'`,;&<>(){}\[\]]+))")
 NEIGHBOUR_CHARS = 40
 NEIGHBOUR_BINS = 32
 MAX_TRAINING_ROWS = 20_000
@@ -34,6 +39,19 @@ FINDING = "doc_id long, path string, start long, value string, before string, af
 TEST_PATH = re.compile(r"(?i)test|example|sample|mock|fixture|doc")
 
 
+def candidate_spans(text: str) -> list[tuple[int, int]]:
+    """Start and end of every candidate in order; none overlap."""
+    assigned = [m.span(m.lastindex) for m in ASSIGNED.finditer(text)]
+    spans, end = [], 0
+    # Of candidates that begin at the same place, the assigned value comes first.
+    for start, _, stop in sorted([(a, 0, b) for a, b in assigned]
+                                 + [(m.start(), 1, m.end()) for m in CANDIDATE.finditer(text)]):
+        if start >= end:
+            spans.append((start, stop))
+            end = stop
+    return spans
+
+
 def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
     """Every candidate in every text: doc_id, path, start, value and the text on both sides.
 
@@ -46,10 +64,10 @@ def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
         columns = [c.split()[0] for c in FINDING.split(", ")]
         for batch in batches:
             yield pd.DataFrame([
-                (doc_id, path, m.start(), m[0], text[max(0, m.start() - NEIGHBOUR_CHARS):m.start()],
-                 text[m.end():m.end() + NEIGHBOUR_CHARS])
+                (doc_id, path, start, text[start:end], text[max(0, start - NEIGHBOUR_CHARS):start],
+                 text[end:end + NEIGHBOUR_CHARS])
                 for doc_id, path, text in zip(batch["doc_id"], batch["path"], batch["text"])
-                if text for m in CANDIDATE.finditer(text)], columns=columns, dtype=object)
+                if text for start, end in candidate_spans(text)], columns=columns, dtype=object)
 
     source = F.lit(None) if path is None else F.col(path)
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"),

@@ -108,6 +108,16 @@ def test_every_word_counts_in_the_scores(spark, size):
     assert found[60] != found[61]
 
 
+@pytest.mark.parametrize("text, values", [
+    ("password: hunter2 and more", ["hunter2"]), ("DB_PASSWORD='correct horse'", ["correct horse"]),
+    ("secret=abcdefABCDEFghijklmnop\n", ["abcdefABCDEFghijklmnop"]), ('{"api_key": "k3y"}', ["k3y"]),
+    ("secret=0123456789abcdef0123", ["0123456789abcdef0123"]), ("id=0123456789abcdef0123", ["0123456789abcdef0123"]),
+    ("see 0123456789abcdefABCDEg== here", ["0123456789abcdefABCDEg=="]), ("the secret of the token", [])])
+def test_candidates_after_names_of_credentials(text, values):
+    """All credentials are made up."""
+    assert [text[a:b] for a, b in secret_scan.candidate_spans(text)] == values
+
+
 def test_forest_removes_false_alarms(spark):
     """Random hexadecimal values are secrets; long words with a number are not.  All are made up."""
     def rows(start, n):
