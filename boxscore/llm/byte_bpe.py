@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxscore.llm.common import read_table, small_batches
-from boxscore.llm.pieces import PieceEncoder
+from boxscore.llm.pieces import PieceEncoder, batches
 from boxscore.llm.token_lengths import read_ranks
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -43,8 +43,8 @@ class ByteVocabulary:
 
         def encode(pieces: list[str]) -> list[list[int]]:
             letters = [as_letters(piece.encode()) for piece in pieces]
-            return [self.whole.get(piece, ids) for piece, ids in zip(
-                letters, model.encode(letters, num_threads=1))]
+            ids = model.encode(letters, num_threads=1)
+            return [self.whole.get(piece, found) for piece, found in zip(letters, ids)] if self.whole else ids
 
         return PieceEncoder(encode)
 
@@ -87,10 +87,10 @@ def with_token_ids(docs: DataFrame, vocabulary: ByteVocabulary, text: str = "tex
     small_batches(docs.sparkSession)
 
     @F.pandas_udf("array<int>")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encoded(series: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encode = shared.value.encoder()
-        for texts in batches:
-            yield pd.Series([encode(text or "") for text in texts], dtype=object)
+        for texts in series:
+            yield pd.Series([ids for some in batches(text or "" for text in texts) for ids in encode(some)], dtype=object)
 
     return docs.withColumn(ids, encoded(text))
 

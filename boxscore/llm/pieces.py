@@ -1,8 +1,10 @@
-"""Encode texts piece by piece, with a memory of pieces seen before."""
+"""Encode texts piece by piece, with a memory of words seen before."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -10,31 +12,65 @@ import regex
 
 from boxscore.llm.token_lengths import PIECES, chunks
 
-REMEMBERED = 300_000   # pieces; the memory starts anew beyond this
-LONG_PIECE = 64        # characters; longer pieces are rare, so they aren't remembered
+BATCH = 1 << 22        # characters encoded together
+REMEMBERED = 400_000   # words; common ones occur early, so words that come later aren't remembered
+LONG = 64              # characters; longer words aren't remembered either
+# A space that is not simply the start of the next word.
+OTHER_SPACE = re.compile(r" (?:\s|$)")
+
+
+def batches(texts: Iterable[str]) -> Iterator[list[str]]:
+    """The texts in order, in lists of about BATCH characters; a longer text is alone."""
+    some, size = [], 0
+    for text in texts:
+        if some and size + len(text) > BATCH:
+            yield some
+            some, size = [], 0
+        some.append(text)
+        size += len(text)
+    if some:
+        yield some
 
 
 class PieceEncoder:
     """Token ids of texts whose pieces are encoded separately.
 
     ``pattern`` divides a text into pieces and ``encode`` gives the ids of
-    each of several pieces.  Words repeat, so most pieces are looked up.
+    each of several pieces.  A piece must never go on across a space that a
+    word follows.  So the pieces of a word with the space before it are the
+    same everywhere, and a word seen before is looked up as a whole.
     """
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]], pattern: str = PIECES) -> None:
-        self.encode, self.pattern, self.known = encode, regex.compile(pattern), {}
-
-    def __call__(self, text: str) -> np.ndarray:
-        return np.concatenate([self._ids(self.pattern.findall(part)) for part in chunks(text)])
-
-    def _ids(self, pieces: list[str]) -> np.ndarray:
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        new = list(set(pieces).difference(self.known))
-        fresh = dict(zip(new, self.encode(new))) if new else {}
-        long = {piece: ids for piece, ids in fresh.items() if len(piece) > LONG_PIECE}
-        self.known.update(fresh)
-        ids = np.fromiter(chain.from_iterable(map(self.known.__getitem__, pieces)), np.int32)
-        for piece in long:
-            del self.known[piece]
-        return ids
+        self.encode, self.pattern = encode, regex.compile(pattern)
+        self.words: dict[str, bytes] = {}  # ids as machine integers, so that joining them is fast
+
+    def __call__(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text.  All new pieces are encoded in one call, as a call costs more than a word."""
+        pieces, new, split = set(), set(), self.pattern.findall
+        for part in chain.from_iterable(map(chunks, texts)):
+            if OTHER_SPACE.search(part):
+                pieces.update(split(part))
+            else:
+                first, *words = part.split(" ")
+                pieces.update(split(first))
+                new.update(words)
+        new.difference_update(self.words)
+        spelled = [split(" " + word) for word in new]
+        pieces.update(chain.from_iterable(spelled))
+        ids = {piece: array("i", found).tobytes() for piece, found in zip(
+            pieces, self.encode(list(pieces)))} if pieces else {}
+        forgotten = [word for word in new if len(word) > LONG] if len(self.words) < REMEMBERED else new
+        self.words.update((word, b"".join(map(ids.__getitem__, found))) for word, found in zip(new, spelled))
+        encoded = [np.frombuffer(b"".join(self._joined(part, ids) for part in chunks(text)), np.int32) for text in texts]
+        for word in forgotten:
+            del self.words[word]
+        return encoded
+
+    def _joined(self, part: str, ids: dict[str, bytes]) -> bytes:
+        if OTHER_SPACE.search(part):
+            found = map(ids.__getitem__, self.pattern.findall(part))
+        else:
+            first, *words = part.split(" ")
+            found = chain(map(ids.__getitem__, self.pattern.findall(first)), map(self.words.__getitem__, words))
+        return b"".join(found)

@@ -15,18 +15,18 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from boxscore.llm.byte_bpe import ByteVocabulary, byte_vocabulary
 from boxscore.llm.common import read_table, saved, small_batches
-from boxscore.llm.pieces import PieceEncoder
+from boxscore.llm.pieces import PieceEncoder, batches
 from boxscore.sources.tables import broadcast_if_within
 
-FIRST, SECOND = "byte_bpe_50k.json", "piece_bpe_32k.model"
+FIRST, SECOND = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 WORDS = r" *[^ ]+| +"            # no token of the second tokenizer has a space behind another character
 SPACE = "▁"                 # a space in the second tokenizer's pieces
 MAX_BROADCAST_PAIRS = 4_000_000  # linked id pairs, about 200 MB; more are joined by a shuffle
@@ -34,124 +34,106 @@ ALIGNMENT = ("n_a long, n_b long, n_groups long, n_links long, groups string, pa
              "times array<int>")
 
 
-def common_run(a: list[int], b: list[int], i: int, j: int) -> int:
-    """Length of the stretch in which ``a`` from i and ``b`` from j are equal."""
-    left = min(len(a) - i, len(b) - j)
-    run, width = 0, 1
-    while run < left and a[i + run:i + run + width] == b[j + run:j + run + width]:
-        run, width = run + width, 2 * width
-    if run >= left:
-        return left
-    while width > 1:
-        width //= 2
-        if a[i + run:i + run + width] == b[j + run:j + run + width]:
-            run += width
-    return min(run, left)
-
-
-@dataclass
-class Groups:
-    """Groups (a_from, a_to, b_from, b_to), stretches of single pairs as one, and all links."""
-    spans: list[tuple[int, int, int, int, bool]]
-    n_groups: int
-    a_links: list[int]
-    b_links: list[int]
-
-
-def align(a: list[int], b: list[int]) -> Groups:
-    """Group the tokens that end at offsets ``a`` and ``b``; both end at the same place."""
-    i = j = n = 0
-    spans, a_links, b_links = [], [], []
-    while i < len(a):
-        run = common_run(a, b, i, j)
-        if run:
-            spans.append((i, i + run, j, j + run, True))
-            a_links.extend(range(i, i + run))
-            b_links.extend(range(j, j + run))
-            i, j, n = i + run, j + run, n + run
-            continue
-        a_from, b_from = i, j
-        while True:
-            a_links.append(i)
-            b_links.append(j)
-            x, y = a[i], b[j]
-            i, j = i + (x <= y), j + (y <= x)
-            if x == y:
-                break
-        spans.append((a_from, i, b_from, j, False))
-        n += 1
-    return Groups(spans, n, a_links, b_links)
-
-
-def byte_alphabet() -> dict[str, int]:
-    """The characters that stand for bytes in a byte-level vocabulary.
-
-    Printable Latin-1 characters stand for themselves; the other bytes, in order, are the characters from 256 on.
+def align(a: list[int], b: list[int]) -> list[tuple[int, int, int, int]]:
+    """Group the tokens that end at offsets ``a`` and ``b``; both end at the same place.
+
+    Returns the tokens of both sides as (a_from, a_to, b_from, b_to).  Equal
+    numbers of tokens are a stretch of one-to-one groups if all their ends
+    agree, and every other entry is one group.
     """
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [byte for byte in range(256) if byte not in printable]
-    return {chr(b): b for b in printable} | {chr(256 + n): b for n, b in enumerate(others)}
+    i, j, n, spans = 0, 0, len(a), []
+    while i < n:
+        if a[i] == b[j]:
+            run, width = 1, 1
+            while a[i + run:i + run + width] == b[j + run:j + run + width] and i + run < n:
+                run, width = run + width, 2 * width
+            while width > 1:
+                width //= 2
+                if a[i + run:i + run + width] == b[j + run:j + run + width]:
+                    run += width
+            run = min(run, n - i)
+            spans.append((i, i + run, j, j + run))
+            i, j = i + run, j + run
+            continue
+        a_from, b_from, x, y = i, j, a[i], b[j]
+        while x != y:
+            if x < y:
+                i += 1
+                x = a[i]
+            else:
+                j += 1
+                y = b[j]
+        i, j = i + 1, j + 1
+        spans.append((a_from, i, b_from, j))
+    return spans
+
+
+def links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of tokens that share bytes: one for each stretch between neighbouring ends."""
+    ends = np.union1d(a, b)
+    return np.searchsorted(a, ends), np.searchsorted(b, ends)
 
 
 class Aligner:
     """Both tokenizers, with the bytes of their tokens."""
 
-    def __init__(self, first: str, second: bytes) -> None:
+    def __init__(self, first: ByteVocabulary, second: bytes) -> None:
         import sentencepiece
-        import tokenizers
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
-        a, b = tokenizers.Tokenizer.from_str(first), sentencepiece.SentencePieceProcessor(model_proto=second)
-        a.encode_special_tokens = True
-        self.a = PieceEncoder(lambda pieces: [
-            found.ids for found in a.encode_batch_fast(pieces, add_special_tokens=False)])
+        b = sentencepiece.SentencePieceProcessor(model_proto=second)
         # The second tokenizer puts a space before what it is given, but not before nothing.
         space = [b.piece_to_id(SPACE)]
+        self.a = first.encoder()
         self.b = PieceEncoder(lambda words: [ids or space for ids in b.encode(
             [word[1:] for word in words], num_threads=1)], WORDS)
-        alphabet = byte_alphabet()
-        entries = [a.id_to_token(i) or "" for i in range(max(a.get_vocab().values()) + 1)]
-        self.a_bytes = [bytes(alphabet[c] for c in e) if all(c in alphabet for c in e) else e.encode() for e in entries]
         self.b_bytes = [bytes([int(b.id_to_piece(i)[3:5], 16)]) if b.is_byte(i)
                         else b.id_to_piece(i).replace(SPACE, " ").encode() for i in range(b.get_piece_size())]
-        self.lengths = [np.array([len(t) for t in tokens]) for tokens in (self.a_bytes, self.b_bytes)]
-        self.names = [str(i) for i in range(max(len(self.a_bytes), len(self.b_bytes)))]
-
-    def __call__(self, text: str | None) -> tuple:
-        """The columns of ALIGNMENT for a text; nothing but zeros if a tokenizer changes its bytes."""
-        full = " " + text if text else ""
-        ids = [self.a(full), self.b(full)] if full else []
-        if not full or any(b"".join(map(tokens.__getitem__, x.tolist())) != full.encode()
-                           for tokens, x in zip((self.a_bytes, self.b_bytes), ids)):
-            return 0, 0, 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int32)
-        found = align(*(np.cumsum(lengths[x]).tolist() for lengths, x in zip(self.lengths, ids)))
-        a, b = ([self.names[i] for i in x.tolist()] for x in ids)
-        groups = ";".join([
-            ";".join(map("|".join, zip(a[i:i_to], b[j:j_to]))) if single
-            else f"{','.join(a[i:i_to])}|{','.join(b[j:j_to])}" for i, i_to, j, j_to, single in found.spans])
-        pairs, times = np.unique(ids[0][found.a_links] * np.int64(len(self.b_bytes)) + ids[1][found.b_links],
-                                 return_counts=True)
-        return len(a), len(b), found.n_groups, len(found.a_links), groups, pairs, times.astype(np.int32)
+        self.a_lengths, self.b_lengths = (np.array(list(map(len, t))) for t in (first.tokens, self.b_bytes))
+        self.names = [str(i) for i in range(max(len(first.tokens), len(self.b_bytes)))]
+
+    def __call__(self, texts: list[str]) -> Iterator[tuple]:
+        """The columns of ALIGNMENT for each text; nothing but zeros if its tokens change its bytes."""
+        full = [" " + text if text else "" for text in texts]
+        for text, a_ids, b_ids in zip(full, self.a(full), self.b(full)):
+            # The first tokenizer knows every byte, so it changes none.
+            if text and b"".join(map(self.b_bytes.__getitem__, b_ids.tolist())) == text.encode():
+                yield self._aligned(a_ids, b_ids)
+            else:
+                yield 0, 0, 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int32)
+
+    def _aligned(self, a_ids: np.ndarray, b_ids: np.ndarray) -> tuple:
+        a_ends, b_ends = np.cumsum(self.a_lengths[a_ids]), np.cumsum(self.b_lengths[b_ids])
+        a_ends_list, b_ends_list = a_ends.tolist(), b_ends.tolist()
+        a, b = (list(map(self.names.__getitem__, ids.tolist())) for ids in (a_ids, b_ids))
+        groups: list[str] = []
+        for i, i_to, j, j_to in align(a_ends_list, b_ends_list):
+            if i_to - i == j_to - j and a_ends_list[i] == b_ends_list[j]:
+                groups += map("|".join, zip(a[i:i_to], b[j:j_to]))
+            else:
+                groups.append(f"{','.join(a[i:i_to])}|{','.join(b[j:j_to])}")
+        at_a, at_b = links(a_ends, b_ends)
+        pairs, times = np.unique(a_ids[at_a] * np.int64(len(self.b_bytes)) + b_ids[at_b], return_counts=True)
+        return len(a), len(b), len(groups), len(at_a), ";".join(groups), pairs, times.astype(np.int32)
 
 
 def with_alignment(docs: DataFrame, first: str, second: str, text: str = "text") -> DataFrame:
     """``docs`` with ``alignment``, a struct of ALIGNMENT.
 
-    ``first`` and ``second`` are the paths of a byte-level BPE tokenizer
-    (JSON) and of a sentencepiece model on the driver.  ``groups`` lists the
+    ``first`` and ``second`` are the paths of a byte-level rank file and of
+    a sentencepiece model on the driver.  ``groups`` lists the
     ids as ``a1,a2|b1;a3|b2``.  ``pairs`` holds the distinct linked ids as
     a * (size of the second vocabulary) + b, and ``times`` how often each is
     linked.  Every row is kept.  A null or empty text, and one whose bytes a
     tokenizer doesn't keep, has zeros and empty values.
     """
-    with open(first, encoding="utf-8") as a, open(second, "rb") as b:
-        files = docs.sparkSession.sparkContext.broadcast((a.read(), b.read()))
+    with open(second, "rb") as model:
+        files = docs.sparkSession.sparkContext.broadcast((byte_vocabulary(first), model.read()))
     small_batches(docs.sparkSession)
 
     @F.pandas_udf(ALIGNMENT)
-    def aligned(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def aligned(series: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         aligner = Aligner(*files.value)
-        for texts in batches:
-            yield pd.DataFrame([aligner(text) for text in texts],
+        for texts in series:
+            yield pd.DataFrame([row for some in batches(text or "" for text in texts) for row in aligner(some)],
                                columns=[c.split()[0] for c in ALIGNMENT.split(", ")])
 
     return docs.withColumn("alignment", aligned(text))

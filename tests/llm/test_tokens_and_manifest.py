@@ -6,6 +6,7 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,18 +44,18 @@ def test_whole_tokens_that_no_joins_lead_to(tmp_path):
     path = tmp_path / "own.tiktoken"
     path.write_text("".join(f"{base64.b64encode(t).decode()} {i}\n" for i, t in enumerate(ranks)))
     encode = byte_bpe.byte_vocabulary(str(path)).encoder()
-    assert encode("xyz").tolist() == [256] and encode("xyzz").tolist() == list(b"xyzz")
+    assert [ids.tolist() for ids in encode(["xyz", "xyzz"])] == [[256], list(b"xyzz")]
     path.write_text(f"{base64.b64encode(b'a').decode()} 0\n")
     with pytest.raises(ValueError):
         byte_bpe.byte_vocabulary(str(path))
 
 
-def test_the_memory_of_pieces_is_bounded(monkeypatch):
+def test_the_memory_of_words_is_bounded(monkeypatch):
     monkeypatch.setattr(pieces, "REMEMBERED", 3)
     encode = pieces.PieceEncoder(lambda new: [[len(piece)] for piece in new])
-    for text in ("one three seventeen", "a bb ccc dddd", "x" * 100, ""):
-        assert encode(text).tolist() == [len(piece) for piece in encode.pattern.findall(text)]
-        assert len(encode.known) <= 3 + 4 and "x" * 100 not in encode.known
+    for text in ("one three's seventeen", "a bb  ccc dddd", "x" * 100, "it " + "y" * 100, "", " a\nb c", "a \n b "):
+        assert encode([text, "x y"])[0].tolist() == [len(piece) for piece in encode.pattern.findall(text)]
+        assert len(encode.words) <= 3 + 4 and not any(len(word) > 64 for word in encode.words)
 
 
 def plain_groups(a, b):
@@ -75,10 +76,13 @@ def test_alignment_of_random_ends():
             a, b = ([e for e in range(1, n) if rng.random() < keep] + [n] for _ in range(2))
             found = token_alignment.align(a, b)
             groups, links = plain_groups(list(enumerate(a)), list(enumerate(b)))
-            spread = [([i], [j]) for i, i_to, j, j_to, single in found.spans if single for i, j in zip(range(i, i_to), range(j, j_to))]
-            spread += [(list(range(i, i_to)), list(range(j, j_to))) for i, i_to, j, j_to, single in found.spans if not single]
-            assert sorted(spread) == groups and found.n_groups == len(groups)
-            assert list(zip(found.a_links, found.b_links)) == links
+            spread = []
+            for i, i_to, j, j_to in found:
+                single = a[i:i_to] == b[j:j_to]
+                spread += ([([i], [j]) for i, j in zip(range(i, i_to), range(j, j_to))] if single
+                           else [(list(range(i, i_to)), list(range(j, j_to)))])
+            assert spread == groups
+            assert list(zip(*(x.tolist() for x in token_alignment.links(np.array(a), np.array(b))))) == links
 
 
 @pytest.mark.parametrize("broadcast", [0, 10 ** 6])
@@ -88,10 +92,10 @@ def test_alignment_report(spark, folder, tmp_path, monkeypatch, broadcast):
     monkeypatch.setattr(token_alignment, "MAX_BROADCAST_PAIRS", broadcast)
     texts = odd_texts()[:-1] + HARD
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
-    a = tokenizers.Tokenizer.from_file(os.path.join(folder, token_alignment.FIRST))
+    a = tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     a.encode_special_tokens = True
     b = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, token_alignment.SECOND))
-    alphabet, plain, shared = token_alignment.byte_alphabet(), {}, Counter()
+    tokens, plain, shared = byte_bpe.byte_vocabulary(os.path.join(folder, token_alignment.FIRST)).tokens, {}, Counter()
 
     def with_ends(ids, token_bytes):
         out, end = [], 0
@@ -101,7 +105,7 @@ def test_alignment_report(spark, folder, tmp_path, monkeypatch, broadcast):
         return out
 
     def a_bytes(i):
-        return bytes(alphabet[c] for c in a.id_to_token(i))
+        return tokens[i]
 
     def b_bytes(i):
         piece = b.id_to_piece(i)
