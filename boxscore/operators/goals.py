@@ -151,19 +151,6 @@ def build_goals(legacy: DataFrame, sheet: DataFrame, loaded_at,
                                                since=eras.last_unit_year + 1)))
 
 
-def translate_labels(df: DataFrame, column: str, mapping: DataFrame,
-                     source: str = "source", target: str = "target") -> DataFrame:
-    """Replace mapped labels from a mapping table, keeping unmapped ones.
-
-    The join is null-safe, so a NULL label can itself be mapped.
-    """
-    m = mapping.select(F.col(source).alias("_src"), F.col(target).alias("_dst"),
-                       F.lit(True).alias("_hit"))
-    out = df.join(m, F.col(column).eqNullSafe(F.col("_src")), "left")
-    return out.withColumn(column, F.when(F.col("_hit"), F.col("_dst"))
-                          .otherwise(F.col(column))).drop("_src", "_dst", "_hit")
-
-
 # -- goal lookups ----------------------------------------------------------
 
 

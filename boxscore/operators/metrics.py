@@ -1,5 +1,5 @@
 """Aggregations and report shaping: top-box sums, scores, survey counts,
-fiscal-month crosstabs, total-member copies, ordinal numbering and sorts.
+fiscal-month crosstabs, ordinal numbering and sorts.
 
 Every aggregation runs as a partial (map-side) and a final aggregate, so a
 hot department or month is combined before the shuffle.  Exact distinct
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxscore.functions.scoring import (
@@ -106,27 +106,6 @@ def pivot_fiscal_months(df: DataFrame, key: str, months: Iterable[int] = (1, 2,
     return df.groupBy(key).agg(*aggs)
 
 
-def add_total_member(df: DataFrame, column: str, label: str, total_goal: Column | None = None,
-                     marker: str = "survey_id") -> DataFrame:
-    """Append a copy of each row relabelled ``label`` in ``column``.
-
-    Placeholders (``marker`` NULL) keep a NULL label and no goal.  The
-    copy carries ``total_goal`` in ``goal`` when given.  One pass: each input row is
-    exploded into itself and its copy, so the input is read once.
-    """
-    copy_label = F.when(F.col(marker).isNull(), F.lit(None).cast("string")).otherwise(F.lit(label))
-    copy_goal = F.when(F.col(marker).isNotNull(),
-                       total_goal if total_goal is not None else F.col("goal"))
-    rows = F.array(
-        F.struct(F.col(column).alias("_c"), F.col("goal").alias("_g")),
-        F.struct(copy_label.alias("_c"), copy_goal.cast("decimal(4,3)").alias("_g")),
-    )
-    others = [c for c in df.columns if c not in (column, "goal")]
-    return (df.select(*others, F.inline(rows))
-              .withColumnRenamed("_c", column).withColumnRenamed("_g", "goal")
-              .select(*df.columns))
-
-
 def number_distinct_values(df: DataFrame, column: str, name: str = "position") -> DataFrame:
     """Number the sorted distinct non-NULL values of ``column`` from 1.
 

@@ -245,14 +245,25 @@ def build_feed(spark: SparkSession, tables: SurveyTables, scored: DataFrame, goa
 
 def _feed(spark: SparkSession, root: str, as_of: date, level: str, goals: DataFrame | None = None,
           line_column: str = "goal_service_line") -> DataFrame:
-    t = tables_of(spark, root)
+    return feed_of(tables_of(spark, root), as_of, level, goals, line_column)
+
+
+def feed_of(t: SurveyTables, as_of: date, level: str = "unit", goals: DataFrame | None = None,
+            line_column: str = "goal_service_line", all_responses: DataFrame | None = None) -> DataFrame:
+    """A feed over the answers in ``t``.
+
+    If those are only some surveys, ``all_responses`` are the answers that
+    decide which days need a placeholder.
+    """
+    spark = t.spark
     if goals is not None:
         t = t.with_goals(goals)
     start, end = trailing_window(to_date(as_of))
     instrument = INPATIENT if level == "unit" else INPATIENT_SERVICE_LINE
     g = goals if goals is not None else goals_of(t)
     # The days with answers come from a narrow scan, so the scored answers are computed once.
-    in_window = answers_of(t).filter(F.col("received_date").between(F.lit(start), F.lit(end)))
+    responses = t if all_responses is None else t.with_responses(all_responses)
+    in_window = answers_of(responses).filter(F.col("received_date").between(F.lit(start), F.lit(end)))
     days = in_window.join(question_domains(t, instrument).select("question_key"), "question_key",
                           "left_semi")
     return build_feed(spark, t, build_scored(t, instrument, as_of, start, end), g, start, end,

@@ -232,10 +232,10 @@ SELECT rows.fiscal_year, rows.unit, rows.department_id, names.department_name,
 FROM rows LEFT JOIN names ON names.department_id = rows.department_id
 WHERE rows.goal IS NOT NULL"""
 
-GOAL_LEVEL_STACK_SQL = f"""WITH {_resolution_ctes('BETWEEN 2018 AND 2020')},
+GOAL_LEVEL_STACK_SQL = f"""WITH {_resolution_ctes('>= 2018')},
 res AS ({UNIT_RESOLUTION_ROWS}),
 ov AS (SELECT DISTINCT fiscal_year AS y, lower(rtrim(domain)) AS dk, goal FROM goals
-       WHERE fiscal_year BETWEEN 2018 AND 2020
+       WHERE fiscal_year >= 2018
          AND lower(rtrim(service_line)) = 'all service lines' AND {IS_LINE}),
 stack AS (
   SELECT CASE WHEN goal_level = 'unit' THEN 'unit' ELSE 'unit fallback' END AS level,

@@ -227,7 +227,9 @@ SELECT survey_id, question_key, CAST(count(*) AS BIGINT) AS n_rows,
        CAST(count(DISTINCT value) + max(CASE WHEN value IS NULL THEN 1 ELSE 0 END) AS BIGINT)
          AS n_values,
        min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
-FROM ia GROUP BY survey_id, question_key HAVING count(*) > 1"""
+FROM (SELECT survey_id, question_key, value, loaded_at FROM ia
+      UNION ALL SELECT survey_id, question_key, value, loaded_at FROM responses WHERE question_key = 96)
+GROUP BY survey_id, question_key HAVING count(*) > 1"""
 
 SURVEY_COUNT_RECONCILIATION_SQL = f"""WITH {INSTRUMENT_CTE},
 {SURVEY_UNITS_CTE},

@@ -103,8 +103,15 @@ def late_answer_audit(spark: SparkSession, root: str, lag_days_limit: int = 30)
 
 
 def duplicate_answer_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Survey-question pairs delivered more than once, with their distinct values."""
-    a = answers_of(tables_of(spark, root))
+    """Survey-question pairs delivered more than once, with their distinct values.
+
+    Besides the instrument's answers these are all unit answers, whatever
+    their service code, as survey units come from any of them.
+    """
+    rows = tables_of(spark, root).responses
+    of_instrument = F.col("question_key").isin(list(INPATIENT.questions)) & label_eq(
+        "service_code", INPATIENT.service_code)
+    a = rows.filter((F.col("question_key") == UNIT_QUESTION) | of_instrument)
     g = a.groupBy("survey_id", "question_key").agg(
         F.count(F.lit(1)).alias("n_rows"),
         (F.count_distinct("value") + F.max(F.col("value").isNull().cast("long"))).alias("n_values"),

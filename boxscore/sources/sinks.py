@@ -128,7 +128,8 @@ def has_goals(spark: SparkSession, folder: str) -> bool:
 def replace_goal_table(goals: DataFrame, folder: str) -> DataFrame:
     """Make ``goals`` the whole goals table (a new version, partitioned by fiscal year)."""
     path = write_partitioned(goals, folder)
-    return goals.sparkSession.read.schema(SCHEMAS["goals"]).parquet(path)
+    # The partition column comes last in what Spark reads.
+    return goals.sparkSession.read.schema(SCHEMAS["goals"]).parquet(path).select(*SCHEMAS["goals"].names)
 
 
 def replace_goal_years(goals_of_years: DataFrame, folder: str, years: Iterable[int]) -> DataFrame:

@@ -121,11 +121,6 @@ def check_every_file(df: DataFrame, schema: T.StructType, name: str = "table") -
     return df
 
 
-def inline_lookup(spark: SparkSession, rows, schema: T.StructType) -> DataFrame:
-    """Make literal rows a typed, joinable (and broadcast) table."""
-    return F.broadcast(spark.createDataFrame(list(rows), schema))
-
-
 def filesystem(spark: SparkSession, path: str):
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
@@ -177,6 +172,13 @@ class SurveyTables:
         other._cache, other._counts = self._cache, self._counts
         return other
 
+    def with_responses(self, responses: DataFrame) -> "SurveyTables":
+        """The same tables with other answers, such as those of some deliveries only."""
+        other = SurveyTables(self.spark, self.root, self._goals, self.broadcast_row_limit)
+        other._cache = {**self._cache, "responses": responses}
+        other._counts = {name: n for name, n in self._counts.items() if name != "responses"}
+        return other
+
     def row_count(self, name: str) -> int:
         if name == "goals" and self._goals is not None:
             return self._goals.count()

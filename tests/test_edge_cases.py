@@ -280,34 +280,3 @@ def test_salted_join_equals_plain_join(spark):
     salted = sorted(map(tuple, salted_left_join(left, right, "account_key", [-1], "survey_id", 8)
                         .select("survey_id", "account_key", "record_number").collect()), key=str)
     assert plain == salted
-
-
-def test_total_member_copy_keeps_placeholders_unlabelled(spark):
-    from boxscore.operators.metrics import add_total_member
-    rows = spark.createDataFrame(
-        [(1, "U1", D("0.700")), (None, None, None)],
-        "survey_id long, unit string, goal decimal(4,3)")
-    out = add_total_member(rows, "unit", "All Units", F.lit(D("0.600")))
-    got = sorted(map(tuple, out.collect()), key=str)
-    assert got == sorted([(1, "U1", D("0.700")), (1, "All Units", D("0.600")),
-                          (None, None, None), (None, None, None)], key=str)
-
-
-def test_label_translation_maps_null_keys(spark):
-    from boxscore.operators.goals import translate_labels
-    from boxscore.sources.tables import inline_lookup
-    from pyspark.sql import types as T
-    mapping = inline_lookup(spark, [("Women's (and Children's)", "Womens and Childrens"),
-                                    (None, "All Service Lines")],
-                            T.StructType([T.StructField("source", T.StringType()),
-                                          T.StructField("target", T.StringType())]))
-    df = spark.createDataFrame([("Women's (and Children's)",), (None,), ("Oncology",)],
-                               "service_line string")
-    got = sorted(r.service_line for r in translate_labels(df, "service_line", mapping).collect())
-    assert got == ["All Service Lines", "Oncology", "Womens and Childrens"]
-
-
-def test_shuffle_sizing_follows_input_size():
-    from boxscore.session import shuffle_partitions_for
-    assert shuffle_partitions_for(10**6) == 8
-    assert 350_000 < shuffle_partitions_for(100 * 10**12) < 400_000

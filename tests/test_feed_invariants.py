@@ -16,7 +16,9 @@ WINDOW = trailing_window(AS_OF)
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def unit_feed_rows(request, spark, data_dir):
     root = f"{data_dir}/{request.param}"
-    return root, feeds.unit_feed(spark, root).cache()
+    feed = feeds.unit_feed(spark, root).cache()
+    yield root, feed
+    feed.unpersist()  # later plans would include it
 
 
 def test_feed_has_35_columns_and_every_window_day(spark, unit_feed_rows):
