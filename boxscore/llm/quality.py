@@ -46,66 +46,52 @@ def line_fails(line: Column) -> Column:
                & (F.size(words_of(line)) <= NOTICE_WORDS * F.regexp_count(line, F.lit(notice)))))
 
 
-def _window_keys(words: Column, n: Column, bits: Column) -> Column:
-    """Sorted longs, one per 3-word window: the window's hash above its position."""
-    keys = F.transform(F.sequence(F.lit(0), n - 3), lambda i: F.call_function(
-        "shiftleft", F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)), bits)
-        .bitwiseOR(i.cast("long")))
-    return F.when(n >= 3, F.sort_array(keys)).otherwise(F.array().cast("array<bigint>"))
+def _windows(words: Column, n: Column) -> Column:
+    """The hash and the position of every 3-word window, sorted."""
+    windows = F.transform(F.sequence(F.lit(0), n - 3), lambda i: F.struct(
+        F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)).alias("hash"), i.alias("at")))
+    return F.when(n >= 3, F.sort_array(windows)).otherwise(F.array().cast("array<struct<hash:bigint,at:int>>"))
 
 
-def _repeated_starts(keys: Column, bits: Column) -> Column:
+def _repeated_starts(windows: Column) -> Column:
     """Sorted start positions of the windows whose hash occurs more than once."""
-    def window(key: Column) -> Column:
-        return F.call_function("shiftright", key, bits)
-    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
-    repeated = F.filter(keys, lambda k, i: (
-        F.coalesce(window(k) == window(F.get(keys, i - 1)), F.lit(False))
-        | F.coalesce(window(k) == window(F.get(keys, i + 1)), F.lit(False))))
-    return F.sort_array(F.transform(repeated, lambda k: k.bitwiseAND(mask)))
+    repeated = F.filter(windows, lambda w, i: F.coalesce(
+        (w["hash"] == F.get(windows, i - 1)["hash"]), F.lit(False)) | F.coalesce(
+        (w["hash"] == F.get(windows, i + 1)["hash"]), F.lit(False)))
+    return F.sort_array(F.transform(repeated, lambda w: w["at"]))
 
 
 def _covered(starts: Column) -> Column:
     """Words inside the 3-word windows that begin at ``starts``."""
     last = F.size(starts) - 1
     widths = F.transform(starts, lambda s, i: F.when(
-        i == last, F.lit(3).cast("long")).otherwise(F.least(F.lit(3), F.get(starts, i + 1) - s)))
+        i == last, F.lit(3)).otherwise(F.least(F.lit(3), F.get(starts, i + 1) - s)))
     return F.aggregate(widths, F.lit(0).cast("long"), lambda total, width: total + width)
 
 
-def clean_lines(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with the text's measures, its cleaned text and the verdict.
-
-    Adds n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
-    base_failed, clean_text, lost_share and kept; input columns of these
-    names are replaced.  A null text counts as empty: it has no words, so
-    it fails the base rules, and its clean_text is empty.  Every row is
-    returned, repeated rows included.
-    """
-    out = (docs.withColumn("_text", F.coalesce(F.col(text), F.lit("")))
-           .withColumn("_words", words_of(F.col("_text")))
-           .withColumn("_lines", F.split("_text", "\n"))
-           .withColumn("n_words", F.size("_words").cast("long"))
-           # As many low bits as the position of a window needs.
-           .withColumn("_bits", F.length(F.bin("n_words")))
-           .withColumn("_keys", _window_keys(F.col("_words"), F.size("_words"), F.col("_bits")))
-           .withColumn("_starts", _repeated_starts(F.col("_keys"), F.col("_bits")))
-           .withColumn("_full_lines", F.filter(
-               "_lines", lambda line: line.rlike(r"[^\x20\x09-\x0D]")))
+def _measured(docs: DataFrame, text: str) -> DataFrame:
+    """``input``, a struct of the row's own columns, and MEASURES."""
+    # Own columns are packed, so that none of them can clash with those computed here.
+    out = (docs.select(F.struct("*").alias("input"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+           .withColumn("words", words_of(F.col("text")))
+           .withColumn("lines", F.split("text", "\n"))
+           .withColumn("n_words", F.size("words").cast("long"))
+           .withColumn("windows", _windows(F.col("words"), F.size("words")))
+           .withColumn("starts", _repeated_starts(F.col("windows")))
+           .withColumn("full_lines", F.filter("lines", lambda line: line.rlike(r"[^\x20\x09-\x0D]")))
            .withColumn("clean_text", F.array_join(
-               F.filter("_lines", lambda line: ~line_fails(line)), "\n")))
-    length = F.length("_text")
+               F.filter("lines", lambda line: ~line_fails(line)), "\n")))
+    length = F.length("text")
     measures = {
-        "word_chars": F.length(F.array_join("_words", "")).cast("long"),
-        "n_symbols": F.regexp_count("_text", F.lit(SYMBOLS)).cast("long"),
-        "n_dup_lines": (F.size("_full_lines") - F.size(F.array_distinct("_full_lines"))).cast("long"),
-        "n_repeat_words": _covered(F.col("_starts")),
+        "word_chars": F.length(F.array_join("words", "")).cast("long"),
+        "n_symbols": F.regexp_count("text", F.lit(SYMBOLS)).cast("long"),
+        "n_dup_lines": (F.size("full_lines") - F.size(F.array_distinct("full_lines"))).cast("long"),
+        "n_repeat_words": _covered(F.col("starts")),
         "lost_share": F.when(length == 0, 0.0).otherwise(1 - F.length("clean_text") / length),
     }
     # A generator keeps Spark from moving a later filter on a measure below the steps above,
     # where it would compute them again for each word.
-    kept = [c for c in docs.columns if c.lower() not in MEASURES]
-    out = out.select(*kept, "n_words", "clean_text", F.inline(F.array(F.struct(*[
+    out = out.select("input", "n_words", "clean_text", F.inline(F.array(F.struct(*[
         value.alias(name) for name, value in measures.items()]))))
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words")))
@@ -113,6 +99,19 @@ def clean_lines(docs: DataFrame, text: str = "text") -> DataFrame:
             .withColumn("kept", ~F.col("base_failed") & (F.col("lost_share") <= MAX_LOST)))
 
 
+def clean_lines(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` with the text's measures, its cleaned text and the verdict.
+
+    Adds n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
+    base_failed, clean_text, lost_share and kept; input columns of these
+    names are replaced, all others kept.  A null text counts as empty: it
+    has no words, so it fails the base rules, and its clean_text is empty.
+    Every row is returned, repeated rows included.
+    """
+    return _measured(docs, text).select(
+        *[F.col("input")[c].alias(c) for c in docs.columns if c.lower() not in MEASURES], *MEASURES)
+
+
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Measures and verdict of every document."""
     return clean_lines(read_table(spark, root, "documents")).select(
@@ -122,9 +121,7 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that pass, with failing lines removed from their text."""
-    columns = docs.columns
-    measured = clean_lines(docs.select("*", F.struct("*").alias("_row"))).filter("kept")
-    return measured.select(*[
+    return _measured(docs, "text").filter("kept").select(*[
         F.col("clean_text").alias(c) if c == "text"
         else F.length("clean_text").cast(docs.schema[c].dataType).alias(c) if c == "n_chars"
-        else F.col("_row")[c].alias(c) for c in columns])
+        else F.col("input")[c].alias(c) for c in docs.columns])

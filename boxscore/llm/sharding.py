@@ -108,12 +108,13 @@ def shard(docs: DataFrame, shards: int = SHARDS, text: str = "text",
     def offset_of(parts: pd.Series) -> pd.Series:
         return pd.Series(offsets[parts])
 
-    order = Window.partitionBy("_part").orderBy("_key", doc_id)
-    return (docs.withColumn("_key", key).withColumn("_part", part_of("_key"))
-            .withColumn("_row", F.row_number().over(order) - 1)
-            .withColumn("shard", F.floor(F.col("_part") / split).cast("int"))
-            .withColumn("slot", offset_of("_part") + F.col("_row"))
-            .drop("_key", "_part", "_row"))
+    # Own columns are packed, so that none of them can clash with those computed here.
+    order = Window.partitionBy("part").orderBy("key", F.col("input")[doc_id])
+    return (docs.select(F.struct("*").alias("input"), key.alias("key")).withColumn("part", part_of("key"))
+            .withColumn("row", F.row_number().over(order) - 1)
+            .select(*[F.col("input")[c].alias(c) for c in docs.columns if c.lower() not in ("shard", "slot")],
+                    F.floor(F.col("part") / split).cast("int").alias("shard"),
+                    (offset_of("part") + F.col("row")).alias("slot")))
 
 
 def shard_report(spark: SparkSession, root: str) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -57,6 +58,23 @@ def test_quality_measures(spark, data_dir):
         assert not (r.base_failed and r.kept)
 
 
+def test_a_very_long_text_has_no_repeated_windows_by_chance(spark):
+    """Three million different words."""
+    docs = spark.range(1).select(F.col("id").alias("doc_id"), F.array_join(
+        F.transform(F.sequence(F.lit(1), F.lit(3_000_000)), lambda i: i.cast("string")), " ").alias("text"))
+    row, = quality.clean_lines(docs).select("n_words", "n_repeat_words").collect()
+    assert tuple(row) == (3_000_000, 0)
+
+
+@pytest.mark.parametrize("names", [("_text", "_row", "input", "words"), ("_key", "_part", "part", "prediction")])
+def test_columns_of_any_name_are_kept(spark, names):
+    docs = documents(spark).withColumns({name: F.lit(f"own {name}") for name in names})
+    good = spark.createDataFrame([(5, 1, 0), (13, 0, 0), (14, 0, 0), (16, 1, 0)], "doc_id long, quality int, toxic int")
+    for out in (quality.clean_lines(docs), quality.keep_good(docs), sharding.shard(docs), mixing.mix(docs, good)):
+        rows = out.select(*names).distinct().collect()
+        assert [tuple(r) for r in rows] == [tuple(f"own {name}" for name in names)]
+
+
 def test_quality_removes_lines_and_keeps_columns(spark):
     good = "\n".join(sentence(random.Random(i), 12) for i in range(20))
     docs = documents(spark, [good + "\nAll rights reserved.", "Home | News | Shop | About\n" * 40, good])
@@ -252,6 +270,38 @@ def test_each_domain_meets_its_own_target(spark, low, share):
     assert abs(poor / (clean + poor) / share - 1) < 0.03 and abs(clean / 900 - 1) < 0.03
 
 
+def test_rates_equal_a_direct_solution(spark):
+    """While no rate is 0, the rates are the nearest to 1 that meet the targets."""
+    rng = random.Random(6)
+    rows = [(rng.randrange(50, 500), [1 - p, p, 0.0]) for p in (rng.choice([0.0, 0.3, 0.5, 1.0]) for _ in range(80))]
+    docs = spark.createDataFrame(rows, "n_tokens long, domains array<double>").withColumn("doc_id", F.monotonically_increasing_id())
+    weights = {"clean": 0.6, "low_quality": 0.4, "toxic": 0.0}
+    found = [r.rate for r in docs.withColumn("rate", mixing.solve_rates(docs, weights)).orderBy("doc_id").collect()]
+    n, p = np.array([r[0] for r in rows]), np.array([r[1][:2] for r in rows])
+    used = n @ p
+    target = np.array([used[0], used[0] * 0.4 / 0.6])
+    expected = 1 - p @ np.linalg.solve((p * n[:, None]).T @ p, used - target)
+    assert min(expected) > 0 and found == pytest.approx(expected.tolist(), abs=0.05)
+
+
+def test_good_documents_stay_in_the_mix(spark, data_dir):
+    root = f"{data_dir}/sf0.1"
+    labels, docs = common.read_table(spark, root, "labels"), common.read_table(spark, root, "documents")
+    rated = mixing.mixing_rates(docs, labels.filter("doc_id % 2 = 0")).select("doc_id", "rate")
+    kinds = rated.join(labels.filter("doc_id % 2 = 1"), "doc_id").groupBy(
+        mixing.domain_of(F.col("quality"), F.col("toxic")).alias("domain")).agg(
+        F.avg((F.col("rate") < 0.1).cast("int")).alias("out"), F.count("*").alias("n"))
+    out = {int(r.domain): r.out for r in kinds.collect() if r.domain is not None}
+    assert out[0] < 0.05 and out[2] > 0.85, out
+
+
+def test_mixing_without_labels_or_documents(spark):
+    docs, labels = documents(spark), spark.createDataFrame([(5, 1, 0)], "doc_id long, quality int, toxic int")
+    for some in (labels, labels.limit(0)):
+        assert mixing.mix(docs, some).count() == docs.count()
+    assert mixing.mix(docs.limit(0), labels).count() == 0
+
+
 def test_drawn_documents_follow_their_rates(spark, monkeypatch):
     docs = spark.range(20_000).withColumnRenamed("id", "doc_id")
     for rate in (0.05, 0.93, 1.0, 2.04):
