@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from boxscore.llm.common import read_table, saved, small_batches, word_blocks
 
 VOCABULARY = 2048      # the words counted as frequent, and one place for all others
-RARE = 1 << 62         # codes from here on are hashes of rare words
+RARE = 1 << 47         # codes from here on are hashes of rare words, of 47 bits
 FIRST, END, NEXT = -1, -2, -10  # beside a rare word: no word before it, none after it, a frequent word after it
 PART_ENTRIES = 1 << 20  # entries of rare words handled together
 BLOCK = 1 << 20        # words of a text counted at a time
@@ -144,7 +144,7 @@ def word_codes(text: str | None, vocabulary: dict[bytes, int]) -> Iterator[tuple
             rare = np.flatnonzero(codes == 0)
             if len(rare):
                 hashed = pd.util.hash_array(np.array([words[i] for i in rare], dtype=object), categorize=False)
-                codes[rare] = (hashed >> np.uint64(2)).astype(np.int64) | RARE
+                codes[rare] = (hashed >> np.uint64(17)).astype(np.int64) | RARE
             yield codes, np.concatenate(([last], codes[:-1]))
             last = codes[-1]
 
@@ -202,6 +202,15 @@ def rare_part(words: np.ndarray, beside: np.ndarray, is_target: np.ndarray, mode
     return out
 
 
+def in_planes(numbers: np.ndarray) -> bytes:
+    """64-bit numbers, all their lowest bytes first, so that bytes that are mostly alike compress well."""
+    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def from_planes(raw: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+
+
 def rare_scores(marked: DataFrame, models: Frequent) -> DataFrame:
     """``row`` and ``rare``, the part of the loss difference that rare words add; ``marked`` has row, text, is_target."""
     shared = marked.sparkSession.sparkContext.broadcast(models)
@@ -214,7 +223,7 @@ def rare_scores(marked: DataFrame, models: Frequent) -> DataFrame:
             order = np.argsort(part, kind="stable")
             cuts = np.flatnonzero(np.diff(part[order])) + 1
             columns = [np.split(x[order], cuts) for x in (words, beside, rows)]
-            return pd.DataFrame([(int(w[0] % parts), w.tobytes(), b.tobytes(), r.tobytes())
+            return pd.DataFrame([(int(w[0] % parts), in_planes(w), in_planes(b), in_planes(r))
                                  for w, b, r in zip(*columns) if len(w)], columns=["part", "words", "beside", "rows"])
 
         found, n = [], 0
@@ -230,19 +239,19 @@ def rare_scores(marked: DataFrame, models: Frequent) -> DataFrame:
             yield packed(found)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        packs: dict[int, list] = {}
-        for batch in batches:
-            for part, *columns in batch.itertuples(index=False):
-                packs.setdefault(part, []).append(columns)
-        while packs:
-            words, beside, rows = (np.frombuffer(b"".join(x), np.int64) for x in zip(*packs.popitem()[1]))
+        """All packs of a task belong to one part."""
+        packs = [[from_planes(column) for column in columns] for batch in batches
+                 for columns in batch[["words", "beside", "rows"]].itertuples(index=False)]
+        if packs:
+            words, beside, rows = map(np.concatenate, zip(*packs))
+            packs.clear()
             row, place = np.unique(rows >> 1, return_inverse=True)
             yield pd.DataFrame({"row": row, "rare": np.bincount(
                 place, rare_part(words, beside, rows & 1, shared.value))})
 
     return (marked.select("row", "text", "is_target")
             .mapInPandas(deal, "part int, words binary, beside binary, rows binary")
-            .repartition(parts, "part").mapInPandas(score, "row long, rare double")
+            .repartitionById(parts, F.col("part")).mapInPandas(score, "row long, rare double")
             .groupBy("row").agg(F.sum("rare").alias("rare")))
 
 
@@ -251,16 +260,18 @@ def domain_scores(docs: DataFrame, target: DataFrame, size: int = VOCABULARY) ->
 
     Every row and every word is counted and scored.  A null or empty text
     has no words and a null score.  An id repeated in ``target`` counts
-    once.  ``size`` changes how the work is divided, not the scores.
+    once.  Input columns named n_words or loss_difference are replaced.  ``size`` changes how the work is divided, not the scores.
     """
     vocabulary = shared_vocabulary(docs, size)
     ids = saved(target.select("doc_id").filter("doc_id is not null").distinct()
                 .withColumn("_is_target", F.lit(True)), "target-ids")
     # Written once, so that each row keeps its number.  A hash join doesn't sort the texts.
-    marked = saved(docs.join(ids.hint("shuffle_hash"), "doc_id", "left").select(
-        *[docs[c] for c in docs.columns], F.coalesce("_is_target", F.lit(False)).alias("_is_target"),
-        F.monotonically_increasing_id().alias("_row")), "marked")
-    texts = marked.select(F.col("_row").alias("row"), "text", F.col("_is_target").alias("is_target"))
+    # Own columns are packed, so that none of them can clash with those computed here.
+    rows = docs.select(F.struct("*").alias("input"), "doc_id")
+    marked = saved(rows.join(ids.hint("shuffle_hash"), "doc_id", "left").select(
+        "input", F.coalesce("_is_target", F.lit(False)).alias("is_target"),
+        F.monotonically_increasing_id().alias("row")), "marked")
+    texts = marked.select("row", F.col("input.text").alias("text"), "is_target")
     counted = with_word_ids(texts, vocabulary, "is_target")
     models = frequent_words(count_bigrams(counted, size), vocabulary, size)
     shared = docs.sparkSession.sparkContext.broadcast(models)
@@ -269,15 +280,17 @@ def domain_scores(docs: DataFrame, target: DataFrame, size: int = VOCABULARY) ->
     def totals(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([frequent_part(text, shared.value) for text in texts], columns=["n_words", "total"])
 
-    rare = rare_scores(texts, models).toDF("_row", "_rare")
-    scored = marked.withColumn("_score", totals("text")).join(rare, "_row", "left")
-    return scored.select(*docs.columns, F.col("_score.n_words").alias("n_words"), F.when(
-        F.col("_score.n_words") > 0, (F.col("_score.total") + F.coalesce("_rare", F.lit(0.0)))
-        / F.col("_score.n_words")).alias("loss_difference"))
+    scored = marked.withColumn("score", totals("input.text")).join(rare_scores(texts, models), "row", "left")
+    added = ("n_words", "loss_difference")
+    return scored.select(
+        *[F.col("input")[c].alias(c) for c in docs.columns if c.lower() not in added],
+        F.col("score.n_words").alias("n_words"), F.when(
+            F.col("score.n_words") > 0, (F.col("score.total") + F.coalesce("rare", F.lit(0.0)))
+            / F.col("score.n_words")).alias("loss_difference"))
 
 
 def domain_score_report(spark: SparkSession, root: str) -> DataFrame:
     """Score of every document, with the documents labelled good and not toxic as the target."""
     good = read_table(spark, root, "labels").filter("quality = 1 and coalesce(toxic, 0) = 0")
-    return domain_scores(read_table(spark, root, "documents"), good).select(
+    return domain_scores(read_table(spark, root, "documents").select("doc_id", "text"), good).select(
         "doc_id", "n_words", "loss_difference")
