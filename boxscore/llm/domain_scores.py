@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxscore.llm.common import read_table, saved, small_batches, word_blocks
+from boxscore.sources.tables import broadcast_if_within
 
 VOCABULARY = 2048      # the words counted as frequent, and one place for all others
 RARE = 1 << 47         # codes from here on are hashes of rare words, of 47 bits
@@ -223,7 +224,7 @@ def rare_scores(marked: DataFrame, models: Frequent) -> DataFrame:
             order = np.argsort(part, kind="stable")
             cuts = np.flatnonzero(np.diff(part[order])) + 1
             columns = [np.split(x[order], cuts) for x in (words, beside, rows)]
-            return pd.DataFrame([(int(w[0] % parts), in_planes(w), in_planes(b), in_planes(r))
+            return pd.DataFrame([(int(w[0] % parts), in_planes(w), in_planes(b), r.tobytes())
                                  for w, b, r in zip(*columns) if len(w)], columns=["part", "words", "beside", "rows"])
 
         found, n = [], 0
@@ -240,8 +241,8 @@ def rare_scores(marked: DataFrame, models: Frequent) -> DataFrame:
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """All packs of a task belong to one part."""
-        packs = [[from_planes(column) for column in columns] for batch in batches
-                 for columns in batch[["words", "beside", "rows"]].itertuples(index=False)]
+        packs = [(from_planes(words), from_planes(beside), np.frombuffer(rows, np.int64)) for batch in batches
+                 for _, words, beside, rows in batch.itertuples(index=False)]
         if packs:
             words, beside, rows = map(np.concatenate, zip(*packs))
             packs.clear()
@@ -265,10 +266,12 @@ def domain_scores(docs: DataFrame, target: DataFrame, size: int = VOCABULARY) ->
     vocabulary = shared_vocabulary(docs, size)
     ids = saved(target.select("doc_id").filter("doc_id is not null").distinct()
                 .withColumn("_is_target", F.lit(True)), "target-ids")
-    # Written once, so that each row keeps its number.  A hash join doesn't sort the texts.
+    # Few ids go to every executor, so that the texts stay where they are.
+    ids = broadcast_if_within(ids, ids.count())
+    # Written once, so that each row keeps its number.
     # Own columns are packed, so that none of them can clash with those computed here.
     rows = docs.select(F.struct("*").alias("input"), "doc_id")
-    marked = saved(rows.join(ids.hint("shuffle_hash"), "doc_id", "left").select(
+    marked = saved(rows.join(ids, "doc_id", "left").select(
         "input", F.coalesce("_is_target", F.lit(False)).alias("is_target"),
         F.monotonically_increasing_id().alias("row")), "marked")
     texts = marked.select("row", F.col("input.text").alias("text"), "is_target")

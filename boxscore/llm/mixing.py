@@ -75,7 +75,7 @@ def train_domains(docs: DataFrame, labels: DataFrame) -> PipelineModel | int:
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED))
     # The sample's size is bounded, so the documents need not be shuffled to find it.
     sample = saved(_with_features(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
-                   .filter("size(words) > 0").withColumn("domain", F.col("input.domain")).drop("input"), "labelled-sample")
+                   .withColumn("domain", F.col("input.domain")).drop("input"), "labelled-sample").filter("size(words) > 0")
     found = {int(r.domain): r.n for r in sample.groupBy("domain").agg(F.count("*").alias("n")).collect()}
     if len(found) < 2:
         return min(found, default=0)

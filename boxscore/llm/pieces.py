@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
@@ -38,15 +39,27 @@ class PieceEncoder:
     ``pattern`` divides a text into pieces and ``encode`` gives the ids of
     each of several pieces.  A piece must never go on across a space that a
     word follows.  So the pieces of a word with the space before it are the
-    same everywhere, and a word seen before is looked up as a whole.
+    same everywhere, and a word seen before is looked up as a whole.  With
+    ``undivided`` a word and the space before it are always one piece.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], pattern: str = PIECES) -> None:
-        self.encode, self.pattern = encode, regex.compile(pattern)
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], pattern: str = PIECES,
+                 undivided: bool = False) -> None:
+        self.encode, self.pattern, self.undivided = encode, regex.compile(pattern), undivided
         self.words: dict[str, bytes] = {}  # ids as machine integers, so that joining them is fast
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text.  All new pieces are encoded in one call, as a call costs more than a word."""
+        # Nothing here refers to itself, and looking for such garbage takes a third of the time.
+        collects = gc.isenabled()
+        gc.disable()
+        try:
+            return self._encoded(texts)
+        finally:
+            if collects:
+                gc.enable()
+
+    def _encoded(self, texts: list[str]) -> list[np.ndarray]:
         pieces, new, split = set(), set(), self.pattern.findall
         for part in chain.from_iterable(map(chunks, texts)):
             if OTHER_SPACE.search(part):
@@ -56,7 +69,7 @@ class PieceEncoder:
                 pieces.update(split(first))
                 new.update(words)
         new.difference_update(self.words)
-        spelled = [split(" " + word) for word in new]
+        spelled = [[" " + word] if self.undivided else split(" " + word) for word in new]
         pieces.update(chain.from_iterable(spelled))
         ids = {piece: array("i", found).tobytes() for piece, found in zip(
             pieces, self.encode(list(pieces)))} if pieces else {}

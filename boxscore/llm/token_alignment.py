@@ -34,14 +34,12 @@ ALIGNMENT = ("n_a long, n_b long, n_groups long, n_links long, groups string, pa
              "times array<int>")
 
 
-def align(a: list[int], b: list[int]) -> list[tuple[int, int, int, int]]:
+def align(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
     """Group the tokens that end at offsets ``a`` and ``b``; both end at the same place.
 
-    Returns the tokens of both sides as (a_from, a_to, b_from, b_to).  Equal
-    numbers of tokens are a stretch of one-to-one groups if all their ends
-    agree, and every other entry is one group.
+    Returns the last token of each group on both sides.
     """
-    i, j, n, spans = 0, 0, len(a), []
+    i, j, n, a_last, b_last = 0, 0, len(a), [], []
     while i < n:
         if a[i] == b[j]:
             run, width = 1, 1
@@ -52,10 +50,11 @@ def align(a: list[int], b: list[int]) -> list[tuple[int, int, int, int]]:
                 if a[i + run:i + run + width] == b[j + run:j + run + width]:
                     run += width
             run = min(run, n - i)
-            spans.append((i, i + run, j, j + run))
+            a_last += range(i, i + run)
+            b_last += range(j, j + run)
             i, j = i + run, j + run
             continue
-        a_from, b_from, x, y = i, j, a[i], b[j]
+        x, y = a[i], b[j]
         while x != y:
             if x < y:
                 i += 1
@@ -63,9 +62,17 @@ def align(a: list[int], b: list[int]) -> list[tuple[int, int, int, int]]:
             else:
                 j += 1
                 y = b[j]
+        a_last.append(i)
+        b_last.append(j)
         i, j = i + 1, j + 1
-        spans.append((a_from, i, b_from, j))
-    return spans
+    return a_last, b_last
+
+
+def group_numbers(last: list[int], n: int) -> np.ndarray:
+    """The group of each of ``n`` tokens, given the last one of every group."""
+    ends = np.zeros(n, np.int64)
+    ends[last] = 1
+    return np.cumsum(ends) - ends
 
 
 def links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -84,11 +91,11 @@ class Aligner:
         space = [b.piece_to_id(SPACE)]
         self.a = first.encoder()
         self.b = PieceEncoder(lambda words: [ids or space for ids in b.encode(
-            [word[1:] for word in words], num_threads=1)], WORDS)
+            [word[1:] for word in words], num_threads=1)], WORDS, undivided=True)
         self.b_bytes = [bytes([int(b.id_to_piece(i)[3:5], 16)]) if b.is_byte(i)
                         else b.id_to_piece(i).replace(SPACE, " ").encode() for i in range(b.get_piece_size())]
         self.a_lengths, self.b_lengths = (np.array(list(map(len, t))) for t in (first.tokens, self.b_bytes))
-        self.names = [str(i) for i in range(max(len(first.tokens), len(self.b_bytes)))]
+        self.names = [f"{i}{after}" for i in range(max(len(first.tokens), len(self.b_bytes))) for after in ",|;"]
 
     def __call__(self, texts: list[str]) -> Iterator[tuple]:
         """The columns of ALIGNMENT for each text; nothing but zeros if its tokens change its bytes."""
@@ -102,17 +109,17 @@ class Aligner:
 
     def _aligned(self, a_ids: np.ndarray, b_ids: np.ndarray) -> tuple:
         a_ends, b_ends = np.cumsum(self.a_lengths[a_ids]), np.cumsum(self.b_lengths[b_ids])
-        a_ends_list, b_ends_list = a_ends.tolist(), b_ends.tolist()
-        a, b = (list(map(self.names.__getitem__, ids.tolist())) for ids in (a_ids, b_ids))
-        groups: list[str] = []
-        for i, i_to, j, j_to in align(a_ends_list, b_ends_list):
-            if i_to - i == j_to - j and a_ends_list[i] == b_ends_list[j]:
-                groups += map("|".join, zip(a[i:i_to], b[j:j_to]))
-            else:
-                groups.append(f"{','.join(a[i:i_to])}|{','.join(b[j:j_to])}")
+        a_last, b_last = align(a_ends.tolist(), b_ends.tolist())
+        # Each id is written with what follows it, and a group's first side comes before its second.
+        a_names, b_names = 3 * a_ids, 3 * b_ids
+        a_names[a_last] += 1
+        b_names[b_last] += 2
+        order = np.argsort(np.concatenate((2 * group_numbers(a_last, len(a_ids)),
+                                           2 * group_numbers(b_last, len(b_ids)) + 1)), kind="stable")
+        groups = "".join(map(self.names.__getitem__, np.concatenate((a_names, b_names))[order].tolist()))[:-1]
         at_a, at_b = links(a_ends, b_ends)
         pairs, times = np.unique(a_ids[at_a] * np.int64(len(self.b_bytes)) + b_ids[at_b], return_counts=True)
-        return len(a), len(b), len(groups), len(at_a), ";".join(groups), pairs, times.astype(np.int32)
+        return len(a_ids), len(b_ids), len(a_last), len(at_a), groups, pairs, times.astype(np.int32)
 
 
 def with_alignment(docs: DataFrame, first: str, second: str, text: str = "text") -> DataFrame:

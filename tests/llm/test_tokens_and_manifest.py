@@ -76,12 +76,8 @@ def test_alignment_of_random_ends():
             a, b = ([e for e in range(1, n) if rng.random() < keep] + [n] for _ in range(2))
             found = token_alignment.align(a, b)
             groups, links = plain_groups(list(enumerate(a)), list(enumerate(b)))
-            spread = []
-            for i, i_to, j, j_to in found:
-                single = a[i:i_to] == b[j:j_to]
-                spread += ([([i], [j]) for i, j in zip(range(i, i_to), range(j, j_to))] if single
-                           else [(list(range(i, i_to)), list(range(j, j_to)))])
-            assert spread == groups
+            numbers = [token_alignment.group_numbers(last, len(side)) for last, side in zip(found, (a, b))]
+            assert [tuple([i for i, g in enumerate(side) if g == k] for side in numbers) for k in range(len(found[0]))] == groups
             assert list(zip(*(x.tolist() for x in token_alignment.links(np.array(a), np.array(b))))) == links
 
 
