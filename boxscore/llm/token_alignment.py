@@ -68,7 +68,7 @@ def align(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
     return a_last, b_last
 
 
-def group_numbers(last: list[int], n: int) -> np.ndarray:
+def group_numbers(last: np.ndarray | list[int], n: int) -> np.ndarray:
     """The group of each of ``n`` tokens, given the last one of every group."""
     ends = np.zeros(n, np.int64)
     ends[last] = 1
@@ -109,7 +109,7 @@ class Aligner:
 
     def _aligned(self, a_ids: np.ndarray, b_ids: np.ndarray) -> tuple:
         a_ends, b_ends = np.cumsum(self.a_lengths[a_ids]), np.cumsum(self.b_lengths[b_ids])
-        a_last, b_last = align(a_ends.tolist(), b_ends.tolist())
+        a_last, b_last = map(np.array, align(a_ends.tolist(), b_ends.tolist()))
         # Each id is written with what follows it, and a group's first side comes before its second.
         a_names, b_names = 3 * a_ids, 3 * b_ids
         a_names[a_last] += 1
