@@ -13,12 +13,12 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxscore.llm.common import read_table, small_batches
-from boxscore.llm.pieces import PieceEncoder, batches
+from boxscore.llm.pieces import PieceEncoder, as_lists, batches
 from boxscore.llm.token_lengths import read_ranks
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -86,11 +86,11 @@ def with_token_ids(docs: DataFrame, vocabulary: ByteVocabulary, text: str = "tex
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     small_batches(docs.sparkSession)
 
-    @F.pandas_udf("array<int>")
-    def encoded(series: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")
+    def encoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode = shared.value.encoder()
-        for texts in series:
-            yield pd.Series([ids for some in batches(text or "" for text in texts) for ids in encode(some)], dtype=object)
+        for texts in columns:
+            yield as_lists([ids for some in batches(text or "" for text in texts.to_pylist()) for ids in encode(some)], pa.int32())
 
     return docs.withColumn(ids, encoded(text))
 
@@ -102,11 +102,10 @@ def decoded(spark: SparkSession, vocabulary: ByteVocabulary, ids: Column | str =
     """
     shared = spark.sparkContext.broadcast(vocabulary.tokens)
 
-    @F.pandas_udf("binary")
-    def joined(arrays: pd.Series) -> pd.Series:
+    @F.arrow_udf("binary")
+    def joined(arrays: pa.Array) -> pa.Array:
         token = shared.value.__getitem__
-        return pd.Series([b"" if ids is None else b"".join(map(token, ids.tolist())) for ids in arrays],
-                         dtype=object)
+        return pa.array([b"".join(map(token, ids or ())) for ids in arrays.to_pylist()], pa.binary())
 
     return joined(ids)
 

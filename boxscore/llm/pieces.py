@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 import regex
 
 from boxscore.llm.token_lengths import PIECES, chunks
@@ -33,6 +34,12 @@ def batches(texts: Iterable[str]) -> Iterator[list[str]]:
         yield some
 
 
+def as_lists(arrays: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
+    """An Arrow column of arrays, made without a Python object for each number."""
+    offsets = np.concatenate(([0], np.cumsum([len(a) for a in arrays]))).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(arrays) if arrays else [], kind))
+
+
 class PieceEncoder:
     """Token ids of texts whose pieces are encoded separately.
 

@@ -17,13 +17,13 @@ import os
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boxscore.llm.byte_bpe import ByteVocabulary, byte_vocabulary
 from boxscore.llm.common import read_table, saved, small_batches
-from boxscore.llm.pieces import PieceEncoder, batches
+from boxscore.llm.pieces import PieceEncoder, as_lists, batches
 from boxscore.sources.tables import broadcast_if_within
 
 FIRST, SECOND = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
@@ -136,12 +136,16 @@ def with_alignment(docs: DataFrame, first: str, second: str, text: str = "text")
         files = docs.sparkSession.sparkContext.broadcast((byte_vocabulary(first), model.read()))
     small_batches(docs.sparkSession)
 
-    @F.pandas_udf(ALIGNMENT)
-    def aligned(series: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf(ALIGNMENT)
+    def aligned(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         aligner = Aligner(*files.value)
-        for texts in series:
-            yield pd.DataFrame([row for some in batches(text or "" for text in texts) for row in aligner(some)],
-                               columns=[c.split()[0] for c in ALIGNMENT.split(", ")])
+        for texts in columns:
+            *counts, groups, pairs, times = zip(*[
+                row for some in batches(text or "" for text in texts.to_pylist()) for row in aligner(some)])
+            yield pa.StructArray.from_arrays(
+                [*[pa.array(count, pa.int64()) for count in counts], pa.array(groups, pa.string()),
+                 as_lists(pairs, pa.int64()), as_lists(times, pa.int32())],
+                [c.split()[0] for c in ALIGNMENT.split(", ")])
 
     return docs.withColumn("alignment", aligned(text))
 
