@@ -7,7 +7,9 @@ model: the lower, the more the document resembles the target.
 
 Pairs of two frequent words are looked up in a table that every executor has.
 All other pairs are dealt out by their rare word, so that its counts come
-together in one place, and what they add to a document's loss is summed.
+together in one place, and what they add to a document's loss is summed.  A
+rare word with more entries than one place should hold is counted beforehand;
+its entries are then dealt out by pair, and those of its commonest pairs anywhere.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from itertools import repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,17 +31,21 @@ VOCABULARY = 2048      # the words counted as frequent, and one place for all ot
 RARE = 1 << 47         # codes from here on are hashes of rare words, of 47 bits
 FIRST, END, NEXT = -1, -2, -10  # beside a rare word: no word before it, none after it, a frequent word after it
 PART_ENTRIES = 1 << 20  # entries of rare words handled together
+MOST_SHARED = 1_000_000  # words, and pairs, that may be counted beforehand and shared with every executor
 BLOCK = 1 << 20        # words of a text counted at a time
 PRIOR = 20.0           # weight of a word's own frequency against that after a given word
 GAP = r"[\x20\x09-\x0D]+"
 
 
-def shared_vocabulary(docs: DataFrame, size: int = VOCABULARY) -> dict[bytes, int]:
-    """The ``size - 1`` most frequent words of all documents, numbered from 1."""
+def word_counts(docs: DataFrame) -> DataFrame:
     words = docs.select(F.explode(F.split("text", GAP)).alias("word")).filter("word <> ''")
-    top = (words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(size - 1)
-           .select("word").toPandas()["word"])
-    return {word.encode(): i for i, word in enumerate(top, 1)}
+    return words.groupBy("word").count()
+
+
+def shared_vocabulary(docs: DataFrame, size: int = VOCABULARY) -> tuple[dict[bytes, int], int]:
+    """The ``size - 1`` most frequent words of all documents, numbered from 1, and the count of the last."""
+    top = word_counts(docs).orderBy(F.desc("count"), "word").limit(size - 1).toPandas()
+    return {word.encode(): i for i, word in enumerate(top["word"], 1)}, int(top["count"].min()) if len(top) else 0
 
 
 def word_ids(text: str | None, vocabulary: dict[bytes, int]) -> bytes:
@@ -136,6 +143,11 @@ def frequent_words(counts: DataFrame, vocabulary: dict[bytes, int], size: int) -
     return Frequent(vocabulary, words, scale, chance, pairs, before)
 
 
+def rare_codes(words: list[bytes]) -> np.ndarray:
+    hashed = pd.util.hash_array(np.array(words, dtype=object), categorize=False)
+    return (hashed >> np.uint64(17)).astype(np.int64) | RARE
+
+
 def word_codes(text: str | None, vocabulary: dict[bytes, int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Blocks of a text: each word's code and that of the word before it."""
     last = FIRST
@@ -144,8 +156,7 @@ def word_codes(text: str | None, vocabulary: dict[bytes, int]) -> Iterator[tuple
             codes = np.fromiter(map(vocabulary.get, words, repeat(0)), np.int64, len(words))
             rare = np.flatnonzero(codes == 0)
             if len(rare):
-                hashed = pd.util.hash_array(np.array([words[i] for i in rare], dtype=object), categorize=False)
-                codes[rare] = (hashed >> np.uint64(17)).astype(np.int64) | RARE
+                codes[rare] = rare_codes([words[i] for i in rare])
             yield codes, np.concatenate(([last], codes[:-1]))
             last = codes[-1]
 
@@ -177,25 +188,107 @@ def rare_entries(text: str | None, vocabulary: dict[bytes, int]) -> tuple[np.nda
     return (np.concatenate(words), np.concatenate(beside)) if words else (np.zeros(0, np.int64),) * 2
 
 
-def rare_part(words: np.ndarray, beside: np.ndarray, is_target: np.ndarray, models: Frequent) -> np.ndarray:
-    """What each entry adds to its document's loss difference; all entries of each word are given."""
+def pair_keys(words: np.ndarray, beside: np.ndarray) -> np.ndarray:
+    """One number for each pair of a word and what stands beside it."""
+    mixed = words.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) ^ beside.astype(np.uint64)
+    return (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+
+
+def places(values: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which ``values`` are in the sorted array ``among``, and where there."""
+    if not len(among):
+        return np.zeros(len(values), bool), np.zeros(0, np.int64)
+    at = np.minimum(np.searchsorted(among, values), len(among) - 1)
+    found = among[at] == values
+    return found, at[found]
+
+
+@dataclass
+class Heavy:
+    """Counts in each model of the rare words, and of their pairs, that have too many entries for one part."""
+    words: np.ndarray     # codes, ascending
+    single: np.ndarray    # how often each word occurs
+    ends: np.ndarray      # how often it ends a text
+    pairs: np.ndarray     # keys of pairs, ascending
+    together: np.ndarray  # how often each pair occurs
+
+
+NO_HEAVY = Heavy(np.zeros(0, np.int64), np.zeros((2, 0)), np.zeros((2, 0)), np.zeros(0, np.uint64), np.zeros((2, 0)))
+
+
+def heavy_words(texts: DataFrame, vocabulary: dict[bytes, int], limit: int) -> Heavy:
+    """Count the words outside ``vocabulary`` that occur over ``limit`` times; ``texts`` has text and is_target."""
+    found = word_counts(texts).filter(F.col("count") > limit).select("word").toPandas()["word"]
+    found = [word for word in map(str.encode, found) if word not in vocabulary]
+    if not found:
+        return NO_HEAVY
+    codes = np.unique(rare_codes(found))
+    shared = texts.sparkSession.sparkContext.broadcast((vocabulary, codes))
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        vocabulary, codes = shared.value
+        for batch in batches:
+            for text, is_target in zip(batch["text"], batch["is_target"]):
+                words, beside = rare_entries(text, vocabulary)
+                heavy, _ = places(words, codes)
+                if heavy.any():
+                    yield (pd.DataFrame({"word": words[heavy], "beside": beside[heavy]})
+                           .value_counts().rename("n").reset_index().assign(is_target=is_target))
+
+    pairs = saved(texts.select("text", "is_target")
+                  .mapInPandas(count, "word long, beside long, n long, is_target boolean")
+                  .groupBy("word", "beside").agg(*[F.sum(F.when(F.col("is_target") == k, F.col("n")).otherwise(0))
+                                                   .alias(f"n{int(k)}") for k in (False, True)]), "heavy-pairs")
+    totals = pairs.groupBy("word").agg(*[F.sum(F.when(rows, F.col(n)).otherwise(0)).alias(f"{name}{n}")
+                                         for name, rows in (("single", F.col("beside") >= FIRST),
+                                                            ("ends", F.col("beside") == END))
+                                         for n in ("n0", "n1")]).toPandas().sort_values("word")
+    common = pairs.filter(F.col("n0") + F.col("n1") > limit).toPandas()
+    keys = pair_keys(common["word"].to_numpy(), common["beside"].to_numpy())
+    order = np.argsort(keys)
+    together = np.where(common["beside"] == FIRST, 0, common[["n0", "n1"]].to_numpy(float).T)
+    return Heavy(totals["word"].to_numpy(), totals[["singlen0", "singlen1"]].to_numpy(float).T,
+                 totals[["endsn0", "endsn1"]].to_numpy(float).T, keys[order], together[:, order])
+
+
+def parts_of(words: np.ndarray, beside: np.ndarray, rows: np.ndarray, parts: int, heavy: Heavy) -> np.ndarray:
+    """The part that scores each entry: by word, of heavy words by pair, of heavy pairs by document."""
+    part = words % parts
+    spread, _ = places(words, heavy.words)
+    if spread.any():
+        keys = pair_keys(words[spread], beside[spread])
+        common, _ = places(keys, heavy.pairs)
+        keys[common] = pair_keys(rows[spread][common], beside[spread][common])
+        part[spread] = (keys % np.uint64(parts)).astype(np.int64)
+    return part
+
+
+def rare_part(words: np.ndarray, beside: np.ndarray, is_target: np.ndarray, models: Frequent,
+              heavy: Heavy = NO_HEAVY) -> np.ndarray:
+    """What each entry adds to its document's loss difference.
+
+    All entries of each word are given, but for the words and pairs that ``heavy`` has counts of.
+    """
     order = np.lexsort((beside, words))
     words, beside, is_target = words[order], beside[order], is_target[order]
     new_word = np.concatenate(([True], words[1:] != words[:-1]))
-    word = np.cumsum(new_word) - 1
-    pair = np.cumsum(new_word | np.concatenate(([True], beside[1:] != beside[:-1]))) - 1
+    new_pair = new_word | np.concatenate(([True], beside[1:] != beside[:-1]))
+    word, pair = np.cumsum(new_word) - 1, np.cumsum(new_pair) - 1
     occurs, ends, follows = beside >= FIRST, beside == END, beside <= NEXT
 
     def count(groups: np.ndarray, rows: np.ndarray) -> np.ndarray:
         return np.array([np.bincount(groups, rows & (is_target == k), groups[-1] + 1) for k in (0, 1)])
 
-    single = count(word, occurs)
-    context = -difference(*(models.scale[:, None] * (single - count(word, ends)) + PRIOR))
+    single, ended, together = count(word, occurs), count(word, ends), count(pair, beside != FIRST)
+    known, at = places(words[new_word], heavy.words)
+    single[:, known], ended[:, known] = heavy.single[:, at], heavy.ends[:, at]
+    known, at = places(pair_keys(words[new_pair], beside[new_pair]), heavy.pairs)
+    together[:, known] = heavy.together[:, at]
+    context = -difference(*(models.scale[:, None] * (single - ended) + PRIOR))
     chance = word_chance(single, models.words)[:, word]
     chance[:, follows] = models.chance[:, NEXT - beside[follows]]
     # Nothing is known before a text's first word, so its own frequency counts alone.
-    together = count(pair, beside != FIRST)[:, pair]
-    added = np.where(ends, 0.0, difference(*(models.scale[:, None] * together + PRIOR * chance)))
+    added = np.where(ends, 0.0, difference(*(models.scale[:, None] * together[:, pair] + PRIOR * chance)))
     # A word is the one before another wherever it occurs, but for the end of a text.
     added += context[word] * (occurs.astype(float) - ends)
     out = np.empty(len(order))
@@ -203,55 +296,60 @@ def rare_part(words: np.ndarray, beside: np.ndarray, is_target: np.ndarray, mode
     return out
 
 
-def in_planes(numbers: np.ndarray) -> bytes:
-    """64-bit numbers, all their lowest bytes first, so that bytes that are mostly alike compress well."""
-    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+def packed(*columns: np.ndarray) -> bytes:
+    """Columns of 64-bit numbers, compressed: first all their lowest bytes, then the next ones, as most are alike."""
+    planes = np.concatenate([np.ascontiguousarray(x).view(np.uint8).reshape(-1, 8).T for x in columns])
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
 
-def from_planes(raw: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+def unpacked(raw: bytes, rows: int, columns: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(raw, 8 * rows * columns, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(columns, 8, rows).transpose(0, 2, 1)).view(np.int64)[..., 0]
 
 
-def rare_scores(marked: DataFrame, models: Frequent) -> DataFrame:
+def rare_scores(marked: DataFrame, models: Frequent, heavy: Heavy = NO_HEAVY) -> DataFrame:
     """``row`` and ``rare``, the part of the loss difference that rare words add; ``marked`` has row, text, is_target."""
-    shared = marked.sparkSession.sparkContext.broadcast(models)
+    shared = marked.sparkSession.sparkContext.broadcast((models, heavy))
     parts = int(models.words.sum()) // PART_ENTRIES + 1
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def packed(found: list) -> pd.DataFrame:
+        models, heavy = shared.value
+
+        def packs(found: list) -> pd.DataFrame:
             words, beside, rows = (np.concatenate(x) for x in zip(*found))
-            part = words % parts
-            order = np.argsort(part, kind="stable")
+            part = parts_of(words, beside, rows, parts, heavy)
+            order = np.lexsort((beside, words, part))
             cuts = np.flatnonzero(np.diff(part[order])) + 1
-            columns = [np.split(x[order], cuts) for x in (words, beside, rows)]
-            return pd.DataFrame([(int(w[0] % parts), in_planes(w), in_planes(b), r.tobytes())
-                                 for w, b, r in zip(*columns) if len(w)], columns=["part", "words", "beside", "rows"])
+            # Sorted words are told by their steps.
+            return pd.DataFrame([(int(p[0]), len(p), packed(np.diff(w, prepend=0), b, r))
+                                 for p, w, b, r in zip(*[np.split(x[order], cuts) for x in (part, words, beside, rows)])
+                                 if len(p)], columns=["part", "n", "entries"])
 
         found, n = [], 0
         for batch in batches:
             for row, text, is_target in zip(batch["row"], batch["text"], batch["is_target"]):
-                words, beside = rare_entries(text, shared.value.vocabulary)
+                words, beside = rare_entries(text, models.vocabulary)
                 found.append((words, beside, np.full(len(words), 2 * row + is_target, np.int64)))
                 n += len(words)
                 if n > PART_ENTRIES:
-                    yield packed(found)
+                    yield packs(found)
                     found, n = [], 0
         if n:
-            yield packed(found)
+            yield packs(found)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """All packs of a task belong to one part."""
-        packs = [(from_planes(words), from_planes(beside), np.frombuffer(rows, np.int64)) for batch in batches
-                 for _, words, beside, rows in batch.itertuples(index=False)]
+        packs = [unpacked(entries, n, 3) for batch in batches for n, entries in zip(batch["n"], batch["entries"])]
         if packs:
-            words, beside, rows = map(np.concatenate, zip(*packs))
+            words = np.concatenate([np.cumsum(pack[0]) for pack in packs])
+            beside, rows = (np.concatenate([pack[i] for pack in packs]) for i in (1, 2))
             packs.clear()
             row, place = np.unique(rows >> 1, return_inverse=True)
             yield pd.DataFrame({"row": row, "rare": np.bincount(
-                place, rare_part(words, beside, rows & 1, shared.value))})
+                place, rare_part(words, beside, rows & 1, *shared.value))})
 
     return (marked.select("row", "text", "is_target")
-            .mapInPandas(deal, "part int, words binary, beside binary, rows binary")
+            .mapInPandas(deal, "part int, n int, entries binary")
             .repartitionById(parts, F.col("part")).mapInPandas(score, "row long, rare double")
             .groupBy("row").agg(F.sum("rare").alias("rare")))
 
@@ -263,7 +361,7 @@ def domain_scores(docs: DataFrame, target: DataFrame, size: int = VOCABULARY) ->
     has no words and a null score.  An id repeated in ``target`` counts
     once.  Input columns named n_words or loss_difference are replaced.  ``size`` changes how the work is divided, not the scores.
     """
-    vocabulary = shared_vocabulary(docs, size)
+    vocabulary, least = shared_vocabulary(docs, size)
     ids = saved(target.select("doc_id").filter("doc_id is not null").distinct()
                 .withColumn("_is_target", F.lit(True)), "target-ids")
     # Few ids go to every executor, so that the texts stay where they are.
@@ -277,13 +375,16 @@ def domain_scores(docs: DataFrame, target: DataFrame, size: int = VOCABULARY) ->
     texts = marked.select("row", F.col("input.text").alias("text"), "is_target")
     counted = with_word_ids(texts, vocabulary, "is_target")
     models = frequent_words(count_bigrams(counted, size), vocabulary, size)
+    # At most MOST_SHARED words, and pairs, can occur more often than this.
+    limit = max(PART_ENTRIES, int(models.words.sum()) // MOST_SHARED)
+    heavy = heavy_words(texts, vocabulary, limit) if least > limit else NO_HEAVY
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     @F.pandas_udf("n_words long, total double")
     def totals(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([frequent_part(text, shared.value) for text in texts], columns=["n_words", "total"])
 
-    scored = marked.withColumn("score", totals("input.text")).join(rare_scores(texts, models), "row", "left")
+    scored = marked.withColumn("score", totals("input.text")).join(rare_scores(texts, models, heavy), "row", "left")
     added = ("n_words", "loss_difference")
     return scored.select(
         *[F.col("input")[c].alias(c) for c in docs.columns if c.lower() not in added],

@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,8 +97,10 @@ def plain_scores(texts, targets):
             for words in map(str.split, texts)]
 
 
-@pytest.mark.parametrize("size", [2, 12, 2048])
-def test_every_word_counts_in_the_scores(spark, size):
+@pytest.mark.parametrize("size, entries", [(2, 1 << 20), (12, 1 << 20), (2048, 1 << 20), (2, 150), (3, 20)])
+def test_every_word_counts_in_the_scores(spark, monkeypatch, size, entries):
+    """With few ``entries`` to a part, the commonest words and pairs are spread over several."""
+    monkeypatch.setattr(domain_scores, "PART_ENTRIES", entries)
     rng = random.Random(2)
     texts = [" ".join(f"w{int(rng.paretovariate(0.7)) % 500}" for _ in range(rng.randrange(1, 60))) for _ in range(60)]
     texts += ["w1 w2 rare", "w1 w2 other"]
@@ -108,6 +111,16 @@ def test_every_word_counts_in_the_scores(spark, size):
     assert found[60] != found[61]
 
 
+def test_heavy_words_are_counted_beforehand(spark):
+    texts = ["a b a b a b", "b a", "c a", "a"]
+    heavy = domain_scores.heavy_words(documents(spark, texts).selectExpr("text", "doc_id = 1 as is_target"), {b"c": 1}, 2)
+    a, b = (int(domain_scores.rare_codes([word])[0]) for word in (b"a", b"b"))
+    order = [a, b].index(heavy.words[0])
+    assert heavy.words.tolist() == sorted([a, b])
+    assert heavy.single[:, order].tolist() == [5, 1] and heavy.ends[:, order].tolist() == [2, 1]
+    assert heavy.together[:, heavy.pairs.tolist().index(domain_scores.pair_keys(np.array([b]), np.array([a]))[0])].tolist() == [3, 0]
+
+
 @pytest.mark.parametrize("text, values", [
     ("password: hunter2 and more", ["hunter2"]), ("DB_PASSWORD='correct horse'", ["correct horse"]),
     ("secret=abcdefABCDEFghijklmnop\n", ["abcdefABCDEFghijklmnop"]), ('{"api_key": "k3y"}', ["k3y"]),
