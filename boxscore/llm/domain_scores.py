@@ -16,7 +16,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import groupby, repeat
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -30,7 +31,8 @@ from boxscore.sources.tables import broadcast_if_within
 VOCABULARY = 2048      # the words counted as frequent, and one place for all others
 RARE = 1 << 47         # codes from here on are hashes of rare words, of 47 bits
 FIRST, END, NEXT = -1, -2, -10  # beside a rare word: no word before it, none after it, a frequent word after it
-PART_ENTRIES = 1 << 20  # entries of rare words handled together
+PART_ENTRIES = 1 << 19  # entries of rare words handled together
+MOST_TASKS = 50_000     # a task scores several parts in turn when there are more
 MOST_SHARED = 1_000_000  # words, and pairs, that may be counted beforehand and shared with every executor
 BLOCK = 1 << 20        # words of a text counted at a time
 PRIOR = 20.0           # weight of a word's own frequency against that after a given word
@@ -63,25 +65,16 @@ def bigrams(ids: bytes, size: int) -> Iterator[np.ndarray]:
         yield before.astype(np.int64) * size + block
 
 
-def with_word_ids(docs: DataFrame, vocabulary: dict[bytes, int], *columns: str) -> DataFrame:
-    """``word_ids`` of every row, beside ``columns``."""
+def count_bigrams(docs: DataFrame, vocabulary: dict[bytes, int], size: int = VOCABULARY) -> DataFrame:
+    """``is_target``, ``pair`` and ``n`` over all documents; ``docs`` has text and is_target."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     small_batches(docs.sparkSession)
 
-    @F.pandas_udf("binary")
-    def numbered(texts: pd.Series) -> pd.Series:
-        return pd.Series([word_ids(text, shared.value) for text in texts], dtype=object)
-
-    return docs.select(*columns, numbered("text").alias("word_ids"))
-
-
-def count_bigrams(docs: DataFrame, size: int = VOCABULARY) -> DataFrame:
-    """``is_target``, ``pair`` and ``n`` over all documents; ``docs`` has word_ids and is_target."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals = np.zeros((2, size * size), np.int32)
         for batch in batches:
-            for ids, is_target in zip(batch["word_ids"], batch["is_target"]):
-                for pairs in bigrams(ids, size):
+            for text, is_target in zip(batch["text"], batch["is_target"]):
+                for pairs in bigrams(word_ids(text, shared.value), size):
                     np.add.at(totals[int(is_target)], pairs, 1)
         for is_target in (0, 1):
             pairs = np.flatnonzero(totals[is_target])
@@ -90,7 +83,7 @@ def count_bigrams(docs: DataFrame, size: int = VOCABULARY) -> DataFrame:
                 yield pd.DataFrame({"is_target": bool(is_target), "pair": some,
                                     "n": totals[is_target][some].astype(np.int64)})
 
-    return (docs.select("word_ids", "is_target").mapInPandas(count, "is_target boolean, pair long, n long")
+    return (docs.select("text", "is_target").mapInPandas(count, "is_target boolean, pair long, n long")
             .groupBy("is_target", "pair").agg(F.sum("n").alias("n")))
 
 
@@ -311,6 +304,7 @@ def rare_scores(marked: DataFrame, models: Frequent, heavy: Heavy = NO_HEAVY) ->
     """``row`` and ``rare``, the part of the loss difference that rare words add; ``marked`` has row, text, is_target."""
     shared = marked.sparkSession.sparkContext.broadcast((models, heavy))
     parts = int(models.words.sum()) // PART_ENTRIES + 1
+    tasks = min(parts, MOST_TASKS)
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         models, heavy = shared.value
@@ -338,19 +332,21 @@ def rare_scores(marked: DataFrame, models: Frequent, heavy: Heavy = NO_HEAVY) ->
             yield packs(found)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """All packs of a task belong to one part."""
-        packs = [unpacked(entries, n, 3) for batch in batches for n, entries in zip(batch["n"], batch["entries"])]
-        if packs:
-            words = np.concatenate([np.cumsum(pack[0]) for pack in packs])
-            beside, rows = (np.concatenate([pack[i] for pack in packs]) for i in (1, 2))
-            packs.clear()
+        """The packs of a part follow each other; each part is scored when all of them are there."""
+        packs = (pack for batch in batches for pack in zip(batch["part"], batch["n"], batch["entries"]))
+        for _, part in groupby(packs, itemgetter(0)):
+            found = [unpacked(entries, n, 3) for _, n, entries in part]
+            words = np.concatenate([np.cumsum(pack[0]) for pack in found])
+            beside, rows = (np.concatenate([pack[i] for pack in found]) for i in (1, 2))
+            found.clear()
             row, place = np.unique(rows >> 1, return_inverse=True)
             yield pd.DataFrame({"row": row, "rare": np.bincount(
                 place, rare_part(words, beside, rows & 1, *shared.value))})
 
     return (marked.select("row", "text", "is_target")
             .mapInPandas(deal, "part int, n int, entries binary")
-            .repartitionById(parts, F.col("part")).mapInPandas(score, "row long, rare double")
+            .repartitionById(tasks, F.col("part") % tasks).sortWithinPartitions("part")
+            .mapInPandas(score, "row long, rare double")
             .groupBy("row").agg(F.sum("rare").alias("rare")))
 
 
@@ -373,8 +369,7 @@ def domain_scores(docs: DataFrame, target: DataFrame, size: int = VOCABULARY) ->
         "input", F.coalesce("_is_target", F.lit(False)).alias("is_target"),
         F.monotonically_increasing_id().alias("row")), "marked")
     texts = marked.select("row", F.col("input.text").alias("text"), "is_target")
-    counted = with_word_ids(texts, vocabulary, "is_target")
-    models = frequent_words(count_bigrams(counted, size), vocabulary, size)
+    models = frequent_words(count_bigrams(texts, vocabulary, size), vocabulary, size)
     # At most MOST_SHARED words, and pairs, can occur more often than this.
     limit = max(PART_ENTRIES, int(models.words.sum()) // MOST_SHARED)
     heavy = heavy_words(texts, vocabulary, limit) if least > limit else NO_HEAVY
