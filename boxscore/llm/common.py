@@ -22,14 +22,14 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return work_path(spark, "llm", f"{name}-{uuid.uuid4().hex}")
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` to the shared folder and return the written table.
 
     This cuts the lineage: a task whose executor is lost reads the files
     again instead of running the earlier steps again.
     """
     path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

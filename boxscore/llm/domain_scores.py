@@ -32,7 +32,7 @@ VOCABULARY = 2048      # the words counted as frequent, and one place for all ot
 RARE = 1 << 47         # codes from here on are hashes of rare words, of 47 bits
 FIRST, END, NEXT = -1, -2, -10  # beside a rare word: no word before it, none after it, a frequent word after it
 PART_ENTRIES = 1 << 19  # entries of rare words handled together
-MOST_TASKS = 50_000     # a task scores several parts in turn when there are more
+UNIT = 2.0 ** -24       # sums are kept as whole numbers of it, so that their order doesn't matter
 MOST_SHARED = 1_000_000  # words, and pairs, that may be counted beforehand and shared with every executor
 BLOCK = 1 << 20        # words of a text counted at a time
 PRIOR = 20.0           # weight of a word's own frequency against that after a given word
@@ -300,24 +300,32 @@ def unpacked(raw: bytes, rows: int, columns: int) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(columns, 8, rows).transpose(0, 2, 1)).view(np.int64)[..., 0]
 
 
+def sums(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each key once, with the sum of its values, which are whole numbers."""
+    keys, place = np.unique(keys, return_inverse=True)
+    return keys, np.bincount(place, values, len(keys)).astype(np.int64)
+
+
 def rare_scores(marked: DataFrame, models: Frequent, heavy: Heavy = NO_HEAVY) -> DataFrame:
     """``row`` and ``rare``, the part of the loss difference that rare words add; ``marked`` has row, text, is_target."""
     shared = marked.sparkSession.sparkContext.broadcast((models, heavy))
     parts = int(models.words.sum()) // PART_ENTRIES + 1
-    tasks = min(parts, MOST_TASKS)
+    # A task scores several parts in turn if there are more.
+    tasks = min(parts, int(marked.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         models, heavy = shared.value
 
         def packs(found: list) -> pd.DataFrame:
+            """The entries of one chunk of documents, named by the first of its rows."""
             words, beside, rows = (np.concatenate(x) for x in zip(*found))
             part = parts_of(words, beside, rows, parts, heavy)
             order = np.lexsort((beside, words, part))
             cuts = np.flatnonzero(np.diff(part[order])) + 1
             # Sorted words are told by their steps.
-            return pd.DataFrame([(int(p[0]), len(p), packed(np.diff(w, prepend=0), b, r))
+            return pd.DataFrame([(int(p[0]), int(rows[0]), len(p), packed(np.diff(w, prepend=0), b, r))
                                  for p, w, b, r in zip(*[np.split(x[order], cuts) for x in (part, words, beside, rows)])
-                                 if len(p)], columns=["part", "n", "entries"])
+                                 if len(p)], columns=["part", "chunk", "n", "entries"])
 
         found, n = [], 0
         for batch in batches:
@@ -333,21 +341,29 @@ def rare_scores(marked: DataFrame, models: Frequent, heavy: Heavy = NO_HEAVY) ->
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """The packs of a part follow each other; each part is scored when all of them are there."""
-        packs = (pack for batch in batches for pack in zip(batch["part"], batch["n"], batch["entries"]))
+        packs = (pack for batch in batches for pack in zip(*[batch[c] for c in ("part", "chunk", "n", "entries")]))
         for _, part in groupby(packs, itemgetter(0)):
-            found = [unpacked(entries, n, 3) for _, n, entries in part]
-            words = np.concatenate([np.cumsum(pack[0]) for pack in found])
-            beside, rows = (np.concatenate([pack[i] for pack in found]) for i in (1, 2))
-            found.clear()
-            row, place = np.unique(rows >> 1, return_inverse=True)
-            yield pd.DataFrame({"row": row, "rare": np.bincount(
-                place, rare_part(words, beside, rows & 1, *shared.value))})
+            found = [(chunk, unpacked(entries, n, 3)) for _, chunk, n, entries in part]
+            words = np.concatenate([np.cumsum(pack[0]) for _, pack in found])
+            beside, rows = (np.concatenate([pack[i] for _, pack in found]) for i in (1, 2))
+            added = np.rint(rare_part(words, beside, rows & 1, *shared.value) / UNIT)
+            scored = []
+            for (chunk, pack), values in zip(found, np.split(added, np.cumsum([pack.shape[1] for _, pack in found])[:-1])):
+                row, total = sums(pack[2] >> 1, values)
+                scored.append((chunk, len(row), packed(row, total)))
+            yield pd.DataFrame(scored, columns=["chunk", "n", "sums"])
+
+    def add(chunk: pd.DataFrame) -> pd.DataFrame:
+        """One row for each document of a chunk, from the sums of all parts."""
+        row, total = np.concatenate([unpacked(*pack, 2) for pack in zip(chunk["sums"], chunk["n"])], axis=1)
+        row, total = sums(row, total)
+        return pd.DataFrame({"row": row, "rare": total * UNIT})
 
     return (marked.select("row", "text", "is_target")
-            .mapInPandas(deal, "part int, n int, entries binary")
+            .mapInPandas(deal, "part int, chunk long, n int, entries binary")
             .repartitionById(tasks, F.col("part") % tasks).sortWithinPartitions("part")
-            .mapInPandas(score, "row long, rare double")
-            .groupBy("row").agg(F.sum("rare").alias("rare")))
+            .mapInPandas(score, "chunk long, n int, sums binary")
+            .groupBy("chunk").applyInPandas(add, "row long, rare double"))
 
 
 def domain_scores(docs: DataFrame, target: DataFrame, size: int = VOCABULARY) -> DataFrame:
@@ -367,7 +383,7 @@ def domain_scores(docs: DataFrame, target: DataFrame, size: int = VOCABULARY) ->
     rows = docs.select(F.struct("*").alias("input"), "doc_id")
     marked = saved(rows.join(ids, "doc_id", "left").select(
         "input", F.coalesce("_is_target", F.lit(False)).alias("is_target"),
-        F.monotonically_increasing_id().alias("row")), "marked")
+        F.monotonically_increasing_id().alias("row")), "marked", "zstd")
     texts = marked.select("row", F.col("input.text").alias("text"), "is_target")
     models = frequent_words(count_bigrams(texts, vocabulary, size), vocabulary, size)
     # At most MOST_SHARED words, and pairs, can occur more often than this.

@@ -101,7 +101,6 @@ def plain_scores(texts, targets):
 def test_every_word_counts_in_the_scores(spark, monkeypatch, size, entries):
     """With few ``entries`` to a part, the commonest words and pairs are spread over several."""
     monkeypatch.setattr(domain_scores, "PART_ENTRIES", entries)
-    monkeypatch.setattr(domain_scores, "MOST_TASKS", 7)
     rng = random.Random(2)
     texts = [" ".join(f"w{int(rng.paretovariate(0.7)) % 500}" for _ in range(rng.randrange(1, 60))) for _ in range(60)]
     texts += ["w1 w2 rare", "w1 w2 other"]
