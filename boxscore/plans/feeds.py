@@ -218,24 +218,23 @@ def build_feed(spark: SparkSession, tables: SurveyTables, scored: DataFrame, goa
     )
     parts = [answers]
     if padding:
-        n_days = (end - start).days + 1
-        window_days = calendar_days(spark, start, end).select(F.col("day").alias("event_date"))
-        days = (win if answer_days is None else answer_days).select(
-            "received_date", "discharge_date").distinct()
-        seen = broadcast_if_within(
-            days.select(F.col("received_date").alias("event_date")).distinct(), n_days)
-        cal_days = calendar_days(spark, first_day, last_day).select(
-            F.col("day").alias("event_discharge_date"))
-        discharged = broadcast_if_within(
-            days.select(F.col("discharge_date").alias("event_discharge_date"))
-            .filter(F.col("event_discharge_date").isNotNull()).distinct(),
-            (last_day - first_day).days + 1)
-        keep = [c for c in columns if c not in ("event_date", "event_discharge_date")]
-        # One placeholder for the detail half and one for the total half.
-        unseen = window_days.join(seen, "event_date", "left_anti")
-        parts += [_placeholders(unseen, keep), _placeholders(unseen, keep)]
-        parts.append(_placeholders(cal_days.join(discharged, "event_discharge_date", "left_anti"),
-                                   keep))
+        # Days of both kinds are compared at once, so that the answers' days are read in one scan.
+        # A day without answers has one placeholder for the detail half and one for the total half.
+        received, discharged = F.lit("received"), F.lit("discharged")
+        wanted = calendar_days(spark, start, end).select("day", received.alias("kind"), F.lit(2).alias("copies"))
+        wanted = wanted.unionByName(calendar_days(spark, first_day, last_day).select(
+            "day", discharged.alias("kind"), F.lit(1).alias("copies")))
+        seen = (win if answer_days is None else answer_days).select("received_date", "discharge_date").distinct()
+        seen = seen.select(F.explode(F.array(
+            F.struct(F.col("received_date").alias("day"), received.alias("kind")),
+            F.struct(F.col("discharge_date").alias("day"), discharged.alias("kind")))).alias("_seen")).select("_seen.*")
+        seen = seen.filter(F.col("day").between(F.lit(first_day), F.lit(last_day))).distinct()
+        unseen = wanted.join(broadcast_if_within(seen, 2 * ((last_day - first_day).days + 1)),
+                             ["day", "kind"], "left_anti")
+        days = unseen.select("day", "kind", F.explode(F.sequence(F.lit(1), "copies"))).select(
+            F.when(F.col("kind") == received, F.col("day")).alias("event_date"),
+            F.when(F.col("kind") == discharged, F.col("day")).alias("event_discharge_date"))
+        parts.append(_placeholders(days, list(columns)))
     out = parts[0].select(*[c for c in columns if c in parts[0].columns])
     for p in parts[1:]:
         out = out.unionByName(p.select(*[c for c in columns if c in p.columns]),
