@@ -21,7 +21,8 @@ def _to_smallest(pairs: DataFrame) -> DataFrame:
     """Each row's v beside the smallest neighbour m of its u."""
     # Written first: Spark can divide the rows of a much linked node only between two exchanges.
     smallest = _written(pairs.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m")))
-    return pairs.join(smallest, "u")
+    # Merged, as a small file can hold millions of nodes, too many for a broadcast.
+    return pairs.join(smallest.hint("merge"), "u")
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -41,18 +41,22 @@ def _shortened(name: str) -> Column:
 
 
 def _matches(people: DataFrame) -> DataFrame:
-    """Links between people who share ``fact`` and whose names are at most one edit apart."""
-    keys = people.select("node", "fact", "last", "first", F.explode(_shortened("last")).alias("_last")) \
-                 .withColumn("_first", F.explode(_shortened("first"))) \
-                 .select("node", "last", "first", F.xxhash64("fact", "_last", "_first").alias("key"), "fact")
-    one, other = keys.alias("one"), keys.alias("other")
+    """Links between people who share ``fact`` and whose names are at most one edit apart.
 
-    def near(name: str) -> Column:
-        return F.levenshtein(F.col(f"one.{name}"), F.col(f"other.{name}")) <= 1
-
-    return one.join(other, (F.col("one.key") == F.col("other.key")) & (F.col("one.fact") == F.col("other.fact"))
-                    & (F.col("one.node") < F.col("other.node")) & near("last") & near("first")) \
-              .select(F.col("one.node").alias("a"), F.col("other.node").alias("b")).distinct()
+    Every entry has dozens of shortened forms, so only a hash of each is
+    exchanged.  The names are compared once per pair that shares one.
+    """
+    keys = people.select("fact", "first", "node", F.explode(_shortened("last")).alias("_last")) \
+                 .select("fact", "_last", "node", F.explode(_shortened("first")).alias("_first")) \
+                 .select(F.xxhash64("fact", "_last", "_first").alias("key"), "node")
+    # Merged, as Spark takes the size of the entries for that of their forms and would broadcast them.
+    pairs = keys.withColumnRenamed("node", "a").hint("merge").join(keys.withColumnRenamed("node", "b"), "key") \
+                .filter("a < b").select("a", "b").distinct()
+    one = people.select(F.col("node").alias("a"), "fact", F.col("last").alias("_last"), F.col("first").alias("_first"))
+    other = people.select(F.col("node").alias("b"), "fact", "last", "first")
+    return pairs.join(one.hint("merge"), "a").join(other.hint("merge"), ["b", "fact"]) \
+                .filter((F.levenshtein("last", "_last") <= 1) & (F.levenshtein("first", "_first") <= 1)) \
+                .select("a", "b").distinct()
 
 
 def link_registrations(registrations: DataFrame) -> DataFrame:
@@ -73,9 +77,9 @@ def link_registrations(registrations: DataFrame) -> DataFrame:
         "registration_key", "last", "first", F.explode("facts").alias("fact"))
     # The smallest registration stands for all that are written alike.
     alike = facts.groupBy("fact", "last", "first").agg(F.min("registration_key").alias("node"))
-    same = facts.join(alike, ["fact", "last", "first"]).select(F.col("registration_key").alias("a"), F.col("node").alias("b"))
+    same = facts.join(alike.hint("merge"), ["fact", "last", "first"]).select(F.col("registration_key").alias("a"), F.col("node").alias("b"))
     persons = connected_components(same.filter("a <> b").unionByName(_matches(alike)))
-    linked = rows.select("registration_key").join(persons, F.col("registration_key") == F.col("node"), "left").select(
+    linked = rows.select("registration_key").join(persons.hint("merge"), F.col("registration_key") == F.col("node"), "left").select(
         "registration_key", F.coalesce("component", "registration_key").alias("person_key"))
     sizes = linked.groupBy("person_key").agg(F.count("*").alias("n_registrations"))
     return linked.join(sizes, "person_key").select("registration_key", "person_key", "n_registrations")

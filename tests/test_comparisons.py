@@ -152,6 +152,14 @@ def test_persons_equal_a_comparison_of_all_with_all(spark, data_dir):
     assert expected[top + 1] == top + 0 if expected[top] == top else True
 
 
+def test_shortened_names_are_never_broadcast(spark):
+    entries = spark.range(2).select(F.col("id").alias("node"), F.lit("phone 5").alias("fact"), F.lit("muñoz").alias("last"),
+                                    F.concat(F.lit("an"), F.col("id").cast("string")).alias("first"))
+    links = people._matches(entries)
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in links.collect()] == [(0, 1)]
+
+
 def test_patients_in_ranges_from_stored_sketches(spark, data_dir):
     a = answers_of(tables_of(spark, f"{data_dir}/sf0.01")).filter("department_key < 40").cache()
     folder = table_path(spark, data_dir, "sketch-test")
