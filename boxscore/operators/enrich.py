@@ -29,28 +29,30 @@ RAW_COLUMNS = (
 )
 
 
-def dedupe_answers(answers: DataFrame) -> DataFrame:
+def dedupe_answers(answers: DataFrame, tasks: int | None = None) -> DataFrame:
     """One row per distinct answer (all columns but ``loaded_at``).
 
     Re-sent copies collapse; two different values for one question both
     stay.  ``first_loaded_at`` keeps the earliest delivery.  Grouping
-    treats NULLs as equal, like ``DISTINCT``.
+    treats NULLs as equal, like ``DISTINCT``.  With ``tasks`` the answers
+    are shared among that many tasks first, so that none holds all
+    different answers of a large file.
     """
+    if tasks is not None:
+        answers = answers.repartition(tasks, "survey_id", "question_key")
     return answers.groupBy(*RAW_COLUMNS).agg(F.min("loaded_at").alias("first_loaded_at"))
 
 
-def distinct_by_survey(answers: DataFrame) -> DataFrame:
+def distinct_by_survey(answers: DataFrame, tasks: int) -> DataFrame:
     """The distinct answers of each survey without their load time, partitioned by survey.
 
-    One shuffle both removes the copies and groups the answers by survey.
-    Copies are combined before it, so a survey that was sent many times
-    doesn't fill a task; what is left of a survey is its answered questions.
+    One shuffle into ``tasks`` parts groups the answers by survey, and the
+    copies are removed after it: removing them before would hold all
+    different answers of a large file in one task.
     Answers without a survey can't be attributed and are left out.
     """
-    others = [c for c in RAW_COLUMNS if c != "survey_id"]
-    return (answers.filter("survey_id is not null").groupBy("survey_id")
-            .agg(F.collect_set(F.struct(*others)).alias("_answers"))
-            .select("survey_id", F.inline("_answers")))
+    return (answers.filter("survey_id is not null").select(*RAW_COLUMNS)
+            .repartition(tasks, "survey_id").distinct())
 
 
 def normalize_unit(value: Column) -> Column:

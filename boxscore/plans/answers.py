@@ -128,7 +128,8 @@ def department_goal_units(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_answers(spark: SparkSession, root: str) -> DataFrame:
     """Instrument answers without exact repeats, with the first load time."""
-    return dedupe_answers(answers_of(tables_of(spark, root)))
+    t = tables_of(spark, root)
+    return dedupe_answers(answers_of(t), t.survey_tasks())
 
 
 def patient_details(spark: SparkSession, root: str, as_of: date = AS_OF) -> DataFrame:
@@ -248,7 +249,7 @@ def attributed_answers(tables: SurveyTables, answers: DataFrame, *, goal_units:
         tables, attr.answer_keys(answers if keys_from is None else keys_from))
     if goal_units:
         attribution = attr.with_goal_units(attribution, tables)
-    out = attr.attribute_answers(answers, attribution)
+    out = attr.attribute_answers(answers, tables.beside_answers(attribution))
     if domains:
         out = out.join(question_domains(tables, instrument).drop("variable_name"),
                        "question_key", "inner")

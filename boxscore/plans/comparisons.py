@@ -36,7 +36,7 @@ LEVELS = {"organisation": (), "service line": ("goal_service_line",), "departmen
 def survey_sums(tables: SurveyTables, answers: DataFrame, *keys: str | Column) -> DataFrame:
     """Top-box and answered totals of each survey and goal domain, each distinct answer counted once."""
     domains = filter_reportable_domains(question_domains(tables)).select("question_key", "goal_domain").distinct()
-    return scored_flags(distinct_by_survey(answers).join(domains, "question_key")).groupBy(
+    return scored_flags(distinct_by_survey(answers, tables.survey_tasks()).join(domains, "question_key")).groupBy(
         "survey_id", "goal_domain", *keys).agg(F.sum("top_box").alias("top_box"), F.sum("answered").alias("answered"))
 
 
@@ -57,7 +57,7 @@ def scorecard_rollup(spark: SparkSession, root: str) -> DataFrame:
     groups = attribution_of(t, a).select(*ATTRIBUTION_KEYS, F.inline(levels)).distinct()
     periods = F.array(F.struct(F.lit(False).alias("whole_year"), F.col("month")),
                       F.struct(F.lit(True).alias("whole_year"), F.lit(None).cast("int").alias("month")))
-    rows = sums.join(groups, list(ATTRIBUTION_KEYS)).select("*", F.inline(periods).alias("whole_year", "period"))
+    rows = sums.join(t.beside_answers(groups), list(ATTRIBUTION_KEYS)).select("*", F.inline(periods).alias("whole_year", "period"))
     keys = ("level", *columns, "fiscal_year", "whole_year", "period", "goal_domain")
     totals = rows.groupBy(*keys).agg(F.sum("top_box").alias("top_box"), F.sum("answered").alias("answered"),
                                      F.count_distinct("survey_id").alias("n"))

@@ -1,8 +1,8 @@
 """Scored answers, dashboard feeds and the summaries built on them.
 
 ``build_scored`` is the enriched answer table behind every answer
-report.  Its plan removes re-sent copies with a map-side partial
-aggregation, then groups the distinct answers by survey once: the
+report.  Its plan groups the answers by survey once, in as many parts as
+their number needs, and removes re-sent copies there: the
 per-survey attribution, ages and person details all key on
 ``survey_id`` and reuse that partitioning, every fixed-size lookup is a
 broadcast, and the growing person tables meet a survey-grain table
@@ -96,7 +96,7 @@ def build_scored(tables: SurveyTables, instrument: Instrument = INPATIENT, as_of
     if end is not None:
         a = a.filter(F.col("received_date") <= F.lit(to_date(end)))
     # Every survey-keyed join below reuses this grouping by survey.
-    d = distinct_by_survey(a)
+    d = distinct_by_survey(a, tables.survey_tasks())
     # The survey-grain key tables (attribution keys, person keys) are the
     # same before and after copies are removed, so they come from narrow
     # scans of ``a`` with their own map-side distinct.  Deriving them from
@@ -106,7 +106,7 @@ def build_scored(tables: SurveyTables, instrument: Instrument = INPATIENT, as_of
     profile = survey_profile(tables.responses, attribute_rows_only=True, missing_unit=missing_unit)
     attribution = attr.with_goal_units(
         attr.survey_attribution(tables, attr.answer_keys(a), profile, missing_unit), tables)
-    out = attr.attribute_answers(d, attribution)
+    out = attr.attribute_answers(d, tables.beside_answers(attribution))
     out = out.join(question_domains(tables, instrument), "question_key", "inner")
     out = out.join(profile.select("survey_id", "reported_age", "pediatric"), "survey_id", "left")
     out = out.select(
@@ -118,7 +118,7 @@ def build_scored(tables: SurveyTables, instrument: Instrument = INPATIENT, as_of
         # survey_id partitioning, not the answers to its key columns.
         persons = survey_people(a, tables.accounts, tables.patients,
                                 tables.physicians).repartition("survey_id")
-        out = attach_people(out, persons, to_date(as_of))
+        out = attach_people(out, tables.beside_answers(persons), to_date(as_of))
         return out.select(*SCORED_COLUMNS)
     return out.select(*[c for c in SCORED_COLUMNS if c not in PERSON_COLUMNS],
                       "account_key", "patient_key", "physician_key")
@@ -224,7 +224,7 @@ def build_feed(spark: SparkSession, tables: SurveyTables, scored: DataFrame, goa
         wanted = calendar_days(spark, start, end).select("day", received.alias("kind"), F.lit(2).alias("copies"))
         wanted = wanted.unionByName(calendar_days(spark, first_day, last_day).select(
             "day", discharged.alias("kind"), F.lit(1).alias("copies")))
-        seen = (win if answer_days is None else answer_days).select("received_date", "discharge_date").distinct()
+        seen = (win if answer_days is None else answer_days).select("received_date", "discharge_date")
         seen = seen.select(F.explode(F.array(
             F.struct(F.col("received_date").alias("day"), received.alias("kind")),
             F.struct(F.col("discharge_date").alias("day"), discharged.alias("kind")))).alias("_seen")).select("_seen.*")

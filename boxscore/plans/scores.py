@@ -47,7 +47,8 @@ SCORE_KEYS = ("fiscal_year", "month", "department_id", "goal_domain")
 def reportable_answers(tables: SurveyTables, answers: DataFrame | None = None) -> DataFrame:
     """De-duplicated instrument answers with attribution, domains and flags, reportable only."""
     a = answers_of(tables) if answers is None else answers
-    out = filter_reportable_domains(attributed_answers(tables, distinct_by_survey(a), keys_from=a))
+    out = filter_reportable_domains(attributed_answers(
+        tables, distinct_by_survey(a, tables.survey_tasks()), keys_from=a))
     return scored_flags(out).withColumn("year", F.year("received_date")) \
                             .withColumn("month", F.month("received_date"))
 
@@ -100,7 +101,7 @@ def score_vs_goal(spark: SparkSession, root: str, as_of: date = AS_OF) -> DataFr
              if date(y - 1, 7, 1) <= end and date(y, 6, 30) >= start]
     a = filter_fiscal_years(answers_of(t), years=years)
     keyed = filter_reportable_domains(
-        attributed_answers(t, distinct_by_survey(a), goal_units=True, keys_from=a))
+        attributed_answers(t, distinct_by_survey(a, t.survey_tasks()), goal_units=True, keys_from=a))
     keyed = keyed.withColumn("department_id", F.coalesce(
         F.col("department_id").cast("string"), F.lit(UNKNOWN)))
     keyed = keyed.filter(~((F.col("fiscal_year") == 2020) & (F.col("department_id") == UNKNOWN)))

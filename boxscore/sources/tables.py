@@ -72,6 +72,8 @@ SCHEMAS: dict[str, T.StructType] = {
 
 # Largest row count broadcast to every executor.
 BROADCAST_ROW_LIMIT = 1_000_000
+# Answers that one task groups by survey, some hundred MB with all that is joined to them.
+ANSWERS_PER_TASK = 500_000
 # Files whose schema is checked at the same time.
 FOOTER_THREADS = 16
 
@@ -186,6 +188,23 @@ class SurveyTables:
             self._counts[name] = self.table(name).count()
         return self._counts[name]
 
+    def survey_tasks(self) -> int:
+        """Number of tasks that share the answers by survey.
+
+        It follows the number of stored answers, so that a task gets no more of
+        them when there are more in all.
+        """
+        if "stored answers" not in self._counts:
+            stored = scan_table(self.spark, table_location(self.spark, self.root, "responses"), SCHEMAS["responses"])
+            self._counts["stored answers"] = stored.count()
+        return max(int(self.spark.conf.get("spark.sql.shuffle.partitions")),
+                   -(-self._counts["stored answers"] // ANSWERS_PER_TASK))
+
+    def beside_answers(self, surveys: DataFrame) -> DataFrame:
+        """A table partitioned by survey, in as many parts as the answers, so that a join moves no answers."""
+        usual = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return surveys if self.survey_tasks() == usual else surveys.repartition(self.survey_tasks(), "survey_id")
+
     @property
     def has_own_goals(self) -> bool:
         return self._goals is not None

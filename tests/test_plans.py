@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from boxscore.plans import answers, feeds, goals, scores, volumes
+from boxscore.plans import answers, comparisons, feeds, goals, refresh, scores, trends, volumes
+from boxscore.sources import tables
 
 HEAVY = [
     ("scored", lambda s, r: feeds.build_scored(answers.tables_of(s, r))),
@@ -76,3 +77,21 @@ def test_scored_answers_are_read_and_deduplicated_once(spark, data_dir):
     assert len(re.findall(keys, plan)) == 1
     # Only the survey-grain person table is moved to meet the answers.
     assert plan.count("REPARTITION_BY_COL") == 1
+
+
+# Each groups the answers by survey, in tasks whose size must not follow the size of the table.
+BY_SURVEY = [
+    ("scorecard_rollup", comparisons.scorecard_rollup),
+]
+
+
+def _answer_tasks(plan: str) -> set[str]:
+    return set(re.findall(r"hashpartitioning\(survey_id#\d+L?(?:, question_key#\d+L?)?, (\d+)\), REPARTITION_BY_NUM", plan))
+
+
+@pytest.mark.parametrize("name,job", BY_SURVEY, ids=[j[0] for j in BY_SURVEY])
+def test_more_answers_make_more_tasks(spark, data_dir, monkeypatch, name, job):
+    root = f"{data_dir}/sf0.001"
+    stored = answers.tables_of(spark, root).row_count("responses")
+    monkeypatch.setattr(tables, "ANSWERS_PER_TASK", 100)
+    assert _answer_tasks(_plan(job(spark, root))) == {str(-(-stored // 100))}
