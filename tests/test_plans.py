@@ -95,3 +95,13 @@ def test_more_answers_make_more_tasks(spark, data_dir, monkeypatch, name, job):
     stored = answers.tables_of(spark, root).row_count("responses")
     monkeypatch.setattr(tables, "ANSWERS_PER_TASK", 100)
     assert _answer_tasks(_plan(job(spark, root))) == {str(-(-stored // 100))}
+
+
+def test_nightly_refresh_stages_answers_in_tasks_of_their_number(spark, data_dir, monkeypatch, tmp_path):
+    plans, write = [], refresh.write_partitioned
+    monkeypatch.setattr(refresh, "write_partitioned", lambda df, path: plans.append(_plan(df)) or write(df, path))
+    monkeypatch.setattr(tables, "ANSWERS_PER_TASK", 2000)
+    root = f"{data_dir}/sf0.001"
+    refresh.refresh(spark, root, str(tmp_path))
+    stored = answers.tables_of(spark, root).row_count("responses")
+    assert _answer_tasks(plans[-1]) == {str(max(8, -(-stored // 2000)))}
