@@ -23,12 +23,9 @@ RELEASE_SCHEMA = ("fiscal_year int, month int, department_id long, goal_domain s
                   "published_top_box long, published_answered long, released_on date, release string")
 
 
-def distinct_with_flag(answers: DataFrame, flag: Column, name: str) -> DataFrame:
+def distinct_with_flag(answers: DataFrame, flag: Column, name: str, tasks: int) -> DataFrame:
     """The distinct answers, partitioned by survey, with a flag that any copy of them can set."""
-    others = [c for c in RAW_COLUMNS if c != "survey_id"]
-    return (answers.withColumn(name, flag).groupBy("survey_id")
-            .agg(F.collect_set(F.struct(*others, name)).alias("_answers"))
-            .select("survey_id", F.inline("_answers"))
+    return (answers.select(*RAW_COLUMNS, flag.alias(name)).repartition(tasks, "survey_id")
             .groupBy(*RAW_COLUMNS).agg(F.max(name).alias(name)))
 
 
@@ -40,7 +37,7 @@ def monthly_figures(tables: SurveyTables, lag_days: int) -> DataFrame:
     """
     a = answers_of(tables)
     cut_off = F.date_add(F.last_day("received_date"), lag_days).cast("timestamp_ntz")
-    rows = distinct_with_flag(a, (F.col("loaded_at") < cut_off).cast("int"), "_in_time")
+    rows = distinct_with_flag(a, (F.col("loaded_at") < cut_off).cast("int"), "_in_time", tables.survey_tasks())
     rows = scored_flags(filter_reportable_domains(attributed_answers(tables, rows, keys_from=a)))
     return rows.groupBy("fiscal_year", F.month("received_date").alias("month"), "department_id",
                         "goal_domain").agg(

@@ -82,6 +82,7 @@ def test_scored_answers_are_read_and_deduplicated_once(spark, data_dir):
 # Each groups the answers by survey, in tasks whose size must not follow the size of the table.
 BY_SURVEY = [
     ("scorecard_rollup", comparisons.scorecard_rollup),
+    ("monthly_figures", lambda s, r: trends.monthly_figures(answers.tables_of(s, r), 30)),
 ]
 
 
