@@ -85,6 +85,7 @@ BY_SURVEY = [
     ("monthly_figures", lambda s, r: trends.monthly_figures(answers.tables_of(s, r), 30)),
     ("scored", lambda s, r: feeds.build_scored(answers.tables_of(s, r))),
     ("distinct_answers", answers.distinct_answers),
+    ("survey_attributed_feed", feeds.survey_attributed_feed),
 ]
 
 
