@@ -86,6 +86,7 @@ BY_SURVEY = [
     ("scored", lambda s, r: feeds.build_scored(answers.tables_of(s, r))),
     ("distinct_answers", answers.distinct_answers),
     ("survey_attributed_feed", feeds.survey_attributed_feed),
+    ("candidate_goal_feed", feeds.candidate_goal_feed),
 ]
 
 
