@@ -87,6 +87,7 @@ BY_SURVEY = [
     ("distinct_answers", answers.distinct_answers),
     ("survey_attributed_feed", feeds.survey_attributed_feed),
     ("candidate_goal_feed", feeds.candidate_goal_feed),
+    ("unit_feed", feeds.unit_feed),
 ]
 
 
