@@ -88,6 +88,7 @@ BY_SURVEY = [
     ("survey_attributed_feed", feeds.survey_attributed_feed),
     ("candidate_goal_feed", feeds.candidate_goal_feed),
     ("unit_feed", feeds.unit_feed),
+    ("question_summary", feeds.question_summary),
 ]
 
 
