@@ -30,7 +30,12 @@ ANSWER_IDENTITY = (
     "account_key", "patient_key", "physician_key", "department_key",
 )
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Counting the rows of the state looks up each answer a second time, only for a metric.
+STATE_STORE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def load_file_source(spark: SparkSession, root: str, name: str = "responses") -> str:
@@ -42,9 +47,9 @@ def load_file_source(spark: SparkSession, root: str, name: str = "responses") ->
 
 
 def _use_rocksdb(spark: SparkSession) -> None:
-    key = "spark.sql.streaming.stateStore.providerClass"
-    if not spark.conf.get(key, None):
-        spark.conf.set(key, ROCKSDB_PROVIDER)
+    for key, value in STATE_STORE_CONF.items():
+        if not spark.conf.get(key, None):
+            spark.conf.set(key, value)
 
 
 def answer_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:

@@ -73,6 +73,20 @@ def test_streaming_daily_volume_updates_earlier_days(spark):
     assert second == {date(2019, 7, 4): (3, 4), date(2018, 1, 2): (1, 1)}
 
 
+def test_streams_count_no_state_rows_unless_asked_to(spark):
+    key = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+    before = spark.conf.get(key, None)
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _load_file(spark, f"{base}/loads", "load1", [answer(1, 1, "5")])
+    try:
+        for chosen, used in ((None, "false"), ("true", "true")):
+            spark.conf.unset(key) if chosen is None else spark.conf.set(key, chosen)
+            S.daily_volume_stream(spark, f"{base}/loads/*", f"{base}/{used}/counts", f"{base}/{used}/checkpoint")
+            assert spark.conf.get(key, None) == used
+    finally:
+        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+
+
 def test_ingest_splits_every_row_once(spark):
     rows = [answer(1, 1, "5"), answer(None, 1, "5"), answer(2, 12345, "5"),
             answer(3, 1, "5", received=date(2030, 1, 1)), answer(4, 1, "5", received=None),
