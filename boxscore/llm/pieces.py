@@ -21,11 +21,11 @@ LONG = 64              # characters; longer words aren't remembered either
 OTHER_SPACE = re.compile(r" (?:\s|$)")
 
 
-def batches(texts: Iterable[str]) -> Iterator[list[str]]:
-    """The texts in order, in lists of about BATCH characters; a longer text is alone."""
+def batches(texts: Iterable[str], limit: int = BATCH) -> Iterator[list[str]]:
+    """The texts in order, in lists of at most ``limit`` characters; a longer text is alone."""
     some, size = [], 0
     for text in texts:
-        if some and size + len(text) > BATCH:
+        if some and size + len(text) > limit:
             yield some
             some, size = [], 0
         some.append(text)

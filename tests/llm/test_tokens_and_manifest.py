@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,6 +82,19 @@ def test_alignment_of_random_ends():
             assert list(zip(*(x.tolist() for x in token_alignment.links(np.array(a), np.array(b))))) == links
 
 
+def test_short_texts_are_aligned_together(folder, monkeypatch):
+    first, second = (os.path.join(folder, name) for name in (token_alignment.FIRST, token_alignment.SECOND))
+    with open(second, "rb") as model:
+        aligner = token_alignment.Aligner(byte_bpe.byte_vocabulary(first), model.read())
+    sizes, align = [], token_alignment.align
+    monkeypatch.setattr(token_alignment, "align", lambda a, b: sizes.append(len(a)) or align(a, b))
+    texts = ["", *HARD, "", "the same the same", "the same the same", ""]
+    together = pa.concat_arrays(list(aligner(texts))).to_pylist()
+    assert len(sizes) == 1
+    assert together == [row for text in texts for rows in aligner([text]) for row in rows.to_pylist()]
+    assert len(sizes) == 1 + len(texts) and sizes[0] == sum(sizes[1:]) == sum(row["n_a"] for row in together)
+
+
 @pytest.mark.parametrize("broadcast", [0, 10 ** 6])
 def test_alignment_report(spark, folder, tmp_path, monkeypatch, broadcast):
     import sentencepiece
